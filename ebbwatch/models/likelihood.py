@@ -1,0 +1,85 @@
+"""One Spark pass that yields the log loss, gradient and Hessian of many logistic models."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from ebbwatch.functions.text import identifier
+from ebbwatch.models.newton import Derivatives
+from ebbwatch.models.table import CELL, TrainingTable
+from ebbwatch.schema import LABEL
+
+# The most partial sums that any one process adds up.
+FAN_IN = 64
+
+_SUMS_SCHEMA = "sums array<double>"
+
+
+class Likelihood(NamedTuple):
+    """One model's view of a training table.
+
+    Attributes:
+        cells: The cells that it trains on.
+        center: Subtracted from the inputs.
+        scale: Multiplies the centered inputs.
+        weights: The weight of a row with label 0 and with label 1.
+        targets: The probability to aim at for label 0 and for label 1.
+    """
+
+    cells: np.ndarray
+    center: np.ndarray
+    scale: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+
+
+def derivatives(
+    table: TrainingTable, likelihoods: Sequence[Likelihood], points: Sequence[np.ndarray]
+) -> list[Derivatives]:
+    """Evaluate each likelihood at its point, which holds the coefficients and then the intercept."""
+    size = len(table.inputs) + 1
+    shape = (len(points), 1 + size + size * size)
+    # Plain tuples and a nested function reach the executors without this package being installed.
+    models = [(*likelihood, point) for likelihood, point in zip(likelihoods, points, strict=True)]
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            cell, label, *columns = (column.to_numpy() for column in batch.columns)
+            inputs = np.column_stack([*columns, np.ones(len(cell))])
+            for total, (cells, center, scale, weights, targets, point) in zip(sums, models):
+                rows = np.flatnonzero(np.isin(cell, cells))
+                x, weight, target = inputs[rows], weights[label[rows]], targets[label[rows]]
+                x -= np.append(center, 0.0)
+                x *= np.append(scale, 1.0)
+                margin = x @ point
+                softplus = np.logaddexp(0.0, margin)
+                total[0] += weight @ (softplus - target * margin)
+                total[1 : size + 1] += (weight * (np.exp(margin - softplus) - target)) @ x
+                x *= np.sqrt(weight * np.exp(margin - 2 * softplus))[:, None]
+                total[size + 1 :] += (x.T @ x).ravel()
+        yield pa.record_batch({"sums": [sums.ravel()]})
+
+    rows = table.rows.selectExpr(CELL, LABEL, *map(identifier, table.inputs))
+    sums = _add_up(rows.mapInArrow(accumulate, _SUMS_SCHEMA), table.n_partitions).reshape(shape)
+    return [(row[0], row[1 : size + 1], row[size + 1 :].reshape(size, size)) for row in sums]
+
+
+def _add_up(partials: DataFrame, n_partials: int) -> np.ndarray:
+    """Add one array per partition in a tree, so that at most `FAN_IN` of them are collected."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(entry.values.to_numpy() for batch in batches for entry in batch["sums"])
+        if np.ndim(total):
+            yield pa.record_batch({"sums": [total]})
+
+    while n_partials > FAN_IN:
+        n_partials = math.ceil(n_partials / FAN_IN)
+        partials = partials.repartition(n_partials).mapInArrow(add, _SUMS_SCHEMA)
+    return sum(entry.values.to_numpy() for entry in partials.toArrow()["sums"])
