@@ -27,6 +27,12 @@ def risk_bucket(column: str = PROBABILITY) -> Column:
     return bucket
 
 
+def probability_band(bands: int, column: str = PROBABILITY) -> Column:
+    """Which of some equally wide bands, numbered from 0, holds a probability. The last holds 1."""
+    # Comparing with each edge avoids the rounding error of floor(probability * bands).
+    return F.expr(" + ".join(["0", *(f"int({column} >= {k} / {bands})" for k in range(1, bands))]))
+
+
 def predicted_label(column: str = PROBABILITY, threshold: float = DECISION_THRESHOLD) -> Column:
     """1 if the score reaches the threshold, else 0."""
     return (F.col(column) >= threshold).cast("int")

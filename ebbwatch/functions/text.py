@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,13 +53,3 @@ def unquote(field: Column) -> Column:
     """The value of a CSV field: outer quotes removed and doubled quotes halved."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
-
-
-def identifier(name: str) -> str:
-    """A column name made safe for SQL. Feature names contain event types, which can be any text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def number(value: float) -> str:
-    """A SQL literal for exactly this double."""
-    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"

@@ -50,8 +50,8 @@ def store_dataset(
     spark = log.sparkSession
     note = require_path(spark, f"{features}/{_SNAPSHOT_NOTE}", "finished feature table")
     snapshot = parse_instant(read_json(spark, note)[SNAPSHOT])
-    labelled = attach_labels(parquet.read_table(spark, features), labels_at(log, snapshot, settings))
-    dataset = parquet.write_table(labelled, output)
+    stored = parquet.read_table(spark, features)
+    dataset = parquet.write_table(attach_labels(stored, labels_at(log, snapshot, settings)), output)
     totals = dataset.agg(*churn_totals("n_rows")).first()
     logger.info("Snapshot %s: %d rows, churn rate %s", snapshot, totals.n_rows, totals.churn_rate)
     return dataset

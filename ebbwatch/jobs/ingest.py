@@ -42,7 +42,8 @@ def ingest_uploads(delivered: DataFrame, output: str, refusals: str) -> DataFram
     if n_refused := write_table(uploads.refused(delivered), refusals).count():
         logger.warning("Refused %d files; %s has the columns that they lack", n_refused, refusals)
     parsed = Observation()
-    events = write_table(uploads.records(delivered).observe(parsed, F.count("*").alias("n")), output)
+    records = uploads.records(delivered).observe(parsed, F.count("*").alias("n"))
+    events = write_table(records, output)
     n_stored = events.count()
     if n_stored != parsed.get["n"]:
         raise DataCheckError(f"Parsed {parsed.get['n']} events, but {output} holds {n_stored}")

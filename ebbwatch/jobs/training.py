@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import NotEnoughDataError, QualityGateError
+from ebbwatch.errors import QualityGateError
 from ebbwatch.models import experiments
-from ebbwatch.models.logistic import MAIN_RECIPE, Recipe, fit_alone, require_both_classes
-from ebbwatch.models.matrix import EXCLUDED_FEATURES, inputs_of, model_matrix
+from ebbwatch.models.baseline import fit_baseline
+from ebbwatch.models.logistic import MAIN_RECIPE
+from ebbwatch.models.matrix import (
+    EXCLUDED_FEATURES,
+    class_counts,
+    drop_constant_inputs,
+    inputs_of,
+    model_matrix,
+    require_both_classes,
+)
 from ebbwatch.models.model import ChurnModel
-from ebbwatch.models.scoring import predict
+from ebbwatch.models.scoring import score
 from ebbwatch.models.splits import fold_number, stratified_split
-from ebbwatch.models.table import CELL, training_table
 from ebbwatch.models.trials import Trial, cells_of, fit_calibrated, snapshot_table
 from ebbwatch.operators import metrics
 from ebbwatch.operators.cleaning import require_columns, sanitize_numeric
-from ebbwatch.operators.labels import label_balance
+from ebbwatch.operators.features import dataset_at
 from ebbwatch.operators.pooling import pooled_dataset
 from ebbwatch.operators.profiling import missingness
 from ebbwatch.operators.snapshots import (
@@ -30,7 +37,8 @@ from ebbwatch.operators.snapshots import (
     require_snapshots,
     training_grid,
 )
-from ebbwatch.schema import CUSTOMER, LABEL, PROBABILITY
+from ebbwatch.runtime import materialize
+from ebbwatch.schema import CUSTOMER, LABEL
 from ebbwatch.settings import Settings
 from ebbwatch.sources.csv import write_csv
 from ebbwatch.sources.files import write_json
@@ -64,34 +72,28 @@ def train(
     every season. Without it, training uses the one snapshot a horizon before the test.
     """
     span = log_span(log)
+    test_snapshot = span.before_end(settings.horizon_days)
     if pooled:
-        grid = labelled_grid(span, settings)
-        past = require_snapshots(training_grid(grid, settings, max_snapshots))
+        grid = training_grid(labelled_grid(span, settings), settings, max_snapshots)
     else:
-        horizon = settings.horizon_days
-        grid = SnapshotGrid.ending_at(span.before_end(horizon), horizon, count=2)
-        past = require_snapshots(grid[:-1])
-    trial = Trial(past.numbers, grid.numbers[-1], MAIN_RECIPE)
-    dataset = pooled_dataset(log, grid[past.numbers.start :], settings)
-
-    with snapshot_table(dataset, grid, fold_number(span.n_events)) as table:
-        training = require_both_classes(table.profile(cells_of(trial.train)))
-        test = table.profile(cells_of([trial.test]))
-        (model,) = fit_calibrated(table, [trial])
-        if model is None:
-            raise NotEnoughDataError("No calibration fold has both classes left to train on")
-        facts = {
-            "max_time": span.last,
-            "snapshot_train": past.times[-1],
-            "snapshot_test": grid.times[-1],
-            "n_train_snapshots": len(past),
-            "train_rows": training.n_rows,
-            "test_rows": test.n_rows,
-            "train_churn_rate": training.churn_rate,
-            "test_churn_rate": test.churn_rate,
-            "n_features": training.n_varying,
-        }
-        return _save_and_test(model, table.rows_in(cells_of([trial.test])), folder, facts)
+        snapshot = span.before_end(2 * settings.horizon_days)
+        grid = SnapshotGrid.ending_at(snapshot, settings.step_days, count=1)
+    dataset = pooled_dataset(log, require_snapshots(grid), settings)
+    table = snapshot_table(dataset, grid, fold_number(span.n_events))
+    training = table.profile(cells_of(grid.numbers))
+    require_both_classes(training.n_active, training.n_churned)
+    (model,) = fit_calibrated(table, [Trial(grid.numbers, test=None, recipe=MAIN_RECIPE)])
+    facts = {
+        "max_time": span.last,
+        "snapshot_train": grid.times[-1],
+        "snapshot_test": test_snapshot,
+        "n_train_snapshots": len(grid),
+        "train_rows": training.n_rows,
+        "train_churn_rate": training.churn_rate,
+        "n_features": training.n_varying,
+        "settings": asdict(settings),
+    }
+    return _save_and_test(model, dataset_at(log, test_snapshot, settings), folder, facts)
 
 
 def train_baseline(spark: SparkSession, dataset: str, folder: str) -> TrainingRun:
@@ -100,47 +102,43 @@ def train_baseline(spark: SparkSession, dataset: str, folder: str) -> TrainingRu
     With raw inputs, no calibration and no split in time, it is the yardstick for the main model.
     """
     stored = require_columns(read_table(spark, dataset), [CUSTOMER, LABEL])
+    n_active, n_churned = class_counts(stored)
+    require_both_classes(n_active, n_churned)
     matrix = model_matrix(sanitize_numeric(stored), raw=True)
-    inputs = inputs_of(matrix)
-    train_cell, test_cell = 0, 1
-    cell = F.when(F.col("split") == "test", test_cell).otherwise(train_cell)
-    rows = stratified_split(matrix).withColumn(CELL, cell).drop("split")
-
-    with training_table(rows, inputs) as table:
-        training = require_both_classes(table.profile([train_cell]))
-        everyone = table.profile([train_cell, test_cell])
-        # A penalty of half the squared weights on the sum of the losses, stated for their mean.
-        fit = fit_alone(table, [train_cell], Recipe(strength=1 / training.n_rows, balanced=True))
-        facts = {
-            "dataset_path": dataset,
-            "n_rows": everyone.n_rows,
-            "n_features": everyone.n_varying,
-            "dropped_zero_std": sorted(n for n, s in zip(inputs, everyone.spread) if not s),
-            "dropped_features": EXCLUDED_FEATURES,
-            "train_rows": training.n_rows,
-            "test_rows": everyone.n_rows - training.n_rows,
-            "label_mean": everyone.churn_rate,
-            "label_balance": _records(label_balance(stored)),
-            "missing_values": _records(missingness(stored, top=15)),
-        }
-        model = ChurnModel((fit.fold,), raw_inputs=True)
-        return _save_and_test(model, table.rows_in([test_cell]), folder, facts)
+    varying = drop_constant_inputs(matrix)
+    rows = materialize(stratified_split(varying))
+    training, test = (rows.where(F.col("split") == s).drop("split") for s in ("train", "test"))
+    facts = {
+        "dataset_path": dataset,
+        "n_rows": n_active + n_churned,
+        "label_balance": {"active": n_active, "churned": n_churned},
+        "label_mean": n_churned / (n_active + n_churned),
+        "missing_values": _records(missingness(stored, top=15)),
+        "train_rows": training.count(),
+        "n_features": len(inputs_of(varying)),
+        "dropped_zero_std": sorted(set(matrix.columns) - set(varying.columns)),
+        "dropped_features": EXCLUDED_FEATURES,
+    }
+    return _save_and_test(fit_baseline(training), test, folder, facts)
 
 
 def _save_and_test(
-    model: ChurnModel, test_rows: DataFrame, folder: str, facts: dict[str, Any]
+    model: ChurnModel, test: DataFrame, folder: str, facts: dict[str, Any]
 ) -> TrainingRun:
-    """Save a model, and evaluate it as loaded again: the reported model is the stored one."""
-    spark = test_rows.sparkSession
+    """Save a model and test it the way it will be used: loaded again, on unprepared features."""
+    spark = test.sparkSession
     save_models(spark, folder, {DEFAULT_MODEL: model})
     saved = load_model(spark, folder)
-    scored = predict(test_rows.drop(CELL), {PROBABILITY: saved}, keep=[CUSTOMER, LABEL])
+    scored = score(test, saved, keep=[CUSTOMER, LABEL])
     predictions = write_table(metrics.with_prediction(scored), f"{folder}/test_predictions.parquet")
 
     ranking = metrics.ranking_metrics(predictions).first()
-    confusion = metrics.confusion_matrix(predictions)
+    test_rows = ranking.n_active + ranking.n_churned
+    confusion = materialize(metrics.confusion_matrix(predictions))
     summary = {
         **facts,
+        "test_rows": test_rows,
+        "test_churn_rate": ranking.n_churned / test_rows,
         "roc_auc_test": ranking.roc_auc,
         "pr_auc_test": ranking.pr_auc if ranking.n_active else None,
         "confusion_matrix": confusion.first().asDict(),

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.text import identifier
-from ebbwatch.operators.features import RECENCY_CAP, feature_names
+from ebbwatch.errors import NotEnoughDataError
+from ebbwatch.functions.sql import identifier, unfused
+from ebbwatch.operators.features import RECENCY_CAP
 from ebbwatch.runtime import materialize
 from ebbwatch.schema import CUSTOMER, LABEL, SNAPSHOT
-from ebbwatch.settings import Settings
 
 # Money says what a customer is worth, not whether they will go quiet.
 EXCLUDED_FEATURES = ("total_revenue", "avg_order_value")
@@ -21,11 +21,6 @@ _COUNT_PREFIXES = ("n_events_last_", "active_days_last_", "cnt_", "n_orders")
 _NOT_INPUTS = (SNAPSHOT, CUSTOMER, LABEL)
 
 
-def input_names(settings: Settings) -> list[str]:
-    """The features that a model may use, in order."""
-    return [name for name in feature_names(settings) if name not in EXCLUDED_FEATURES]
-
-
 def inputs_of(matrix: DataFrame) -> list[str]:
     """The input columns of a model matrix."""
     return [name for name in matrix.columns if name not in _NOT_INPUTS]
@@ -42,7 +37,7 @@ def model_matrix(features: DataFrame, raw: bool = False) -> DataFrame:
         if name in _NOT_INPUTS:
             return column
         if not raw and name == "recency_days":
-            return f"double(least({column}, {RECENCY_CAP})) AS {column}"
+            return f"double(least({unfused(column)}, {RECENCY_CAP})) AS {column}"
         if not raw and name.startswith(_COUNT_PREFIXES):
             return f"log1p({column}) AS {column}"
         return f"double({column}) AS {column}"
@@ -106,14 +101,31 @@ def standardize(matrix: DataFrame, scaling: DataFrame, centered: bool = True) ->
     )
 
 
+def class_counts(labelled: DataFrame) -> tuple[int, int]:
+    """The numbers of active and of churned rows."""
+    return tuple(labelled.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first())
+
+
+def require_both_classes(n_active: int, n_churned: int) -> None:
+    """Fail if no classifier can be fitted to rows with these class counts."""
+    if not (n_active and n_churned):
+        raise NotEnoughDataError(
+            f"Training needs both classes, but has {n_churned} churned and {n_active} active rows"
+        )
+
+
 def class_weights(n_active: int, n_churned: int) -> tuple[float, float]:
     """The weights of labels 0 and 1 under which each label carries half of the total."""
     half = (n_active + n_churned) / 2
     return half / max(n_active, 1), half / max(n_churned, 1)
 
 
+def row_weight(n_active: int, n_churned: int) -> Column:
+    """The class weight of a row's label."""
+    return F.lit(list(class_weights(n_active, n_churned)))[F.col(LABEL)]
+
+
 def with_balanced_weights(labelled: DataFrame) -> DataFrame:
     """Add `row_weight`, so that churners and active customers count equally."""
     labelled = materialize(labelled)
-    counts = labelled.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()
-    return labelled.withColumn("row_weight", F.lit(list(class_weights(*counts)))[F.col(LABEL)])
+    return labelled.withColumn("row_weight", row_weight(*class_counts(labelled)))

@@ -1,42 +1,44 @@
-"""Training rows, stored once for all the passes and all the models that need them."""
+"""Training rows, packed once for all the passes and all the models that need them."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+import math
+import operator
+import pickle
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.text import identifier
+from ebbwatch.functions.sql import identifier
+from ebbwatch.models import blocks
+from ebbwatch.models.blocks import Block, Moments, add_by_key, unpack
 from ebbwatch.models.matrix import inputs_of
-from ebbwatch.schema import CUSTOMER, LABEL, SNAPSHOT
-from ebbwatch.sources.files import scratch_folder
-from ebbwatch.sources.parquet import write_table
+from ebbwatch.runtime import materialize
+from ebbwatch.schema import LABEL
 
-CELL = "cell"
+cloudpickle.register_pickle_by_value(blocks)
 
-
-def as_vector(inputs: Sequence[str]) -> Column:
-    """Input columns as one MLlib vector."""
-    return array_to_vector(F.expr(f"array({', '.join(map(identifier, inputs))})"))
+# The most partial results that any one process adds up.
+FAN_IN = 64
 
 
 @dataclass(frozen=True)
 class Profile:
-    """Class counts of some rows, and each input's mean and population standard deviation.
+    """Class counts of some rows, and the means and population covariance of their inputs.
 
-    The spread of an input that does not vary is exactly 0.
+    The variance of an input that has only one value is exactly 0.
     """
 
     n_active: int
     n_churned: int
     center: np.ndarray
-    spread: np.ndarray
+    covariance: np.ndarray
 
     @property
     def n_rows(self) -> int:
@@ -53,69 +55,69 @@ class Profile:
         """Whether a classifier can be fitted or measured on these rows."""
         return self.n_active > 0 and self.n_churned > 0
 
+    @property
+    def spread(self) -> np.ndarray:
+        """Each input's standard deviation."""
+        return np.sqrt(np.diag(self.covariance))
+
     @property
     def n_varying(self) -> int:
         """The number of inputs that vary."""
         return int(np.count_nonzero(self.spread))
 
-    @property
-    def inverse_spread(self) -> np.ndarray:
-        """The factors that standardize the inputs. Constant inputs get 0 and so drop out."""
-        return np.divide(1.0, self.spread, out=np.zeros_like(self.spread), where=self.spread > 0)
-
 
 class TrainingTable:
-    """Labelled rows in numbered cells, such as one per snapshot and fold.
+    """A labelled model matrix in numbered cells, such as one per snapshot and fold.
 
-    A model trains on any set of cells. One pass summarizes each cell, after which the scaling of
-    every such set is known without reading the rows again.
+    The rows stay distributed, as compressed blocks in the shared checkpoint folder, so a lost
+    executor costs no recomputation. A model trains on any set of cells. One pass summarizes each
+    cell, after which the scaling of every such set is known without reading the rows again.
     """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str]) -> None:
-        self.rows = rows
-        self.inputs = list(inputs)
-        self.n_partitions = rows.rdd.getNumPartitions()
-        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        summary = metrics.summary(as_vector(inputs)).alias("summary")
-        self._parts = rows.groupBy(CELL, LABEL).agg(summary).select("*", "summary.*").collect()
-
-    def rows_in(self, cells: Collection[int]) -> DataFrame:
-        """The rows of some cells."""
-        return self.rows.where(F.col(CELL).isin(list(cells)))
-
-    def profile(self, cells: Collection[int]) -> Profile:
-        """Describe the rows of some cells together."""
-        wanted = set(cells)
-        parts = sorted(
-            (part for part in self._parts if part[CELL] in wanted),
-            key=lambda part: (part[CELL], part[LABEL]),
-        )
-        if not parts:
-            return Profile(0, 0, np.zeros(len(self.inputs)), np.zeros(len(self.inputs)))
-        mean, variance, low, high = (
-            np.array([part[name].toArray() for part in parts])
-            for name in ("mean", "variance", "min", "max")
+    def __init__(
+        self, matrix: DataFrame, cell: Column | None = None, inputs: list[str] | None = None
+    ) -> None:
+        self.inputs = inputs or inputs_of(matrix)
+        rows = matrix.withColumn("_cell", F.lit(0) if cell is None else cell).selectExpr(
+            "_cell", LABEL, *map(identifier, self.inputs)
         )
-        count = np.array([part["count"] for part in parts])
-        n_rows, n_churned = int(count.sum()), sum(p["count"] for p in parts if p[LABEL] == 1)
-        center = count @ mean / n_rows
-        squares = (count - 1) @ variance + count @ (mean - center) ** 2
-        spread = np.where(low.min(axis=0) < high.max(axis=0), np.sqrt(squares / n_rows), 0.0)
-        return Profile(n_rows - n_churned, n_churned, center, spread)
+        self.blocks = materialize(rows.mapInArrow(blocks.pack, blocks.SCHEMA))
+        self._n_partitions = self.blocks.rdd.getNumPartitions()
+        self._moments: dict[tuple[int, int], Moments] = self.aggregate(blocks.moments)
 
+    def aggregate(self, emit: Callable[[Iterator[Block]], Iterable[tuple]]) -> dict:
+        """One pass: add up, by key, the small values that `emit` makes of each task's blocks.
 
-@contextmanager
-def training_table(rows: DataFrame, inputs: Sequence[str]) -> Iterator[TrainingTable]:
-    """Keep rows that have a `cell`, a label and `inputs` in the shared scratch space while in use.
+        The tasks' sums are added in a tree, so that at most `FAN_IN` of them are collected.
+        """
 
-    Model inputs are mostly zeros, so Parquet holds them in a fraction of the space that a cache
-    would need, and a lost executor costs no recomputation.
-    """
-    with scratch_folder(rows.sparkSession, "training") as folder:
-        yield TrainingTable(write_table(rows, f"{folder}/rows"), inputs)
+        def as_batch(pairs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"sums": [cloudpickle.dumps(add_by_key(pairs))]})
+
+        def as_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in batches:
+                for sums in batch["sums"].to_pylist():
+                    yield from pickle.loads(sums).items()
 
+        partials = self.blocks.mapInArrow(lambda b: as_batch(emit(unpack(b))), "sums binary")
+        n_partials = self._n_partitions
+        while n_partials > FAN_IN:
+            n_partials = math.ceil(n_partials / FAN_IN)
+            gathered = partials.repartition(n_partials)
+            partials = gathered.mapInArrow(lambda b: as_batch(as_pairs(b)), "sums binary")
+        return add_by_key(as_pairs(partials.toArrow().to_batches()))
 
-def single_cell_table(matrix: DataFrame) -> AbstractContextManager[TrainingTable]:
-    """A labelled matrix as a training table whose only cell is 0."""
-    rows = matrix.drop(SNAPSHOT, CUSTOMER).withColumn(CELL, F.lit(0))
-    return training_table(rows, inputs_of(matrix))
+    def profile(self, cells: Collection[int] = (0,)) -> Profile:
+        """Describe the rows of some cells together."""
+        by_label = [
+            [self._moments[cell, label] for cell in sorted(cells) if (cell, label) in self._moments]
+            for label in (0, 1)
+        ]
+        n_active, n_churned = (sum(part.n_rows for part in parts) for parts in by_label)
+        if not n_active + n_churned:
+            width = len(self.inputs)
+            return Profile(0, 0, np.zeros(width), np.zeros((width, width)))
+        total = reduce(operator.add, by_label[0] + by_label[1])
+        varies = total.low < total.high
+        covariance = total.scatter * np.outer(varies, varies) / total.n_rows
+        return Profile(n_active, n_churned, total.mean, covariance)

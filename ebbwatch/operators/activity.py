@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import finite_or_null
-from ebbwatch.functions.text import identifier
+from ebbwatch.functions.sql import identifier
 from ebbwatch.functions.times import Instant, date_of, whole_days
 from ebbwatch.operators.events import events_in_window, is_type, order_amount
 from ebbwatch.operators.snapshots import log_span
 from ebbwatch.schema import CUSTOMER, TIME, TYPE
 from ebbwatch.settings import ORDER_TYPE, WINDOWS, Settings
 
-MASK_BITS = 64
+_WORD_BITS = 64
 
 
 def events_name(window: int) -> str:
@@ -62,17 +62,22 @@ def count_events(window: int, weight: str = "1") -> Column:
     return F.expr(f"sum(IF(age_days < {window}, {weight}, 0)) AS {events_name(window)}")
 
 
-def count_active_days(window: int) -> Column:
-    """Aggregate: the distinct dates in a trailing window, which can touch `window` + 1 of them.
+def date_bits(window: int) -> list[str]:
+    """SQL for the words of a bit mask that marks an event's date, if it is in a trailing window.
 
-    One bit per date is exact like `count_distinct`, but needs no second shuffle.
+    A window can touch `window` + 1 dates.
     """
-    masks = (
-        f"bit_count(bit_or(IF(age_days < {window} AND age_dates DIV {MASK_BITS} = {word}, "
-        f"shiftleft(1L, age_dates % {MASK_BITS}), 0L)))"
-        for word in range(window // MASK_BITS + 1)
-    )
-    return F.expr(f"bigint({' + '.join(masks)}) AS {days_name(window)}")
+    return [
+        f"IF(age_days < {window} AND age_dates DIV {_WORD_BITS} = {word}, "
+        f"shiftleft(1L, age_dates % {_WORD_BITS}), 0L)"
+        for word in range(window // _WORD_BITS + 1)
+    ]
+
+
+def count_active_days(window: int) -> Column:
+    """Aggregate: a window's distinct dates. Unlike `count_distinct`, it needs no second shuffle."""
+    counts = (f"bit_count(bit_or({bit}))" for bit in date_bits(window))
+    return F.expr(f"bigint({' + '.join(counts)}) AS {days_name(window)}")
 
 
 def count_types(types: Sequence[str], window: int, weight: str = "1") -> list[Column]:

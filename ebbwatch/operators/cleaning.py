@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from ebbwatch.errors import MissingColumnsError
-from ebbwatch.functions.text import empty_to_null, identifier, parse_number, parse_time, strip
+from ebbwatch.functions.sql import identifier
+from ebbwatch.functions.text import empty_to_null, parse_number, parse_time, strip
 from ebbwatch.schema import AMOUNT, CUSTOMER, DIRECTION, LOG_COLUMNS, REQUIRED_COLUMNS, TIME, TYPE
 
 EXTRACT_MONTHS = 36

@@ -1,6 +1,8 @@
 """The feature table: each customer's strong events up to a snapshot, in about fifty numbers.
 
-All features, and the label if it is wanted, come from one aggregation by customer.
+The whole history passes through a narrow aggregation, for the lifetime features and the label. Only
+the strong events of the longest window pass through the wide one. Both end up partitioned by
+customer, so joining them takes no further shuffle.
 """
 
 from __future__ import annotations
@@ -12,12 +14,18 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.text import identifier
-from ebbwatch.functions.times import days, instant
+from ebbwatch.functions.sql import identifier, unfused
+from ebbwatch.functions.times import days, instant, whole_days
 from ebbwatch.operators import activity
 from ebbwatch.operators.activity import days_name, events_name, type_count_name
 from ebbwatch.operators.cleaning import sanitize_numeric
-from ebbwatch.operators.events import history_as_of, is_type, order_amount
+from ebbwatch.operators.events import (
+    events_in_window,
+    history_as_of,
+    is_type,
+    order_amount,
+    strong_events,
+)
 from ebbwatch.operators.labels import churn_label, known_customers, next_event_time
 from ebbwatch.schema import CUSTOMER, LABEL, TIME, TYPE
 from ebbwatch.settings import Settings
@@ -55,8 +63,7 @@ def dataset_at(log: DataFrame, snapshot: datetime | None, settings: Settings) ->
     """`features_at` with the churn label."""
     returned = next_event_time(settings.strong_types, snapshot)
     label = churn_label(returned, snapshot, settings.horizon_days).alias(LABEL)
-    aged = _with_strong_age(tally(log, settings), snapshot, settings)
-    totals = known_customers(aged, snapshot, *_totals(settings), label)
+    totals = _totals(tally(log, settings), snapshot, settings, label)
     return complete_features(totals, settings, keys=[CUSTOMER], extras=[LABEL])
 
 
@@ -97,43 +104,49 @@ def compact_tallies(tallies: DataFrame, now: datetime | None, settings: Settings
 def features_from_tallies(
     tallies: DataFrame, snapshot: datetime | None, settings: Settings
 ) -> DataFrame:
-    """The features of every customer in `tallies`, which end at or before the snapshot."""
-    totals = _with_strong_age(tallies, snapshot, settings).groupBy(CUSTOMER).agg(*_totals(settings))
-    return complete_features(totals, settings, keys=[CUSTOMER])
+    """`features_at` for a log in the form of tallies, compacted or not."""
+    return complete_features(_totals(tallies, snapshot, settings), settings, keys=[CUSTOMER])
 
 
-def _with_strong_age(tallies: DataFrame, snapshot: datetime | None, settings: Settings) -> DataFrame:
-    """Give an age to strong history only. Other rows stay, as they make a customer known."""
-    time = F.col(TIME)
-    strong_history = F.when((F.col("type_code") > 0) & (time <= instant(snapshot)), time)
-    coded = tallies.withColumn("type_code", activity.type_code(settings.strong_types))
-    return activity.with_age(coded, snapshot, strong_history)
-
-
-def _totals(settings: Settings) -> list[Column]:
-    totals = [
-        F.expr("min(age_days) AS recency_days"),
-        F.expr("sum(IF(age_days >= 0, n_orders, 0)) AS n_orders"),
-        F.expr("sum(IF(age_days >= 0, total_revenue, NULL)) AS total_revenue"),
-    ]
+def _totals(
+    tallies: DataFrame, snapshot: datetime | None, settings: Settings, *extras: Column
+) -> DataFrame:
+    strong_history = is_type(settings.strong_types) & (F.col(TIME) <= instant(snapshot))
+    lifetime = known_customers(
+        tallies.withColumn("counts", strong_history),
+        snapshot,
+        whole_days(F.expr(f"max(IF(counts, {TIME}, NULL))"), snapshot).alias("recency_days"),
+        F.expr("sum(IF(counts, n_orders, 0)) AS n_orders"),
+        F.expr("sum(IF(counts, total_revenue, NULL)) AS total_revenue"),
+        *extras,
+    )
+    window_counts = []
     for window in settings.windows:
-        totals.append(activity.count_events(window, weight="n_events"))
-        totals.append(activity.count_active_days(window))
-        totals.extend(activity.count_types(settings.strong_types, window, weight="n_events"))
-    return totals
+        window_counts.append(activity.count_events(window, weight="n_events"))
+        window_counts.append(activity.count_active_days(window))
+        window_counts.extend(activity.count_types(settings.strong_types, window, weight="n_events"))
+    recent = (
+        strong_events(events_in_window(tallies, snapshot, max(settings.windows)), settings)
+        .withColumn("type_code", activity.type_code(settings.strong_types))
+        .transform(activity.with_age, snapshot)
+        .groupBy(CUSTOMER)
+        .agg(*window_counts)
+    )
+    return lifetime.join(recent, CUSTOMER, "left")
 
 
 def complete_features(
     totals: DataFrame, settings: Settings, keys: Sequence[str], extras: Sequence[str] = ()
 ) -> DataFrame:
     """Derive the ratios and flags from aggregated counts, fill gaps, and order the columns."""
+    first, *others = map(identifier, feature_names(settings))
     return (
         totals.withColumn("avg_order_value", F.try_divide("total_revenue", "n_orders"))
         .transform(with_frequency_trends, settings.windows)
         .transform(with_activity_ratio, settings.windows[0])
         .transform(with_inactivity_flags, settings.inactivity_thresholds)
         .transform(with_defaults)
-        .selectExpr(*keys, *map(identifier, feature_names(settings)), *extras)
+        .selectExpr(*keys, f"{unfused(first)} AS {first}", *others, *extras)
     )
 
 

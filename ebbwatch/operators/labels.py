@@ -67,12 +67,8 @@ def label_history(log: DataFrame, grid: SnapshotGrid, settings: Settings) -> Dat
         F.min(strong_time).alias("first_strong_time"),
         F.max(strong_time).alias("last_strong_time"),
     )
-    label = churn_label("next_strong_time", SNAPSHOT, settings.horizon_days)
-    return (
-        at_snapshots(periods, grid, grid.step_days)
-        .withColumn(SNAPSHOT, grid.time_of(F.col(NUMBER)))
-        .select(SNAPSHOT, CUSTOMER, label.alias(LABEL), "last_strong_time")
-    )
+    label = churn_label("next_strong_time", SNAPSHOT, settings.horizon_days).alias(LABEL)
+    return at_snapshots(periods, grid).select(SNAPSHOT, CUSTOMER, label, "last_strong_time")
 
 
 def label_balance(dataset: DataFrame) -> DataFrame:

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.risk import DECISION_THRESHOLD, is_probability, predicted_label
-from ebbwatch.operators.ordering import ranked, running, sum_of
+from ebbwatch.functions.risk import (
+    DECISION_THRESHOLD,
+    is_probability,
+    predicted_label,
+    probability_band,
+)
+from ebbwatch.operators.ordering import OrderedGroups, ranked, sum_of
 from ebbwatch.runtime import materialize
 from ebbwatch.schema import CUSTOMER, LABEL, PROBABILITY
 
@@ -25,7 +31,7 @@ def _cumulative_counts(scored: DataFrame, by: Sequence[str], score: str) -> Data
         F.expr(f"count_if({LABEL} = 1) AS churned"), F.expr(f"count_if({LABEL} = 0) AS active")
     )
     measures = {name: sum_of(F.col(name)) for name in ("churned", "active")}
-    return running(materialize(counts), by, [score], measures, descending=True, unique=True)
+    return OrderedGroups(materialize(counts), by, [score]).running(measures, descending=True)
 
 
 def ranking_metrics(
@@ -40,7 +46,7 @@ def ranking_metrics(
 
 
 def areas_under_curves(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`ranking_metrics` from `ordering.running` sums of `churned` and `active`, best score first."""
+    """`ranking_metrics` from running sums of `churned` and `active`, best score first."""
     right_pairs = "sum(active * (churned_before + churned / 2))"
     precision = "(churned_before + churned) / (churned_before + churned + active_before + active)"
     return counts.groupBy(*by).agg(
@@ -51,6 +57,36 @@ def areas_under_curves(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def roc_auc_interval(scored: DataFrame, by: Sequence[str] = (), level: float = 0.95) -> DataFrame:
+    """ROC AUC with its standard error and confidence interval, for telling change from noise.
+
+    The variance is that of DeLong, DeLong and Clarke-Pearson (1988). It follows from each row's
+    placement, the share of the other class that it is ranked correctly against.
+    """
+    placements = {
+        "churned": "try_divide(active_total - active_before - active / 2, active_total)",
+        "active": "try_divide(churned_before + churned / 2, churned_total)",
+    }
+    mean = {n: f"try_divide(sum({n} * {place}), sum({n}))" for n, place in placements.items()}
+    variance = " + ".join(
+        f"try_divide(try_divide(sum({n} * pow({place}, 2)), sum({n})) - pow({mean[n]}, 2), "
+        f"sum({n}) - 1)"
+        for n, place in placements.items()
+    )
+    margin = NormalDist().inv_cdf((1 + level) / 2) * F.col("standard_error")
+    lower, upper = F.col("roc_auc") - margin, F.col("roc_auc") + margin
+    return (
+        _cumulative_counts(scored, by, PROBABILITY)
+        .groupBy(*by)
+        .agg(
+            F.expr(mean["active"]).alias("roc_auc"),
+            F.expr(f"sqrt(abs({variance}))").alias("standard_error"),
+        )
+        .withColumn("lower_bound", F.when(lower < 0, 0.0).otherwise(lower))
+        .withColumn("upper_bound", F.when(upper > 1, 1.0).otherwise(upper))
+    )
+
+
 def threshold_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC and precision-recall curves, with one point for every distinct probability."""
     return (
@@ -122,9 +158,7 @@ def classification_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def calibration_table(scored: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
     """Predicted against observed churn, in equally wide probability bands numbered from 0."""
-    # Comparing with each edge avoids the rounding of floor(probability * bands).
-    band = " + ".join(["0", *(f"int({PROBABILITY} >= {k} / {bands})" for k in range(1, bands))])
-    return scored.groupBy(*by, F.expr(band).alias("band")).agg(
+    return scored.groupBy(*by, probability_band(bands).alias("band")).agg(
         F.count("*").alias("n_rows"),
         F.avg(PROBABILITY).alias("mean_probability"),
         F.avg(LABEL).alias("churn_rate"),

@@ -1,25 +1,30 @@
 """Ordered computations that stay parallel when one group holds a large share of the rows.
 
-A plain window sorts each group in a single task. Here a group is first cut into slices at sampled
-positions of its sort order, so larger groups get more slices. The window runs inside each slice,
-and a table with one row per slice supplies what came before it. The sample only decides how evenly
-the work is spread; results are exact wherever the cuts fall.
+A plain window sorts each group in a single task. Here a sample first shows which groups are larger
+than a task's fair share, and those are cut into slices along their sort order. The window runs
+inside each slice, and a table with one row per slice supplies what came before it. The sample only
+decides how evenly the work is spread; results are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.text import identifier
-from ebbwatch.runtime import materialize, shuffle_partitions
+from ebbwatch.functions.sql import identifier
+from ebbwatch.runtime import local_frame, materialize, shuffle_partitions
 
-_CUTS_PER_PARTITION = 8
-_MAX_CUTS = 2**16 - 1
-_SAMPLE_BITS = 8
+# A group of this size is quick to sort in one task, however small the other groups are.
+SMALL_GROUP_ROWS = 50_000
+
+_SAMPLE_RATE = 1 / 256
+_PICKS_PER_PARTITION = 128
+_MAX_PICKS = 2**16
+_CUTS_PER_FAIR_SHARE = 8
 _MAX_TOP_LANES = 1024
 _COPIES_PER_CHUNK = 10_000
 
@@ -48,89 +53,109 @@ def min_of(value: Column) -> Measure:
     return Measure(value, F.min, F.least)
 
 
-def running(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
-    *,
-    descending: bool = False,
-    unique: bool = False,
-) -> DataFrame:
-    """Accumulate `measures` along `order` within each group of `by`.
+class OrderedGroups:
+    """The groups of `by`, each sorted by `order`, laid out so that no task gets too many rows.
 
-    Rows that agree in `by` and `order` are merged into one before any shuffle. A measure `m` gives
-    three columns: `m` for that row, `m_before` over the earlier rows, and `m_total` over the group.
-    With `unique`, the caller promises that there is nothing to merge, and all columns are kept.
+    Creating one samples `rows`, and its results read them up to twice more, so they should be a
+    scan or be materialized.
 
-    `rows` is read three times, so it should be a scan or be materialized.
+    Attributes:
+        merges_ties: Whether so many rows agree in both `by` and `order` that no cut can spread
+            them. All such rows are then merged into one before they are shuffled.
     """
-    keys = [*by, "_slice"]
-    sliced = _with_slice(rows, by, order)
-    sums = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
-
-    earlier, whole = _frames(by, ["_slice"], descending)
-    carried = []
-    for name, measure in measures.items():
-        carried.append(measure.aggregate(name).over(earlier).alias(f"_{name}_carry"))
-        carried.append(measure.aggregate(name).over(whole).alias(f"_{name}_total"))
-    carry = sliced.where("_is_cut").groupBy(*keys).agg(*sums).select(*keys, *carried)
-
-    if unique:
-        own = sliced.withColumns({name: measure.value for name, measure in measures.items()})
-    else:
-        own = sliced.groupBy(*keys, *order).agg(*sums)
-
-    earlier, whole = _frames(keys, order, descending)
-    in_slice, in_group = {}, {}
-    for name, measure in measures.items():
-        before, total = f"{name}_before", f"{name}_total"
-        in_slice[before] = measure.aggregate(name).over(earlier)
-        in_slice[total] = measure.aggregate(name).over(whole)
-        in_group[before] = measure.combine(F.col(f"_{name}_carry"), F.col(before))
-        in_group[total] = F.coalesce(f"_{name}_total", total)
-    helpers = [f"_{name}_{part}" for name in measures for part in ("carry", "total")]
-    return (
-        own.withColumns(in_slice)
-        # Only groups that were cut are in `carry`, so it has at most 2 * _MAX_CUTS rows.
-        .join(F.broadcast(carry), keys, "left")
-        .withColumns(in_group)
-        .drop("_slice", "_is_cut", *helpers)
-    )
-
 
-def _frames(
-    by: Sequence[str], order: Sequence[str], descending: bool
-) -> tuple[WindowSpec, WindowSpec]:
-    """Window frames over the earlier rows and over all rows of a group."""
-    window = Window.partitionBy(*by).orderBy(*map(F.desc if descending else F.asc, order))
-    return (
-        window.rowsBetween(Window.unboundedPreceding, -1),
-        window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
+        self._rows, self._by, self._order = rows, list(by), list(order)
+        partitions = shuffle_partitions(rows.sparkSession)
+        picks, n_rows = _sample(rows, [*by, *order], partitions)
+        share = max(1 / partitions, SMALL_GROUP_ROWS / max(n_rows, 1))
+        fair_picks = max(share * len(picks), 2)
+        sizes = Counter(pick[: len(by)] for pick in picks)
+        in_large_groups = [pick for pick in picks if sizes[pick[: len(by)]] > fair_picks]
+        self._cuts = in_large_groups[:: max(int(fair_picks / _CUTS_PER_FAIR_SHARE), 1)]
+        self.merges_ties = any(size > fair_picks / 2 for size in Counter(in_large_groups).values())
+
+    def running(self, measures: Mapping[str, Measure], descending: bool = False) -> DataFrame:
+        """Accumulate `measures` along each group.
+
+        A measure `m` gives three columns: `m` for the row itself, `m_before` over the earlier rows,
+        and `m_total` over the group. Columns beyond `by` and `order` stay unless ties are merged.
+        """
+        rows = self._sliced() if self._cuts else self._rows
+        keys = [*self._by, "_slice"] if self._cuts else self._by
+        sums = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
+        if self.merges_ties:
+            own = rows.groupBy(*keys, *self._order).agg(*sums)
+        else:
+            own = rows.withColumns({name: measure.value for name, measure in measures.items()})
+        own = own.withColumns(_accumulations(measures, keys, self._order, descending))
+        if not self._cuts:
+            return own
+
+        across = _accumulations(measures, self._by, ["_slice"], descending)
+        slices = (
+            rows.where("_is_cut")
+            .groupBy(*keys)
+            .agg(*sums)
+            .select(*keys, F.struct(*(c.alias(name) for name, c in across.items())).alias("_carry"))
+        )
+        combined = {}
+        for name, measure in measures.items():
+            before, total = f"{name}_before", f"{name}_total"
+            combined[before] = measure.combine(F.col(f"_carry.{before}"), F.col(before))
+            combined[total] = F.coalesce(f"_carry.{total}", total)
+        # Only groups that were cut are in `slices`, so it has at most two rows per cut.
+        joined = own.join(F.broadcast(slices), keys, "left")
+        return joined.withColumns(combined).drop("_slice", "_is_cut", "_carry")
+
+    def _sliced(self) -> DataFrame:
+        """The rows with `_slice`, which never falls along a group, and `_is_cut`."""
+        rows, position = self._rows, F.struct(*self._order)
+        schema = rows.select(*self._by, *self._order).schema
+        cuts = (
+            local_frame(rows.sparkSession, self._cuts, schema)
+            .coalesce(1)
+            .groupBy(*self._by)
+            .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        )
+        if self._by:
+            rows = rows.join(F.broadcast(cuts), self._by, "left")
+        else:
+            rows = rows.withColumn("_cuts", cuts.scalar())
+        rows = rows.withColumns({"_position": position, "_is_cut": F.isnotnull("_cuts")})
+        sliced = search_sorted(rows, "_cuts", "_position", "_slice", len(self._cuts))
+        return sliced.drop("_cuts", "_position")
+
+
+def _sample(rows: DataFrame, columns: Sequence[str], partitions: int) -> tuple[list[tuple], float]:
+    """At most `_MAX_PICKS` random rows and an estimate of the row count, from one pass."""
+    n_picks = min(_PICKS_PER_PARTITION * partitions, _MAX_PICKS)
+    lanes = (
+        rows.select(*columns)
+        .sample(_SAMPLE_RATE, seed=1)
+        .selectExpr(f"rand(1000003) * {n_picks} AS draw", "struct(*) AS row")
+        .groupBy(F.expr("int(draw)"))
+        .agg(F.expr("min_by(row, draw) AS pick"), F.expr("count(*) AS n"))
+        .collect()
     )
+    return [tuple(lane.pick) for lane in lanes], sum(lane.n for lane in lanes) / _SAMPLE_RATE
 
 
-def _with_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_slice`, which never falls along a group's order, and `_is_cut` for split groups.
-
-    Cuts are picked by a hash of the row, so every evaluation and every retry picks the same ones.
-    """
-    n_cuts = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, _MAX_CUTS)
-    cuts = (
-        rows.select(F.xxhash64(*by, *order).alias("_draw"), *by, *order)
-        .where(f"pmod(_draw, {2**_SAMPLE_BITS}) = 0")
-        .groupBy(F.expr(f"pmod(shiftright(_draw, {_SAMPLE_BITS}), {n_cuts}) AS _lane"))
-        .agg(F.min(F.struct("_draw", *by, *order)).alias("_pick"))
-        .select("_pick.*")
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    )
-    if by:
-        rows = rows.join(F.broadcast(cuts), list(by), "left")
-    else:
-        rows = rows.withColumn("_cuts", cuts.scalar())
-    rows = rows.withColumns({"_position": F.struct(*order), "_is_cut": F.isnotnull("_cuts")})
-    return search_sorted(rows, "_cuts", "_position", "_slice", n_cuts).drop("_cuts", "_position")
+def _accumulations(
+    measures: Mapping[str, Measure], by: Sequence[str], order: Sequence[str], descending: bool
+) -> dict[str, Column]:
+    """Window expressions for each measure's column: over the earlier rows, and over all rows."""
+    window = Window.partitionBy(*by).orderBy(*map(F.desc if descending else F.asc, order))
+    frames = {
+        "before": window.rowsBetween(Window.unboundedPreceding, -1),
+        "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    # Combining with null gives an empty frame the measure's starting value.
+    return {
+        f"{name}_{part}": measure.combine(F.lit(None), measure.aggregate(name).over(frame))
+        for name, measure in measures.items()
+        for part, frame in frames.items()
+    }
 
 
 def search_sorted(rows: DataFrame, edges: str, value: str, name: str, max_edges: int) -> DataFrame:
@@ -150,10 +175,10 @@ def search_sorted(rows: DataFrame, edges: str, value: str, name: str, max_edges:
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number each group's rows from 1 in `name`, and add the group's size as `group_size`.
 
-    `order` is ascending and must have no ties. As for `running`, `rows` is read three times.
+    `order` is ascending and must have no ties. `rows` should be a scan or be materialized.
     """
     keys = {f"_key{position}": key for position, key in enumerate(order)}
-    counted = running(rows.withColumns(keys), by, list(keys), {"_n": sum_of(F.lit(1))}, unique=True)
+    counted = OrderedGroups(rows.withColumns(keys), by, keys).running({"_n": sum_of(F.lit(1))})
     return counted.selectExpr(
         *map(identifier, rows.columns), f"_n_before + 1 AS {name}", "_n_total AS group_size"
     )
@@ -178,24 +203,20 @@ def top_rows(
 
 
 def describe(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    weight: str | None = None,
+    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Per group: `count`, `mean`, sample `std`, `min`, `max` and exact interpolated quantiles.
 
-    `weight` says how many times a row counts. Spark's `percentile` gives the same quantiles, but
-    holds all distinct values of a group in the memory of one task.
+    Spark's `percentile` gives the same quantiles, but holds all distinct values of a group in the
+    memory of one task.
     """
     histogram = materialize(
         rows.where(F.isnotnull(value))
         .groupBy(*by, F.col(value).cast("double").alias("_value"))
-        .agg(F.sum(weight or F.lit(1)).alias("_weight"))
+        .agg(F.count("*").alias("_weight"))
     )
     measures = {"_n": sum_of(F.col("_weight")), "_sum": sum_of(F.expr("_weight * _value"))}
-    cumulative = running(histogram, by, ["_value"], measures, unique=True)
+    cumulative = OrderedGroups(histogram, by, ["_value"]).running(measures)
 
     def quantile(q: float) -> Column:
         position = f"{q!r}D * (_n_total - 1)"
@@ -215,7 +236,7 @@ def describe(
 
 
 def extra_copies(rows: DataFrame, count: str) -> DataFrame:
-    """`count` - 1 copies of each row: those that `running` merged away.
+    """`count` - 1 copies of each row: those that `OrderedGroups` merged away.
 
     The copies are made in chunks spread over the cluster, since one row can stand for billions.
     """

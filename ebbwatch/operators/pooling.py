@@ -1,19 +1,22 @@
 """The pooled dataset: features and labels at many snapshots, from one scan of the log.
 
-The calendar is cut into periods such that every snapshot and every window edge is a period's end.
-Events are added up by customer and period, and each snapshot is assembled from those sums. The cost
-of the scan and of its shuffle does not depend on the number of snapshots.
+Events are added up by customer and period, the time from one snapshot to the next. A trailing
+window is then a few whole periods plus, if the step does not divide it, the last days of one more.
+So the cost of the scan and of its shuffle does not depend on the number of snapshots.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.text import identifier
+from ebbwatch.functions.numeric import ceil_div
+from ebbwatch.functions.sql import identifier, unfused
 from ebbwatch.functions.times import date_of, period_number, whole_days
 from ebbwatch.operators import activity
 from ebbwatch.operators.features import complete_features, tally
@@ -23,106 +26,135 @@ from ebbwatch.operators.timeline import NUMBER, at_snapshots
 from ebbwatch.schema import CUSTOMER, LABEL, SNAPSHOT, TIME
 from ebbwatch.settings import Settings
 
-_LIFETIME_SUMS = ("n_orders", "total_revenue")
-
 
 def pooled_dataset(log: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFrame:
     """One row of features and label per snapshot and customer known by then."""
-    length = period_length(grid.step_days, settings)
-    periods = summarize_periods(log, grid.origin, length, settings)
-    return dataset_from_periods(periods, grid, length, settings)
+    periods = summarize_periods(log, grid.origin, grid.step_days, settings)
+    return dataset_from_periods(periods, grid, settings)
+
+
+def _tails(step_days: int, settings: Settings) -> list[int]:
+    """The numbers of days that windows take from the end of a period, the whole included."""
+    lengths = {n for w in settings.windows for n in (min(w, step_days), w % step_days)}
+    return sorted(lengths - {0})
 
 
-def period_length(step_days: int, settings: Settings) -> int:
-    """The longest period that divides the step and all windows, and whose dates fit one mask."""
-    common = math.gcd(step_days, *settings.windows)
-    return max(length for length in range(1, activity.MASK_BITS) if common % length == 0)
+def _type_codes(settings: Settings) -> range:
+    return range(1, len(settings.strong_types) + 1)
 
 
 def summarize_periods(
     log: DataFrame,
     origin: datetime,
-    period_days: int,
+    step_days: int,
     settings: Settings,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Add up each customer's events by period.
+    """Add up each customer's events by period, for snapshots at whole steps from `origin`.
 
-    In `date_mask`, bit 0 is the date on which the period ends and bit `period_days` the date on
-    which it starts. `earlier` is this function's result for other rows, which is merged in.
+    `earlier` is this function's result for other rows of the log, which is merged in.
     """
-    counts = {f"n_type_{code}": code for code in range(1, len(settings.strong_types) + 1)}
+    # Each column's value for a single event, and the aggregate that combines such values.
+    columns = {
+        "first_strong_time": (f"IF(type_code > 0, {TIME}, NULL)", "min"),
+        "last_strong_time": (f"IF(type_code > 0, {TIME}, NULL)", "max"),
+        "n_orders": ("n_orders", "sum"),
+        "total_revenue": ("total_revenue", "sum"),
+    }
+    for tail in _tails(step_days, settings):
+        for word, bit in enumerate(activity.date_bits(tail)):
+            columns[f"mask_{word}_last_{tail}"] = (f"IF(type_code > 0, {bit}, 0L)", "bit_or")
+        for code in _type_codes(settings):
+            counted = f"IF(type_code = {code} AND age_days < {tail}, 1L, 0L)"
+            columns[f"type_{code}_last_{tail}"] = (counted, "sum")
+
+    events = tally(log, settings).withColumns(
+        {
+            "day": period_number(TIME, origin, 1),
+            "date": F.datediff(date_of(TIME), date_of(origin)),
+            "type_code": activity.type_code(settings.strong_types),
+        }
+    )
+    end = f"period * {step_days}"
     parts = (
-        tally(log, settings)
-        .withColumns(
-            {
-                "period": period_number(TIME, origin, period_days),
-                "date": F.datediff(date_of(TIME), date_of(origin)),
-                "type_code": activity.type_code(settings.strong_types),
-            }
-        )
-        .selectExpr(
-            CUSTOMER,
-            "period",
-            f"IF(type_code > 0, {TIME}, NULL) AS first_strong_time",
-            f"IF(type_code > 0, {TIME}, NULL) AS last_strong_time",
-            f"IF(type_code > 0, shiftleft(1L, period * {period_days} - date), 0L) AS date_mask",
-            *_LIFETIME_SUMS,
-            *(f"IF(type_code = {code}, n_events, 0) AS {name}" for name, code in counts.items()),
-        )
+        events.withColumn("period", ceil_div(F.col("day"), step_days).cast("int"))
+        .selectExpr("*", f"{end} - day AS age_days", f"{end} - date AS age_dates")
+        .selectExpr(CUSTOMER, "period", *(f"{one} AS {name}" for name, (one, _) in columns.items()))
     )
     if earlier is not None:
         parts = parts.unionByName(earlier)
     return parts.groupBy(CUSTOMER, "period").agg(
-        F.expr("min(first_strong_time) AS first_strong_time"),
-        F.expr("max(last_strong_time) AS last_strong_time"),
-        F.expr("bit_or(date_mask) AS date_mask"),
-        *(F.expr(f"sum({name}) AS {name}") for name in (*_LIFETIME_SUMS, *counts)),
+        *(F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in columns.items())
     )
 
 
-def dataset_from_periods(
-    periods: DataFrame, grid: SnapshotGrid, period_days: int, settings: Settings
-) -> DataFrame:
-    """Assemble the pooled dataset from `summarize_periods` rows that share the grid's origin."""
-    reach = max(settings.windows) // period_days
-    # A period usually ends in the middle of a date. If the customer was also active on that date
-    # in the following period, and the snapshot has seen it, that period counts the date.
-    counted_later = (
-        "NOT is_latest AND next_period = period + 1 "
-        f"AND getbit(date_mask, 0) = 1 AND getbit(next_date_mask, {period_days}) = 1"
-    )
-    next_mask = f"lead(date_mask) OVER (PARTITION BY {CUSTOMER} ORDER BY period) AS next_date_mask"
+def dataset_from_periods(periods: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFrame:
+    """Assemble the pooled dataset from `summarize_periods` rows with the grid's origin and step."""
+    step = grid.step_days
+    summary = [
+        "period",
+        "date(first_strong_time) AS first_date",
+        "date(last_strong_time) AS last_date",
+    ]
+    for tail in _tails(step, settings):
+        words = range(len(activity.date_bits(tail)))
+        n_dates = " + ".join(f"bit_count(mask_{word}_last_{tail})" for word in words)
+        summary.append(f"{n_dates} AS dates_last_{tail}")
+        summary.extend(f"type_{code}_last_{tail}" for code in _type_codes(settings))
+
+    # back_0 is the customer's latest period with events, back_1 the one before that, and so on.
+    reach = math.ceil(max(settings.windows) / step)
     rows = at_snapshots(
-        periods.selectExpr("*", next_mask), grid, period_days, reach, _LIFETIME_SUMS
-    ).selectExpr(
-        "*",
-        f"{NUMBER} * {grid.step_days} - period * {period_days} AS age_days",
-        f"bit_count(date_mask) - IF({counted_later}, 1, 0) AS n_dates",
+        periods.selectExpr("*", f"struct({', '.join(summary)}) AS back_0"),
+        grid,
+        n_orders="sum(n_orders)",
+        total_revenue="sum(total_revenue)",
+        **{f"back_{back}": f"lag(back_0, {back})" for back in range(1, reach)},
     )
 
-    totals = [
-        f"max(IF(is_latest, {name}, NULL)) AS {name}"
-        for name in ("last_strong_time", "next_strong_time", *_LIFETIME_SUMS)
-    ]
+    counts = []
     derived = {
         "recency_days": whole_days("last_strong_time", SNAPSHOT),
         LABEL: churn_label("next_strong_time", SNAPSHOT, settings.horizon_days),
     }
     for window in settings.windows:
-        names = [identifier(activity.type_count_name(kind, window)) for kind in settings.strong_types]
-        totals.append(f"sum(IF(age_days < {window}, n_dates, 0)) AS {activity.days_name(window)}")
-        totals.extend(
-            f"sum(IF(age_days < {window}, n_type_{code}, 0)) AS {name}"
-            for code, name in enumerate(names, start=1)
-        )
+        names = [identifier(activity.type_count_name(t, window)) for t in settings.strong_types]
+        counts.append(f"{_window_sum(window, step, _new_dates)} AS {activity.days_name(window)}")
+        for code, name in zip(_type_codes(settings), names, strict=True):
+            counts.append(f"{_window_sum(window, step, partial(_type_count, code))} AS {name}")
         derived[activity.events_name(window)] = F.expr(" + ".join(names))
-
-    # The rows are still partitioned by customer, so this aggregation adds no shuffle.
-    snapshots = (
-        rows.groupBy(CUSTOMER, NUMBER)
-        .agg(*map(F.expr, totals))
-        .withColumn(SNAPSHOT, grid.time_of(F.col(NUMBER)))
-        .withColumns(derived)
-    )
-    return complete_features(snapshots, settings, keys=[SNAPSHOT, CUSTOMER], extras=[LABEL])
+    totals = rows.selectExpr(
+        SNAPSHOT,
+        CUSTOMER,
+        "last_strong_time",
+        "next_strong_time",
+        f"{unfused('n_orders')} AS n_orders",
+        "total_revenue",
+        *counts,
+    ).withColumns(derived)
+    return complete_features(totals, settings, keys=[SNAPSHOT, CUSTOMER], extras=[LABEL])
+
+
+def _window_sum(window: int, step_days: int, part: Callable[[int, int], str]) -> str:
+    """SQL that adds up `part(back, tail)` over the customer's periods that a window covers."""
+    n_whole, rest = divmod(window, step_days)
+    terms = []
+    for back in range(math.ceil(window / step_days)):
+        steps_ago = f"{NUMBER} - back_{back}.period"
+        if back < n_whole:
+            terms.append(f"IF({steps_ago} < {n_whole}, {part(back, step_days)}, 0L)")
+        if rest:
+            terms.append(f"IF({steps_ago} = {n_whole}, {part(back, rest)}, 0L)")
+    return " + ".join(terms)
+
+
+def _type_count(code: int, back: int, tail: int) -> str:
+    return f"back_{back}.type_{code}_last_{tail}"
+
+
+def _new_dates(back: int, tail: int) -> str:
+    """A period's active dates, less one that it shares with the next: periods end mid-day."""
+    dates = f"back_{back}.dates_last_{tail}"
+    if back == 0:
+        return dates
+    return f"greatest({dates} - IF(back_{back}.last_date = back_{back - 1}.first_date, 1, 0), 0)"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from ebbwatch.functions.numeric import ceil_div
-from ebbwatch.functions.text import identifier
-from ebbwatch.functions.times import date_of
-from ebbwatch.operators.events import is_type
+from ebbwatch.functions.sql import identifier
+from ebbwatch.functions.times import date_of, whole_days
+from ebbwatch.operators.events import is_type, strong_events
 from ebbwatch.operators.ordering import top_rows
 from ebbwatch.operators.sequences import event_type_median_gap
 from ebbwatch.schema import CUSTOMER, LOADED_AT, TIME, TYPE
@@ -85,6 +85,20 @@ def repeated_interactions(log: DataFrame) -> DataFrame:
     )
 
 
+def load_delays(log: DataFrame, settings: Settings) -> DataFrame:
+    """Strong events by the whole days that they took to load, and the share in by then.
+
+    A label is only as complete as its horizon's events, so this says how long to wait for it.
+    """
+    counts = (
+        strong_events(log, settings)
+        .groupBy(whole_days(TIME, LOADED_AT).alias("delay_days"))
+        .agg(F.count("*").alias("n_events"))
+    )
+    share = "sum(n_events) OVER (ORDER BY delay_days) / sum(n_events) OVER () AS loaded_share"
+    return counts.selectExpr("*", share)
+
+
 def strong_event_coverage(log: DataFrame, settings: Settings) -> DataFrame:
     """One row: the percentage of customers who ever have a strong event, and of the others."""
     without = "try_divide(100D * n_without_strong, total_customers)"

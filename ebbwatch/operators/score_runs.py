@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import finite_or_null, nan_to_null
-from ebbwatch.functions.risk import is_probability, risk_bucket
+from ebbwatch.functions.risk import is_probability, probability_band, risk_bucket
 from ebbwatch.functions.times import days, instant, within
 from ebbwatch.operators.events import history_as_of, order_amount, strong_events
 from ebbwatch.operators.labels import churn_label, churn_totals
@@ -47,13 +47,18 @@ def run_scores(archive: DataFrame, run: datetime | None) -> DataFrame:
     return distinct_scores(archive.where(F.col(SNAPSHOT) == instant(run)))
 
 
+def latest_scores(archive: DataFrame) -> DataFrame:
+    """The customers and scores of the newest run."""
+    return run_scores(archive, latest_run_time(archive)).drop(SNAPSHOT)
+
+
 def _as_array(runs: Sequence[datetime]) -> Column:
     times = ", ".join(f"'{run.isoformat()}'" for run in runs)
     return F.expr(f"CAST(array({times}) AS ARRAY<TIMESTAMP_NTZ>)")
 
 
 def _with_runs_before(rows: DataFrame, time: str, runs: Sequence[datetime]) -> DataFrame:
-    """Add `runs_before`, the number of runs strictly before `time`. For a run, that is its index."""
+    """Add `runs_before`, the number of runs strictly before `time`: for a run, its index."""
     just_before = F.expr(f"{time} - INTERVAL 1 MICROSECOND")
     rows = rows.withColumns({"_runs": _as_array(runs), "_time": just_before})
     return search_sorted(rows, "_runs", "_time", "runs_before", len(runs)).drop("_runs", "_time")
@@ -129,6 +134,36 @@ def bucket_migration(archive: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("n_customers"))
 
 
+def score_stability(archive: DataFrame, bands: int = 10) -> DataFrame:
+    """Per run, the population stability index of its valid scores against the run before.
+
+    It needs no labels, so it can flag a broken run a horizon before any outcome is known. Half a
+    customer is added to every band, which keeps the index finite when a band is empty.
+    """
+    counts = ", ".join(f"count_if(band = {band})" for band in range(bands))
+    shifts = "zip_with(shares, previous_shares, (now, was) -> (now - was) * ln(now / was))"
+    # The window sees one row per run.
+    in_order = f"OVER (ORDER BY {SNAPSHOT})"
+    return (
+        distinct_scores(archive.where(is_probability()))
+        .withColumn("band", probability_band(bands))
+        .groupBy(SNAPSHOT)
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.avg(PROBABILITY).alias("mean_probability"),
+            F.expr(f"array({counts}) AS counts"),
+        )
+        .selectExpr("*", f"transform(counts, n -> (n + 0.5D) / (n_customers + {bands} / 2)) shares")
+        .selectExpr("*", f"lag(shares) {in_order} AS previous_shares")
+        .selectExpr(
+            SNAPSHOT,
+            "n_customers",
+            "mean_probability",
+            f"aggregate({shifts}, 0D, (total, shift) -> total + shift) AS stability_index",
+        )
+    )
+
+
 def bucket_outcomes(archive: DataFrame, log: DataFrame, settings: Settings) -> DataFrame:
     """Observed churn per bucket, for each run whose horizon has passed.
 
@@ -137,9 +172,8 @@ def bucket_outcomes(archive: DataFrame, log: DataFrame, settings: Settings) -> D
     newest = log_span(log).before_end(settings.horizon_days)
     runs = [run for run in run_times(archive) if newest and run <= newest]
     scores = archive.where(is_probability() & (F.col(SNAPSHOT) <= instant(newest)))
-    observed = within(
-        TIME, min(runs, default=None), instant(max(runs, default=None)) + days(settings.horizon_days)
-    )
+    first, last = min(runs, default=None), max(runs, default=None)
+    observed = within(TIME, first, instant(last) + days(settings.horizon_days))
     # Between two runs, only a customer's first strong event can decide a label.
     returns = (
         _with_runs_before(strong_events(log, settings).where(observed), TIME, runs)

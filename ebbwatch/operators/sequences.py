@@ -1,7 +1,7 @@
 """What came before or after each event of a customer: gaps, and the next order.
 
 Shared keys such as a guest checkout can hold much of the log, so all of this is built on
-`ordering.running` instead of a window by customer.
+`OrderedGroups` instead of a window by customer.
 """
 
 from __future__ import annotations
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import days, elapsed_days, whole_days
 from ebbwatch.operators.events import strong_events
-from ebbwatch.operators.ordering import describe, extra_copies, max_of, min_of, running, sum_of
+from ebbwatch.operators.ordering import (
+    OrderedGroups,
+    describe,
+    extra_copies,
+    max_of,
+    min_of,
+    sum_of,
+)
 from ebbwatch.schema import CUSTOMER, TIME, TYPE
 from ebbwatch.settings import ORDER_TYPE, Settings
 
@@ -22,69 +29,43 @@ GAP_QUANTILES = {"p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 FOLLOW_DAYS = 7
 
 
-def _distinct_with_gap(
-    events: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    length: Callable[[str, str], Column],
+def _gaps(
+    events: DataFrame, by: Sequence[str], order: Sequence[str], length: Callable[[str, str], Column]
 ) -> DataFrame:
-    """One row per distinct event, with its number of `copies` and the gap before the first."""
-    measures = {"copies": sum_of(F.lit(1)), "time": max_of(F.col(TIME))}
-    gap = length("time_before", TIME).alias(GAP)
-    return running(events, by, order, measures).select(*by, *order, "copies", gap)
-
-
-def _per_event(distinct: DataFrame) -> DataFrame:
-    """Restore the copies of each event, which follow the first one without a gap."""
-    copies = extra_copies(distinct.withColumn(GAP, F.lit(0)), "copies")
-    return distinct.unionByName(copies).drop("copies")
-
-
-def _counted_gaps(
-    events: DataFrame, by: Sequence[str], length: Callable[[str, str], Column]
-) -> DataFrame:
-    """The gaps within each group, where a row stands for `n_gaps` equal gaps."""
-    pairs = f"array(struct({GAP}, 1L AS n_gaps), struct(0 AS {GAP}, copies - 1 AS n_gaps))"
-    return (
-        _distinct_with_gap(events, by, [TIME], length)
-        .selectExpr(*by, f"inline({pairs})")
-        .where(f"{GAP} IS NOT NULL AND n_gaps > 0")
+    """Each event with the `length` of time since the one before it in its group."""
+    groups = OrderedGroups(events, by, order)
+    gaps = groups.running({"copies": sum_of(F.lit(1)), "time": max_of(F.col(TIME))}).select(
+        *by, *order, length("time_before", TIME).alias(GAP), "copies"
     )
+    if groups.merges_ties:
+        gaps = gaps.unionByName(extra_copies(gaps.withColumn(GAP, F.lit(0)), "copies"))
+    return gaps.drop("copies")
 
 
 def strong_event_gaps(log: DataFrame, settings: Settings) -> DataFrame:
     """Each strong event with the whole days since the customer's previous one, if any."""
-    strong = strong_events(log, settings)
-    return _per_event(_distinct_with_gap(strong, [CUSTOMER], [TIME, TYPE], whole_days))
+    return _gaps(strong_events(log, settings), [CUSTOMER], [TIME, TYPE], whole_days)
 
 
 def event_type_gaps(log: DataFrame) -> DataFrame:
     """Each event with the fractional days since the customer's previous one of the same type."""
-    return _per_event(_distinct_with_gap(log, [CUSTOMER, TYPE], [TIME], elapsed_days))
+    return _gaps(log, [CUSTOMER, TYPE], [TIME], elapsed_days)
 
 
 def gap_distribution(log: DataFrame, settings: Settings) -> DataFrame:
     """Count, mean and exact quantiles of all whole-day gaps between strong events."""
     # Gaps are whole days, so the histogram has at most one row per day that the log spans.
-    histogram = (
-        _counted_gaps(strong_events(log, settings), [CUSTOMER], whole_days)
-        .groupBy(GAP)
-        .agg(F.sum("n_gaps").alias("n"))
-    )
+    histogram = strong_event_gaps(log, settings).groupBy(GAP).agg(F.count(GAP).alias("n"))
     return histogram.agg(
         F.zeroifnull(F.sum("n")).alias("n_gaps"),
-        F.expr(f"sum(double({GAP}) * n) / sum(n)").alias("mean_gap_days"),
+        F.expr(f"try_divide(sum(double({GAP}) * n), sum(n))").alias("mean_gap_days"),
         *(F.percentile(GAP, q, F.col("n")).alias(name) for name, q in GAP_QUANTILES.items()),
     )
 
 
 def customer_gap_profile(log: DataFrame, settings: Settings) -> DataFrame:
     """How the mean gap between strong events is distributed over customers."""
-    means = (
-        _counted_gaps(strong_events(log, settings), [CUSTOMER], whole_days)
-        .groupBy(CUSTOMER)
-        .agg(F.expr(f"sum({GAP} * n_gaps) / sum(n_gaps)").alias("mean_gap"))
-    )
+    means = strong_event_gaps(log, settings).groupBy(CUSTOMER).agg(F.avg(GAP).alias("mean_gap"))
     return describe(means, [], "mean_gap", GAP_QUANTILES).selectExpr(
         "count AS n_customers",
         "mean AS mean_gap",
@@ -97,33 +78,24 @@ def customer_gap_profile(log: DataFrame, settings: Settings) -> DataFrame:
 
 def event_type_median_gap(log: DataFrame) -> DataFrame:
     """For each type that a customer has repeated, the exact median of `event_type_gaps`."""
-    gaps = _counted_gaps(log, [CUSTOMER, TYPE], elapsed_days)
-    medians = describe(gaps, [TYPE], GAP, {"median_gap_days": 0.5}, weight="n_gaps")
+    medians = describe(event_type_gaps(log), [TYPE], GAP, {"median_gap_days": 0.5})
     return medians.select(TYPE, "median_gap_days")
 
 
-def _distinct_with_next_order(log: DataFrame, order_type: str) -> DataFrame:
-    """One row per distinct non-order event, with its `copies` and the next `order_time`."""
-    events = log.withColumn("is_order", F.col(TYPE) == order_type)
-    measures = {
-        "copies": sum_of(F.lit(1)),
-        "order": min_of(F.when(F.col("is_order"), F.col(TIME))),
-    }
-    # Walking back through time, an order comes before the other events of its instant.
-    walked = running(events, [CUSTOMER], [TIME, "is_order", TYPE], measures, descending=True)
-    return walked.where("NOT is_order").selectExpr(
-        CUSTOMER, TYPE, TIME, "order_before AS order_time", "copies"
-    )
-
-
 def next_order(log: DataFrame, order_type: str = ORDER_TYPE) -> DataFrame:
     """A forward as-of join: each other event with the customer's first order at or after it."""
-    distinct = _distinct_with_next_order(log, order_type)
-    return (
-        distinct.unionByName(extra_copies(distinct, "copies"))
-        .drop("copies")
-        .withColumn("days_to_next_order", elapsed_days(TIME, "order_time"))
+    events = log.withColumn("is_order", F.col(TYPE) == order_type)
+    # Walking back through time, an order comes before the other events of its instant.
+    groups = OrderedGroups(events, [CUSTOMER], [TIME, "is_order", TYPE])
+    measures = {"copies": sum_of(F.lit(1)), "order": min_of(F.expr(f"IF(is_order, {TIME}, NULL)"))}
+    matched = (
+        groups.running(measures, descending=True)
+        .where("NOT is_order")
+        .selectExpr(CUSTOMER, TYPE, TIME, "order_before AS order_time", "copies")
     )
+    if groups.merges_ties:
+        matched = matched.unionByName(extra_copies(matched, "copies"))
+    return matched.drop("copies").withColumn("days_to_next_order", elapsed_days(TIME, "order_time"))
 
 
 def order_follow_rate(
@@ -137,11 +109,11 @@ def order_follow_rate(
     followed = F.col("order_time") <= F.col(TIME) + days(within_days)
     has_orders = not log.where(F.col(TYPE) == order_type).isEmpty()
     return (
-        _distinct_with_next_order(log, order_type)
+        next_order(log, order_type)
         .groupBy(TYPE)
         .agg(
-            F.sum("copies").alias("n_events"),
-            (F.sum(F.when(followed, F.col("copies"))) / F.sum("copies")).alias(rate),
+            F.count("*").alias("n_events"),
+            (F.nullifzero(F.count_if(followed)) / F.count("*")).alias(rate),
         )
         .orderBy(F.desc_nulls_last(rate), TYPE)
         .limit(top if has_orders else 0)

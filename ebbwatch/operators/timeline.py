@@ -1,63 +1,46 @@
 """Following customers across many snapshots with one pass over the log.
 
-The log is first reduced to one row per customer and calendar period. However busy a customer is,
-their timeline is then no longer than the calendar, and a window over it is cheap.
+The log is first reduced to one row per customer and period, the time from one snapshot to the next.
+However busy a customer is, their timeline is then no longer than the calendar, and a window over it
+is cheap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numeric import ceil_div, floor_div
 from ebbwatch.operators.snapshots import SnapshotGrid
-from ebbwatch.schema import CUSTOMER
+from ebbwatch.runtime import shuffle_partitions
+from ebbwatch.schema import CUSTOMER, SNAPSHOT
 
 NUMBER = "snapshot_number"
 
-_ALONG_TIMELINE = f"OVER (PARTITION BY {CUSTOMER} ORDER BY period)"
-
-
-def at_snapshots(
-    periods: DataFrame,
-    grid: SnapshotGrid,
-    period_days: int,
-    reach: int = 1,
-    cumulative: Sequence[str] = (),
-) -> DataFrame:
-    """Repeat each of a customer's periods at the snapshots that need it.
 
-    A period is needed for `reach` periods from its end, and beyond that until the customer's next
-    one, so that silent customers keep a row at every snapshot.
+def at_snapshots(periods: DataFrame, grid: SnapshotGrid, **along_timeline: str) -> DataFrame:
+    """For every snapshot, each known customer's latest period, however long ago that was.
 
     Args:
-        periods: One row per customer and `period`, numbered from the grid's origin, with its
-            `first_strong_time` and `last_strong_time`.
-        grid: The snapshots. Its step is a multiple of `period_days`.
-        period_days: The length of a period.
-        reach: The longest trailing window, in periods.
-        cumulative: Columns to turn into running totals.
+        periods: One row per customer and `period` in which they have events, with its
+            `first_strong_time` and `last_strong_time`. Period n ends at snapshot number n.
+        grid: The snapshots.
+        along_timeline: More columns, as SQL window functions over the customer's periods.
 
     Returns:
-        The rows with `snapshot_number` and `next_period`. `is_latest` marks the customer's last
-        period before the snapshot; there, `last_strong_time` and `next_strong_time` are the
-        strong events on either side of the snapshot.
+        The rows with their snapshot's number and time. `last_strong_time` and `next_strong_time`
+        are the customer's strong events on either side of the snapshot.
     """
-    neighbours = {
+    functions = {
         "last_strong_time": "max(last_strong_time)",
         "next_strong_time": "lead(first_strong_time) IGNORE NULLS",
         "next_period": "lead(period)",
-        **{name: f"sum({name})" for name in cumulative},
+        **along_timeline,
     }
-    per_step = grid.step_days // period_days
-    needed_until = F.expr(f"next_period + greatest(period + {reach} - next_period, 0) - 1")
-    numbers = grid.between(ceil_div(F.col("period"), per_step), floor_div(needed_until, per_step))
+    timeline = f"OVER (PARTITION BY {CUSTOMER} ORDER BY period)"
     return (
-        periods.withColumns(
-            {name: F.expr(f"{value} {_ALONG_TIMELINE}") for name, value in neighbours.items()}
-        )
-        .withColumn(NUMBER, F.explode(numbers))
-        .withColumn("is_latest", F.expr(f"coalesce(next_period > {NUMBER} * {per_step}, true)"))
+        # Rows multiply after this shuffle, so its partitions must not be merged for being small.
+        periods.repartition(shuffle_partitions(periods.sparkSession), CUSTOMER)
+        .withColumns({name: F.expr(f"{call} {timeline}") for name, call in functions.items()})
+        .withColumn(NUMBER, F.explode(grid.between(F.col("period"), F.col("next_period") - 1)))
+        .withColumn(SNAPSHOT, grid.time_of(F.col(NUMBER)))
     )

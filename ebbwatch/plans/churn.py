@@ -12,7 +12,9 @@ from ebbwatch.sources.warehouse import Warehouse
 def compare_event_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How coverage and labels change with the choice of strong events."""
     data = Warehouse(spark, data_dir)
-    return churn_analysis.compare_event_sets(data.log, data.snapshot, data.event_sets, data.settings)
+    return churn_analysis.compare_event_sets(
+        data.log, data.snapshot, data.event_sets, data.settings
+    )
 
 
 COMPARE_EVENT_SETS_SQL = f"""WITH {EVENTS}, {snapshot(30)}, {LABELS},

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import sketches
-from ebbwatch.plans.evaluation import GROUP, archived_predictions
-from ebbwatch.sources.warehouse import Warehouse
+from ebbwatch.sources.warehouse import TEST_RUN, Warehouse
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +37,4 @@ def approx_type_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ROC AUC and average precision of the archived test predictions."""
-    return sketches.ranking_metrics(archived_predictions(spark, data_dir), GROUP)
+    return sketches.ranking_metrics(Warehouse(spark, data_dir).predictions, TEST_RUN)

@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.models.calibration import calibrate
 from ebbwatch.operators import metrics
 from ebbwatch.plans.shared_sql import PREDICTIONS
-from ebbwatch.sources.warehouse import Warehouse
-
-GROUP = ("model_name", "test_snapshot")
-
-
-def archived_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable rows of `holdout_scores`, each once."""
-    return metrics.usable_predictions(Warehouse(spark, data_dir).table("holdout_scores"), GROUP)
-
+from ebbwatch.sources.warehouse import TEST_RUN, Warehouse
 
 _RANKING = f"""{PREDICTIONS},
 ranks AS (
@@ -33,16 +25,40 @@ ranking AS (
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each ROC curve."""
-    return metrics.ranking_metrics(archived_predictions(spark, data_dir), GROUP).drop("pr_auc")
+    predictions = Warehouse(spark, data_dir).predictions
+    return metrics.ranking_metrics(predictions, TEST_RUN).drop("pr_auc")
 
 
 ROC_AUC_SQL = f"WITH {_RANKING} SELECT * EXCLUDE (pr_auc) FROM ranking"
 
 
+def roc_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ROC AUC with its standard error and 95% confidence interval."""
+    return metrics.roc_auc_interval(Warehouse(spark, data_dir).predictions, TEST_RUN)
+
+
+ROC_AUC_INTERVAL_SQL = f"""WITH {PREDICTIONS},
+placements AS (
+    SELECT a.model_name, a.test_snapshot, a.y,
+           avg((1 + sign(a.p - b.p) * (a.y - b.y)) / 2) AS placement
+    FROM predictions a LEFT JOIN predictions b
+      ON a.model_name = b.model_name AND a.test_snapshot = b.test_snapshot AND a.y <> b.y
+    GROUP BY 1, 2, 3, a.external_customerkey),
+estimates AS (
+    SELECT model_name, test_snapshot, avg(placement) AS roc_auc,
+           sqrt(var_samp(placement) FILTER (y = 1) / sum(y)
+                + var_samp(placement) FILTER (y = 0) / sum(1 - y)) AS standard_error
+    FROM placements GROUP BY 1, 2)
+SELECT * EXCLUDE (margin),
+       CASE WHEN roc_auc < margin THEN 0 ELSE roc_auc - margin END AS lower_bound,
+       CASE WHEN roc_auc + margin > 1 THEN 1 ELSE roc_auc + margin END AS upper_bound
+FROM (SELECT *, 1.959963984540054 * standard_error AS margin FROM estimates)"""
+
+
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact step-wise area under each precision-recall curve."""
-    return metrics.ranking_metrics(archived_predictions(spark, data_dir), GROUP).selectExpr(
-        *GROUP, "n_churned + n_active AS n_rows", "n_churned", "pr_auc AS average_precision"
+    return metrics.ranking_metrics(Warehouse(spark, data_dir).predictions, TEST_RUN).selectExpr(
+        *TEST_RUN, "n_churned + n_active AS n_rows", "n_churned", "pr_auc AS average_precision"
     )
 
 
@@ -56,7 +72,7 @@ def backtest_gate(
     spark: SparkSession, data_dir: str, min_roc_auc: float = 0.7, min_pr_auc: float = 0.75
 ) -> DataFrame:
     """Pass or fail each model by its worst test snapshot."""
-    report = metrics.ranking_metrics(archived_predictions(spark, data_dir), GROUP)
+    report = metrics.ranking_metrics(Warehouse(spark, data_dir).predictions, TEST_RUN)
     return metrics.quality_gate(report, ["model_name"], min_roc_auc, min_pr_auc)
 
 
@@ -68,7 +84,7 @@ FROM ranking GROUP BY 1"""
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right and wrong churn calls at a threshold of 0.5."""
-    return metrics.confusion_matrix(archived_predictions(spark, data_dir), GROUP)
+    return metrics.confusion_matrix(Warehouse(spark, data_dir).predictions, TEST_RUN)
 
 
 CONFUSION_MATRIX_SQL = f"""WITH {PREDICTIONS}
@@ -80,7 +96,7 @@ FROM predictions GROUP BY 1, 2"""
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class at a threshold of 0.5, with accuracy and averages."""
-    return metrics.classification_report(confusion_matrix(spark, data_dir), GROUP)
+    return metrics.classification_report(confusion_matrix(spark, data_dir), TEST_RUN)
 
 
 CLASSIFICATION_REPORT_SQL = f"""WITH {PREDICTIONS},
@@ -109,7 +125,7 @@ FROM predictions GROUP BY 1, 2"""
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC and precision-recall curves, for choosing a contact threshold."""
-    return metrics.threshold_curve(archived_predictions(spark, data_dir), GROUP)
+    return metrics.threshold_curve(Warehouse(spark, data_dir).predictions, TEST_RUN)
 
 
 THRESHOLD_CURVE_SQL = f"""WITH {PREDICTIONS}
@@ -124,7 +140,7 @@ WINDOW whole AS (PARTITION BY model_name, test_snapshot),
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed churn in ten probability bands."""
-    return metrics.calibration_table(archived_predictions(spark, data_dir), GROUP)
+    return metrics.calibration_table(Warehouse(spark, data_dir).predictions, TEST_RUN)
 
 
 CALIBRATION_TABLE_SQL = f"""WITH {PREDICTIONS}
@@ -136,7 +152,7 @@ FROM predictions GROUP BY 1, 2, 3"""
 
 def decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many churners each tenth of a ranked contact list reaches."""
-    return metrics.decile_lift(archived_predictions(spark, data_dir), GROUP)
+    return metrics.decile_lift(Warehouse(spark, data_dir).predictions, TEST_RUN)
 
 
 DECILE_LIFT_SQL = f"""WITH {PREDICTIONS},
@@ -146,7 +162,8 @@ placed AS (
            sum(y) OVER ranking / nullif(sum(y) OVER whole, 0) AS captured
     FROM predictions
     WINDOW whole AS (PARTITION BY model_name, test_snapshot),
-           ranking AS (PARTITION BY model_name, test_snapshot ORDER BY p DESC, external_customerkey))
+           ranking AS (PARTITION BY model_name, test_snapshot
+                       ORDER BY p DESC, external_customerkey))
 SELECT model_name, test_snapshot, decile::INT AS decile, count(*) AS n_rows,
        sum(y)::BIGINT AS n_churned, avg(y) / nullif(max(base_rate), 0) AS lift,
        max(captured) AS captured_share
@@ -155,4 +172,4 @@ FROM placed GROUP BY 1, 2, 3"""
 
 def calibrate_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sigmoid that turns each model's held-out margins into probabilities."""
-    return calibrate(Warehouse(spark, data_dir).table("holdout_scores"), GROUP)
+    return calibrate(Warehouse(spark, data_dir).table("holdout_scores"), TEST_RUN)

@@ -25,7 +25,8 @@ from ebbwatch.sources.warehouse import Warehouse
 def customer_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build, check and store every customer's features at the newest snapshot with known labels."""
     data = Warehouse(spark, data_dir)
-    return datasets.store_features(data.log, output or scratch_path(spark, "features"), data.settings)
+    output = output or scratch_path(spark, "features")
+    return datasets.store_features(data.log, output, data.settings)
 
 
 CUSTOMER_FEATURES_SQL = f"""WITH {EVENTS}, {snapshot(30)}, {DATASET}
@@ -134,7 +135,7 @@ def upsert_customer_activity(
     return incremental.update_activity(data.log, folder, data.settings, REPLAY_BATCHES)
 
 
-CUSTOMER_ACTIVITY_SQL = f"""WITH {EVENTS},
+UPSERT_CUSTOMER_ACTIVITY_SQL = f"""WITH {EVENTS},
 overall AS (
     SELECT external_customerkey, min(event_time) AS first_event_time,
            max(event_time) AS last_event_time, count(*) AS n_events,
@@ -179,7 +180,7 @@ def restate_late_labels(spark: SparkSession, data_dir: str, output: str | None =
     return incremental.restate_labels(data.log, data.grid, folder, data.settings)
 
 
-RESTATED_LABELS_SQL = f"""WITH {EVENTS}, {snapshots(30)}, {LABELS},
+RESTATE_LATE_LABELS_SQL = f"""WITH {EVENTS}, {snapshots(30)}, {LABELS},
 first_known AS (
     SELECT snapshot_time, external_customerkey,
            (NOT bool_or(event_time > snapshot_time AND interaction_type IN (

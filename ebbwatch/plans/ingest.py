@@ -122,5 +122,5 @@ def merge_resent_uploads(
 MERGE_RESENT_UPLOADS_SQL = f"""WITH {_RECORDS}
 SELECT * FROM parsed WHERE upload_id IN (
     SELECT upload_id FROM files WHERE missing = []
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, upload_id DESC) = 1)
-"""
+    QUALIFY row_number() OVER (
+        PARTITION BY file_name ORDER BY received_at DESC, upload_id DESC) = 1)"""

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import profiling, sequences
-from ebbwatch.plans.shared_sql import EVENTS, LOG, days_between, without_nan
+from ebbwatch.plans.shared_sql import (
+    EVENTS,
+    LOG,
+    NEXT_ORDERS,
+    TYPE_GAPS,
+    TYPE_USAGE,
+    days_between,
+    without_nan,
+)
 from ebbwatch.schema import LOADED_AT, LOG_COLUMNS
 from ebbwatch.sources.warehouse import Warehouse
 
@@ -62,6 +70,18 @@ SELECT interaction_type, sum(n)::BIGINT AS n_rows, count(*) AS n_distinct,
 FROM (SELECT * EXCLUDE (loaded_at), count(*) AS n FROM log GROUP BY ALL) GROUP BY 1"""
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late strong events are loaded, for deciding when a snapshot's labels can be trusted."""
+    data = Warehouse(spark, data_dir)
+    return profiling.load_delays(data.log, data.settings)
+
+
+LOAD_DELAYS_SQL = f"""WITH {EVENTS}
+SELECT DISTINCT delay_days, count(*) OVER (PARTITION BY delay_days) AS n_events,
+       cume_dist() OVER (ORDER BY delay_days) AS loaded_share
+FROM (SELECT floor({days_between("event_time", "loaded_at")})::BIGINT AS delay_days FROM strong)"""
+
+
 def strong_event_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of customers who ever have a strong event."""
     data = Warehouse(spark, data_dir)
@@ -85,13 +105,6 @@ gaps AS (
     FROM strong
     WINDOW customer AS (PARTITION BY external_customerkey ORDER BY event_time, interaction_type))"""
 
-_TYPE_GAPS = f"""{LOG},
-gaps AS (
-    SELECT external_customerkey, interaction_type, event_time,
-           {days_between("lag(event_time) OVER same_type", "event_time")} AS gap_days
-    FROM log
-    WINDOW same_type AS (PARTITION BY external_customerkey, interaction_type ORDER BY event_time))"""
-
 _QUANTILES = ", ".join(
     f"quantile_cont(gap_days::DOUBLE, {q}) AS {name}" for name, q in sequences.GAP_QUANTILES.items()
 )
@@ -133,7 +146,7 @@ def event_type_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.event_type_gaps(Warehouse(spark, data_dir).log)
 
 
-EVENT_TYPE_GAPS_SQL = f"WITH {_TYPE_GAPS} SELECT * FROM gaps"
+EVENT_TYPE_GAPS_SQL = f"WITH {TYPE_GAPS} SELECT * FROM gaps"
 
 
 def explore_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,30 +154,12 @@ def explore_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.event_type_summary(Warehouse(spark, data_dir).log)
 
 
-EXPLORE_EVENT_TYPES_SQL = f"""WITH {_TYPE_GAPS},
-users AS (
-    SELECT interaction_type, count(*) AS n,
-           count(DISTINCT date_trunc('month', event_time)) AS months,
-           count(*) OVER (PARTITION BY external_customerkey) AS diversity,
-           row_number() OVER (PARTITION BY interaction_type ORDER BY count(*) DESC)
-               <= ceil(count(*) OVER (PARTITION BY interaction_type) / 10) AS is_busy
-    FROM log GROUP BY interaction_type, external_customerkey),
-medians AS (SELECT interaction_type, median(gap_days) AS median_gap FROM gaps GROUP BY 1)
-SELECT interaction_type, sum(n)::BIGINT AS total_events, count(*) AS unique_customers,
-       avg(n) AS avg_events_per_customer, any_value(median_gap) AS median_gap_days,
-       sum(n * diversity) / sum(n) AS avg_customer_event_diversity,
-       avg(months) AS avg_active_months,
-       sum(n) FILTER (is_busy) / sum(n) AS top_10pct_customer_event_share
-FROM users JOIN medians USING (interaction_type)
-GROUP BY 1 ORDER BY total_events DESC, interaction_type LIMIT 30"""
-
-NEXT_ORDERS = f"""{LOG},
-matched AS (
-    SELECT e.external_customerkey, e.interaction_type, e.event_time, o.event_time AS order_time,
-           {days_between("e.event_time", "o.event_time")} AS days_to_next_order
-    FROM (SELECT * FROM log WHERE interaction_type <> 'order') e
-    ASOF LEFT JOIN (SELECT * FROM log WHERE interaction_type = 'order') o
-      ON e.external_customerkey = o.external_customerkey AND e.event_time <= o.event_time)"""
+EXPLORE_EVENT_TYPES_SQL = f"""WITH {TYPE_GAPS}, {TYPE_USAGE},
+medians AS (SELECT interaction_type, median(gap_days) AS median_gap_days FROM gaps GROUP BY 1)
+SELECT interaction_type, total_events, unique_customers, avg_events_per_customer, median_gap_days,
+       avg_customer_event_diversity, avg_active_months, top_10pct_customer_event_share
+FROM type_usage JOIN medians USING (interaction_type)
+ORDER BY total_events DESC, interaction_type LIMIT 30"""
 
 
 def next_order_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,12 @@ from pyspark.sql import functions as F
 
 from ebbwatch.jobs import incremental, scoring
 from ebbwatch.operators import risk, score_runs
-from ebbwatch.plans.shared_sql import EVENTS, LOG, bucket, without_nan
+from ebbwatch.plans.shared_sql import EVENTS, IS_LATEST_RUN, LOG, RUNS
 from ebbwatch.runtime import scratch_path
 from ebbwatch.schema import SNAPSHOT
 from ebbwatch.sources.replay import as_csv_export
 from ebbwatch.sources.warehouse import Warehouse
 
-_RUNS = f"""runs AS (
-    SELECT DISTINCT snapshot_time, external_customerkey,
-           {without_nan("churn_probability")} AS churn_probability, {bucket()} AS risk_bucket
-    FROM saved_scores),
-valid AS (SELECT * FROM runs WHERE risk_bucket IS NOT NULL)"""
-
-_IS_LATEST = "snapshot_time = (SELECT max(snapshot_time) FROM saved_scores)"
-
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table("saved_scores")
@@ -30,18 +22,16 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_risk_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the latest run as four ranked CSV lists; return them stacked, with `list_name`."""
-    archive = _archive(spark, data_dir)
-    latest = score_runs.run_scores(archive, score_runs.latest_run_time(archive)).drop(SNAPSHOT)
-    with as_csv_export(latest) as scores:
+    with as_csv_export(score_runs.latest_scores(_archive(spark, data_dir))) as scores:
         lists = scoring.export_risk_lists(spark, scores, output or scratch_path(spark, "lists"))
     named = (rows.select(F.lit(name).alias("list_name"), "*") for name, rows in lists.items())
     return reduce(DataFrame.unionByName, named)
 
 
-RISK_LISTS_SQL = f"""WITH {_RUNS},
+EXPORT_RISK_LISTS_SQL = f"""WITH {RUNS},
 listed AS (
     SELECT *, unnest(['with_buckets', 'top5000', risk_bucket]) AS list_name
-    FROM runs WHERE {_IS_LATEST})
+    FROM runs WHERE {IS_LATEST_RUN})
 SELECT list_name, external_customerkey,
        row_number() OVER (PARTITION BY list_name
            ORDER BY churn_probability DESC NULLS LAST, external_customerkey) AS list_rank,
@@ -56,7 +46,7 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.top_risk_customers(scores, by=[SNAPSHOT])
 
 
-TOP_RISK_CUSTOMERS_SQL = f"""WITH {_RUNS}
+TOP_RISK_CUSTOMERS_SQL = f"""WITH {RUNS}
 SELECT snapshot_time, external_customerkey,
        (row_number() OVER (PARTITION BY snapshot_time
             ORDER BY churn_probability DESC, external_customerkey))::INT AS risk_rank,
@@ -69,7 +59,7 @@ def risk_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.bucket_counts(score_runs.distinct_scores(_archive(spark, data_dir)), by=[SNAPSHOT])
 
 
-RISK_BUCKET_COUNTS_SQL = f"""WITH {_RUNS}
+RISK_BUCKET_COUNTS_SQL = f"""WITH {RUNS}
 SELECT snapshot_time, name AS risk_bucket,
        count(*) FILTER (own IS NOT DISTINCT FROM name) AS n_customers,
        n_customers / count(*) AS customer_share
@@ -83,7 +73,7 @@ def risk_bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_runs.bucket_migration(_archive(spark, data_dir))
 
 
-RISK_BUCKET_MIGRATION_SQL = f"""WITH {_RUNS},
+RISK_BUCKET_MIGRATION_SQL = f"""WITH {RUNS},
 steps AS (
     SELECT lag(snapshot_time) OVER (ORDER BY snapshot_time) AS previous_snapshot, snapshot_time
     FROM (SELECT DISTINCT snapshot_time FROM runs) QUALIFY previous_snapshot IS NOT NULL),
@@ -99,13 +89,30 @@ FROM earlier FULL JOIN later USING (previous_snapshot, snapshot_time, external_c
 GROUP BY ALL"""
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's score distribution has shifted since the run before."""
+    return score_runs.score_stability(_archive(spark, data_dir))
+
+
+SCORE_STABILITY_SQL = f"""WITH {RUNS},
+bands AS (
+    SELECT snapshot_time, band, count(*) AS n, avg(churn_probability) AS mean,
+           (count(*) FILTER (churn_probability >= band / 10
+               AND (churn_probability < (band + 1) / 10 OR band = 9)) + 0.5) / (n + 5) AS share
+    FROM (SELECT *, unnest(range(10)) AS band FROM valid) GROUP BY 1, 2)
+SELECT snapshot_time, max(n) AS n_customers, max(mean) AS mean_probability,
+       sum((share - was) * ln(share / was)) AS stability_index
+FROM (SELECT *, lag(share) OVER (PARTITION BY band ORDER BY snapshot_time) AS was FROM bands)
+GROUP BY 1"""
+
+
 def risk_bucket_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the customers of each bucket then did, for the runs that are 30 days old."""
     data = Warehouse(spark, data_dir)
     return score_runs.bucket_outcomes(_archive(spark, data_dir), data.log, data.settings)
 
 
-RISK_BUCKET_OUTCOMES_SQL = f"""WITH {EVENTS}, {_RUNS},
+RISK_BUCKET_OUTCOMES_SQL = f"""WITH {EVENTS}, {RUNS},
 outcomes AS (
     SELECT *, NOT EXISTS (
         SELECT 1 FROM strong s WHERE s.external_customerkey = v.external_customerkey
@@ -122,12 +129,12 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_runs.revenue_at_risk(_archive(spark, data_dir), Warehouse(spark, data_dir).log)
 
 
-REVENUE_AT_RISK_SQL = f"""WITH {LOG}, {_RUNS},
+REVENUE_AT_RISK_SQL = f"""WITH {LOG}, {RUNS},
 valued AS (
     SELECT *, (SELECT sum(amount) FROM log WHERE log.external_customerkey = v.external_customerkey
                AND interaction_type = 'order' AND isfinite(amount)
                AND event_time <= snapshot_time) AS revenue
-    FROM valid v WHERE {_IS_LATEST})
+    FROM valid v WHERE {IS_LATEST_RUN})
 SELECT risk_bucket, count(*) AS n_customers, count(revenue) AS n_buyers,
        sum(coalesce(revenue, 0)) AS total_revenue,
        sum(churn_probability * coalesce(revenue, 0)) AS revenue_at_risk
@@ -139,7 +146,7 @@ def score_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_runs.score_file_checks(_archive(spark, data_dir), Warehouse(spark, data_dir).log)
 
 
-SCORE_FILE_CHECKS_SQL = f"""WITH {LOG}, {_RUNS},
+SCORE_FILE_CHECKS_SQL = f"""WITH {LOG}, {RUNS},
 known AS (
     SELECT DISTINCT snapshot_time, external_customerkey, true AS is_known
     FROM (SELECT DISTINCT snapshot_time FROM runs) JOIN log ON event_time <= snapshot_time),
@@ -160,7 +167,7 @@ def upsert_current_risk(spark: SparkSession, data_dir: str, output: str | None =
     return incremental.update_current_risk(_archive(spark, data_dir), folder)
 
 
-CURRENT_RISK_SQL = f"""WITH {_RUNS}
+UPSERT_CURRENT_RISK_SQL = f"""WITH {RUNS}
 SELECT external_customerkey, snapshot_time, churn_probability, risk_bucket,
        lag(churn_probability) OVER history AS previous_probability,
        lag(risk_bucket) OVER history AS previous_bucket, count(*) OVER history AS n_runs

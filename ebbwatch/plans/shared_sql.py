@@ -10,8 +10,8 @@ LOG = """log AS (
       AND interaction_type IS NOT NULL)"""
 
 STRONG = """strong AS (
-    SELECT * FROM log
-    WHERE interaction_type IN (SELECT interaction_type FROM event_sets WHERE set_name = 'default'))"""
+    SELECT * FROM log WHERE interaction_type IN (
+        SELECT interaction_type FROM event_sets WHERE set_name = 'default'))"""
 
 SPAN = "span AS (SELECT min(event_time) AS first_time, max(event_time) AS last_time FROM log)"
 
@@ -111,7 +111,9 @@ _COUNTS = {
         for w in WINDOWS
     },
     **{
-        f"cnt_{kind}_last_{w}d": f"count(*) FILTER (interaction_type = '{kind}' AND {_in_window(w)})"
+        f"cnt_{kind}_last_{w}d": (
+            f"count(*) FILTER (interaction_type = '{kind}' AND {_in_window(w)})"
+        )
         for w in WINDOWS
         for kind in EVENT_SETS["default"]
     },
@@ -164,10 +166,49 @@ terms AS (
     SELECT k.external_customerkey, fold_id, t.feature,
            weight * (coalesce(x, 0) - center) / coalesce(nullif(spread, 0), 1) AS term
     FROM known k JOIN model_terms t ON true
-    LEFT JOIN inputs i ON i.external_customerkey = k.external_customerkey AND i.feature = t.feature),
+    LEFT JOIN inputs i
+      ON i.external_customerkey = k.external_customerkey AND i.feature = t.feature),
 margins AS (
     SELECT external_customerkey, fold_id, sum(term) AS margin FROM terms GROUP BY ALL),
 scores AS (
     SELECT model_name, external_customerkey,
            avg(1 / (1 + exp(sigmoid_a * (intercept + margin) + sigmoid_b))) AS churn_probability
     FROM margins JOIN model_folds USING (fold_id) GROUP BY ALL)"""
+
+TYPE_GAPS = f"""{LOG},
+gaps AS (
+    SELECT external_customerkey, interaction_type, event_time,
+           {days_between("lag(event_time) OVER alike", "event_time")} AS gap_days
+    FROM log
+    WINDOW alike AS (PARTITION BY external_customerkey, interaction_type ORDER BY event_time))"""
+
+TYPE_USAGE = """users AS (
+    SELECT interaction_type, count(*) AS n,
+           count(DISTINCT date_trunc('month', event_time)) AS months,
+           count(*) OVER (PARTITION BY external_customerkey) AS diversity,
+           row_number() OVER (PARTITION BY interaction_type ORDER BY count(*) DESC)
+               <= ceil(count(*) OVER (PARTITION BY interaction_type) / 10) AS is_busy
+    FROM log GROUP BY interaction_type, external_customerkey),
+type_usage AS (
+    SELECT interaction_type, sum(n)::BIGINT AS total_events, count(*) AS unique_customers,
+           avg(n) AS avg_events_per_customer,
+           sum(n * diversity) / sum(n) AS avg_customer_event_diversity,
+           avg(months) AS avg_active_months,
+           sum(n) FILTER (is_busy) / sum(n) AS top_10pct_customer_event_share
+    FROM users GROUP BY 1)"""
+
+NEXT_ORDERS = f"""{LOG},
+matched AS (
+    SELECT e.external_customerkey, e.interaction_type, e.event_time, o.event_time AS order_time,
+           {days_between("e.event_time", "o.event_time")} AS days_to_next_order
+    FROM (SELECT * FROM log WHERE interaction_type <> 'order') e
+    ASOF LEFT JOIN (SELECT * FROM log WHERE interaction_type = 'order') o
+      ON e.external_customerkey = o.external_customerkey AND e.event_time <= o.event_time)"""
+
+RUNS = f"""runs AS (
+    SELECT DISTINCT snapshot_time, external_customerkey,
+           {without_nan("churn_probability")} AS churn_probability, {bucket()} AS risk_bucket
+    FROM saved_scores),
+valid AS (SELECT * FROM runs WHERE risk_bucket IS NOT NULL)"""
+
+IS_LATEST_RUN = "snapshot_time = (SELECT max(snapshot_time) FROM saved_scores)"

@@ -19,15 +19,30 @@ from ebbwatch.sources.parquet import write_table
 from ebbwatch.sources.replay import as_csv_export
 from ebbwatch.sources.warehouse import Warehouse
 
+_SUMMARY_SCHEMA = (
+    "max_time timestamp_ntz, snapshot_train timestamp_ntz, snapshot_test timestamp_ntz, "
+    "train_rows bigint, test_rows bigint, train_churn_rate double, test_churn_rate double, "
+    "n_features int, roc_auc_test double, pr_auc_test double"
+)
+
 
 def _summary_row(spark: SparkSession, summary: dict[str, Any], schema: str) -> DataFrame:
-    return local_frame(spark, [[summary[name] for name in StructType.fromDDL(schema).names]], schema)
+    struct = StructType.fromDDL(schema)
+    return local_frame(spark, [[summary[name] for name in struct.names]], struct)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the calibrated model on all past snapshots; return its test predictions."""
     data = Warehouse(spark, data_dir)
-    return training.train(data.log, output or scratch_path(spark, "model"), data.settings).predictions
+    folder = output or scratch_path(spark, "model")
+    return training.train(data.log, folder, data.settings).predictions
+
+
+def training_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save the calibrated model on all past snapshots; return its summary."""
+    data = Warehouse(spark, data_dir)
+    run = training.train(data.log, output or scratch_path(spark, "model"), data.settings)
+    return _summary_row(spark, run.summary, f"{_SUMMARY_SCHEMA}, n_train_snapshots int")
 
 
 def train_single_snapshot(
@@ -35,14 +50,9 @@ def train_single_snapshot(
 ) -> DataFrame:
     """Train and save the calibrated model on one snapshot; return its summary."""
     data = Warehouse(spark, data_dir)
-    run = training.train(data.log, output or scratch_path(spark, "model"), data.settings, pooled=False)
-    return _summary_row(
-        spark,
-        run.summary,
-        "max_time timestamp_ntz, snapshot_train timestamp_ntz, snapshot_test timestamp_ntz, "
-        "train_rows bigint, test_rows bigint, train_churn_rate double, test_churn_rate double, "
-        "n_features int, roc_auc_test double, pr_auc_test double",
-    )
+    folder = output or scratch_path(spark, "model")
+    run = training.train(data.log, folder, data.settings, pooled=False)
+    return _summary_row(spark, run.summary, _SUMMARY_SCHEMA)
 
 
 def train_baseline_model(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.functions.text import identifier
+from ebbwatch.functions.sql import identifier
 from ebbwatch.functions.times import instant
 from ebbwatch.operators.cleaning import as_log
 from ebbwatch.schema import SNAPSHOT

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.errors import MissingInputError
+from ebbwatch.operators.metrics import usable_predictions
 from ebbwatch.operators.snapshots import (
     LogSpan,
     SnapshotGrid,
@@ -22,6 +23,9 @@ from ebbwatch.settings import Settings
 from ebbwatch.sources.files import require_path
 from ebbwatch.sources.parquet import read_log, read_table
 
+# The columns that tell one test of one model from another in `holdout_scores`.
+TEST_RUN = ("model_name", "test_snapshot")
+
 _MAX_EVENT_SET_ROWS = 10_000
 
 
@@ -48,6 +52,11 @@ class Warehouse:
         """The complete rows of `interactions`."""
         return read_log(self.spark, self.path("interactions"))
 
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """The rows of `holdout_scores` that have a label and a probability, each once."""
+        return usable_predictions(self.table("holdout_scores"), TEST_RUN)
+
     @cached_property
     def event_sets(self) -> dict[str, list[str]]:
         """The members of each set in `event_sets`."""

@@ -18,7 +18,9 @@ DAILY_ACTIVITY = "daily_activity"
 TRAILING_WINDOWS = "trailing_windows"
 
 
-def start_daily_activity(log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_daily_activity(
+    log: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the events and exact distinct customers per date and type in `daily_activity`."""
     key = ["event_date", TYPE]
     events = log.select(date_of(TIME).alias("event_date"), TYPE, CUSTOMER)

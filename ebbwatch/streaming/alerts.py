@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbwatch.functions.risk import OUTREACH_BUCKETS, risk_bucket
 from ebbwatch.functions.times import EPOCH, days, instant, period_number
 from ebbwatch.operators.events import strong_events
-from ebbwatch.schema import BUCKET, CUSTOMER, TIME
+from ebbwatch.schema import BUCKET, CUSTOMER, REQUIRED_COLUMNS, TIME
 from ebbwatch.settings import Settings
 from ebbwatch.sources.store import TableStore
 from ebbwatch.streaming.runner import advance_span, start_into_store
@@ -26,7 +26,7 @@ def activity_spells(
     """Each customer's stretches of strong events in which no silence exceeds the horizon.
 
     `returned_at` is the start of their next spell. `earlier` is this function's result for other
-    rows of the log: a late event can lengthen those spells or join two of them, but never split one.
+    rows of the log: a late event can lengthen those spells or join two, but never split one.
     """
     horizon = settings.horizon_days
     first, last = "first_strong_time", "last_strong_time"
@@ -67,7 +67,7 @@ def start_churn_alerts(
         alerts = spells.select(CUSTOMER, "last_strong_time", alert_time, "returned_at")
         store.write(ALERTS, alerts.where(F.col("alert_time") <= instant(now)))
 
-    return start_into_store(log, folder, apply, interval)
+    return start_into_store(log.select(*REQUIRED_COLUMNS), folder, apply, interval)
 
 
 def start_at_risk_returns(

@@ -26,6 +26,7 @@ def start_cleaning(
     Files must have the export's seven columns in their usual order; any other header stops the
     query. Spark's file sink logs the files of each batch, so a restart repeats no row.
     """
-    raw = file_reader(spark, RAW_SCHEMA, files_per_batch).options(**reader_options(multiline))
-    writer = clean(raw.csv(landing)).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    reader = file_reader(spark, RAW_SCHEMA, files_per_batch).options(**reader_options(multiline))
+    cleaned = clean(reader.csv(landing))
+    writer = cleaned.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     return triggered(writer, interval).start(f"{folder}/{PROCESSED_TABLE}", format="parquet")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbwatch.functions.numeric import floor_div
 from ebbwatch.functions.times import EPOCH, date_of, days, period_number
 from ebbwatch.operators.sequences import FOLLOW_DAYS
-from ebbwatch.schema import CUSTOMER, TIME, TYPE
+from ebbwatch.schema import CUSTOMER, REQUIRED_COLUMNS, TIME, TYPE
 from ebbwatch.settings import ORDER_TYPE
 from ebbwatch.sources.store import TableStore, partitions_of
 from ebbwatch.streaming.runner import start_into_store
@@ -67,7 +67,7 @@ def start_order_follow(
         store.write_partitions("waiting", still_waiting, partition, replaced=touched)
         store.write(ORDER_FOLLOW, _add_counts(decided, store.read(ORDER_FOLLOW)))
 
-    return start_into_store(log, folder, apply, interval)
+    return start_into_store(log.select(*REQUIRED_COLUMNS), folder, apply, interval)
 
 
 def _deciding_orders(orders: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def read_log_stream(
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Run at an interval such as "5 minutes", or else catch up with the input and stop."""
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def start_into_store(

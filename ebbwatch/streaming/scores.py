@@ -10,7 +10,7 @@ from ebbwatch.functions.times import instant
 from ebbwatch.models.model import ChurnModel
 from ebbwatch.models.scoring import score
 from ebbwatch.operators.features import compact_tallies, features_from_tallies, tally
-from ebbwatch.schema import BUCKET, CUSTOMER, PROBABILITY, SNAPSHOT
+from ebbwatch.schema import AMOUNT, BUCKET, CUSTOMER, PROBABILITY, REQUIRED_COLUMNS, SNAPSHOT
 from ebbwatch.settings import Settings
 from ebbwatch.sources.store import TableStore
 from ebbwatch.streaming.runner import advance_span, start_into_store
@@ -41,4 +41,4 @@ def start_customer_scores(
         columns = [CUSTOMER, instant(now).alias(SNAPSHOT), PROBABILITY, risk_bucket().alias(BUCKET)]
         store.write(SCORES, scores.select(*columns))
 
-    return start_into_store(log, folder, apply, interval)
+    return start_into_store(log.select(*REQUIRED_COLUMNS, AMOUNT), folder, apply, interval)
