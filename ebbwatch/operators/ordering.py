@@ -26,7 +26,7 @@ _PICKS_PER_PARTITION = 128
 _MAX_PICKS = 2**16
 _CUTS_PER_FAIR_SHARE = 8
 _MAX_TOP_LANES = 1024
-_COPIES_PER_CHUNK = 10_000
+_COPIES_PER_CHUNK = 1000
 
 
 @dataclass(frozen=True)
@@ -240,12 +240,17 @@ def extra_copies(rows: DataFrame, count: str) -> DataFrame:
 
     The copies are made in chunks spread over the cluster, since one row can stand for billions.
     """
-    chunks = F.expr(f"explode(sequence(1L, {count} - 1, {_COPIES_PER_CHUNK}L))")
-    chunk_size = f"int(least({count} - _made, {_COPIES_PER_CHUNK}))"
+
+    def in_chunks(size: int) -> Column:
+        starts = f"sequence(0L, _due - 1, {size}L)"
+        return F.expr(f"explode(transform({starts}, start -> least(_due - start, {size})))")
+
     return (
-        rows.where(F.col(count) > 1)
-        .withColumn("_made", chunks)
+        rows.withColumn("_due", F.col(count) - 1)
+        .where("_due > 0")
+        .withColumn("_due", in_chunks(_COPIES_PER_CHUNK**2))
+        .withColumn("_due", in_chunks(_COPIES_PER_CHUNK))
         .repartition(shuffle_partitions(rows.sparkSession))
-        .withColumn("_made", F.expr(f"explode(array_repeat(true, {chunk_size}))"))
-        .drop("_made")
+        .withColumn("_due", F.expr("explode(array_repeat(true, int(_due)))"))
+        .drop("_due")
     )

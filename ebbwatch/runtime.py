@@ -20,6 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams repeat the same wide plans in every batch; the default cache is too small for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

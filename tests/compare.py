@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -65,3 +66,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
         columns = list(zip(expected.columns, types, strict=True))
         assert actual.dtypes == columns, f"{actual.dtypes} is not {columns}"
         assert_rows(actual, expected.fetchall())
+
+
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV output in file order, as a reader other than Spark sees them."""
+    records = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records.extend(csv.DictReader(lines))
+    return records
