@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.errors import EbbwatchError
 from ebbwatch.jobs import datasets, end_to_end, incremental, ingest, scoring, training
+from ebbwatch.models.model import ChurnModel
 from ebbwatch.operators import score_runs
 from ebbwatch.operators.snapshots import labelled_grid, log_span
 from ebbwatch.plans.catalog import all_plans
 from ebbwatch.runtime import create_session
 from ebbwatch.settings import EVENT_SETS, Settings, event_set
 from ebbwatch.sources.csv import read_csv, read_uploads
-from ebbwatch.sources.model_store import DEFAULT_MODEL, load_model
+from ebbwatch.sources.model_store import DEFAULT_MODEL, load_model, load_settings
 from ebbwatch.sources.parquet import read_log, read_table, write_table
 from ebbwatch.streaming import activity, alerts, orders, refresh, scores
 from ebbwatch.streaming.ingest import start_cleaning
@@ -54,7 +55,7 @@ _EXPORT = (_arg("export", "raw CSV file, folder or pattern"), _MULTILINE)
 _UPLOADS = _arg("uploads", "folder of delivered CSV files, each with its own header")
 _ARCHIVE = _arg("archive", "Parquet table of scoring runs")
 _MODEL = (
-    _arg("model", "folder of saved models"),
+    _arg("model", "folder of saved models; settings recorded there override the options"),
     _arg("--model-name", "the saved model to use", default=DEFAULT_MODEL),
 )
 _SETTINGS = (
@@ -82,6 +83,12 @@ def _settings(args: Namespace) -> Settings:
     )
 
 
+def _model(spark: SparkSession, args: Namespace) -> tuple[ChurnModel, Settings]:
+    """A saved model with the settings of its training. The options apply if none were recorded."""
+    model = load_model(spark, args.model, args.model_name)
+    return model, load_settings(spark, args.model) or _settings(args)
+
+
 def _log_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_log_stream(spark, args.landing, args.files_per_batch)
 
@@ -187,15 +194,15 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
 @_command("score", _LOG, *_MODEL, _OUTPUT, *_SETTINGS)
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score every customer of a log with a saved model."""
-    model = load_model(spark, args.model, args.model_name)
-    scoring.score_log(read_log(spark, args.log), model, args.output, _settings(args))
+    model, settings = _model(spark, args)
+    scoring.score_log(read_log(spark, args.log), model, args.output, settings)
 
 
 @_command("score-export", *_EXPORT, *_MODEL, _FOLDER, *_SETTINGS)
 def _score_export(spark: SparkSession, args: Namespace) -> None:
     """Clean a raw CSV export and score its customers with a saved model."""
-    model = load_model(spark, args.model, args.model_name)
-    scoring.score_export(spark, args.export, model, args.folder, _settings(args), args.multiline)
+    model, settings = _model(spark, args)
+    scoring.score_export(spark, args.export, model, args.folder, settings, args.multiline)
 
 
 @_command("risk-lists", _arg("scores", "a score file"), _FOLDER)
@@ -286,9 +293,9 @@ def _stream_order_follow(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-scores", *_STREAM, *_MODEL, *_SETTINGS)
 def _stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Keep every customer's score and risk bucket."""
-    model = load_model(spark, args.model, args.model_name)
+    model, settings = _model(spark, args)
     scores.start_customer_scores(
-        _log_stream(spark, args), model, args.folder, _settings(args), args.interval
+        _log_stream(spark, args), model, args.folder, settings, args.interval
     ).awaitTermination()
 
 
@@ -302,10 +309,10 @@ def _stream_scores(spark: SparkSession, args: Namespace) -> None:
 )
 def _stream_refresh(spark: SparkSession, args: Namespace) -> None:
     """Retrain as labels mature, and publish the versions that pass the floors."""
-    model = load_model(spark, args.model, args.model_name)
+    model, settings = _model(spark, args)
     policy = refresh.RefreshPolicy(args.min_roc_auc, args.min_pr_auc)
     refresh.start_model_refresh(
-        _log_stream(spark, args), model, args.folder, _settings(args), policy, args.interval
+        _log_stream(spark, args), model, args.folder, settings, policy, args.interval
     ).awaitTermination()
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ from ebbwatch.schema import CUSTOMER, LABEL
 from ebbwatch.settings import Settings
 from ebbwatch.sources.csv import write_csv
 from ebbwatch.sources.files import write_json
-from ebbwatch.sources.model_store import DEFAULT_MODEL, load_model, save_models
+from ebbwatch.sources.model_store import DEFAULT_MODEL, load_model, save_models, save_settings
 from ebbwatch.sources.parquet import read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -91,8 +91,8 @@ def train(
         "train_rows": training.n_rows,
         "train_churn_rate": training.churn_rate,
         "n_features": training.n_varying,
-        "settings": asdict(settings),
     }
+    save_settings(log.sparkSession, folder, settings)
     return _save_and_test(model, dataset_at(log, test_snapshot, settings), folder, facts)
 
 

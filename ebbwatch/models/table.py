@@ -6,8 +6,7 @@ import math
 import operator
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +24,32 @@ from ebbwatch.schema import LABEL
 cloudpickle.register_pickle_by_value(blocks)
 
 # The most partial results that any one process adds up.
-FAN_IN = 64
+FAN_IN = 32
 
 
-@dataclass(frozen=True)
 class Profile:
-    """Class counts of some rows, and the means and population covariance of their inputs.
+    """Class counts of some rows, and the means and population covariance of their inputs."""
 
-    The variance of an input that has only one value is exactly 0.
-    """
+    def __init__(self, active: list[Moments], churned: list[Moments], n_inputs: int) -> None:
+        self.n_active = sum(part.n_rows for part in active)
+        self.n_churned = sum(part.n_rows for part in churned)
+        zeros = np.zeros(n_inputs)
+        self._parts = active + churned or [Moments(1, zeros, np.diag(zeros), zeros, zeros)]
 
-    n_active: int
-    n_churned: int
-    center: np.ndarray
-    covariance: np.ndarray
+    @cached_property
+    def _total(self) -> Moments:
+        return reduce(operator.add, self._parts)
+
+    @property
+    def center(self) -> np.ndarray:
+        """Each input's mean."""
+        return self._total.mean
+
+    @cached_property
+    def covariance(self) -> np.ndarray:
+        """The covariance matrix. It is exactly 0 for an input that has only one value."""
+        varies = self._total.low < self._total.high
+        return self._total.scatter * np.outer(varies, varies) / self._total.n_rows
 
     @property
     def n_rows(self) -> int:
@@ -81,7 +92,7 @@ class TrainingTable:
         rows = matrix.withColumn("_cell", F.lit(0) if cell is None else cell).selectExpr(
             "_cell", LABEL, *map(identifier, self.inputs)
         )
-        self.blocks = materialize(rows.mapInArrow(blocks.pack, blocks.SCHEMA))
+        self.blocks = materialize(rows.mapInArrow(blocks.pack, blocks.SCHEMA).hint("rebalance"))
         self._n_partitions = self.blocks.rdd.getNumPartitions()
         self._moments: dict[tuple[int, int], Moments] = self.aggregate(blocks.moments)
 
@@ -109,15 +120,8 @@ class TrainingTable:
 
     def profile(self, cells: Collection[int] = (0,)) -> Profile:
         """Describe the rows of some cells together."""
-        by_label = [
+        active, churned = (
             [self._moments[cell, label] for cell in sorted(cells) if (cell, label) in self._moments]
             for label in (0, 1)
-        ]
-        n_active, n_churned = (sum(part.n_rows for part in parts) for parts in by_label)
-        if not n_active + n_churned:
-            width = len(self.inputs)
-            return Profile(0, 0, np.zeros(width), np.zeros((width, width)))
-        total = reduce(operator.add, by_label[0] + by_label[1])
-        varies = total.low < total.high
-        covariance = total.scatter * np.outer(varies, varies) / total.n_rows
-        return Profile(n_active, n_churned, total.mean, covariance)
+        )
+        return Profile(active, churned, len(self.inputs))

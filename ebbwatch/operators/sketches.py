@@ -31,6 +31,12 @@ def _customer_sketch(condition: Column | None = None) -> Column:
     return F.hll_sketch_agg(key if condition is None else F.when(condition, key), SKETCH_BITS)
 
 
+def _with_lane(log: DataFrame) -> DataFrame:
+    """Large sketches are first merged by `lane`, so that no single task has to merge them all."""
+    lanes = math.isqrt(shuffle_partitions(log.sparkSession))
+    return log.withColumn("lane", F.spark_partition_id() % lanes)
+
+
 def monthly_reach(log: DataFrame) -> DataFrame:
     """Events and estimated customers per type and month. Null in either column means a total."""
     return (
@@ -95,16 +101,19 @@ def heavy_customers(log: DataFrame, min_share: float = 0.001) -> DataFrame:
     a quarter of that share of the log.
     """
     tracked, listed = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    # Tasks' sketches are merged in lanes first, so that no single task has to merge them all.
-    lane = F.pmod(F.spark_partition_id(), F.lit(math.isqrt(shuffle_partitions(log.sparkSession))))
     return (
-        log.withColumn("lane", lane)
+        _with_lane(log)
         .groupBy("lane")
         .agg(
             F.count("*").alias("n"),
             F.expr(f"approx_top_k_accumulate({CUSTOMER}, {tracked}) AS sketch"),
         )
-        .selectExpr("sum(n) AS total_events", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        # With a constant key, an empty log gives no group instead of a sketch without a type.
+        .groupBy(F.lit(True))
+        .agg(
+            F.sum("n").alias("total_events"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total_events")
         .where(F.col("count") > F.col("total_events") * (0.75 * min_share))
         .selectExpr(f"item AS {CUSTOMER}", "count AS approx_events", "total_events")
@@ -117,9 +126,11 @@ def type_overlap(log: DataFrame, types: Sequence[str]) -> DataFrame:
     The log is reduced to one sketch per listed type before any types are compared.
     """
     sketches = (
-        log.where(is_type(types))
-        .groupBy(F.col(TYPE).alias("name"))
+        _with_lane(log.where(is_type(types)))
+        .groupBy(TYPE, "lane")
         .agg(F.theta_sketch_agg(F.xxhash64(CUSTOMER), SKETCH_BITS).alias("sketch"))
+        .groupBy(F.col(TYPE).alias("name"))
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
         .selectExpr("sort_array(collect_list(struct(name, sketch))) AS types")
     )
     either = f"theta_sketch_estimate(theta_union(a.sketch, b.sketch, {SKETCH_BITS}))"

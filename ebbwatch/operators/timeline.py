@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.snapshots import SnapshotGrid
-from ebbwatch.runtime import shuffle_partitions
 from ebbwatch.schema import CUSTOMER, SNAPSHOT
 
 NUMBER = "snapshot_number"
@@ -37,10 +36,9 @@ def at_snapshots(periods: DataFrame, grid: SnapshotGrid, **along_timeline: str)
         **along_timeline,
     }
     timeline = f"OVER (PARTITION BY {CUSTOMER} ORDER BY period)"
+    columns = {name: F.expr(f"{call} {timeline}") for name, call in functions.items()}
     return (
-        # Rows multiply after this shuffle, so its partitions must not be merged for being small.
-        periods.repartition(shuffle_partitions(periods.sparkSession), CUSTOMER)
-        .withColumns({name: F.expr(f"{call} {timeline}") for name, call in functions.items()})
+        periods.withColumns(columns)
         .withColumn(NUMBER, F.explode(grid.between(F.col("period"), F.col("next_period") - 1)))
         .withColumn(SNAPSHOT, grid.time_of(F.col(NUMBER)))
     )

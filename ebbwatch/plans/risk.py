@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.times import instant
 from ebbwatch.jobs import incremental, scoring
 from ebbwatch.operators import risk, score_runs
 from ebbwatch.plans.shared_sql import EVENTS, IS_LATEST_RUN, LOG, RUNS
@@ -22,7 +23,9 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_risk_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the latest run as four ranked CSV lists; return them stacked, with `list_name`."""
-    with as_csv_export(score_runs.latest_scores(_archive(spark, data_dir))) as scores:
+    archive = _archive(spark, data_dir)
+    latest = archive.where(F.col(SNAPSHOT) == instant(score_runs.latest_run_time(archive)))
+    with as_csv_export(latest) as scores:
         lists = scoring.export_risk_lists(spark, scores, output or scratch_path(spark, "lists"))
     named = (rows.select(F.lit(name).alias("list_name"), "*") for name, rows in lists.items())
     return reduce(DataFrame.unionByName, named)

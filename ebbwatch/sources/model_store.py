@@ -6,41 +6,49 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import MissingInputError
+from ebbwatch.errors import DataCheckError, MissingInputError
 from ebbwatch.models.model import ChurnModel, Fold, Term
 from ebbwatch.runtime import collect_at_most, local_frame
-from ebbwatch.sources.files import require_path
+from ebbwatch.settings import Settings
+from ebbwatch.sources.files import exists, read_json, require_path, write_json
 
 DEFAULT_MODEL = "champion"
 
 _FOLDS = "model_folds.parquet"
 _FOLDS_SCHEMA = (
     "fold_id bigint, model_name string, intercept double, sigmoid_a double, sigmoid_b double, "
-    "raw_inputs boolean"
+    "raw_inputs boolean, n_terms int"
 )
 _TERMS = "model_terms.parquet"
 _TERMS_SCHEMA = (
     "fold_id bigint, feature_pos int, feature string, center double, spread double, weight double"
 )
+_SETTINGS = "settings.json"
 _MAX_FOLDS = 1_000
 _MAX_TERMS = 100_000
 
 
 def save_models(spark: SparkSession, folder: str, models: Mapping[str, ChurnModel]) -> None:
-    """Replace the models in a folder."""
+    """Replace the models in a folder.
+
+    Fold ids depend on the models, so the two tables of an interrupted save cannot be mistaken for
+    a matching pair.
+    """
+    first_id = zlib.crc32(repr(models).encode()) * _MAX_FOLDS
     folds, terms = [], []
     for name, model in models.items():
         for fold in model.folds:
-            fold_id = len(folds) + 1
-            folds.append(
-                (fold_id, name, fold.intercept, fold.sigmoid_a, fold.sigmoid_b, model.raw_inputs)
-            )
+            fold_id = first_id + len(folds)
+            numbers = (fold.intercept, fold.sigmoid_a, fold.sigmoid_b)
+            folds.append((fold_id, name, *numbers, model.raw_inputs, len(fold.terms)))
             terms.extend((fold_id, place, *term) for place, term in enumerate(fold.terms, start=1))
     for table, rows, schema in ((_TERMS, terms, _TERMS_SCHEMA), (_FOLDS, folds, _FOLDS_SCHEMA)):
         frame = local_frame(spark, rows, schema).coalesce(1)
@@ -62,6 +70,8 @@ def load_model(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL) -> C
     terms = defaultdict(dict)
     for row in sorted(collect_at_most(own_terms, _MAX_TERMS, "model terms")):
         terms[row.fold_id][row.feature] = Term(row.feature, row.center, row.spread, row.weight)
+    if any(row.n_terms not in (None, len(terms[row.fold_id])) for row in folds):
+        raise DataCheckError(f"The model {name!r} in {folder} was not saved completely")
     return ChurnModel(
         folds=tuple(
             Fold(row.intercept, tuple(terms[row.fold_id].values()), row.sigmoid_a, row.sigmoid_b)
@@ -69,3 +79,14 @@ def load_model(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL) -> C
         ),
         raw_inputs=bool(folds[0].raw_inputs),
     )
+
+
+def save_settings(spark: SparkSession, folder: str, settings: Settings) -> None:
+    """Record the settings under which a folder's models were trained."""
+    write_json(spark, f"{folder}/{_SETTINGS}", asdict(settings))
+
+
+def load_settings(spark: SparkSession, folder: str) -> Settings | None:
+    """The settings that scoring must use for a folder's models, if they were recorded."""
+    path = f"{folder}/{_SETTINGS}"
+    return Settings(**read_json(spark, path)) if exists(spark, path) else None

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ebbwatch.runtime import collect_at_most, local_frame
 from ebbwatch.sources import files
 
+MAX_FOLDERS = 128
+
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 _MAX_PARTITIONS = 1_000_000
@@ -58,28 +60,35 @@ class TableStore:
         keys = folders if partitions is None else folders.keys() & set(map(str, partitions))
         if not keys:
             return local_frame(self.spark, [], schema)
-        paths = [f"{self.folder}/{folders[key]}" for key in sorted(keys)]
+        paths = [f"{self.folder}/{path}" for key in sorted(keys) for path in folders[key]]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its new rows as read back."""
         folder = self._new_folder(name)
         rows.write.parquet(f"{self.folder}/{folder}")
-        self._register(name, rows, {_WHOLE_TABLE: folder})
+        self._register(name, rows, {_WHOLE_TABLE: [folder]})
         return self.read(name)
 
     def write_partitions(
         self, name: str, rows: DataFrame, partition: Column, replaced: Collection[int] = ()
     ) -> None:
         """Replace the partitions that `rows` fall in, and empty the other `replaced` ones."""
-        folder = self._new_folder(name)
-        numbered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        numbered.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{folder}")
-        before = self._tables.get(name, {}).get("folders", {})
-        folders = {key: path for key, path in before.items() if int(key) not in replaced}
-        for entry in files.list_names(self.spark, f"{self.folder}/{folder}"):
-            folders[entry.removeprefix(f"{_PARTITION}=")] = f"{folder}/{entry}"
+        written, folders = self._write_by_partition(name, rows, partition), self._folders(name)
+        kept = {key: paths for key, paths in folders.items() if int(key) not in replaced}
+        self._register(name, rows, kept | {key: [path] for key, path in written.items()})
+
+    def append_partitions(self, name: str, rows: DataFrame, partition: Column) -> set[int]:
+        """Add rows, and return the partitions that got some.
+
+        A partition that has gathered many small folders is rewritten as one.
+        """
+        written, folders = self._write_by_partition(name, rows, partition), self._folders(name)
+        folders |= {key: [*folders.get(key, []), path] for key, path in written.items()}
         self._register(name, rows, folders)
+        if scattered := [int(key) for key, paths in folders.items() if len(paths) > MAX_FOLDERS]:
+            self.write_partitions(name, self.read(name, scattered), partition)
+        return set(map(int, written))
 
     def upsert(
         self, name: str, changes: DataFrame, key: Sequence[str], partition: Column | None = None
@@ -114,15 +123,25 @@ class TableStore:
         The store deletes nothing itself, because it cannot know who still reads an older commit.
         """
         unused = []
-        for name, table in self._tables.items():
-            used = {path.split("/")[1] for path in table["folders"].values()}
+        for name in self._tables:
+            used = {path.split("/")[1] for paths in self._folders(name).values() for path in paths}
             for entry in files.list_names(self.spark, f"{self.folder}/{name}"):
                 if entry not in used and int(entry.split("-")[0]) <= self._version:
                     unused.append(f"{self.folder}/{name}/{entry}")
         return unused
 
+    def _folders(self, name: str) -> dict[str, list[str]]:
+        return self._tables[name]["folders"] if self.has(name) else {}
+
+    def _write_by_partition(self, name: str, rows: DataFrame, partition: Column) -> dict[str, str]:
+        folder = self._new_folder(name)
+        numbered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        numbered.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{folder}")
+        entries = files.list_names(self.spark, f"{self.folder}/{folder}")
+        return {entry.removeprefix(f"{_PARTITION}="): f"{folder}/{entry}" for entry in entries}
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self._version + 1}-{uuid.uuid4().hex}"
 
-    def _register(self, name: str, rows: DataFrame, folders: dict[str, str]) -> None:
+    def _register(self, name: str, rows: DataFrame, folders: dict[str, list[str]]) -> None:
         self._tables[name] = {"schema": rows.schema.toNullable().toDDL(), "folders": folders}

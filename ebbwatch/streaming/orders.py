@@ -1,8 +1,15 @@
-"""How many events lead to an order, counted as events and orders arrive in any order."""
+"""How many events lead to an order, counted as events and orders arrive in any order.
+
+Time is cut into periods as long as the wait for an order. Only two orders can then decide an event:
+the customer's last one in its period and their first one in the next. That turns a range join into
+an equi-join with at most one match per event.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +23,7 @@ from ebbwatch.streaming.runner import start_into_store
 
 ORDER_FOLLOW = "order_follow"
 
+_KEY = [CUSTOMER, "period"]
 _PERIODS_PER_PARTITION = 8
 
 
@@ -28,65 +36,68 @@ def start_order_follow(
 ) -> StreamingQuery:
     """Keep in `order_follow`, per date and type, the events and those that an order followed.
 
-    Time is cut into periods of `within_days`. Only two orders can then decide an event: the
-    customer's last one in its period and their first one in the next. `orders` stores these two per
-    customer and period, and `waiting` the events that no order has followed yet. A batch reads and
-    rewrites only the stretches of the calendar that it touches.
+    `orders` stores the two deciding orders per customer and period. `events` only ever grows, and
+    a batch looks back at just the stretches of it in which a deciding order has changed.
     """
+    apply = partial(_apply_batch, order_type=order_type, within_days=within_days)
+    return start_into_store(log.select(*REQUIRED_COLUMNS), folder, apply, interval)
+
+
+def _partition() -> Column:
+    return floor_div(F.col("period"), _PERIODS_PER_PARTITION)
 
-    def apply(store: TableStore, batch: DataFrame) -> None:
-        partition = floor_div(F.col("period"), _PERIODS_PER_PARTITION)
-        rows = batch.withColumn("period", period_number(TIME, EPOCH, within_days))
-        orders = _deciding_orders(rows.where(F.col(TYPE) == order_type))
-        events = (
-            rows.where(F.col(TYPE) != order_type)
-            .groupBy(CUSTOMER, "period", TIME, TYPE)
-            .agg(F.count("*").alias("copies"))
-        )
-        touched = partitions_of(events.select("period").union(orders.select("period")), partition)
-
-        candidates = events.withColumn("is_new", F.lit(True))
-        if store.has("waiting"):
-            orders = orders.unionByName(store.read("orders", touched))
-            waiting = store.read("waiting", touched).withColumn("is_new", F.lit(False))
-            candidates = candidates.unionByName(waiting)
-        orders = orders.groupBy(CUSTOMER, "period").agg(
-            F.max("last_order").alias("last_order"), F.min("next_order").alias("next_order")
-        )
-        store.write_partitions("orders", orders, partition)
 
+def _apply_batch(store: TableStore, batch: DataFrame, order_type: str, within_days: int) -> None:
+    def followed_by(orders: str) -> Column:
         time = F.col(TIME)
-        followed = (F.col("last_order") >= time) | (F.col("next_order") <= time + days(within_days))
-        decided = store.write(
-            "decided",
-            candidates.join(store.read("orders", touched), [CUSTOMER, "period"], "left").select(
-                *candidates.columns, followed.eqNullSafe(True).alias("followed")
-            ),
+        in_own_period = F.col(f"{orders}.last_order") >= time
+        in_next_period = F.col(f"{orders}.next_order") <= time + days(within_days)
+        return F.when(in_own_period | in_next_period, 1).otherwise(0)
+
+    def counts(events: DataFrame, n_events: int, n_followed: Column) -> DataFrame:
+        date = date_of(TIME).alias("event_date")
+        return events.select(
+            date, TYPE, F.lit(n_events).alias("n_events"), n_followed.alias("n_followed")
         )
-        still_waiting = decided.where("NOT followed").select(*events.columns)
-        store.write_partitions("waiting", still_waiting, partition, replaced=touched)
-        store.write(ORDER_FOLLOW, _add_counts(decided, store.read(ORDER_FOLLOW)))
 
-    return start_into_store(log.select(*REQUIRED_COLUMNS), folder, apply, interval)
+    rows = batch.withColumn("period", period_number(TIME, EPOCH, within_days))
+    changes, changed = _merge_orders(store, rows.where(F.col(TYPE) == order_type))
+    earlier_events = store.read("events", changed)
+    new_events = rows.where(F.col(TYPE) != order_type)
+    touched = store.append_partitions("events", new_events, _partition())
+
+    matched = new_events.join(store.read("orders", touched), _KEY, "left")
+    parts = counts(matched, 1, followed_by("orders"))
+    if earlier_events is not None:
+        gained = followed_by("orders") - followed_by("orders_before")
+        late_credit = counts(earlier_events.join(changes, _KEY), 0, gained)
+        parts = parts.unionByName(late_credit).unionByName(store.read(ORDER_FOLLOW))
+    totals = parts.groupBy("event_date", TYPE).agg(
+        F.sum("n_events").alias("n_events"), F.sum("n_followed").alias("n_followed")
+    )
+    store.write(ORDER_FOLLOW, totals)
 
 
-def _deciding_orders(orders: DataFrame) -> DataFrame:
-    """Each order as a possible `last_order` of its period and `next_order` of the one before."""
+def _merge_orders(store: TableStore, orders: DataFrame) -> tuple[DataFrame, set[int]]:
+    """Update `orders`. Return its changed rows, with `orders_before`, and their partitions."""
     own = f"struct(period, {TIME} AS last_order, NULL AS next_order)"
-    before = f"struct(period - 1 AS period, NULL AS last_order, {TIME} AS next_order)"
-    return orders.selectExpr(CUSTOMER, f"inline(array({own}, {before}))")
-
-
-def _add_counts(decided: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """An event counts when it is new, and as followed in the batch in which it stops waiting."""
-    parts = decided.select(
-        date_of(TIME).alias("event_date"),
-        TYPE,
-        F.expr("IF(is_new, copies, 0) AS n_events"),
-        F.expr("IF(followed, copies, 0) AS n_followed"),
+    preceding = f"struct(period - 1 AS period, NULL AS last_order, {TIME} AS next_order)"
+    offered = (
+        orders.selectExpr(CUSTOMER, f"inline(array({own}, {preceding}))")
+        .groupBy(*_KEY)
+        .agg(F.expr("struct(max(last_order) last_order, min(next_order) next_order) AS orders"))
     )
-    if earlier is not None:
-        parts = parts.unionByName(earlier)
-    return parts.groupBy("event_date", TYPE).agg(
-        F.sum("n_events").alias("n_events"), F.sum("n_followed").alias("n_followed")
+    touched = partitions_of(offered, _partition())
+    stored = store.read("orders", touched) or offered.limit(0)
+    merged = """struct(
+        greatest(orders.last_order, orders_before.last_order) AS last_order,
+        least(orders.next_order, orders_before.next_order) AS next_order)"""
+    changes = store.write(
+        "orders_changes",
+        offered.join(stored.withColumnRenamed("orders", "orders_before"), _KEY, "left")
+        .withColumn("orders", F.expr(merged))
+        .where("orders IS DISTINCT FROM orders_before"),
     )
+    current = changes.drop("orders_before").unionByName(stored.join(changes, _KEY, "left_anti"))
+    store.write_partitions("orders", current, _partition())
+    return changes, touched

@@ -28,8 +28,8 @@ _STATE_DEFAULTS = {
 
 
 def file_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of a landing folder, which takes files in the order in which they arrived."""
-    reader = spark.readStream.schema(schema)
+    """A reader of a landing folder and its subfolders, which takes files in order of arrival."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
