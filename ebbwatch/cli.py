@@ -14,7 +14,6 @@ from ebbwatch.errors import EbbwatchError
 from ebbwatch.jobs import datasets, end_to_end, incremental, ingest, scoring, training
 from ebbwatch.models.model import ChurnModel
 from ebbwatch.operators import score_runs
-from ebbwatch.operators.snapshots import labelled_grid, log_span
 from ebbwatch.plans.catalog import all_plans
 from ebbwatch.runtime import create_session
 from ebbwatch.settings import EVENT_SETS, Settings, event_set
@@ -238,8 +237,7 @@ def _update_risk(spark: SparkSession, args: Namespace) -> None:
 @_command("restate-labels", _LOG, _FOLDER, *_SETTINGS)
 def _restate_labels(spark: SparkSession, args: Namespace) -> None:
     """Correct stored churn labels for events that arrived late."""
-    log, settings = read_log(spark, args.log), _settings(args)
-    incremental.restate_labels(log, labelled_grid(log_span(log), settings), args.folder, settings)
+    incremental.restate_labels(read_log(spark, args.log), args.folder, _settings(args))
 
 
 @_command("stream-clean", *_STREAM, _MULTILINE)

@@ -5,6 +5,10 @@ class EbbwatchError(Exception):
     """Base class of every error that describes a problem with a job's input or result."""
 
 
+class SettingsError(EbbwatchError, ValueError):
+    """Settings make no sense, or differ from those under which a job's state was built."""
+
+
 class MissingInputError(EbbwatchError):
     """A file, table, event set or model that the job needs does not exist."""
 

@@ -6,14 +6,15 @@ given the same input again: what it has applied is skipped, and the rest is appl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import date_of, instant, parse_instant
 from ebbwatch.operators import score_runs, uploads
 from ebbwatch.operators.activity import lifetime_activity
+from ebbwatch.operators.cleaning import require_columns
 from ebbwatch.operators.labels import label_history, labels_as_first_known
-from ebbwatch.operators.snapshots import SnapshotGrid
+from ebbwatch.operators.snapshots import SnapshotGrid, calendar_grid, labelled_grid, log_span
 from ebbwatch.schema import CUSTOMER, LABEL, LOADED_AT, SNAPSHOT
 from ebbwatch.settings import Settings
 from ebbwatch.sources.replay import time_batches
@@ -30,6 +31,8 @@ def update_activity(
     A load must be complete when it is first seen, since the job moves on past its `loaded_at`.
     """
     store = TableStore(log.sparkSession, folder)
+    store.pin(settings=settings)
+    require_columns(log, [LOADED_AT])
     if applied := parse_instant(store.progress.get(LOADED_AT)):
         log = log.where(F.col(LOADED_AT) > instant(applied))
     for until, batch in time_batches(log, LOADED_AT, n_batches):
@@ -47,7 +50,8 @@ def update_current_risk(archive: DataFrame, folder: str) -> DataFrame:
         scores = score_runs.run_scores(archive, run)
         store.write("current_risk", score_runs.current_risk(scores, store.read("current_risk")))
         store.commit(snapshot_time=run)
-    return store.read("current_risk") or score_runs.current_risk(archive)
+    stored = store.read("current_risk")
+    return score_runs.current_risk(archive) if stored is None else stored
 
 
 def merge_uploads(delivered: DataFrame, folder: str, n_batches: int = 1) -> DataFrame:
@@ -70,7 +74,7 @@ def _merge_upload_batch(store: TableStore, batch: DataFrame) -> None:
     load = store.progress.get("load", 0) + 1
     offered = uploads.latest_versions(uploads.check_headers(batch).where("accepted"))
     offered = offered.withColumn("load", F.lit(load))
-    versions = store.read("files") or offered.limit(0)
+    versions = store.read("files") if store.has("files") else offered.limit(0)
     is_newer = "(new.received_at, new.upload_id) > (old.received_at, old.upload_id)"
     winners = store.write(
         "new_files",
@@ -95,34 +99,25 @@ def _merge_upload_batch(store: TableStore, batch: DataFrame) -> None:
     store.commit(load=load)
 
 
-def _snapshot_day() -> Column:
-    return F.unix_date(date_of(SNAPSHOT))
-
-
-def store_first_labels(
-    log: DataFrame, grid: SnapshotGrid, folder: str, settings: Settings = Settings()
-) -> None:
-    """Store each new snapshot's labels as they were known when its horizon ended."""
-    store = TableStore(log.sparkSession, folder)
-    newest = parse_instant(store.progress.get(SNAPSHOT))
-    new = grid[sum(time <= newest for time in grid.times) if newest else 0 :]
-    if new or newest is None:
-        labels = labels_as_first_known(log, new, settings).withColumn("first_label", F.col(LABEL))
-        store.write_partitions("labels", labels, _snapshot_day())
-        store.commit(snapshot_time=max(new.times, default=None))
-
-
-def restate_labels(
-    log: DataFrame, grid: SnapshotGrid, folder: str, settings: Settings = Settings()
-) -> DataFrame:
+def restate_labels(log: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Correct the stored labels for events that arrived late, and return all that ever changed.
 
-    A late event can clear a customer of churn, or reveal a customer who was not known in time. Such
-    a customer has a null `first_label`.
+    A snapshot's labels are first stored as they were known when its horizon ended. A late event can
+    then clear a customer of churn, or reveal one who was not known in time and so has a null
+    `first_label`. The first run that stores labels fixes the calendar for all later ones.
     """
-    store_first_labels(log, grid, folder, settings)
     store = TableStore(log.sparkSession, folder)
-    key = [SNAPSHOT, CUSTOMER]
+    store.pin(settings=settings)
+    span = log_span(require_columns(log, [LOADED_AT]))
+    grid = labelled_grid(span, settings)
+    if oldest_stored := parse_instant(store.progress.get("origin")):
+        n_matured = calendar_grid(oldest_stored, span, settings).numbers.stop
+        grid = SnapshotGrid(oldest_stored, settings.step_days, range(n_matured))
+    new = grid[store.progress.get("n_snapshots", 0) :]
+    key, partition = [SNAPSHOT, CUSTOMER], F.unix_date(date_of(SNAPSHOT))
+
+    first_known = labels_as_first_known(log, new, settings).withColumn("first_label", F.col(LABEL))
+    store.write_partitions("labels", first_known if new else first_known.limit(0), partition)
     stored = store.read("labels").withColumnRenamed(LABEL, "stored_label")
     corrections = (
         label_history(log, grid, settings)
@@ -130,6 +125,8 @@ def restate_labels(
         .where(f"{LABEL} IS DISTINCT FROM stored_label")
         .select(*key, "first_label", LABEL)
     )
-    store.upsert("labels", corrections, key, _snapshot_day())
+    store.upsert("labels", corrections, key, partition)
+    if new:
+        store.progress.update(origin=grid.origin, n_snapshots=len(grid))
     store.commit()
     return store.read("labels").where(f"{LABEL} IS DISTINCT FROM first_label")

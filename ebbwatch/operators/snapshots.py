@@ -82,13 +82,26 @@ class SnapshotGrid:
         return F.when(first <= last, F.sequence(first, last))
 
 
+def calendar_grid(
+    origin: datetime, span: LogSpan, settings: Settings, grace_days: int = 0
+) -> SnapshotGrid:
+    """The snapshots at whole steps from `origin` that the log can describe and label.
+
+    These have the full lookback before them, and the horizon plus `grace_days` after them.
+    """
+    if span.last is None:
+        return SnapshotGrid(origin, settings.step_days, range(0))
+    step = timedelta(days=settings.step_days)
+    earliest = span.first + timedelta(days=settings.lookback_days)
+    latest = span.before_end(settings.horizon_days + grace_days)
+    numbers = range(-((origin - earliest) // step), (latest - origin) // step + 1)
+    return SnapshotGrid(origin, settings.step_days, numbers)
+
+
 def labelled_grid(span: LogSpan, settings: Settings) -> SnapshotGrid:
-    """Every snapshot with a full horizon of log after it and the full lookback before it."""
+    """The `calendar_grid` that ends exactly one horizon before the log does, numbered from 0."""
     newest = span.before_end(settings.horizon_days)
-    if newest is None:
-        return SnapshotGrid.ending_at(None, settings.step_days, 0)
-    room = newest - span.first - timedelta(days=settings.lookback_days)
-    count = room // timedelta(days=settings.step_days) + 1
+    count = len(calendar_grid(newest or EPOCH, span, settings))
     return SnapshotGrid.ending_at(newest, settings.step_days, count)
 
 

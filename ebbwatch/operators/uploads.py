@@ -1,7 +1,8 @@
 """CSV files that shops deliver, each with its own header, held as one `body` string per file.
 
 Spark's CSV reader applies one header to all files. Here each file's header is resolved to field
-positions once, and the positions travel with its lines, so no shuffle is needed.
+positions once, and the positions travel with its lines, so no shuffle is needed. A file is a single
+value and must fit in a task; exports beyond that size go through `sources.csv.read_csv`.
 """
 
 from __future__ import annotations

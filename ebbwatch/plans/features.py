@@ -177,7 +177,7 @@ def restate_late_labels(spark: SparkSession, data_dir: str, output: str | None =
     """Store labels as first known, correct them for late events, and list what changed."""
     data = Warehouse(spark, data_dir)
     folder = output or scratch_path(spark, "labels")
-    return incremental.restate_labels(data.log, data.grid, folder, data.settings)
+    return incremental.restate_labels(data.log, folder, data.settings)
 
 
 RESTATE_LATE_LABELS_SQL = f"""WITH {EVENTS}, {snapshots(30)}, {LABELS},

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from ebbwatch.errors import SettingsError
+
 # The ready-made choices of "strong" event types: those that count as customer activity.
 EVENT_SETS: dict[str, tuple[str, ...]] = {
     "default": (
@@ -100,11 +102,11 @@ class Settings:
         for name in ("strong_types", "windows", "inactivity_thresholds"):
             object.__setattr__(self, name, tuple(sorted(set(getattr(self, name)))))
         if not self.strong_types or not self.windows:
-            raise ValueError("At least one strong event type and one window are needed")
+            raise SettingsError("At least one strong event type and one window are needed")
         if len({kind.lower() for kind in self.strong_types}) < len(self.strong_types):
-            raise ValueError("Strong types name columns, so they must differ in more than case")
+            raise SettingsError("Strong types name columns, so they must differ in more than case")
         if min(*self.windows, self.horizon_days, self.step_days) < 1 or self.lookback_days < 0:
-            raise ValueError("Windows, horizon and step must be positive, lookback at least 0")
+            raise SettingsError("Windows, horizon and step must be positive, lookback at least 0")
 
     @property
     def steps_per_horizon(self) -> int:

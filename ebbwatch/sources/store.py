@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from ebbwatch.errors import SettingsError
 from ebbwatch.runtime import collect_at_most, local_frame
 from ebbwatch.sources import files
 
@@ -48,6 +49,16 @@ class TableStore:
             self._tables = latest["tables"]
             self.progress = latest["progress"]
 
+    def pin(self, **parameters: object) -> None:
+        """Fail if the tables were built with other values of these parameters than the job has now.
+
+        The first values are recorded with the next commit.
+        """
+        for name, value in parameters.items():
+            pinned = self.progress.setdefault(name, repr(value))
+            if pinned != repr(value):
+                raise SettingsError(f"{self.folder} holds state for {name}={pinned}")
+
     def has(self, name: str) -> bool:
         """Whether a table has ever been written."""
         return name in self._tables

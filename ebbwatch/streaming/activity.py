@@ -73,4 +73,4 @@ def start_trailing_windows(
         partition = period_number(SNAPSHOT, EPOCH, step)
         store.upsert(TRAILING_WINDOWS, changes, [SNAPSHOT, CUSTOMER], partition)
 
-    return start_into_store(counts, folder, apply, interval)
+    return start_into_store(counts, folder, apply, interval, settings=settings)

@@ -67,7 +67,8 @@ def start_churn_alerts(
         alerts = spells.select(CUSTOMER, "last_strong_time", alert_time, "returned_at")
         store.write(ALERTS, alerts.where(F.col("alert_time") <= instant(now)))
 
-    return start_into_store(log.select(*REQUIRED_COLUMNS), folder, apply, interval)
+    events = log.select(*REQUIRED_COLUMNS)
+    return start_into_store(events, folder, apply, interval, settings=settings)
 
 
 def start_at_risk_returns(
@@ -80,7 +81,7 @@ def start_at_risk_returns(
 ) -> StreamingQuery:
     """Keep one row in `returns` for each high or critical customer active since `scored_at`.
 
-    `scores` has one row per customer. It and `scored_at` must stay the same across restarts.
+    `scores` is one run, with one row per customer. Each run needs a folder of its own.
     """
     watch_list = scores.select(CUSTOMER, risk_bucket().alias(BUCKET)).where(
         F.col(BUCKET).isin(*OUTREACH_BUCKETS)
@@ -97,4 +98,4 @@ def start_at_risk_returns(
         changed = store.write("newly_active", changes)
         store.upsert(RETURNS, watch_list.join(changed, CUSTOMER), [CUSTOMER])
 
-    return start_into_store(active, folder, apply, interval)
+    return start_into_store(active, folder, apply, interval, settings=settings, run=scored_at)

@@ -39,8 +39,9 @@ def start_order_follow(
     `orders` stores the two deciding orders per customer and period. `events` only ever grows, and
     a batch looks back at just the stretches of it in which a deciding order has changed.
     """
-    apply = partial(_apply_batch, order_type=order_type, within_days=within_days)
-    return start_into_store(log.select(*REQUIRED_COLUMNS), folder, apply, interval)
+    rule = {"order_type": order_type, "within_days": within_days}
+    events = log.select(*REQUIRED_COLUMNS)
+    return start_into_store(events, folder, partial(_apply_batch, **rule), interval, **rule)
 
 
 def _partition() -> Column:
@@ -88,7 +89,7 @@ def _merge_orders(store: TableStore, orders: DataFrame) -> tuple[DataFrame, set[
         .agg(F.expr("struct(max(last_order) last_order, min(next_order) next_order) AS orders"))
     )
     touched = partitions_of(offered, _partition())
-    stored = store.read("orders", touched) or offered.limit(0)
+    stored = store.read("orders", touched) if store.has("orders") else offered.limit(0)
     merged = """struct(
         greatest(orders.last_order, orders_before.last_order) AS last_order,
         least(orders.next_order, orders_before.next_order) AS next_order)"""

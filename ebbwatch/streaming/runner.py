@@ -52,17 +52,21 @@ def start_into_store(
     folder: str,
     apply: Callable[[TableStore, DataFrame], None],
     interval: str | None = None,
+    **parameters: object,
 ) -> StreamingQuery:
     """Start a query that hands each batch of new or changed rows to `apply`, exactly once.
 
     Spark repeats a batch that was interrupted. The batch's number is committed together with its
     writes, so the repeat is skipped if the writes got through and applied afresh if they did not.
+    `parameters` are the values that the state depends on, which a restart may not change.
     """
     spark = stream.sparkSession
+    TableStore(spark, folder).pin(**parameters)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, folder)
         if batch_id > store.progress.get("batch_id", -1):
+            store.pin(**parameters)
             apply(store, batch)
             store.commit(batch_id=batch_id)
         else:

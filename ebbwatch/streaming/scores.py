@@ -41,4 +41,5 @@ def start_customer_scores(
         columns = [CUSTOMER, instant(now).alias(SNAPSHOT), PROBABILITY, risk_bucket().alias(BUCKET)]
         store.write(SCORES, scores.select(*columns))
 
-    return start_into_store(log.select(*REQUIRED_COLUMNS, AMOUNT), folder, apply, interval)
+    events = log.select(*REQUIRED_COLUMNS, AMOUNT)
+    return start_into_store(events, folder, apply, interval, settings=settings)

@@ -23,12 +23,12 @@ def test_single_steps_give_what_the_full_run_gives(spark, awkward_tables, tmp_pa
         ("clean", export, log, "--multiline", "--quarantine", tmp_path / "quarantine"),
         ("features", log, features),
         ("dataset", log, features, dataset),
-        ("train", log, model),
+        ("train", log, model, "--event-set", "messaging"),
         ("score", log, model, scores),
         ("risk-lists", scores, lists),
         ("score-export", export, model, new, "--multiline"),
         ("clean", export, whole / "interactions.parquet", "--multiline"),
-        ("run-all", export, whole, "--multiline"),
+        ("run-all", export, whole, "--multiline", "--event-set", "messaging"),
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
 
@@ -44,6 +44,8 @@ def test_single_steps_give_what_the_full_run_gives(spark, awkward_tables, tmp_pa
 def test_bad_input_gives_status_1_and_a_message(spark, tmp_path, caplog):
     assert run("run-all", tmp_path / "absent.csv", tmp_path / "out") == 1
     assert "absent.csv" in caplog.text and not (tmp_path / "out").exists()
+    assert run("run-all", tmp_path / "absent.csv", tmp_path / "out", "--step-days", 0) == 1
+    assert "must be positive" in caplog.text
 
 
 def test_a_plan_can_be_saved(spark, awkward_tables, tmp_path):

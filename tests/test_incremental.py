@@ -5,16 +5,20 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import DataCheckError
+from ebbwatch.errors import DataCheckError, SettingsError
+from ebbwatch.functions.times import instant
 from ebbwatch.jobs import incremental
 from ebbwatch.operators.activity import lifetime_activity
+from ebbwatch.operators.events import history_as_of
 from ebbwatch.operators.labels import label_history
 from ebbwatch.plans.catalog import plan_sql
 from ebbwatch.runtime import collect_at_most, local_frame, scratch_path
 from ebbwatch.schema import CUSTOMER, LABEL, SNAPSHOT
+from ebbwatch.settings import Settings
+from ebbwatch.sources import store as store_module
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.warehouse import Warehouse
-from tests.builders import UPLOADS, frame_of
+from tests.builders import UPLOADS, day, frame_of
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import Interrupted, stop_at_commit
 
@@ -56,6 +60,16 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert not [f for f in store.read("table").inputFiles() for old in superseded if old in f]
 
 
+def test_appended_partitions_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store = TableStore(spark, str(tmp_path))
+    rows = [(1, "a", 1), (2, "b", 2), (1, "a", 1), (1, "c", 3)]
+    for row in rows:
+        assert store.append_partitions("table", entries(spark, row), F.col("month")) == {row[0]}
+    assert_rows(store.read("table"), rows)
+    assert len(store.read("table", [1]).inputFiles()) == 1
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit()
@@ -82,6 +96,8 @@ def test_activity_resumes_and_ignores_repeats(data, tmp_path):
     expected = lifetime_activity(data.log, data.settings)
     assert_rows(run(), expected)
     assert_rows(run(), expected)
+    with pytest.raises(SettingsError):
+        incremental.update_activity(data.log, str(tmp_path), Settings(strong_types=["open"]))
 
 
 def test_current_risk_resumes_and_ignores_repeats(data, tmp_path):
@@ -108,7 +124,7 @@ def test_uploads_merge_in_any_order_and_resume(spark, data, tmp_path):
 
 def test_restating_labels_twice_changes_nothing(spark, data, tmp_path):
     for _ in range(2):
-        changed = incremental.restate_labels(data.log, data.grid, str(tmp_path), data.settings)
+        changed = incremental.restate_labels(data.log, str(tmp_path), data.settings)
         assert_matches_sql(changed, data.folder, plan_sql("restate_late_labels"))
     store = TableStore(spark, str(tmp_path))
     assert store.read("labels_changes").isEmpty()
@@ -119,3 +135,11 @@ def test_restating_labels_twice_changes_nothing(spark, data, tmp_path):
     }
     current = label_history(data.log, data.grid, data.settings)
     assert_rows(*(t.select(SNAPSHOT, CUSTOMER, LABEL) for t in (store.read("labels"), current)))
+
+
+def test_labels_keep_their_calendar_as_the_log_grows(spark, data, tmp_path):
+    clock = data.log.where(f"{CUSTOMER} = 'last'").withColumn("event_time", instant(day(180)))
+    incremental.restate_labels(history_as_of(data.log, day(180)).union(clock), str(tmp_path))
+    incremental.restate_labels(history_as_of(data.log, day(222.2)), str(tmp_path))
+    changed = incremental.restate_labels(data.log, str(tmp_path))
+    assert_matches_sql(changed, data.folder, plan_sql("restate_late_labels"))

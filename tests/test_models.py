@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import MissingInputError, NotEnoughDataError, QualityGateError
+from ebbwatch.errors import DataCheckError, MissingInputError, NotEnoughDataError, QualityGateError
 from ebbwatch.jobs import training as jobs
 from ebbwatch.models import table as table_module
 from ebbwatch.models.baseline import fit_baseline
@@ -25,7 +26,7 @@ from ebbwatch.models.table import TrainingTable
 from ebbwatch.models.trials import Trial, cell_number, run_calibrated
 from ebbwatch.operators.features import features_at
 from ebbwatch.operators.pooling import pooled_dataset
-from ebbwatch.plans import evaluation, shared_sql, training
+from ebbwatch.plans import evaluation, shared_sql, steps, training
 from ebbwatch.runtime import local_frame
 from ebbwatch.schema import CUSTOMER, LABEL, PROBABILITY, SNAPSHOT
 from ebbwatch.settings import Settings
@@ -33,7 +34,7 @@ from ebbwatch.sources.model_store import load_model, save_models
 from ebbwatch.sources.warehouse import Warehouse
 from tests.brute_force import Objective, average_precision, logistic, platt, roc_auc
 from tests.builders import Event, day, frame_of, log_of
-from tests.compare import assert_rows, csv_records, sql_frame
+from tests.compare import assert_matches_sql, assert_rows, csv_records, sql_frame
 
 NOT_INPUTS = [SNAPSHOT, "days_back", CUSTOMER, LABEL, "total_revenue", "avg_order_value"]
 
@@ -140,6 +141,15 @@ def test_sigmoid_of_separable_and_of_constant_margins(spark):
     assert [row[3:] for row in sorted(result)] == [(None, None), pytest.approx(separable)]
 
 
+@pytest.mark.parametrize(("shift", "outlier"), [(1e6, 1e6), (0.0, -1e9)])
+def test_sigmoid_of_badly_scaled_margins(spark, shift, outlier):
+    margins, labels = np.append(shift + np.arange(99) / 20, outlier), np.arange(100) % 7 // 4
+    rows = [(str(n), "m", day(0), float(margins[n]), None, int(labels[n])) for n in range(100)]
+    fitted = calibrate(frame_of(spark, "holdout_scores", rows), ["model_name"]).first()
+    a, b = platt(labels, margins - shift)
+    assert (fitted.sigmoid_a, fitted.sigmoid_b) == pytest.approx((a, b - a * shift), rel=1e-5)
+
+
 def test_training_saves_a_calibrated_model_and_an_honest_summary(
     spark, medium_tables, past, newest, tmp_path
 ):
@@ -327,6 +337,29 @@ def test_saved_models_come_back_exactly(spark, tmp_path):
         load_model(spark, str(tmp_path))
 
 
+def test_a_half_saved_model_is_refused(spark, tmp_path):
+    for name, weight in [("old", 1.0), ("new", 2.0)]:
+        model = ChurnModel((Fold(0.0, (Term("x", 0.0, 1.0, weight),)),))
+        save_models(spark, str(tmp_path / name), {"champion": model})
+    for source, table in [("old", "model_folds.parquet"), ("new", "model_terms.parquet")]:
+        shutil.copytree(tmp_path / source / table, tmp_path / "mixed" / table)
+    with pytest.raises(DataCheckError, match="not saved completely"):
+        load_model(spark, str(tmp_path / "mixed"))
+
+
+def test_inputs_are_trimmed_and_aligned(spark, awkward_tables):
+    newest = sql_rows(awkward_tables).query("days_back == 30")
+    kept = [CUSTOMER, *objective_of(newest).names]
+    trimmed = steps.drop_constant_features(spark, awkward_tables)
+    assert trimmed.columns == kept and len(kept) < 40
+    assert_rows(trimmed, newest[kept].itertuples(index=False))
+
+    ctes = f"{shared_sql.EVENTS}, {shared_sql.snapshot(0)}, {shared_sql.MATRIX}"
+    saved_order = "recency_days, cnt_click_last_90d, n_orders, 0e0 AS retired, n_events_last_30d"
+    expected = f"WITH {ctes} SELECT {CUSTOMER}, {saved_order} FROM matrix"
+    assert_matches_sql(steps.align_features(spark, awkward_tables), awkward_tables, expected)
+
+
 def test_a_score_that_is_not_finite_fails(spark):
     features = features_at(log_of(spark, [Event("k", day(0), "open")]), day(1), Settings())
     broken = ChurnModel((Fold(0.0, (Term("recency_days", 0.0, 1.0, math.nan),)),))

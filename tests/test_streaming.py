@@ -8,10 +8,12 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ebbwatch.errors import SettingsError
 from ebbwatch.models.model import ChurnModel, Fold, Term
 from ebbwatch.models.scoring import score
 from ebbwatch.operators.features import dataset_at
 from ebbwatch.operators.metrics import ranking_metrics
+from ebbwatch.plans.catalog import all_plans, plan_sql
 from ebbwatch.plans.streams import stream_model_refresh
 from ebbwatch.schema import CUSTOMER, LABEL, LOG_COLUMNS
 from ebbwatch.settings import Settings
@@ -21,7 +23,7 @@ from ebbwatch.streaming import activity, alerts, ingest, orders, refresh, scores
 from ebbwatch.streaming.runner import read_log_stream
 from tests.brute_force import logistic
 from tests.builders import Event, awkward_events, day, frame_of, land
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import stop_at_commit
 
 RECENCY_MODEL = ChurnModel((Fold(0.0, (Term("recency_days", 0.0, 100.0, 1.0),)),))
@@ -85,6 +87,15 @@ def test_a_late_event_moves_the_return_forward(spark, feed):
     assert run(Event("k", day(0), "open"), Event("calm", day(1), "open")).isEmpty()
     assert_rows(run(Event("k", day(9), "open")), [("k", "critical", day(9), 1)])
     assert_rows(run(Event("k", day(2), "click")), [("k", "critical", day(2), 2)])
+    with pytest.raises(SettingsError):
+        feed(partial(start, scored_at=day(5)), alerts.RETURNS)
+
+
+@pytest.mark.parametrize("name", ["stream_clean_interactions", "stream_daily_activity"])
+def test_a_repeated_backfill_adds_nothing(spark, awkward_tables, tmp_path, name):
+    for _ in range(2):
+        result = all_plans()[name](spark, awkward_tables, str(tmp_path))
+    assert_matches_sql(result, awkward_tables, plan_sql(name))
 
 
 def test_silent_customers_age(feed):
