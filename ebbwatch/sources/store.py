@@ -67,12 +67,9 @@ class TableStore:
         """A table or some of its partitions; None if the table has never been written."""
         if not self.has(name):
             return None
-        schema, folders = self._tables[name]["schema"], self._tables[name]["folders"]
+        folders = self._folders(name)
         keys = folders if partitions is None else folders.keys() & set(map(str, partitions))
-        if not keys:
-            return local_frame(self.spark, [], schema)
-        paths = [f"{self.folder}/{path}" for key in sorted(keys) for path in folders[key]]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read_folders(name, [path for key in sorted(keys) for path in folders[key]])
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its new rows as read back."""
@@ -89,8 +86,8 @@ class TableStore:
         kept = {key: paths for key, paths in folders.items() if int(key) not in replaced}
         self._register(name, rows, kept | {key: [path] for key, path in written.items()})
 
-    def append_partitions(self, name: str, rows: DataFrame, partition: Column) -> set[int]:
-        """Add rows, and return the partitions that got some.
+    def append_partitions(self, name: str, rows: DataFrame, partition: Column) -> DataFrame:
+        """Add rows, and return them as read back.
 
         A partition that has gathered many small folders is rewritten as one.
         """
@@ -99,7 +96,7 @@ class TableStore:
         self._register(name, rows, folders)
         if scattered := [int(key) for key, paths in folders.items() if len(paths) > MAX_FOLDERS]:
             self.write_partitions(name, self.read(name, scattered), partition)
-        return set(map(int, written))
+        return self._read_folders(name, written.values())
 
     def upsert(
         self, name: str, changes: DataFrame, key: Sequence[str], partition: Column | None = None
@@ -144,6 +141,12 @@ class TableStore:
     def _folders(self, name: str) -> dict[str, list[str]]:
         return self._tables[name]["folders"] if self.has(name) else {}
 
+    def _read_folders(self, name: str, paths: Collection[str]) -> DataFrame:
+        schema = self._tables[name]["schema"]
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
+
     def _write_by_partition(self, name: str, rows: DataFrame, partition: Column) -> dict[str, str]:
         folder = self._new_folder(name)
         numbered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)

@@ -55,20 +55,27 @@ def _apply_batch(store: TableStore, batch: DataFrame, order_type: str, within_da
         in_next_period = F.col(f"{orders}.next_order") <= time + days(within_days)
         return F.when(in_own_period | in_next_period, 1).otherwise(0)
 
-    def counts(events: DataFrame, n_events: int, n_followed: Column) -> DataFrame:
-        date = date_of(TIME).alias("event_date")
+    def counts(events: DataFrame, is_new: int, is_followed: Column) -> DataFrame:
         return events.select(
-            date, TYPE, F.lit(n_events).alias("n_events"), n_followed.alias("n_followed")
+            date_of(TIME).alias("event_date"),
+            TYPE,
+            (F.col("copies") * is_new).alias("n_events"),
+            (F.col("copies") * is_followed).alias("n_followed"),
         )
 
     rows = batch.withColumn("period", period_number(TIME, EPOCH, within_days))
     changes, changed = _merge_orders(store, rows.where(F.col(TYPE) == order_type))
     earlier_events = store.read("events", changed)
-    new_events = rows.where(F.col(TYPE) != order_type)
-    touched = store.append_partitions("events", new_events, _partition())
+    distinct_events = (
+        rows.where(F.col(TYPE) != order_type)
+        .groupBy(*_KEY, TIME, TYPE)
+        .agg(F.count("*").alias("copies"))
+    )
+    new_events = store.append_partitions("events", distinct_events, _partition())
 
-    matched = new_events.join(store.read("orders", touched), _KEY, "left")
-    parts = counts(matched, 1, followed_by("orders"))
+    # Both joins are between plain scans, so adaptive execution can split a busy customer's period.
+    orders = store.read("orders", partitions_of(new_events, _partition()))
+    parts = counts(new_events.join(orders, _KEY, "left"), 1, followed_by("orders"))
     if earlier_events is not None:
         gained = followed_by("orders") - followed_by("orders_before")
         late_credit = counts(earlier_events.join(changes, _KEY), 0, gained)

@@ -65,7 +65,7 @@ def test_appended_partitions_are_compacted(spark, tmp_path, monkeypatch):
     store = TableStore(spark, str(tmp_path))
     rows = [(1, "a", 1), (2, "b", 2), (1, "a", 1), (1, "c", 3)]
     for row in rows:
-        assert store.append_partitions("table", entries(spark, row), F.col("month")) == {row[0]}
+        assert_rows(store.append_partitions("table", entries(spark, row), F.col("month")), [row])
     assert_rows(store.read("table"), rows)
     assert len(store.read("table", [1]).inputFiles()) == 1
 
