@@ -1,9 +1,15 @@
-"""Pieces of SQL text. Lists of fifty columns are much faster to build as text than as `Column`s."""
+"""Building wide and costly expressions.
+
+Lists of fifty columns are written as SQL text, which is much faster to build than `Column` objects.
+"""
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def identifier(name: str) -> str:
     """A column name made safe for SQL. Feature names contain event types, which can be any text."""
@@ -15,6 +21,11 @@ def number(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def computed_once(value: Column) -> Column:
+    """The same value as a column of its own, which the optimizer cannot copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def unfused(column: str) -> str:
     """The same value, in a form that keeps its projection out of whole-stage code generation.
 

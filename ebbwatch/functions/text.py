@@ -31,16 +31,22 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def parse_time(text: Column | str) -> Column:
+def _parse(name: str, pattern: str, target: str) -> Column:
+    def as_it_is(text: Column) -> Column:
+        return F.when(text.rlike(pattern), text.try_cast(target))
+
+    # Most values have no padding, and stripping costs more than parsing.
+    return F.coalesce(as_it_is(F.col(name)), as_it_is(strip(name)))
+
+
+def parse_time(name: str) -> Column:
     """A real YYYY-MM-DD, optionally with a space or T, HH:MM:SS and up to six decimals."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_TIME_PATTERN), stripped.try_cast("timestamp_ntz"))
+    return _parse(name, _TIME_PATTERN, "timestamp_ntz")
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(name: str) -> Column:
     """A finite decimal number, with optional sign, point and exponent."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_NUMBER_PATTERN), finite_or_null(stripped.try_cast("double")))
+    return finite_or_null(_parse(name, _NUMBER_PATTERN, "double"))
 
 
 def csv_fields(line: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from ebbwatch.errors import MissingColumnsError
-from ebbwatch.functions.sql import identifier
+from ebbwatch.functions.sql import computed_once, identifier
 from ebbwatch.functions.text import empty_to_null, parse_number, parse_time, strip
 from ebbwatch.schema import AMOUNT, CUSTOMER, DIRECTION, LOG_COLUMNS, REQUIRED_COLUMNS, TIME, TYPE
 
@@ -70,7 +70,9 @@ def clean(raw: DataFrame, trimmed: Sequence[str] = (CUSTOMER, TYPE)) -> DataFram
 
     Extra columns stay. So do repeated rows: without an event id, a repeat may be a real event.
     """
-    return drop_incomplete(trim_strings(coerce_types(require_columns(raw)), trimmed))
+    typed = coerce_types(require_columns(raw)).withColumn(TIME, computed_once(F.col(TIME)))
+    named = typed.where(f"string({CUSTOMER}) != '' AND string({TYPE}) != ''")
+    return trim_strings(drop_incomplete(named), trimmed)
 
 
 def as_log(interactions: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.sql import identifier
+from ebbwatch.functions.sql import computed_once, identifier
 from ebbwatch.runtime import local_frame, materialize, shuffle_partitions
 
 # A group of this size is quick to sort in one task, however small the other groups are.
@@ -168,8 +168,8 @@ def search_sorted(rows: DataFrame, edges: str, value: str, name: str, max_edges:
         rows = rows.withColumn(name, found)
         step = 2**power
         found = F.expr(f"{name} + IF(get({edges}, {name} + {step - 1}) <= {value}, {step}, 0)")
-    # The generator stops the optimizer from inlining the steps into one exponential expression.
-    return rows.withColumn(name, F.explode(F.array(found)))
+    # Inlined into a filter, the steps would make an expression of exponential size.
+    return rows.withColumn(name, computed_once(found))
 
 
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:

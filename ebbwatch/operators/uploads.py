@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.sql import computed_once
 from ebbwatch.functions.text import csv_fields, unquote
 from ebbwatch.operators.cleaning import clean
 from ebbwatch.schema import CHANNEL, CUSTOMER, DIRECTION, LOG_COLUMNS, REQUIRED_COLUMNS, SHOP, TYPE
@@ -21,7 +22,7 @@ _LINE_END = "\r?\n"
 
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Add each file's `header`, the required columns that it lacks, and whether it is accepted."""
-    first_line = F.split("body", _LINE_END, 2)[0]
+    first_line = F.split(F.substring_index("body", "\n", 2), _LINE_END)[0]
     header = F.when(F.col("body") != "", F.transform(csv_fields(first_line), unquote))
     return (
         uploads.withColumn("header", header.otherwise(F.array()))
@@ -72,14 +73,15 @@ def records(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFra
         .where("accepted")
         .withColumns({"width": F.size("header"), "positions": positions.cast("array<int>")})
     )
-    lines = files.withColumn("line", F.explode(_record_lines()))
-    values = (
-        unquote(F.get("fields", F.col("positions")[place])).alias(name)
-        for place, name in enumerate(LOG_COLUMNS)
+    lines = files.withColumn("line", F.explode(_record_lines())).withColumn(
+        "fields", computed_once(csv_fields(F.col("line")))
+    )
+    values = F.transform("positions", lambda position: unquote(F.get("fields", position)))
+    raw = (
+        lines.where("size(fields) <= width")
+        .withColumn("record", computed_once(values))
+        .selectExpr(*keep, *(f"record[{i}] AS {name}" for i, name in enumerate(LOG_COLUMNS)))
     )
-    # As a generator, the record is split once, however many later filters look at its fields.
-    record = F.when(F.size("fields") <= F.col("width"), F.array(F.struct(*values)))
-    raw = lines.withColumn("fields", csv_fields(F.col("line"))).select(*keep, F.inline(record))
     return clean(raw, trimmed=(CUSTOMER, TYPE, DIRECTION, CHANNEL, SHOP))
 
 
