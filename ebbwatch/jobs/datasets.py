@@ -66,7 +66,8 @@ def backfill(
     """Complete the pooled training table, and return its rows for the log's training snapshots.
 
     Snapshots that are already stored are left alone, unless they are named in `rebuild`. So a run
-    that was stopped can simply be started again.
+    that was stopped can simply be started again. Snapshots are counted back from the end of the
+    log: if that has moved by part of a step, they are all new, and the old ones stay beside them.
     """
     spark = log.sparkSession
     grid = require_snapshots(training_grid(labelled_grid(log_span(log), settings), settings))

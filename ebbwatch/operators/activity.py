@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.errors import SettingsError
 from ebbwatch.functions.numeric import finite_or_null
 from ebbwatch.functions.sql import identifier
 from ebbwatch.functions.times import Instant, date_of, whole_days
@@ -40,7 +41,12 @@ def type_count_name(event_type: str, window: int) -> str:
 
 
 def type_code(types: Sequence[str]) -> Column:
-    """The place of the event's type in `types`, from 1; 0 for any other type."""
+    """The place of the event's type in `types`, from 1; 0 for any other type.
+
+    Types are coded in order to count them in columns, and Spark's column names ignore case.
+    """
+    if len({name.lower() for name in types}) < len(types):
+        raise SettingsError("Event types that name columns must differ in more than case")
     return F.array_position(F.lit(list(types)), F.col(TYPE))
 
 

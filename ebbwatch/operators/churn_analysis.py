@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.text import strip
@@ -37,7 +37,7 @@ def compare_event_sets(
 ) -> DataFrame:
     """Coverage and churn under each event set, and how many labels differ from those in use."""
 
-    def label(types: Sequence[str]):
+    def label(types: Sequence[str]) -> Column:
         return churn_label(next_event_time(types, snapshot), snapshot, settings.horizon_days)
 
     in_history = F.col(TIME) <= instant(snapshot)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.risk import (
@@ -45,7 +45,7 @@ def ranking_metrics(
     return areas_under_curves(_cumulative_counts(scored, by, score), by)
 
 
-def areas_under_curves(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def areas_under_curves(counts: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
     """`ranking_metrics` from running sums of `churned` and `active`, best score first."""
     right_pairs = "sum(active * (churned_before + churned / 2))"
     precision = "(churned_before + churned) / (churned_before + churned + active_before + active)"
@@ -54,6 +54,7 @@ def areas_under_curves(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("zeroifnull(sum(active)) AS n_active"),
         F.expr(f"try_divide({right_pairs}, double(sum(churned)) * sum(active)) AS roc_auc"),
         F.expr(f"try_divide(sum(churned * ({precision})), sum(churned)) AS pr_auc"),
+        *extras,
     )
 
 

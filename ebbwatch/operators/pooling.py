@@ -88,8 +88,11 @@ def summarize_periods(
     )
 
 
-def dataset_from_periods(periods: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFrame:
-    """Assemble the pooled dataset from `summarize_periods` rows with the grid's origin and step."""
+def _with_recent_periods(periods: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFrame:
+    """One row per snapshot and customer, with lifetime totals and the periods that windows need.
+
+    `back_0` is the customer's latest period with events, `back_1` the one before it, and so on.
+    """
     step = grid.step_days
     summary = [
         "period",
@@ -102,9 +105,8 @@ def dataset_from_periods(periods: DataFrame, grid: SnapshotGrid, settings: Setti
         summary.append(f"{n_dates} AS dates_last_{tail}")
         summary.extend(f"type_{code}_last_{tail}" for code in _type_codes(settings))
 
-    # back_0 is the customer's latest period with events, back_1 the one before that, and so on.
     reach = math.ceil(max(settings.windows) / step)
-    rows = at_snapshots(
+    return at_snapshots(
         periods.selectExpr("*", f"struct({', '.join(summary)}) AS back_0"),
         grid,
         n_orders="sum(n_orders)",
@@ -112,6 +114,10 @@ def dataset_from_periods(periods: DataFrame, grid: SnapshotGrid, settings: Setti
         **{f"back_{back}": f"lag(back_0, {back})" for back in range(1, reach)},
     )
 
+
+def dataset_from_periods(periods: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFrame:
+    """Assemble the pooled dataset from `summarize_periods` rows with the grid's origin and step."""
+    rows, step = _with_recent_periods(periods, grid, settings), grid.step_days
     counts = []
     derived = {
         "recency_days": whole_days("last_strong_time", SNAPSHOT),

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.risk import is_probability
+from ebbwatch.functions.sql import number
 from ebbwatch.functions.times import date_of
+from ebbwatch.operators import metrics
 from ebbwatch.operators.events import is_type
-from ebbwatch.operators.metrics import areas_under_curves
-from ebbwatch.operators.ordering import search_sorted
 from ebbwatch.operators.sequences import GAP, event_type_gaps
 from ebbwatch.runtime import materialize, shuffle_partitions
 from ebbwatch.schema import CUSTOMER, LABEL, PROBABILITY, TIME, TYPE
@@ -21,8 +22,8 @@ from ebbwatch.settings import Settings
 SKETCH_BITS = 14
 
 _QUANTILE_ACCURACY = 10_000
-_SCORE_EDGES = 2047
-_MAX_BROADCAST_GROUPS = 2000
+_SCORE_BINS = 2**14
+_LARGE_TIES = 32
 
 
 def _customer_sketch(condition: Column | None = None) -> Column:
@@ -31,10 +32,10 @@ def _customer_sketch(condition: Column | None = None) -> Column:
     return F.hll_sketch_agg(key if condition is None else F.when(condition, key), SKETCH_BITS)
 
 
-def _with_lane(log: DataFrame) -> DataFrame:
+def _with_lane(rows: DataFrame) -> DataFrame:
     """Large sketches are first merged by `lane`, so that no single task has to merge them all."""
-    lanes = math.isqrt(shuffle_partitions(log.sparkSession))
-    return log.withColumn("lane", F.spark_partition_id() % lanes)
+    lanes = math.isqrt(shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("lane", F.spark_partition_id() % lanes)
 
 
 def monthly_reach(log: DataFrame) -> DataFrame:
@@ -147,30 +148,55 @@ def type_overlap(log: DataFrame, types: Sequence[str]) -> DataFrame:
     )
 
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Estimates of ROC AUC and average precision per group, without sorting its scores.
+def _score_bin(predictions: DataFrame) -> Column:
+    """Equally wide bins, in which the most frequent scores also get a bin to themselves.
 
-    Scores are binned at quantiles of the churners' scores, so the error stays small however they
-    are distributed. Each edge is also a bin of its own, which keeps large ties exact.
+    Dormant customers all have one score, and so large a tie must not be blurred by its neighbours.
     """
-    scored = materialize(scored.select(*by, PROBABILITY, LABEL))
-    steps = ", ".join(f"{i / (_SCORE_EDGES - 1)!r}D" for i in range(_SCORE_EDGES))
-    quantiles = f"percentile_approx({PROBABILITY}, array({steps}), {_QUANTILE_ACCURACY}) AS edges"
-    edges = materialize(scored.where(F.col(LABEL) == 1).groupBy(*by).agg(F.expr(quantiles)))
-    if edges.count() <= _MAX_BROADCAST_GROUPS:
-        edges = F.broadcast(edges)
-    located = search_sorted(
-        scored.join(edges, list(by), "left"), "edges", PROBABILITY, "passed", _SCORE_EDGES
+    frequent = (
+        _with_lane(predictions.where(is_probability()))
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k({PROBABILITY}, {_LARGE_TIES}, {16 * _LARGE_TIES}) AS top"))
+        .selectExpr("inline(top)")
+        .groupBy("item")
+        .agg(F.sum("count").alias("n"))
+        .orderBy(F.desc("n"), "item")
+        .limit(_LARGE_TIES)
     )
-    counts = located.groupBy(
-        *by, F.expr(f"2 * passed - IF(get(edges, passed - 1) = {PROBABILITY}, 1, 0) AS bin")
-    ).agg(F.expr(f"count_if({LABEL} = 1) AS churned"), F.expr(f"count_if({LABEL} = 0) AS active"))
+    ties = (f"signum({PROBABILITY} - {number(row.item)})" for row in frequent.collect())
+    return F.expr(" + ".join([f"floor({PROBABILITY} * {_SCORE_BINS})", *ties]))
+
+
+def ranking_metrics(
+    predictions: DataFrame, by: Sequence[str], roc_error: float = 0.004, pr_error: float = 0.008
+) -> DataFrame:
+    """ROC AUC and average precision of archived predictions, within the given errors, by group.
 
+    Scores in one bin of a histogram count as tied. The histogram also shows how much that can
+    matter. If any group's scores are packed too tightly, the metrics are computed exactly instead.
+    """
+    scored = metrics.usable_predictions(predictions, by)
+    bins = scored.groupBy(*by, _score_bin(predictions).alias("bin")).agg(
+        F.expr(f"count_if({LABEL} = 1) AS churned"),
+        F.expr(f"count_if({LABEL} = 0) AS active"),
+        F.expr(f"min({PROBABILITY}) < max({PROBABILITY}) AS is_mixed"),
+    )
     best_first = Window.partitionBy(*by).orderBy(F.desc("bin"))
-    cumulative = counts.withColumns(
+    cumulative = bins.withColumns(
         {f"{n}_before": F.sum(n).over(best_first) - F.col(n) for n in ("churned", "active")}
     )
-    return areas_under_curves(cumulative, by).selectExpr(
+    # A bin's active rows may really lie all below its churners, or all above them.
+    best = "try_divide(churned_before + churned, churned_before + churned + active_before)"
+    worst = "(churned_before + 1) / (churned_before + 1 + active_before + active)"
+    is_close = f"""
+        sum(IF(is_mixed, churned / 2 * active, 0)) <= {roc_error}D * sum(churned) * sum(active) AND
+        sum(IF(is_mixed, churned * ({best} - {worst}), 0)) <= {pr_error}D * sum(churned)"""
+    measured = materialize(
+        metrics.areas_under_curves(cumulative, by, F.expr(is_close).alias("is_close"))
+    )
+    if not measured.where("NOT is_close").isEmpty():
+        measured = metrics.ranking_metrics(scored, by)
+    return measured.selectExpr(
         *by,
         "n_churned + n_active AS n_rows",
         "roc_auc AS approx_roc_auc",

@@ -37,4 +37,4 @@ def approx_type_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ROC AUC and average precision of the archived test predictions."""
-    return sketches.ranking_metrics(Warehouse(spark, data_dir).predictions, TEST_RUN)
+    return sketches.ranking_metrics(Warehouse(spark, data_dir).table("holdout_scores"), TEST_RUN)

@@ -103,8 +103,6 @@ class Settings:
             object.__setattr__(self, name, tuple(sorted(set(getattr(self, name)))))
         if not self.strong_types or not self.windows:
             raise SettingsError("At least one strong event type and one window are needed")
-        if len({kind.lower() for kind in self.strong_types}) < len(self.strong_types):
-            raise SettingsError("Strong types name columns, so they must differ in more than case")
         if min(*self.windows, self.horizon_days, self.step_days) < 1 or self.lookback_days < 0:
             raise SettingsError("Windows, horizon and step must be positive, lookback at least 0")
 

@@ -199,10 +199,15 @@ def test_prefix_spares_orders():
     assert {"order", "mail_open"} <= set(event_set("default", prefix="mail_"))
 
 
-@pytest.mark.parametrize(
-    "invalid",
-    [{"strong_types": ()}, {"strong_types": ("open", "OPEN")}, {"windows": (0,)}, {"step_days": 0}],
-)
+def test_types_that_differ_only_in_case_can_label_but_not_name_features(spark):
+    settings = Settings(strong_types=("open", "OPEN"))
+    log = log_of(spark, [Event("k", day(0), "open"), Event("k", day(1), "OPEN")])
+    assert_rows(labels.labels_at(log, day(0), settings), [("k", 1, 0)])
+    with pytest.raises(ValueError, match="more than case"):
+        features.features_at(log, day(0), settings)
+
+
+@pytest.mark.parametrize("invalid", [{"strong_types": ()}, {"windows": (0,)}, {"step_days": 0}])
 def test_invalid_settings_are_rejected(invalid):
     with pytest.raises(ValueError):
         Settings(**invalid)

@@ -126,11 +126,13 @@ def test_ranking_metrics(spark, data_dir):
 
 
 @pytest.mark.parametrize("churn_cut", [0.5, 1.9], ids=["common-churn", "rare-churn"])
-def test_ranking_metrics_of_tightly_packed_scores(spark, churn_cut):
-    scored = spark.range(100_000).selectExpr("rand(1) AS risk", "rand(99) AS luck")
+@pytest.mark.parametrize("width", [0.5, 1e-6], ids=["spread-out", "tightly-packed"])
+def test_ranking_metrics_however_scores_are_distributed(spark, churn_cut, width):
+    scored = spark.range(100_000).selectExpr("id", "rand(1) AS risk", "rand(99) AS luck")
     scored = scored.selectExpr(
+        f"string(id) AS {CUSTOMER}",
         "'only' AS model",
-        f"0.5 + least(risk, 0.97) / 1e6 AS {PROBABILITY}",
+        f"0.5 + least(risk, 0.97) * {width} AS {PROBABILITY}",
         f"int(risk + luck > {churn_cut}) AS {LABEL}",
     )
     exact = metrics.ranking_metrics(scored, ["model"]).first()
