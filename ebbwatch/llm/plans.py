@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.decontamination import mark_leaks
 from ebbwatch.llm.exact_dedup import mark_copies
 from ebbwatch.llm.frames import settle, text_or_empty
+from ebbwatch.llm.jaccard_join import similar_components
 from ebbwatch.llm.mixing import Axis, Mixture, keyword_topic, mark_sample, word_count
+from ebbwatch.llm.ngram_model import train_trigram_model
+from ebbwatch.llm.quality import judge_quality, trusted_documents
 from ebbwatch.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from ebbwatch.llm.sharding import shard_rows
+from ebbwatch.llm.shingles import Similarity
+from ebbwatch.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from ebbwatch.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from ebbwatch.sources.parquet import read_table
 
@@ -33,6 +38,40 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The fifth of the ids whose labels no model learns from, so that they can test it."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a corpus folder's training labels."""
+    return train_toxicity(corpus_table(spark, data_dir), training_labels(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of training."""
+    return score_toxicity(corpus_table(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_log_likelihood",
+        "ordinary_log_likelihood",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
+    docs = corpus_table(spark, data_dir)
+    model = train_trigram_model(trusted_documents(docs, training_labels(spark, data_dir)))
+    return judge_quality(docs, model).withColumn("held_out", is_held_out())
+
+
 EXACT_COPIES_SQL = r"""
 WITH digests AS (
     SELECT doc_id, length(coalesce(text, '')) AS n,
@@ -51,6 +90,40 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(corpus_table(spark, data_dir))
 
 
+NEAR_COPIES_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
+    FROM words WHERE len(w) > 0),
+sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b, 2 * shared.n = x.n + y.n AS is_same
+    FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared.n >= 85 * (x.n + y.n - shared.n)),
+reach(a, b) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b)
+SELECT doc_id, coalesce(n, 0) AS n_shingles,
+       (SELECT min(b) FROM reach WHERE a = doc_id) AS component_id,
+       (SELECT count(*) FROM reach WHERE a = doc_id) AS component_size,
+       coalesce((SELECT min(b) FROM links WHERE a = doc_id AND is_same), doc_id) AS class_id
+FROM documents LEFT JOIN sizes USING (doc_id)
+"""
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where 85% of four-word shingles in common link two documents."""
+    return similar_components(corpus_table(spark, data_dir), Similarity(words=4, threshold=0.85))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or by its host's reputation."""
     return judge_urls(corpus_table(spark, data_dir, "pages"), URL_RULES)
