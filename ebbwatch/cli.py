@@ -18,7 +18,7 @@ from ebbwatch.plans.catalog import all_plans
 from ebbwatch.runtime import create_session
 from ebbwatch.settings import EVENT_SETS, Settings, event_set
 from ebbwatch.sources.csv import read_csv, read_uploads
-from ebbwatch.sources.model_store import DEFAULT_MODEL, load_model, load_settings
+from ebbwatch.sources.model_store import DEFAULT_MODEL, load_model, load_models, load_settings
 from ebbwatch.sources.parquet import read_log, read_table, write_table
 from ebbwatch.streaming import activity, alerts, orders, refresh, scores
 from ebbwatch.streaming.ingest import start_cleaning
@@ -49,7 +49,7 @@ def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
 _LOG = _arg("log", "Parquet table of interactions")
 _OUTPUT = _arg("output", "path of the result, which is replaced")
 _FOLDER = _arg("folder", "folder for the job's outputs")
-_MULTILINE = _arg("--multiline", "quoted CSV fields may hold line breaks", action="store_true")
+_MULTILINE = _arg("--multiline", "quoted CSV fields do hold line breaks", action="store_true")
 _EXPORT = (_arg("export", "raw CSV file, folder or pattern"), _MULTILINE)
 _UPLOADS = _arg("uploads", "folder of delivered CSV files, each with its own header")
 _ARCHIVE = _arg("archive", "Parquet table of scoring runs")
@@ -140,11 +140,20 @@ def _dataset(spark: SparkSession, args: Namespace) -> None:
     _LOG,
     _FOLDER,
     _arg("--rebuild", "snapshots to replace", type=datetime.fromisoformat, nargs="+", default=()),
+    _arg("--keep-calendar", "count on from the stored snapshots", action="store_true"),
     *_SETTINGS,
 )
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Add the missing snapshots to the pooled training table."""
-    datasets.backfill(read_log(spark, args.log), args.folder, _settings(args), args.rebuild)
+    """Build the missing and the outdated snapshots of the pooled training table."""
+    log = read_log(spark, args.log)
+    datasets.backfill(log, args.folder, _settings(args), args.rebuild, args.keep_calendar)
+
+
+@_command("prepare", _arg("dataset", "any stored labelled dataset"), _FOLDER)
+def _prepare(spark: SparkSession, args: Namespace) -> None:
+    """Turn a dataset into a numeric model matrix, and say why columns are dropped."""
+    outcomes = datasets.prepare_dataset(spark, args.dataset, args.folder)
+    outcomes.show(outcomes.count(), truncate=False)
 
 
 @_command(
@@ -190,6 +199,28 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command(
+    "backtest-saved",
+    _LOG,
+    _MODEL[0],
+    _arg("scores", "Parquet table for all the scores, which is replaced"),
+    _OUTPUT,
+    *_SETTINGS,
+)
+def _backtest_saved(spark: SparkSession, args: Namespace) -> None:
+    """Score every past snapshot with every saved model, and write the report as CSV."""
+    settings = load_settings(spark, args.model) or _settings(args)
+    log, models = read_log(spark, args.log), load_models(spark, args.model)
+    scoring.backtest_models(log, models, args.scores, args.output, settings)
+
+
+@_command("recalibrate", _LOG, *_MODEL, _FOLDER, *_SETTINGS)
+def _recalibrate(spark: SparkSession, args: Namespace) -> None:
+    """Save a copy of a model whose probabilities match recent churn."""
+    model, settings = _model(spark, args)
+    training.recalibrate(read_log(spark, args.log), model, args.folder, settings)
+
+
 @_command("score", _LOG, *_MODEL, _OUTPUT, *_SETTINGS)
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score every customer of a log with a saved model."""
@@ -197,11 +228,20 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     scoring.score_log(read_log(spark, args.log), model, args.output, settings)
 
 
-@_command("score-export", *_EXPORT, *_MODEL, _FOLDER, *_SETTINGS)
+@_command(
+    "score-export",
+    *_EXPORT,
+    *_MODEL,
+    _FOLDER,
+    _arg("--scores", "path for the scores, instead of one in the folder"),
+    *_SETTINGS,
+)
 def _score_export(spark: SparkSession, args: Namespace) -> None:
     """Clean a raw CSV export and score its customers with a saved model."""
     model, settings = _model(spark, args)
-    scoring.score_export(spark, args.export, model, args.folder, settings, args.multiline)
+    scoring.score_export(
+        spark, args.export, model, args.folder, settings, args.multiline, args.scores
+    )
 
 
 @_command("risk-lists", _arg("scores", "a score file"), _FOLDER)
@@ -303,12 +343,18 @@ def _stream_scores(spark: SparkSession, args: Namespace) -> None:
     *_MODEL,
     _arg("--min-roc-auc", "floor", type=float, default=refresh.RefreshPolicy.min_roc_auc),
     _arg("--min-pr-auc", "floor", type=float, default=refresh.RefreshPolicy.min_pr_auc),
+    _arg(
+        "--max-snapshots",
+        "train each version on this many recent snapshots; 0 is all",
+        type=int,
+        default=refresh.RefreshPolicy.max_snapshots,
+    ),
     *_SETTINGS,
 )
 def _stream_refresh(spark: SparkSession, args: Namespace) -> None:
     """Retrain as labels mature, and publish the versions that pass the floors."""
     model, settings = _model(spark, args)
-    policy = refresh.RefreshPolicy(args.min_roc_auc, args.min_pr_auc)
+    policy = refresh.RefreshPolicy(args.min_roc_auc, args.min_pr_auc, args.max_snapshots)
     refresh.start_model_refresh(
         _log_stream(spark, args), model, args.folder, settings, policy, args.interval
     ).awaitTermination()

@@ -26,3 +26,12 @@ def nan_to_null(value: Column | str) -> Column:
 def finite_or_null(value: Column) -> Column:
     """Null in place of NaN and both infinities."""
     return F.when(F.abs(value) < math.inf, value)
+
+
+def checksum(*columns: str) -> Column:
+    """Aggregate: a number that changes when rows are added, removed or altered, but not reordered.
+
+    The checksums of the parts of a table add up to that of the whole, without overflow for up to
+    eight trillion rows.
+    """
+    return F.sum(F.pmod(F.xxhash64(*columns), F.lit(2**20)) + 1)

@@ -1,29 +1,64 @@
-"""Jobs that store features, labelled datasets and the pooled training table."""
+"""Jobs that store features, labelled datasets and the pooled training table.
+
+Each finished table, and each snapshot of the pooled one, holds a note of what it was built from.
+The note is written last, so it also proves that the folder is complete.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import datetime
+from dataclasses import asdict, replace
+from datetime import datetime, timedelta
+from itertools import accumulate
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbwatch.errors import DataCheckError
-from ebbwatch.functions.times import parse_instant
+from ebbwatch.errors import DataCheckError, MissingInputError, NotEnoughDataError, SettingsError
+from ebbwatch.functions.numeric import checksum
+from ebbwatch.functions.times import days, instant, parse_instant
+from ebbwatch.models.matrix import align_inputs, column_outcomes, model_matrix
+from ebbwatch.operators.cleaning import require_columns, sanitize_numeric
 from ebbwatch.operators.features import features_at
-from ebbwatch.operators.labels import attach_labels, churn_totals, labels_at
+from ebbwatch.operators.labels import attach_labels, churn_totals
 from ebbwatch.operators.pooling import pooled_dataset
 from ebbwatch.operators.profiling import key_uniqueness
-from ebbwatch.operators.snapshots import labelled_grid, log_span, require_snapshots, training_grid
-from ebbwatch.schema import SNAPSHOT
+from ebbwatch.operators.snapshots import (
+    SnapshotGrid,
+    calendar_grid,
+    labelled_grid,
+    log_span,
+    require_snapshots,
+    training_grid,
+)
+from ebbwatch.schema import AMOUNT, CUSTOMER, LABEL, REQUIRED_COLUMNS, SNAPSHOT, TIME
 from ebbwatch.settings import Settings
 from ebbwatch.sources import parquet
-from ebbwatch.sources.files import read_json, require_path, write_json
+from ebbwatch.sources.files import exists, read_json, write_json
 
 logger = logging.getLogger(__name__)
 
-# Lies inside a feature table. Parquet readers skip names that start with an underscore.
-_SNAPSHOT_NOTE = "_snapshot.json"
+# Parquet readers skip names that start with an underscore.
+_NOTE = "_snapshot.json"
+
+
+def write_note(
+    spark: SparkSession, table: str, snapshot: datetime | None, settings: Settings, **more: Any
+) -> None:
+    """Mark a table as finished, and record its snapshot and settings."""
+    note = {SNAPSHOT: snapshot, "settings": asdict(settings), **more}
+    write_json(spark, f"{table}/{_NOTE}", note)
+
+
+def read_note(spark: SparkSession, table: str) -> dict[str, Any]:
+    """What `write_note` recorded; nothing for a table that is unfinished or was made elsewhere."""
+    if not exists(spark, f"{table}/{_NOTE}"):
+        return {}
+    note = read_json(spark, f"{table}/{_NOTE}")
+    snapshot, settings = parse_instant(note[SNAPSHOT]), Settings(**note["settings"])
+    return note | {SNAPSHOT: snapshot, "settings": settings}
 
 
 def store_features(
@@ -34,27 +69,56 @@ def store_features(
     The snapshot defaults to one horizon before the end of the log, the newest that can be labelled.
     """
     snapshot = snapshot or log_span(log).before_end(settings.horizon_days)
-    features = parquet.write_table(features_at(log, snapshot, settings), output)
-    check = key_uniqueness(features).first()
+    return write_features(features_at(log, snapshot, settings), output, snapshot, settings)
+
+
+def write_features(
+    features: DataFrame, output: str, snapshot: datetime | None, settings: Settings
+) -> DataFrame:
+    """`store_features` for features that have been computed already."""
+    stored = parquet.write_table(features, output)
+    check = key_uniqueness(stored).first()
     if check.n_rows != check.n_keys or check.n_incomplete:
         raise DataCheckError(f"{output} lacks exactly one complete row per customer: {check}")
-    write_json(log.sparkSession, f"{output}/{_SNAPSHOT_NOTE}", {SNAPSHOT: snapshot})
+    write_note(stored.sparkSession, output, snapshot, settings)
     logger.info("Stored features of %d customers as of %s at %s", check.n_rows, snapshot, output)
-    return features
+    return stored
 
 
 def store_dataset(
     log: DataFrame, features: str, output: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Replace the modelling dataset: a stored feature table with the labels of its own snapshot."""
+    """Replace the modelling dataset: a stored feature table with the labels of its own snapshot.
+
+    Fails if the features were built with other settings, or if the log ends within the horizon:
+    everyone who has not yet returned would count as churned.
+    """
     spark = log.sparkSession
-    note = require_path(spark, f"{features}/{_SNAPSHOT_NOTE}", "finished feature table")
-    snapshot = parse_instant(read_json(spark, note)[SNAPSHOT])
-    stored = parquet.read_table(spark, features)
-    dataset = parquet.write_table(attach_labels(stored, labels_at(log, snapshot, settings)), output)
-    totals = dataset.agg(*churn_totals("n_rows")).first()
+    if not (note := read_note(spark, features)):
+        raise MissingInputError(f"No finished feature table at {features}")
+    _require_settings(features, note, settings)
+    snapshot = note[SNAPSHOT]
+    matures = snapshot and snapshot + timedelta(days=settings.horizon_days)
+    if matures and log.where(F.col(TIME) >= instant(matures)).isEmpty():
+        raise NotEnoughDataError(f"The labels of {snapshot} need a log that reaches {matures}")
+    dataset = attach_labels(parquet.read_table(spark, features), log, snapshot, settings)
+    return write_dataset(dataset, output, snapshot, settings)
+
+
+def write_dataset(
+    dataset: DataFrame, output: str, snapshot: datetime | None, settings: Settings
+) -> DataFrame:
+    """`store_dataset` for rows that have their labels already."""
+    stored = parquet.write_table(dataset, output)
+    write_note(stored.sparkSession, output, snapshot, settings)
+    totals = stored.agg(*churn_totals("n_rows")).first()
     logger.info("Snapshot %s: %d rows, churn rate %s", snapshot, totals.n_rows, totals.churn_rate)
-    return dataset
+    return stored
+
+
+def _require_settings(table: str, note: dict[str, Any], settings: Settings) -> None:
+    if note["settings"] != settings:
+        raise SettingsError(f"{table} was built with other settings: {note['settings']}")
 
 
 def backfill(
@@ -62,20 +126,64 @@ def backfill(
     output: str,
     settings: Settings = Settings(),
     rebuild: Collection[datetime] = (),
+    keep_calendar: bool = False,
 ) -> DataFrame:
     """Complete the pooled training table, and return its rows for the log's training snapshots.
 
-    Snapshots that are already stored are left alone, unless they are named in `rebuild`. So a run
-    that was stopped can simply be started again. Snapshots are counted back from the end of the
-    log: if that has moved by part of a step, they are all new, and the old ones stay beside them.
+    A snapshot is built if it is missing or unfinished, if the events behind it have changed, or if
+    it is named in `rebuild`. So a run that was stopped can simply be started again.
+
+    A table has one set of settings and one calendar. Snapshots are counted back from the end of the
+    log. If that has moved by part of a step, the job fails, unless `keep_calendar` lets it count on
+    from the stored snapshots instead.
     """
-    spark = log.sparkSession
-    grid = require_snapshots(training_grid(labelled_grid(log_span(log), settings), settings))
-    finished = parquet.stored_snapshots(spark, output).keys() - set(rebuild)
-    missing = [number for number in grid.numbers if grid.time(number) not in finished]
-    needed = grid[missing[0] : missing[-1] + 1] if missing else grid
+    spark, span = log.sparkSession, log_span(log)
+    stored = parquet.stored_snapshots(spark, output)
+    calendar = labelled_grid(span, settings)
+    if stored and keep_calendar:
+        calendar = calendar_grid(min(stored), span, settings)
+    grid = require_snapshots(training_grid(calendar, settings))
+    notes = {time: note for time, folder in stored.items() if (note := read_note(spark, folder))}
+    for note in notes.values():
+        _require_settings(output, note, settings)
+    if foreign := stored.keys() - set(grid.times):
+        raise DataCheckError(
+            f"{output} holds {min(foreign)}, which is not on this log's calendar; "
+            "keep the stored calendar, or use another folder"
+        )
+
+    checksums = _event_checksums(log, grid, settings)
+    current = {time for time, note in notes.items() if note["events"] == checksums[time]}
+    due = [number for number in grid.numbers if grid.time(number) not in current - set(rebuild)]
+    needed = replace(grid, numbers=range(due[0], due[-1] + 1)) if due else grid
     dataset = pooled_dataset(log, needed, settings)
-    if missing:
-        parquet.write_snapshots(dataset.where(grid.number_of(SNAPSHOT).isin(missing)), output)
-    logger.info("Built %d of %d snapshots at %s", len(missing), len(grid), output)
+    if due:
+        parquet.write_snapshots(dataset.where(grid.number_of(SNAPSHOT).isin(due)), output)
+        folders = parquet.stored_snapshots(spark, output)
+        for time in map(grid.time, due):
+            write_note(spark, folders[time], time, settings, events=checksums[time])
+    logger.info("Built %d of %d snapshots at %s", len(due), len(grid), output)
     return parquet.read_snapshots(spark, output, dataset.schema, grid.times)
+
+
+def _event_checksums(log: DataFrame, grid: SnapshotGrid, settings: Settings) -> dict[datetime, int]:
+    """For each snapshot, a checksum of the events up to the end of its horizon."""
+    first_use = grid.number_of(F.col(TIME) - days(settings.horizon_days))
+    number = F.least(F.greatest(first_use, F.lit(grid.numbers.start)), F.lit(grid.numbers.stop))
+    sums = dict(log.groupBy(number).agg(checksum(*REQUIRED_COLUMNS, AMOUNT)).collect())
+    return dict(zip(grid.times, accumulate(sums.get(n, 0) for n in grid.numbers), strict=True))
+
+
+def prepare_dataset(spark: SparkSession, dataset: str, folder: str) -> DataFrame:
+    """Turn any stored, labelled dataset into `matrix.parquet` and the list `features.json`.
+
+    Returns what became of each of its columns.
+    """
+    stored = require_columns(parquet.read_table(spark, dataset), [CUSTOMER, LABEL])
+    matrix = model_matrix(sanitize_numeric(stored))
+    outcomes = column_outcomes(stored.columns, matrix)
+    features = [row.column_name for row in outcomes.collect() if row.feature_pos]
+    prepared = align_inputs(matrix.drop(SNAPSHOT), features)
+    parquet.write_table(prepared, f"{folder}/matrix.parquet")
+    write_json(spark, f"{folder}/features.json", features)
+    return outcomes

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import instant
-from ebbwatch.jobs.datasets import store_dataset, store_features
+from ebbwatch.jobs.datasets import write_dataset, write_features
 from ebbwatch.jobs.ingest import clean_export
-from ebbwatch.jobs.scoring import export_risk_lists, score_log
-from ebbwatch.jobs.training import train
+from ebbwatch.jobs.scoring import export_risk_lists, score_features
+from ebbwatch.jobs.training import describe_history, train_on
 from ebbwatch.operators.cleaning import as_log
 from ebbwatch.operators.risk import FULL_LIST, RANK
-from ebbwatch.schema import BUCKET, CUSTOMER, PROBABILITY, SNAPSHOT
+from ebbwatch.schema import BUCKET, CUSTOMER, LABEL, PROBABILITY, SNAPSHOT
 from ebbwatch.settings import Settings
-from ebbwatch.sources.model_store import load_model
 
 
 def run_all(
@@ -26,15 +25,17 @@ def run_all(
 ) -> DataFrame:
     """Clean, build features and labels, train, score and export; return the ranked customers.
 
-    The first failure stops the run. Every step replaces its whole output in `folder`, so running
-    again after a stop leaves complete outputs without repeated rows.
+    The training, test and scoring rows all come from one pass over the cleaned log. The first
+    failure stops the run. Every step replaces its whole output in `folder`, so running again after
+    a stop leaves complete outputs without repeated rows.
     """
     log = as_log(clean_export(spark, export, f"{folder}/interactions.parquet", multiline))
-    store_features(log, f"{folder}/features.parquet", settings)
-    store_dataset(log, f"{folder}/features.parquet", f"{folder}/dataset.parquet", settings)
-    run = train(log, f"{folder}/model", settings)
-    score_log(log, load_model(spark, f"{folder}/model"), f"{folder}/scores", settings)
+    history = describe_history(log, settings, through_end=True)
+    test, snapshot = history.at(history.test_snapshot), history.test_snapshot
+    write_features(test.drop(LABEL), f"{folder}/features.parquet", snapshot, settings)
+    write_dataset(test, f"{folder}/dataset.parquet", snapshot, settings)
+    run = train_on(history, f"{folder}/model")
+    score_features(history.at(history.end).drop(LABEL), run.model, f"{folder}/scores")
     lists = export_risk_lists(spark, f"{folder}/scores", f"{folder}/lists")
-    snapshot = instant(run.summary["max_time"]).alias(SNAPSHOT)
-    rank = F.col("list_rank").alias(RANK)
-    return lists[FULL_LIST].select(CUSTOMER, snapshot, PROBABILITY, BUCKET, rank)
+    end, rank = instant(history.end).alias(SNAPSHOT), F.col("list_rank").alias(RANK)
+    return lists[FULL_LIST].select(CUSTOMER, end, PROBABILITY, BUCKET, rank)

@@ -1,26 +1,79 @@
-"""Jobs that keep a stored table current from new rows, without reading the old ones again.
+"""Jobs that keep a stored table current from new rows, without needing the old ones again.
 
 Each keeps its tables and its progress in a `TableStore`, so it can be stopped at any moment and
-given the same input again: what it has applied is skipped, and the rest is applied once.
+given the same input again: what it has applied is skipped, and the rest is applied once, in
+whatever order it arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.times import date_of, instant, parse_instant
+from ebbwatch.errors import DataCheckError
+from ebbwatch.functions.numeric import checksum
+from ebbwatch.functions.times import date_of, parse_instant
 from ebbwatch.operators import score_runs, uploads
 from ebbwatch.operators.activity import lifetime_activity
 from ebbwatch.operators.cleaning import require_columns
-from ebbwatch.operators.labels import label_history, labels_as_first_known
-from ebbwatch.operators.snapshots import SnapshotGrid, calendar_grid, labelled_grid, log_span
-from ebbwatch.schema import CUSTOMER, LABEL, LOADED_AT, SNAPSHOT
+from ebbwatch.operators.labels import label_evidence, labels_from_evidence
+from ebbwatch.operators.snapshots import SnapshotGrid, advance_span, calendar_grid, labelled_grid
+from ebbwatch.runtime import local_frame
+from ebbwatch.schema import (
+    AMOUNT,
+    CUSTOMER,
+    LABEL,
+    LOADED_AT,
+    PROBABILITY,
+    REQUIRED_COLUMNS,
+    SNAPSHOT,
+)
 from ebbwatch.settings import Settings
-from ebbwatch.sources.replay import time_batches
+from ebbwatch.sources.replay import time_batches, time_ranges
 from ebbwatch.sources.store import TableStore, partitions_of
 
+# The parts into which each load of uploads is divided by file name.
+FILE_BUCKETS = 16
+
 _UPLOAD_COLUMNS = ("file_name", "upload_id")
+_EVENT_COLUMNS = (*REQUIRED_COLUMNS, AMOUNT)
+_APPLIED = "applied"
+
+
+def _pending(store: TableStore, rows: DataFrame, column: str, content: Sequence[str]) -> DataFrame:
+    """The loads or runs, told apart by `column`, that have not been applied with just these rows.
+
+    Each has a `checksum`, and `was_applied` if other rows were applied under its name.
+    """
+    require_columns(rows, [column])
+    offered = rows.groupBy(column).agg(checksum(*content).alias("checksum"))
+    applied = store.read(_APPLIED) if store.has(_APPLIED) else offered.limit(0)
+    return store.write(
+        "pending",
+        offered.join(applied.toDF(column, "known"), column, "left")
+        .where("checksum IS DISTINCT FROM known")
+        .selectExpr(column, "checksum", "known IS NOT NULL AS was_applied"),
+    )
+
+
+def _require_new(pending: DataFrame, column: str) -> DataFrame:
+    """Rows have no id, so a second part of a load cannot be told from a corrected copy of it."""
+    if changed := pending.where(f"was_applied OR {column} IS NULL").first():
+        raise DataCheckError(
+            f"The rows with {column} {changed[column]} cannot be applied: each value must be set, "
+            "and must come with the same rows every time"
+        )
+    return pending
+
+
+def _record(store: TableStore, done: DataFrame, column: str) -> None:
+    """Add loads or runs to the small table of those that have been applied."""
+    applied = done.drop("was_applied")
+    if store.has(_APPLIED):
+        applied = applied.unionByName(store.read(_APPLIED).join(done, column, "left_anti"))
+    store.write(_APPLIED, applied.coalesce(1))
 
 
 def update_activity(
@@ -28,30 +81,37 @@ def update_activity(
 ) -> DataFrame:
     """Merge the loads not yet applied into each customer's lifetime activity, and return it.
 
-    A load must be complete when it is first seen, since the job moves on past its `loaded_at`.
+    `log` need only hold the new loads, and only their customers are written. A load that was missed
+    is applied whenever it turns up. One that comes again with other rows is an error.
     """
     store = TableStore(log.sparkSession, folder)
     store.pin(settings=settings)
-    require_columns(log, [LOADED_AT])
-    if applied := parse_instant(store.progress.get(LOADED_AT)):
-        log = log.where(F.col(LOADED_AT) > instant(applied))
-    for until, batch in time_batches(log, LOADED_AT, n_batches):
-        store.write("activity", lifetime_activity(batch, settings, store.read("activity")))
-        store.commit(loaded_at=until or applied)
-    return store.read("activity")
+    loads = _require_new(_pending(store, log, LOADED_AT, _EVENT_COLUMNS), LOADED_AT)
+    for in_batch in time_ranges(loads, LOADED_AT, n_batches):
+        batch = log.where(in_batch).join(loads, LOADED_AT, "left_semi")
+        earlier = store.read_matching("activity", batch, [CUSTOMER])
+        store.patch("activity", lifetime_activity(batch, settings, earlier), [CUSTOMER])
+        _record(store, loads.where(in_batch), LOADED_AT)
+        store.commit()
+    stored = store.read("activity")
+    return lifetime_activity(log, settings) if stored is None else stored
 
 
 def update_current_risk(archive: DataFrame, folder: str) -> DataFrame:
-    """Merge the scoring runs not yet applied, oldest first, into each customer's current risk."""
+    """Merge the scoring runs not yet applied, oldest first, into each customer's current risk.
+
+    A run that arrives after newer ones takes its place in time. One that comes again with other
+    rows is an error.
+    """
     store = TableStore(archive.sparkSession, folder)
-    if applied := parse_instant(store.progress.get(SNAPSHOT)):
-        archive = archive.where(F.col(SNAPSHOT) > instant(applied))
-    for run in score_runs.run_times(archive):
-        scores = score_runs.run_scores(archive, run)
+    runs = _require_new(_pending(store, archive, SNAPSHOT, (CUSTOMER, PROBABILITY)), SNAPSHOT)
+    for run in runs.orderBy(SNAPSHOT).toLocalIterator():
+        scores = score_runs.run_scores(archive, run[SNAPSHOT])
         store.write("current_risk", score_runs.current_risk(scores, store.read("current_risk")))
-        store.commit(snapshot_time=run)
+        _record(store, local_frame(store.spark, [run], runs.schema), SNAPSHOT)
+        store.commit()
     stored = store.read("current_risk")
-    return score_runs.current_risk(archive) if stored is None else stored
+    return (score_runs.current_risk(archive) if stored is None else stored).drop("previous_time")
 
 
 def merge_uploads(delivered: DataFrame, folder: str, n_batches: int = 1) -> DataFrame:
@@ -61,15 +121,19 @@ def merge_uploads(delivered: DataFrame, folder: str, n_batches: int = 1) -> Data
     version of its file changes nothing and is not parsed.
     """
     store = TableStore(delivered.sparkSession, folder)
-    for _, batch in time_batches(delivered, "received_at", n_batches):
+    for batch in time_batches(delivered, "received_at", n_batches):
         _merge_upload_batch(store, batch)
     return store.read("events").drop("load")
 
 
+def _file_partition(load: str) -> Column:
+    return F.col(load) * FILE_BUCKETS + F.pmod(F.hash("file_name"), F.lit(FILE_BUCKETS))
+
+
 def _merge_upload_batch(store: TableStore, batch: DataFrame) -> None:
-    """Events are partitioned by the batch, or `load`, that brought them.
+    """Events are partitioned by the batch, or `load`, that brought them, and by their file's name.
 
-    Only the loads that hold a superseded file are rewritten.
+    Only the partitions that hold a superseded file are rewritten.
     """
     load = store.progress.get("load", 0) + 1
     offered = uploads.latest_versions(uploads.check_headers(batch).where("accepted"))
@@ -83,7 +147,7 @@ def _merge_upload_batch(store: TableStore, batch: DataFrame) -> None:
         .where(f"old.load IS NULL OR {is_newer}")
         .selectExpr("new.*", "old.load AS old_load"),
     )
-    touched = partitions_of(winners, F.col("old_load"))
+    touched = partitions_of(winners, _file_partition("old_load"))
     if not touched and store.has("events"):
         return
     touched.discard(None)
@@ -93,9 +157,8 @@ def _merge_upload_batch(store: TableStore, batch: DataFrame) -> None:
     if touched:
         survivors = store.read("events", touched).join(winners, "file_name", "left_anti")
         events = events.unionByName(survivors)
-    store.write_partitions("events", events, F.col("load"), replaced=touched)
-    unchanged = versions.join(winners, "file_name", "left_anti")
-    store.write("files", unchanged.unionByName(winners.drop("old_load")))
+    store.write_partitions("events", events, _file_partition("load"), replaced=touched)
+    store.patch("files", winners.drop("old_load"), ["file_name"])
     store.commit(load=load)
 
 
@@ -104,29 +167,37 @@ def restate_labels(log: DataFrame, folder: str, settings: Settings = Settings())
 
     A snapshot's labels are first stored as they were known when its horizon ended. A late event can
     then clear a customer of churn, or reveal one who was not known in time and so has a null
-    `first_label`. The first run that stores labels fixes the calendar for all later ones.
+    `first_label`. The first run that stores labels fixes the calendar for all later ones, and from
+    then on `log` need only hold the new loads. Only their customers' labels are looked at again.
     """
     store = TableStore(log.sparkSession, folder)
     store.pin(settings=settings)
-    span = log_span(require_columns(log, [LOADED_AT]))
-    grid = labelled_grid(span, settings)
+    loads = _pending(store, log, LOADED_AT, _EVENT_COLUMNS)
+    batch = log.join(loads, LOADED_AT, "left_semi")
     if oldest_stored := parse_instant(store.progress.get("origin")):
+        span = advance_span(store.progress, batch)
         n_matured = calendar_grid(oldest_stored, span, settings).numbers.stop
         grid = SnapshotGrid(oldest_stored, settings.step_days, range(n_matured))
+    elif not (grid := labelled_grid(advance_span(store.progress, batch), settings)):
+        return labels_from_evidence(label_evidence(log, grid, settings), grid).limit(0)
     new = grid[store.progress.get("n_snapshots", 0) :]
     key, partition = [SNAPSHOT, CUSTOMER], F.unix_date(date_of(SNAPSHOT))
 
-    first_known = labels_as_first_known(log, new, settings).withColumn("first_label", F.col(LABEL))
-    store.write_partitions("labels", first_known if new else first_known.limit(0), partition)
-    stored = store.read("labels").withColumnRenamed(LABEL, "stored_label")
+    earlier = store.read_matching("evidence", batch, [CUSTOMER])
+    touched = store.patch("evidence", label_evidence(batch, grid, settings, earlier), [CUSTOMER])
+    matured = labels_from_evidence(store.read("evidence") if new else touched.limit(0), new)
+    first_known = matured.where("first_label IS NOT NULL").withColumn(LABEL, F.col("first_label"))
+    store.write_partitions("labels", first_known, partition)
+
+    revised = labels_from_evidence(touched, grid[: len(grid) - len(new)]).drop("first_label")
+    stored = store.read_matching("labels", touched, [CUSTOMER]).withColumnRenamed(LABEL, "stored")
     corrections = (
-        label_history(log, grid, settings)
-        .join(stored, key, "left")
-        .where(f"{LABEL} IS DISTINCT FROM stored_label")
+        revised.join(stored, key, "left")
+        .unionByName(matured.withColumn("stored", F.col("first_label")))
+        .where(f"{LABEL} IS DISTINCT FROM stored")
         .select(*key, "first_label", LABEL)
     )
     store.upsert("labels", corrections, key, partition)
-    if new:
-        store.progress.update(origin=grid.origin, n_snapshots=len(grid))
-    store.commit()
+    _record(store, loads, LOADED_AT)
+    store.commit(origin=grid.origin, n_snapshots=len(grid))
     return store.read("labels").where(f"{LABEL} IS DISTINCT FROM first_label")

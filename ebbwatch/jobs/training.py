@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import QualityGateError
+from ebbwatch.errors import NotEnoughDataError, QualityGateError
+from ebbwatch.functions.times import instant
+from ebbwatch.jobs.datasets import read_note
 from ebbwatch.models import experiments
 from ebbwatch.models.baseline import fit_baseline
+from ebbwatch.models.calibration import fit_sigmoids
 from ebbwatch.models.logistic import MAIN_RECIPE
 from ebbwatch.models.matrix import (
-    EXCLUDED_FEATURES,
-    class_counts,
-    drop_constant_inputs,
+    align_inputs,
     inputs_of,
     model_matrix,
     require_both_classes,
+    summarize_inputs,
 )
 from ebbwatch.models.model import ChurnModel
-from ebbwatch.models.scoring import score
-from ebbwatch.models.splits import fold_number, stratified_split
-from ebbwatch.models.trials import Trial, cells_of, fit_calibrated, snapshot_table
+from ebbwatch.models.scoring import predict, score
+from ebbwatch.models.splits import stratified_split
+from ebbwatch.models.table import TrainingTable
+from ebbwatch.models.trials import Trial, cells_of, fit_calibrated, folded_table
 from ebbwatch.operators import metrics
 from ebbwatch.operators.cleaning import require_columns, sanitize_numeric
 from ebbwatch.operators.features import dataset_at
 from ebbwatch.operators.pooling import pooled_dataset
-from ebbwatch.operators.profiling import missingness
+from ebbwatch.operators.profiling import missing_counts
 from ebbwatch.operators.snapshots import (
     SnapshotGrid,
     labelled_grid,
@@ -37,12 +42,12 @@ from ebbwatch.operators.snapshots import (
     require_snapshots,
     training_grid,
 )
-from ebbwatch.runtime import materialize
-from ebbwatch.schema import CUSTOMER, LABEL
+from ebbwatch.runtime import local_frame, materialize
+from ebbwatch.schema import CUSTOMER, LABEL, SNAPSHOT
 from ebbwatch.settings import Settings
 from ebbwatch.sources.csv import write_csv
 from ebbwatch.sources.files import write_json
-from ebbwatch.sources.model_store import DEFAULT_MODEL, load_model, save_models, save_settings
+from ebbwatch.sources.model_store import DEFAULT_MODEL, load_model, save_models
 from ebbwatch.sources.parquet import read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -59,82 +64,162 @@ class TrainingRun:
     summary: dict[str, Any]
 
 
-def train(
+@dataclass(frozen=True)
+class History:
+    """Every customer's features and label at the snapshots of `grid`, computed once.
+
+    The snapshots of `training` come first. `end` is the time of the log's last event.
+    """
+
+    log: DataFrame
+    settings: Settings
+    end: datetime
+    training: SnapshotGrid
+    grid: SnapshotGrid
+    rows: DataFrame
+
+    @property
+    def test_snapshot(self) -> datetime:
+        """The newest snapshot whose labels are known."""
+        return self.end - timedelta(days=self.settings.horizon_days)
+
+    def at(self, snapshot: datetime) -> DataFrame:
+        """The rows of one snapshot. One that is not on the grid is computed from the log."""
+        if snapshot not in self.grid.times:
+            return dataset_at(self.log, snapshot, self.settings)
+        return self.rows.where(F.col(SNAPSHOT) == instant(snapshot)).drop(SNAPSHOT)
+
+
+def describe_history(
     log: DataFrame,
-    folder: str,
     settings: Settings = Settings(),
     pooled: bool = True,
     max_snapshots: int = 0,
-) -> TrainingRun:
-    """Train the calibrated model on the past, test it on the newest snapshot, and save it.
+    through_end: bool = False,
+) -> History:
+    """Read the log once for its span, and once for all snapshots up to the test, or to its end.
 
     Pooling trains on all earlier snapshots, or the newest `max_snapshots`, so that the model sees
     every season. Without it, training uses the one snapshot a horizon before the test.
     """
-    span = log_span(log)
-    test_snapshot = span.before_end(settings.horizon_days)
+    span, horizon = log_span(log), settings.horizon_days
     if pooled:
-        grid = training_grid(labelled_grid(span, settings), settings, max_snapshots)
+        training = training_grid(labelled_grid(span, settings), settings, max_snapshots)
     else:
-        snapshot = span.before_end(2 * settings.horizon_days)
-        grid = SnapshotGrid.ending_at(snapshot, settings.step_days, count=1)
-    dataset = pooled_dataset(log, require_snapshots(grid), settings)
-    table = snapshot_table(dataset, grid, fold_number(span.n_events))
+        training = SnapshotGrid.ending_at(span.before_end(2 * horizon), horizon, count=1)
+    grid = require_snapshots(training).until(span.last if through_end else span.before_end(horizon))
+    rows = materialize(pooled_dataset(log, grid, settings))
+    return History(log, settings, span.last, training, grid, rows)
+
+
+def train(
+    log: DataFrame,
+    folder: str,
+    settings: Settings = Settings(),
+    pooled: bool = True,
+    max_snapshots: int = 0,
+) -> TrainingRun:
+    """Train the calibrated model on the past, test it on the newest snapshot, and save it."""
+    return train_on(describe_history(log, settings, pooled, max_snapshots), folder)
+
+
+def train_on(history: History, folder: str) -> TrainingRun:
+    """`train` for a log that has been described already."""
+    grid = history.training
+    table = folded_table(history.rows.where(F.col(SNAPSHOT) <= instant(grid.times[-1])), grid)
     training = table.profile(cells_of(grid.numbers))
     require_both_classes(training.n_active, training.n_churned)
     (model,) = fit_calibrated(table, [Trial(grid.numbers, test=None, recipe=MAIN_RECIPE)])
+    if model is None:
+        raise NotEnoughDataError("No fold has enough rows of both classes to be fitted")
     facts = {
-        "max_time": span.last,
+        "max_time": history.end,
         "snapshot_train": grid.times[-1],
-        "snapshot_test": test_snapshot,
+        "snapshot_test": history.test_snapshot,
         "n_train_snapshots": len(grid),
         "train_rows": training.n_rows,
         "train_churn_rate": training.churn_rate,
         "n_features": training.n_varying,
+        "n_folds": len(model.folds),
+        "n_calibrated_folds": sum(fold.is_calibrated for fold in model.folds),
     }
-    save_settings(log.sparkSession, folder, settings)
-    return _save_and_test(model, dataset_at(log, test_snapshot, settings), folder, facts)
+    return _save_and_test(model, history.settings, history.at(history.test_snapshot), folder, facts)
 
 
 def train_baseline(spark: SparkSession, dataset: str, folder: str) -> TrainingRun:
     """Train a plain logistic model on a random 80% of a stored dataset, test it, and save it.
 
     With raw inputs, no calibration and no split in time, it is the yardstick for the main model.
+    It is saved with the settings of the dataset, if ebbwatch built that.
     """
     stored = require_columns(read_table(spark, dataset), [CUSTOMER, LABEL])
-    n_active, n_churned = class_counts(stored)
+    gaps = Observation()
+    watched = stored.observe(gaps, F.to_json(missing_counts(stored)).alias("counts"))
+    matrix = model_matrix(sanitize_numeric(watched), raw=True)
+    labels = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
+    ((n_active, n_churned, summaries),) = matrix.agg(*labels, summarize_inputs(matrix)).collect()
     require_both_classes(n_active, n_churned)
-    matrix = model_matrix(sanitize_numeric(stored), raw=True)
-    varying = drop_constant_inputs(matrix)
-    rows = materialize(stratified_split(varying))
+
+    varying = [name for name in inputs_of(matrix) if summaries[name].varies]
+    inputs = align_inputs(model_matrix(sanitize_numeric(stored), raw=True), varying)
+    rows = materialize(stratified_split(inputs, counts=(n_active, n_churned)))
     training, test = (rows.where(F.col("split") == s).drop("split") for s in ("train", "test"))
     facts = {
         "dataset_path": dataset,
         "n_rows": n_active + n_churned,
         "label_balance": {"active": n_active, "churned": n_churned},
         "label_mean": n_churned / (n_active + n_churned),
-        "missing_values": _records(missingness(stored, top=15)),
+        "missing_values": json.loads(gaps.get["counts"]),
         "train_rows": training.count(),
-        "n_features": len(inputs_of(varying)),
-        "dropped_zero_std": sorted(set(matrix.columns) - set(varying.columns)),
-        "dropped_features": EXCLUDED_FEATURES,
+        "n_features": len(varying),
+        "dropped_zero_std": sorted(set(summaries) - set(varying)),
+        "dropped_features": [name for name in stored.columns if name not in matrix.columns],
     }
-    return _save_and_test(fit_baseline(training), test, folder, facts)
+    settings = read_note(spark, dataset).get("settings")
+    return _save_and_test(fit_baseline(training), settings, test, folder, facts)
+
+
+def recalibrate(
+    log: DataFrame, model: ChurnModel, folder: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Fit a model's sigmoids anew, a horizon before the test snapshot, and save it in `folder`.
+
+    The weights stay, and so does the sigmoid of a fold for which none can be fitted. Returns each
+    test customer's label with the `old_probability` and the `new_probability`.
+    """
+    history = describe_history(log, settings, pooled=False)
+    recent, test = (model_matrix(history.at(time), model.raw_inputs) for time in history.grid.times)
+    everyone = [(fold, [0]) for fold in model.folds]
+    fitted = fit_sigmoids(TrainingTable(recent), everyone, tolerance=1e-12, warm_start=False)
+    folds = tuple(new or old for new, old in zip(fitted, model.folds, strict=True))
+    save_models(log.sparkSession, folder, {DEFAULT_MODEL: replace(model, folds=folds)}, settings)
+
+    models = {"old_probability": model, "new_probability": load_model(log.sparkSession, folder)}
+    compared = predict(test, models, keep=[CUSTOMER, LABEL])
+    predictions = write_table(compared, f"{folder}/test_predictions.parquet")
+    means = predictions.agg(*(F.avg(name).alias(f"mean_{name}") for name in (LABEL, *models)))
+    _report(log.sparkSession, folder, means.first().asDict())
+    return predictions
 
 
 def _save_and_test(
-    model: ChurnModel, test: DataFrame, folder: str, facts: dict[str, Any]
+    model: ChurnModel,
+    settings: Settings | None,
+    test: DataFrame,
+    folder: str,
+    facts: dict[str, Any],
 ) -> TrainingRun:
     """Save a model and test it the way it will be used: loaded again, on unprepared features."""
     spark = test.sparkSession
-    save_models(spark, folder, {DEFAULT_MODEL: model})
+    save_models(spark, folder, {DEFAULT_MODEL: model}, settings)
     saved = load_model(spark, folder)
     scored = score(test, saved, keep=[CUSTOMER, LABEL])
     predictions = write_table(metrics.with_prediction(scored), f"{folder}/test_predictions.parquet")
 
     ranking = metrics.ranking_metrics(predictions).first()
     test_rows = ranking.n_active + ranking.n_churned
-    confusion = materialize(metrics.confusion_matrix(predictions))
+    cells = metrics.confusion_matrix(predictions)
+    confusion = local_frame(spark, cells.collect(), cells.schema)
     summary = {
         **facts,
         "test_rows": test_rows,
@@ -145,10 +230,14 @@ def _save_and_test(
         "classification_report": _records(metrics.classification_report(confusion)),
         "features": saved.features,
     }
+    _report(spark, folder, summary)
+    return TrainingRun(saved, predictions, summary)
+
+
+def _report(spark: SparkSession, folder: str, summary: dict[str, Any]) -> None:
     write_json(spark, f"{folder}/{SUMMARY_FILE}", summary)
     for name, value in summary.items():
         logger.info("%s: %s", name, value)
-    return TrainingRun(saved, predictions, summary)
 
 
 def _records(report: DataFrame) -> list[dict[str, Any]]:

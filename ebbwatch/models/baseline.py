@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.sql import identifier, number, unfused
-from ebbwatch.models.matrix import (
-    class_counts,
-    input_scaling,
-    inputs_of,
-    require_both_classes,
-    row_weight,
-)
+from ebbwatch.models.matrix import inputs_of, require_both_classes, row_weight, summarize_inputs
 from ebbwatch.models.model import ChurnModel, Fold, Term
 from ebbwatch.schema import LABEL
 
@@ -24,10 +18,14 @@ def fit_baseline(training: DataFrame) -> ChurnModel:
 
     `training` is a labelled matrix of raw inputs. It is read several times.
     """
-    counts = class_counts(training)
+    labels = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
+    *counts, summaries = training.agg(*labels, summarize_inputs(training)).first()
     require_both_classes(*counts)
-    scaling = {row.feature: row for row in input_scaling(training).where("kept").collect()}
-    kept = [scaling[name] for name in inputs_of(training) if name in scaling]
+    kept = [
+        Term(name, summaries[name].center, summaries[name].spread, weight=0.0)
+        for name in inputs_of(training)
+        if summaries[name].varies
+    ]
     if not kept:
         return ChurnModel((Fold(0.0, ()),), raw_inputs=True)
 
@@ -48,7 +46,7 @@ def fit_baseline(training: DataFrame) -> ChurnModel:
         maxIter=2000,
     ).fit(rows)
     terms = (
-        Term(row.feature, row.center, row.spread, weight)
+        row._replace(weight=weight)
         for row, weight in zip(kept, fitted.coefficients.toArray().tolist(), strict=True)
     )
     return ChurnModel((Fold(fitted.intercept, tuple(terms)),), raw_inputs=True)

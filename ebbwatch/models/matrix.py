@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ebbwatch.errors import NotEnoughDataError
 from ebbwatch.functions.sql import identifier, unfused
 from ebbwatch.operators.features import RECENCY_CAP
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import local_frame, materialize
 from ebbwatch.schema import CUSTOMER, LABEL, SNAPSHOT
 
 # Money says what a customer is worth, not whether they will go quiet.
@@ -29,7 +30,8 @@ def inputs_of(matrix: DataFrame) -> list[str]:
 def model_matrix(features: DataFrame, raw: bool = False) -> DataFrame:
     """Turn feature columns into double inputs: recency capped and counts logged, unless `raw`.
 
-    The snapshot, customer and label pass through where they are present.
+    The snapshot, customer and label pass through where they are present. Other columns that are
+    not numeric are dropped.
     """
 
     def prepared(name: str) -> str:
@@ -42,9 +44,35 @@ def model_matrix(features: DataFrame, raw: bool = False) -> DataFrame:
             return f"log1p({column}) AS {column}"
         return f"double({column}) AS {column}"
 
-    return features.selectExpr(
-        *(prepared(name) for name in features.columns if name not in EXCLUDED_FEATURES)
-    )
+    usable = [
+        field.name
+        for field in features.schema
+        if field.name in _NOT_INPUTS or isinstance(field.dataType, NumericType)
+    ]
+    return features.selectExpr(*(prepared(n) for n in usable if n not in EXCLUDED_FEATURES))
+
+
+def summarize_inputs(matrix: DataFrame) -> Column:
+    """Aggregate: for each input by name, its `center`, its `spread` and whether it `varies`."""
+    names = inputs_of(matrix)
+    fields = "struct(avg({0}) center, stddev_pop({0}) spread, min({0}) < max({0}) varies)"
+    summaries = ", ".join(fields.format(identifier(name)) for name in names)
+    return F.map_from_arrays(F.lit(names).cast("array<string>"), F.expr(f"array({summaries})"))
+
+
+def column_outcomes(columns: Sequence[str], matrix: DataFrame) -> DataFrame:
+    """For each column of a dataset, in order: why its `matrix` lacks it, or its place and mean."""
+    summaries = matrix.agg(summarize_inputs(matrix)).first()[0]
+    roles = {CUSTOMER: "key", LABEL: "label", **dict.fromkeys(EXCLUDED_FEATURES, "excluded")}
+    kept = [name for name in inputs_of(matrix) if summaries[name].varies]
+    rows = [
+        (name, "kept", kept.index(name) + 1, summaries[name].center)
+        if name in kept
+        else (name, roles.get(name, "constant" if name in summaries else "non_numeric"), None, None)
+        for name in columns
+    ]
+    schema = "column_name string, outcome string, feature_pos int, mean_value double"
+    return local_frame(matrix.sparkSession, rows, schema)
 
 
 def align_inputs(matrix: DataFrame, inputs: Sequence[str]) -> DataFrame:

@@ -33,6 +33,11 @@ class Fold:
     sigmoid_a: float = -1.0
     sigmoid_b: float = 0.0
 
+    @property
+    def is_calibrated(self) -> bool:
+        """Whether the sigmoid was fitted."""
+        return (self.sigmoid_a, self.sigmoid_b) != (Fold.sigmoid_a, Fold.sigmoid_b)
+
     def linear_form(self, inputs: Sequence[str]) -> tuple[float, list[float]]:
         """The margin as a constant and one slope for each of `inputs`.
 

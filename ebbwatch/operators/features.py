@@ -67,7 +67,7 @@ def dataset_at(log: DataFrame, snapshot: datetime | None, settings: Settings) ->
     return complete_features(totals, settings, keys=[CUSTOMER], extras=[LABEL])
 
 
-def tally(log: DataFrame, settings: Settings) -> DataFrame:
+def tally(log: DataFrame, settings: Settings, *keep: str) -> DataFrame:
     """Events as rows that can be added up: `n_events`, `n_orders` and `total_revenue`.
 
     Like every feature, the order features see strong events only.
@@ -78,6 +78,7 @@ def tally(log: DataFrame, settings: Settings) -> DataFrame:
         CUSTOMER,
         TIME,
         TYPE,
+        *keep,
         F.lit(1).cast("long").alias("n_events"),
         amount.isNotNull().cast("long").alias("n_orders"),
         amount.alias("total_revenue"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import Instant, days, instant
 from ebbwatch.operators.cleaning import sanitize_numeric
-from ebbwatch.operators.events import is_type
+from ebbwatch.operators.events import events_in_window, is_type, strong_events
 from ebbwatch.operators.snapshots import SnapshotGrid, require_snapshots, training_grid
 from ebbwatch.operators.timeline import NUMBER, at_snapshots
 from ebbwatch.schema import CUSTOMER, LABEL, LOADED_AT, SNAPSHOT, TIME
@@ -55,9 +55,16 @@ def labels_at(log: DataFrame, snapshot: datetime | None, settings: Settings) ->
     return known_customers(log, snapshot, label.alias(LABEL)).select(CUSTOMER, active, LABEL)
 
 
-def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join stored features to the labels of the same snapshot, leaving no missing number."""
-    return sanitize_numeric(features.join(labels.select(CUSTOMER, LABEL), CUSTOMER))
+def attach_labels(
+    features: DataFrame, log: DataFrame, snapshot: datetime | None, settings: Settings
+) -> DataFrame:
+    """Label stored features of the snapshot, leaving no missing number.
+
+    The features list the customers, so only the strong events of the horizon are read.
+    """
+    horizon = events_in_window(log, snapshot, days_after=settings.horizon_days)
+    active = strong_events(horizon, settings).select(CUSTOMER, F.lit(0).alias(LABEL)).distinct()
+    return sanitize_numeric(features.join(active, CUSTOMER, "left").fillna(1, [LABEL]))
 
 
 def label_history(log: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFrame:
@@ -94,28 +101,52 @@ def time_split(log: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFr
     )
 
 
-def labels_as_first_known(log: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFrame:
-    """The labels that each snapshot got from the rows loaded by the end of its horizon."""
+def label_evidence(
+    log: DataFrame, grid: SnapshotGrid, settings: Settings, earlier: DataFrame | None = None
+) -> DataFrame:
+    """What decides each customer's labels, at every snapshot of the grid extended both ways.
+
+    They count from the snapshot `known_from` and are active at those in `active_at`. The columns
+    with the prefix `first_` use only the rows that were loaded by the end of a snapshot's horizon.
+    `earlier` is this function's result for other rows, or for some of the same, and is merged in.
+    """
     horizon = days(settings.horizon_days)
     time, loaded = F.col(TIME), F.col(LOADED_AT)
-    known_from = grid.number_of(F.greatest(time, loaded - horizon))
-    proves_activity_at = grid.between(
-        grid.number_of(F.greatest(time, loaded) - horizon), grid.number_of(time) - 1
+    first, last = grid.number_of(time - horizon), grid.number_of(time) - 1
+    proves_activity = is_type(settings.strong_types) & (first <= last)
+    facts = log.select(
+        CUSTOMER,
+        grid.number_of(time).alias("known_from"),
+        grid.number_of(loaded - horizon).alias("loaded_for"),
+        F.explode_outer(F.when(proves_activity, F.sequence(first, last))).alias("at"),
+    ).selectExpr(
+        CUSTOMER,
+        "known_from",
+        "greatest(known_from, loaded_for) AS first_known_from",
+        "at",
+        "loaded_for <= at AS in_time",
     )
-    customers = (
-        log.select(
-            CUSTOMER,
-            known_from.alias("known_from"),
-            F.explode_outer(F.when(is_type(settings.strong_types), proves_activity_at)).alias("at"),
-        )
-        .groupBy(CUSTOMER, "at")
-        .agg(F.min("known_from").alias("known_from"))
+    if earlier is not None:
+        listed = earlier.withColumn("at", F.explode_outer("active_at"))
+        in_time = F.array_contains("first_active_at", F.col("at"))
+        facts = facts.unionByName(listed.withColumn("in_time", in_time).select(*facts.columns))
+    starts = [F.min(name).alias(name) for name in ("known_from", "first_known_from")]
+    # The lists hold at most one entry per snapshot.
+    lists = ("collect_list(at) active_at", "collect_list(IF(in_time, at, NULL)) first_active_at")
+    return (
+        facts.groupBy(CUSTOMER, "at")
+        .agg(*starts, F.max("in_time").alias("in_time"))
         .groupBy(CUSTOMER)
-        # The list holds at most one entry per snapshot.
-        .agg(F.min("known_from").alias("known_from"), F.collect_list("at").alias("active_at"))
+        .agg(*starts, *map(F.expr, lists))
     )
-    return customers.withColumn(NUMBER, F.explode(grid.between(F.col("known_from")))).select(
+
+
+def labels_from_evidence(evidence: DataFrame, grid: SnapshotGrid) -> DataFrame:
+    """Each known customer's label at each snapshot, and `first_label`, null if known too late."""
+    first_label = f"IF(array_contains(first_active_at, {NUMBER}), 0, 1)"
+    return evidence.withColumn(NUMBER, F.explode(grid.between(F.col("known_from")))).select(
         grid.time_of(F.col(NUMBER)).alias(SNAPSHOT),
         CUSTOMER,
-        F.expr(f"IF(array_contains(active_at, {NUMBER}), 0, 1)").alias(LABEL),
+        F.expr(f"IF(first_known_from <= {NUMBER}, {first_label}, NULL) AS first_label"),
+        F.expr(f"IF(array_contains(active_at, {NUMBER}), 0, 1) AS {LABEL}"),
     )

@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.sql import computed_once, identifier
-from ebbwatch.runtime import local_frame, materialize, shuffle_partitions
+from ebbwatch.operators.joins import look_up
+from ebbwatch.runtime import local_frame, materialize, settle, shuffle_partitions
 
 # A group of this size is quick to sort in one task, however small the other groups are.
 SMALL_GROUP_ROWS = 50_000
@@ -60,8 +62,8 @@ class OrderedGroups:
     scan or be materialized.
 
     Attributes:
-        merges_ties: Whether so many rows agree in both `by` and `order` that no cut can spread
-            them. All such rows are then merged into one before they are shuffled.
+        has_large_ties: Whether so many rows agree in both `by` and `order` that no cut can spread
+            them. A caller that can work with merged rows should then ask for them.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
@@ -73,18 +75,21 @@ class OrderedGroups:
         sizes = Counter(pick[: len(by)] for pick in picks)
         in_large_groups = [pick for pick in picks if sizes[pick[: len(by)]] > fair_picks]
         self._cuts = in_large_groups[:: max(int(fair_picks / _CUTS_PER_FAIR_SHARE), 1)]
-        self.merges_ties = any(size > fair_picks / 2 for size in Counter(in_large_groups).values())
+        self.has_large_ties = any(n > fair_picks / 2 for n in Counter(in_large_groups).values())
 
-    def running(self, measures: Mapping[str, Measure], descending: bool = False) -> DataFrame:
+    def running(
+        self, measures: Mapping[str, Measure], descending: bool = False, merge_ties: bool = False
+    ) -> DataFrame:
         """Accumulate `measures` along each group.
 
         A measure `m` gives three columns: `m` for the row itself, `m_before` over the earlier rows,
-        and `m_total` over the group. Columns beyond `by` and `order` stay unless ties are merged.
+        and `m_total` over the group. With `merge_ties`, rows that agree in `by` and `order` become
+        one before they are shuffled, and lose their other columns.
         """
         rows = self._sliced() if self._cuts else self._rows
         keys = [*self._by, "_slice"] if self._cuts else self._by
         sums = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
-        if self.merges_ties:
+        if merge_ties:
             own = rows.groupBy(*keys, *self._order).agg(*sums)
         else:
             own = rows.withColumns({name: measure.value for name, measure in measures.items()})
@@ -175,7 +180,8 @@ def search_sorted(rows: DataFrame, edges: str, value: str, name: str, max_edges:
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number each group's rows from 1 in `name`, and add the group's size as `group_size`.
 
-    `order` is ascending and must have no ties. `rows` should be a scan or be materialized.
+    `order` is ascending, and tied rows get consecutive numbers. `rows` should be a scan or be
+    materialized.
     """
     keys = {f"_key{position}": key for position, key in enumerate(order)}
     counted = OrderedGroups(rows.withColumns(keys), by, keys).running({"_n": sum_of(F.lit(1))})
@@ -184,6 +190,20 @@ def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: st
     )
 
 
+def sorted_and_numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """All rows in order, numbered from 1 in `name`. They are sorted once, and stay sorted.
+
+    A row's number is its place in its partition plus the rows of the partitions before it.
+    """
+    partition = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(partition.cast("long"), 33)
+    ordered = materialize(rows.orderBy(*order).withColumns({"_partition": partition, name: place}))
+    sizes = dict(ordered.groupBy("_partition").count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first = F.from_json(F.lit(str(list(firsts))), "array<long>")[F.col("_partition")]
+    return ordered.withColumn(name, first + F.col(name)).drop("_partition")
+
+
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, name: str
 ) -> DataFrame:
@@ -218,12 +238,6 @@ def describe(
     measures = {"_n": sum_of(F.col("_weight")), "_sum": sum_of(F.expr("_weight * _value"))}
     cumulative = OrderedGroups(histogram, by, ["_value"]).running(measures)
 
-    def quantile(q: float) -> Column:
-        position = f"{q!r}D * (_n_total - 1)"
-        lower = f"max(IF(_n_before <= floor({position}), _value, NULL))"
-        upper = f"max(IF(_n_before <= ceil({position}), _value, NULL))"
-        return F.expr(f"{lower} + max({position} % 1) * ({upper} - {lower})")
-
     squares = "sum(_n * pow(_value - _sum_total / _n_total, 2))"
     return cumulative.groupBy(*by).agg(
         F.expr("zeroifnull(sum(_n))").alias("count"),
@@ -231,8 +245,45 @@ def describe(
         F.expr(f"sqrt(try_divide({squares}, sum(_n) - 1))").alias("std"),
         F.min("_value").alias("min"),
         F.max("_value").alias("max"),
-        *(quantile(q).alias(name) for name, q in quantiles.items()),
+        *(_quantile(q).alias(name) for name, q in quantiles.items()),
+    )
+
+
+def exact_quantile(rows: DataFrame, by: Sequence[str], value: str, q: float) -> DataFrame:
+    """One interpolated `quantile` for each group of non-null keys, without sorting the groups.
+
+    Values are counted in buckets about 2% wide. Only the one or two buckets that hold the wanted
+    ranks are then sorted. `rows` is read twice.
+    """
+    size = "floor(64 * log1p(1e9 * abs(_value)))"
+    values = (
+        rows.select(*by, F.col(value).cast("double").alias("_value"))
+        .dropna()
+        .withColumn("_bucket", F.expr(f"IF(_value < 0, -{size}, {size})"))
+    )
+    buckets = values.groupBy(*by, "_bucket").agg(F.count("*").alias("_all"))
+    position = f"{q!r}D * (_all_total - 1)"
+    wanted = buckets.withColumns(
+        _accumulations({"_all": sum_of(F.col("_all"))}, by, ["_bucket"], descending=False)
+    ).where(f"_all_before <= ceil({position}) AND _all_before + _all > floor({position})")
+    histogram = materialize(
+        look_up(values, settle(wanted), [*by, "_bucket"], "inner")
+        .groupBy(*by, "_value", "_all_before", "_all_total")
+        .agg(F.count("*").alias("_weight"))
+    )
+    cumulative = OrderedGroups(histogram, [*by, "_all_before"], ["_value"]).running(
+        {"_n": sum_of(F.col("_weight"))}
     )
+    in_group = {"_n_before": F.expr("_all_before + _n_before"), "_n_total": F.col("_all_total")}
+    return cumulative.withColumns(in_group).groupBy(*by).agg(_quantile(q).alias("quantile"))
+
+
+def _quantile(q: float) -> Column:
+    """Aggregate over values that know their rank `_n_before` among `_n_total`."""
+    position = f"{q!r}D * (_n_total - 1)"
+    lower = f"max(IF(_n_before <= floor({position}), _value, NULL))"
+    upper = f"max(IF(_n_before <= ceil({position}), _value, NULL))"
+    return F.expr(f"{lower} + max({position} % 1) * ({upper} - {lower})")
 
 
 def extra_copies(rows: DataFrame, count: str) -> DataFrame:

@@ -8,22 +8,23 @@ So the cost of the scan and of its shuffle does not depend on the number of snap
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import ceil_div
 from ebbwatch.functions.sql import identifier, unfused
 from ebbwatch.functions.times import date_of, period_number, whole_days
 from ebbwatch.operators import activity
+from ebbwatch.operators.events import is_type
 from ebbwatch.operators.features import complete_features, tally
 from ebbwatch.operators.labels import churn_label
 from ebbwatch.operators.snapshots import SnapshotGrid
 from ebbwatch.operators.timeline import NUMBER, at_snapshots
-from ebbwatch.schema import CUSTOMER, LABEL, SNAPSHOT, TIME
+from ebbwatch.schema import CUSTOMER, LABEL, LOADED_AT, SNAPSHOT, TIME, TYPE
 from ebbwatch.settings import Settings
 
 
@@ -33,6 +34,34 @@ def pooled_dataset(log: DataFrame, grid: SnapshotGrid, settings: Settings) -> Da
     return dataset_from_periods(periods, grid, settings)
 
 
+def live_dataset(log: DataFrame, grid: SnapshotGrid, settings: Settings) -> DataFrame:
+    """The pooled features as live scoring would have had them, from the rows loaded by then.
+
+    Events are added up by the first snapshot that sees them as well. A customer's past is rewritten
+    whenever late rows arrive, so each such version of it is laid out as a customer of its own,
+    whose rows hold until the next version.
+    """
+    step, sums = grid.step_days, _combined(grid.step_days, settings)
+    seen_at = grid.number_of(LOADED_AT)
+    late_until = F.when(seen_at > F.greatest("period", F.lit(grid.numbers.start)), seen_at)
+    versions = F.sort_array(F.collect_set("late_until").over(Window.partitionBy(CUSTOMER)))
+    periods = (
+        _single_events(log, grid.origin, step, settings, LOADED_AT)
+        .groupBy(CUSTOMER, "period", late_until.alias("late_until"))
+        .agg(*sums)
+        .withColumn("versions", F.array_prepend(versions, grid.numbers.start))
+        .select("*", F.posexplode("versions").alias("place", "since"))
+        .withColumn("until", F.expr(f"least(get(versions, place + 1), {grid.numbers.stop})"))
+        .where("since < until AND period < until AND coalesce(late_until <= since, true)")
+        .groupBy(F.struct(CUSTOMER, "since", "until").alias(CUSTOMER), "period")
+        .agg(*sums)
+    )
+    number, version = grid.number_of(SNAPSHOT), F.col(CUSTOMER)
+    rows = dataset_from_periods(periods, grid, settings).drop(LABEL)
+    current = rows.where((number >= version["since"]) & (number < version["until"]))
+    return current.withColumn(CUSTOMER, version[CUSTOMER])
+
+
 def _tails(step_days: int, settings: Settings) -> list[int]:
     """The numbers of days that windows take from the end of a period, the whole included."""
     lengths = {n for w in settings.windows for n in (min(w, step_days), w % step_days)}
@@ -43,18 +72,8 @@ def _type_codes(settings: Settings) -> range:
     return range(1, len(settings.strong_types) + 1)
 
 
-def summarize_periods(
-    log: DataFrame,
-    origin: datetime,
-    step_days: int,
-    settings: Settings,
-    earlier: DataFrame | None = None,
-) -> DataFrame:
-    """Add up each customer's events by period, for snapshots at whole steps from `origin`.
-
-    `earlier` is this function's result for other rows of the log, which is merged in.
-    """
-    # Each column's value for a single event, and the aggregate that combines such values.
+def _period_columns(step_days: int, settings: Settings) -> dict[str, tuple[str, str]]:
+    """Each column's value for a single event, and the aggregate that combines such values."""
     columns = {
         "first_strong_time": (f"IF(type_code > 0, {TIME}, NULL)", "min"),
         "last_strong_time": (f"IF(type_code > 0, {TIME}, NULL)", "max"),
@@ -67,8 +86,20 @@ def summarize_periods(
         for code in _type_codes(settings):
             counted = f"IF(type_code = {code} AND age_days < {tail}, 1L, 0L)"
             columns[f"type_{code}_last_{tail}"] = (counted, "sum")
+    return columns
+
+
+def _combined(step_days: int, settings: Settings) -> list[Column]:
+    columns = _period_columns(step_days, settings)
+    return [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in columns.items()]
 
-    events = tally(log, settings).withColumns(
+
+def _single_events(
+    log: DataFrame, origin: datetime, step_days: int, settings: Settings, *keep: str
+) -> DataFrame:
+    """Each event, with its type and `keep`, as the summary of a period that holds nothing else."""
+    values = (f"{one} AS {name}" for name, (one, _) in _period_columns(step_days, settings).items())
+    events = tally(log, settings, *keep).withColumns(
         {
             "day": period_number(TIME, origin, 1),
             "date": F.datediff(date_of(TIME), date_of(origin)),
@@ -76,15 +107,52 @@ def summarize_periods(
         }
     )
     end = f"period * {step_days}"
-    parts = (
+    return (
         events.withColumn("period", ceil_div(F.col("day"), step_days).cast("int"))
         .selectExpr("*", f"{end} - day AS age_days", f"{end} - date AS age_dates")
-        .selectExpr(CUSTOMER, "period", *(f"{one} AS {name}" for name, (one, _) in columns.items()))
+        .selectExpr(CUSTOMER, "period", TYPE, *keep, *values)
     )
+
+
+def summarize_periods(
+    log: DataFrame,
+    origin: datetime,
+    step_days: int,
+    settings: Settings,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Add up each customer's events by period, for snapshots at whole steps from `origin`.
+
+    `earlier` is this function's result for other rows of the log, which is merged in.
+    """
+    parts = _single_events(log, origin, step_days, settings).drop(TYPE)
     if earlier is not None:
         parts = parts.unionByName(earlier)
-    return parts.groupBy(CUSTOMER, "period").agg(
-        *(F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in columns.items())
+    return parts.groupBy(CUSTOMER, "period").agg(*_combined(step_days, settings))
+
+
+def periods_by_event_set(
+    log: DataFrame, grid: SnapshotGrid, settings: Settings, event_sets: Iterable[Sequence[str]]
+) -> DataFrame:
+    """`summarize_periods` with each of several subsets of the strong types as the strong events.
+
+    The log is added up once, by type as well. Only those sums are copied for every set, and blanked
+    if their type is outside it. A copy's customer starts with the set's place and a colon.
+    """
+    step, sums = grid.step_days, _combined(grid.step_days, settings)
+    events = _single_events(log, grid.origin, step, settings)
+    members = F.array(*map(is_type, event_sets))
+    blanked = (
+        f"IF(is_member, {name}, {'NULL' if combine in ('min', 'max') else 0}) AS {name}"
+        for name, (_, combine) in _period_columns(step, settings).items()
+    )
+    return (
+        events.groupBy(CUSTOMER, "period", TYPE)
+        .agg(*sums)
+        .select("*", F.posexplode(members).alias("place", "is_member"))
+        .selectExpr(f"concat(place, ':', {CUSTOMER}) AS {CUSTOMER}", "period", *blanked)
+        .groupBy(CUSTOMER, "period")
+        .agg(*sums)
     )
 
 

@@ -35,22 +35,23 @@ def _is_missing(field: StructField) -> str:
     return f"({name} IS NULL OR isnan({name}))" if can_be_nan else f"({name} IS NULL)"
 
 
+def missing_counts(rows: DataFrame) -> Column:
+    """Aggregate: a map from each column's name to its number of null and NaN values."""
+    counts = ", ".join(f"count_if{_is_missing(field)}" for field in rows.schema)
+    return F.map_from_arrays(F.lit(rows.columns), F.expr(f"array({counts})"))
+
+
 def missingness(rows: DataFrame, top: int | None = None) -> DataFrame:
     """Null and NaN values per column of any table, worst first; all columns, or the `top` ones."""
-    fields = rows.schema.fields
-    counts = F.array(*(F.expr(f"count_if{_is_missing(field)}") for field in fields))
     per_column = (
-        rows.agg(F.count("*").alias("n_rows"), counts.alias("counts"))
-        .select(
-            "n_rows",
-            F.explode(F.map_from_arrays(F.lit(rows.columns), "counts")).alias("name", "n_missing"),
-        )
+        rows.agg(F.count("*").alias("n_rows"), missing_counts(rows).alias("counts"))
+        .select("n_rows", F.explode("counts").alias("name", "n_missing"))
         .selectExpr(
             "name AS column_name", "n_missing", "try_divide(n_missing, n_rows) AS missing_share"
         )
     )
     order = [F.desc("n_missing"), F.asc("column_name")]
-    return top_rows(per_column, [], order, top or len(fields), "missing_rank")
+    return top_rows(per_column, [], order, top or len(rows.columns), "missing_rank")
 
 
 def key_uniqueness(rows: DataFrame, key: str = CUSTOMER) -> DataFrame:

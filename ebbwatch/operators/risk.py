@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import nan_to_null
 from ebbwatch.functions.risk import OUTREACH_BUCKETS, RISK_BUCKETS, is_probability, risk_bucket
-from ebbwatch.operators.ordering import ranked, top_rows
-from ebbwatch.runtime import materialize
+from ebbwatch.operators.ordering import sorted_and_numbered, top_rows
 from ebbwatch.schema import BUCKET, CUSTOMER, PROBABILITY
 
 RANK = "risk_rank"
@@ -25,8 +24,7 @@ def with_risk_bucket(scores: DataFrame) -> DataFrame:
 
 def rank_scores(scores: DataFrame) -> DataFrame:
     """Number all customers from the highest score down, ties by customer and null scores last."""
-    order = [F.isnull(PROBABILITY), -F.col(PROBABILITY), F.col(CUSTOMER)]
-    return ranked(materialize(scores), [], order, RANK).drop("group_size")
+    return sorted_and_numbered(scores, [F.desc_nulls_last(PROBABILITY), F.asc(CUSTOMER)], RANK)
 
 
 def risk_lists(scores: DataFrame, top: int = TOP_LIST_SIZE) -> dict[str, DataFrame]:
@@ -34,7 +32,7 @@ def risk_lists(scores: DataFrame, top: int = TOP_LIST_SIZE) -> dict[str, DataFra
 
     Every list is a stretch of one ranking, which is computed and sorted only once.
     """
-    ranking = materialize(rank_scores(with_risk_bucket(scores)).orderBy(RANK))
+    ranking = rank_scores(with_risk_bucket(scores))
     first_rank = dict(ranking.groupBy(BUCKET).agg(F.min(RANK)).collect())
     stretches = {
         FULL_LIST: (ranking, 1),

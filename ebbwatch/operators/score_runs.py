@@ -5,38 +5,29 @@ A run is identified by its `snapshot_time`. A row that is repeated in the archiv
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import finite_or_null, nan_to_null
 from ebbwatch.functions.risk import is_probability, probability_band, risk_bucket
-from ebbwatch.functions.times import days, instant, within
+from ebbwatch.functions.times import EPOCH, days, instant, period_number, within
 from ebbwatch.operators.events import history_as_of, order_amount, strong_events
+from ebbwatch.operators.joins import look_up
 from ebbwatch.operators.labels import churn_label, churn_totals
-from ebbwatch.operators.ordering import search_sorted
+from ebbwatch.operators.ordering import OrderedGroups, max_of, sum_of
 from ebbwatch.operators.snapshots import log_span
-from ebbwatch.runtime import collect_at_most
+from ebbwatch.runtime import materialize
 from ebbwatch.schema import BUCKET, CUSTOMER, LABEL, PROBABILITY, SNAPSHOT, TIME, TYPE
 from ebbwatch.settings import ORDER_TYPE, Settings
 
-# More than ten years of hourly runs.
-MAX_RUNS = 100_000
-
 
 def distinct_scores(archive: DataFrame) -> DataFrame:
     """One row per run and customer."""
     return archive.select(SNAPSHOT, CUSTOMER, PROBABILITY).distinct()
 
 
-def run_times(archive: DataFrame) -> list[datetime]:
-    """The runs, oldest first."""
-    runs = collect_at_most(archive.select(SNAPSHOT).distinct(), MAX_RUNS, "scoring runs")
-    return sorted(row[SNAPSHOT] for row in runs)
-
-
 def latest_run_time(archive: DataFrame) -> datetime | None:
     """The newest run, or None for an empty archive."""
     return archive.agg(F.max(SNAPSHOT)).first()[0]
@@ -52,112 +43,101 @@ def latest_scores(archive: DataFrame) -> DataFrame:
     return run_scores(archive, latest_run_time(archive)).drop(SNAPSHOT)
 
 
-def _as_array(runs: Sequence[datetime]) -> Column:
-    times = ", ".join(f"'{run.isoformat()}'" for run in runs)
-    return F.expr(f"CAST(array({times}) AS ARRAY<TIMESTAMP_NTZ>)")
-
-
-def _with_runs_before(rows: DataFrame, time: str, runs: Sequence[datetime]) -> DataFrame:
-    """Add `runs_before`, the number of runs strictly before `time`: for a run, its index."""
-    just_before = F.expr(f"{time} - INTERVAL 1 MICROSECOND")
-    rows = rows.withColumns({"_runs": _as_array(runs), "_time": just_before})
-    return search_sorted(rows, "_runs", "_time", "runs_before", len(runs)).drop("_runs", "_time")
-
-
 def score_file_checks(archive: DataFrame, log: DataFrame) -> DataFrame:
     """Per run: repeated rows, invalid scores, and coverage of the customers known at the time.
 
     `n_unscored` counts known customers without a score, `n_unknown` scored ones not yet known.
     """
-    runs = run_times(archive)
     scores = archive.groupBy(CUSTOMER, SNAPSHOT).agg(
         F.count("*").alias("copies"), F.max(nan_to_null(PROBABILITY)).alias(PROBABILITY)
     )
     arrivals = log.groupBy(CUSTOMER).agg(F.min(TIME).alias("first_seen"))
-    # An arrival counts towards the first run at or after it; a running sum carries it onwards.
-    rows = scores.unionByName(arrivals, allowMissingColumns=True).withColumns(
-        {
-            "is_known": F.min("first_seen").over(Window.partitionBy(CUSTOMER)) <= F.col(SNAPSHOT),
-            "time": F.coalesce(SNAPSHOT, "first_seen"),
-        }
-    )
-    per_run = (
-        _with_runs_before(rows, "time", runs)
-        .groupBy("runs_before")
+    is_known = F.min("first_seen").over(Window.partitionBy(CUSTOMER)) <= F.col(SNAPSHOT)
+    # Runs and arrivals share a timeline, along which a running sum counts the known customers.
+    timeline = (
+        scores.unionByName(arrivals, allowMissingColumns=True)
+        .withColumn("is_known", is_known)
+        .groupBy(F.coalesce(SNAPSHOT, "first_seen").alias(SNAPSHOT))
         .agg(
-            F.max(SNAPSHOT).alias(SNAPSHOT),
             F.sum("copies").alias("n_rows"),
             F.count("copies").alias("n_customers"),
             F.count(PROBABILITY).alias("n_with_score"),
             F.count_if(~is_probability()).alias("n_out_of_range"),
             F.count_if("is_known").alias("n_known"),
-            F.count("first_seen").alias("n_arrived"),
+            F.count("first_seen").alias("arrived"),
         )
     )
-    return per_run.where(F.isnotnull(SNAPSHOT)).selectExpr(
+    in_order = OrderedGroups(materialize(timeline), [], [SNAPSHOT])
+    runs = in_order.running({"arrived": sum_of(F.col("arrived"))}).where("n_customers > 0")
+    return runs.selectExpr(
         SNAPSHOT,
         "n_rows",
         "n_customers",
         "n_customers - n_with_score AS n_missing",
         "n_out_of_range",
-        "sum(n_arrived) OVER (ORDER BY runs_before) - n_known AS n_unscored",
+        "arrived_before + arrived - n_known AS n_unscored",
         "n_customers - n_known AS n_unknown",
     )
 
 
+def _run_steps(archive: DataFrame) -> DataFrame:
+    """Each run but the first, with the `previous_snapshot`."""
+    runs = OrderedGroups(materialize(archive.select(SNAPSHOT).distinct()), [], [SNAPSHOT])
+    steps = runs.running({"run": max_of(F.col(SNAPSHOT))})
+    return materialize(steps.selectExpr("run_before AS previous_snapshot", SNAPSHOT).dropna())
+
+
 def bucket_migration(archive: DataFrame) -> DataFrame:
     """Customers by their state in two consecutive runs: a bucket, `invalid` or `absent`."""
-    runs = run_times(archive)
-    states = _with_runs_before(archive, SNAPSHOT, runs).withColumn(
-        "state", F.coalesce(risk_bucket(), F.lit("invalid"))
-    )
-    # Step n leads from run n - 1 to run n, so each score ends one step and starts the next.
-    roles = (
-        "array(struct(runs_before AS step, NULL AS from_state, state AS to_state), "
-        "struct(runs_before + 1 AS step, state AS from_state, NULL AS to_state))"
+    step = ["previous_snapshot", SNAPSHOT]
+    # Each run ends one step and starts the next.
+    steps = (
+        _run_steps(archive)
+        .select(F.struct(*step).alias("step"), F.explode(F.array(*step)).alias("run"))
+        .groupBy("run")
+        .agg(F.collect_list("step").alias("steps"))
     )
+    state = F.coalesce(risk_bucket(), F.lit("invalid")).alias("state")
+    states = archive.select(CUSTOMER, F.col(SNAPSHOT).alias("run"), state)
     moves = (
-        states.selectExpr(CUSTOMER, f"inline({roles})")
-        .where(F.col("step").between(1, len(runs) - 1))
-        .groupBy(CUSTOMER, "step")
+        look_up(states, steps, ["run"], "inner")
+        .select(CUSTOMER, "run", "state", F.inline("steps"))
+        .groupBy(CUSTOMER, *step)
         .agg(
-            F.expr("coalesce(max(from_state), 'absent') AS from_state"),
-            F.expr("coalesce(max(to_state), 'absent') AS to_state"),
+            F.expr(f"coalesce(max(IF(run < {SNAPSHOT}, state, NULL)), 'absent') AS from_state"),
+            F.expr(f"coalesce(max(IF(run = {SNAPSHOT}, state, NULL)), 'absent') AS to_state"),
         )
     )
-    times = _as_array(runs)
-    return moves.groupBy(
-        times[F.col("step") - 1].alias("previous_snapshot"),
-        times[F.col("step")].alias(SNAPSHOT),
-        "from_state",
-        "to_state",
-    ).agg(F.count("*").alias("n_customers"))
+    return moves.groupBy(*step, "from_state", "to_state").agg(F.count("*").alias("n_customers"))
 
 
 def score_stability(archive: DataFrame, bands: int = 10) -> DataFrame:
-    """Per run, the population stability index of its valid scores against the run before.
+    """Per run, the population stability index of its scores against the run before.
 
-    It needs no labels, so it can flag a broken run a horizon before any outcome is known. Half a
-    customer is added to every band, which keeps the index finite when a band is empty.
+    It needs no labels, so it can flag a broken run a horizon before any outcome is known. Scores
+    that are null, NaN or out of range form one more band, and stay out of the mean. Half a customer
+    is added to every band, which keeps the index finite when a band is empty.
     """
-    counts = ", ".join(f"count_if(band = {band})" for band in range(bands))
+    counts = ", ".join(f"count_if(band = {band})" for band in range(bands + 1))
+    shares = f"transform(counts, n -> (n + 0.5D) / (n_customers + {bands + 1} / 2))"
     shifts = "zip_with(shares, previous_shares, (now, was) -> (now - was) * ln(now / was))"
     # The window sees one row per run.
     in_order = f"OVER (ORDER BY {SNAPSHOT})"
     return (
-        distinct_scores(archive.where(is_probability()))
-        .withColumn("band", probability_band(bands))
+        distinct_scores(archive)
+        .withColumn("band", F.when(is_probability(), probability_band(bands)).otherwise(bands))
         .groupBy(SNAPSHOT)
         .agg(
             F.count("*").alias("n_customers"),
-            F.avg(PROBABILITY).alias("mean_probability"),
+            F.avg(F.when(is_probability(), F.col(PROBABILITY))).alias("mean_probability"),
             F.expr(f"array({counts}) AS counts"),
         )
-        .selectExpr("*", f"transform(counts, n -> (n + 0.5D) / (n_customers + {bands} / 2)) shares")
+        .selectExpr("*", f"{shares} AS shares")
         .selectExpr("*", f"lag(shares) {in_order} AS previous_shares")
         .selectExpr(
             SNAPSHOT,
             "n_customers",
+            f"counts[{bands}] AS n_invalid",
             "mean_probability",
             f"aggregate({shifts}, 0D, (total, shift) -> total + shift) AS stability_index",
         )
@@ -169,23 +149,25 @@ def bucket_outcomes(archive: DataFrame, log: DataFrame, settings: Settings) -> D
 
     A scored customer whom the log does not know has churned, as no strong event followed.
     """
-    newest = log_span(log).before_end(settings.horizon_days)
-    runs = [run for run in run_times(archive) if newest and run <= newest]
+    horizon = settings.horizon_days
+    newest = log_span(log).before_end(horizon)
     scores = archive.where(is_probability() & (F.col(SNAPSHOT) <= instant(newest)))
-    first, last = min(runs, default=None), max(runs, default=None)
-    observed = within(TIME, first, instant(last) + days(settings.horizon_days))
-    # Between two runs, only a customer's first strong event can decide a label.
+    first, last = scores.agg(F.min(SNAPSHOT), F.max(SNAPSHOT)).first()
+    # Of a period as long as the horizon, only the first and last event can decide a label.
     returns = (
-        _with_runs_before(strong_events(log, settings).where(observed), TIME, runs)
-        .groupBy(CUSTOMER, (F.col("runs_before") - 1).alias("run"))
-        .agg(F.min(TIME).alias(TIME))
-        .select(CUSTOMER, _as_array(runs)[F.col("run")].alias(SNAPSHOT), TIME)
+        strong_events(log, settings)
+        .where(within(TIME, first, instant(last) + days(horizon)))
+        .groupBy(CUSTOMER, period_number(TIME, EPOCH, horizon))
+        .agg(F.array(F.min(TIME), F.max(TIME)).alias("ends"))
+        .select(CUSTOMER, F.explode(F.array_distinct("ends")).alias(TIME))
     )
-    next_return = F.min(TIME).over(Window.partitionBy(CUSTOMER).orderBy(F.desc(SNAPSHOT)))
+    # Walking back through time, a run comes before the events of its own instant.
+    backwards = [F.coalesce(SNAPSHOT, TIME).desc(), F.isnotnull(TIME)]
+    next_return = F.min(TIME).over(Window.partitionBy(CUSTOMER).orderBy(*backwards))
     return (
         distinct_scores(scores)
         .unionByName(returns, allowMissingColumns=True)
-        .withColumn(LABEL, churn_label(next_return, SNAPSHOT, settings.horizon_days))
+        .withColumn(LABEL, churn_label(next_return, SNAPSHOT, horizon))
         .where(F.isnotnull(PROBABILITY))
         .groupBy(SNAPSHOT, risk_bucket().alias(BUCKET))
         .agg(*churn_totals("n_customers"), F.avg(PROBABILITY).alias("mean_probability"))
@@ -217,26 +199,29 @@ def revenue_at_risk(archive: DataFrame, log: DataFrame, order_type: str = ORDER_
 def current_risk(run: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each customer's current and previous valid score, after one more run.
 
-    `earlier` is this function's result for the older runs. A customer who has no valid score in
-    `run` keeps their row unchanged.
+    `earlier` is this function's result for other runs, which may be older or newer. A customer who
+    has no valid score in `run` keeps their row unchanged.
     """
-    latest = run.where(is_probability()).selectExpr(
-        CUSTOMER, SNAPSHOT, PROBABILITY, "double(NULL) AS previous_probability", "1L AS n_runs"
-    )
+    score = f"struct({SNAPSHOT} AS time, {PROBABILITY} AS value)"
+    rows = run.where(is_probability()).selectExpr(CUSTOMER, f"array({score}) scores", "1L n_runs")
     if earlier is not None:
-        previous = f"IF(new.n_runs IS NULL, old.previous_probability, old.{PROBABILITY})"
-        both = latest.alias("new").join(earlier.alias("old"), CUSTOMER, "full")
-        latest = both.selectExpr(
-            CUSTOMER,
-            *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in (SNAPSHOT, PROBABILITY)),
-            f"{previous} AS previous_probability",
-            "zeroifnull(new.n_runs) + zeroifnull(old.n_runs) AS n_runs",
-        )
-    return latest.select(
+        previous = "struct(previous_time AS time, previous_probability AS value)"
+        rows = rows.union(earlier.selectExpr(CUSTOMER, f"array({score}, {previous})", "n_runs"))
+    newest_first = F.sort_array(F.flatten(F.collect_list("scores")), asc=False).alias("scores")
+    merged = rows.groupBy(CUSTOMER).agg(newest_first, F.sum("n_runs").alias("n_runs"))
+    return merged.selectExpr(
+        CUSTOMER,
+        f"scores[0].time AS {SNAPSHOT}",
+        f"scores[0].value AS {PROBABILITY}",
+        "get(scores, 1).time AS previous_time",
+        "get(scores, 1).value AS previous_probability",
+        "n_runs",
+    ).select(
         CUSTOMER,
         SNAPSHOT,
         PROBABILITY,
         risk_bucket().alias(BUCKET),
+        "previous_time",
         "previous_probability",
         risk_bucket("previous_probability").alias("previous_bucket"),
         "n_runs",

@@ -16,6 +16,7 @@ from ebbwatch.operators.events import strong_events
 from ebbwatch.operators.ordering import (
     OrderedGroups,
     describe,
+    exact_quantile,
     extra_copies,
     max_of,
     min_of,
@@ -34,10 +35,11 @@ def _gaps(
 ) -> DataFrame:
     """Each event with the `length` of time since the one before it in its group."""
     groups = OrderedGroups(events, by, order)
-    gaps = groups.running({"copies": sum_of(F.lit(1)), "time": max_of(F.col(TIME))}).select(
+    measures = {"copies": sum_of(F.lit(1)), "time": max_of(F.col(TIME))}
+    gaps = groups.running(measures, merge_ties=groups.has_large_ties).select(
         *by, *order, length("time_before", TIME).alias(GAP), "copies"
     )
-    if groups.merges_ties:
+    if groups.has_large_ties:
         gaps = gaps.unionByName(extra_copies(gaps.withColumn(GAP, F.lit(0)), "copies"))
     return gaps.drop("copies")
 
@@ -78,8 +80,7 @@ def customer_gap_profile(log: DataFrame, settings: Settings) -> DataFrame:
 
 def event_type_median_gap(log: DataFrame) -> DataFrame:
     """For each type that a customer has repeated, the exact median of `event_type_gaps`."""
-    medians = describe(event_type_gaps(log), [TYPE], GAP, {"median_gap_days": 0.5})
-    return medians.select(TYPE, "median_gap_days")
+    return exact_quantile(event_type_gaps(log), [TYPE], GAP, 0.5).toDF(TYPE, "median_gap_days")
 
 
 def next_order(log: DataFrame, order_type: str = ORDER_TYPE) -> DataFrame:
@@ -89,11 +90,11 @@ def next_order(log: DataFrame, order_type: str = ORDER_TYPE) -> DataFrame:
     groups = OrderedGroups(events, [CUSTOMER], [TIME, "is_order", TYPE])
     measures = {"copies": sum_of(F.lit(1)), "order": min_of(F.expr(f"IF(is_order, {TIME}, NULL)"))}
     matched = (
-        groups.running(measures, descending=True)
+        groups.running(measures, descending=True, merge_ties=groups.has_large_ties)
         .where("NOT is_order")
         .selectExpr(CUSTOMER, TYPE, TIME, "order_before AS order_time", "copies")
     )
-    if groups.merges_ties:
+    if groups.has_large_ties:
         matched = matched.unionByName(extra_copies(matched, "copies"))
     return matched.drop("copies").withColumn("days_to_next_order", elapsed_days(TIME, "order_time"))
 

@@ -8,13 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.risk import is_probability
-from ebbwatch.functions.sql import number
 from ebbwatch.functions.times import date_of
 from ebbwatch.operators import metrics
 from ebbwatch.operators.events import is_type
+from ebbwatch.operators.joins import join_on, sized
 from ebbwatch.operators.sequences import GAP, event_type_gaps
-from ebbwatch.runtime import materialize, shuffle_partitions
+from ebbwatch.runtime import local_frame, materialize, settle, shuffle_partitions
 from ebbwatch.schema import CUSTOMER, LABEL, PROBABILITY, TIME, TYPE
 from ebbwatch.settings import Settings
 
@@ -23,7 +22,9 @@ SKETCH_BITS = 14
 
 _QUANTILE_ACCURACY = 10_000
 _SCORE_BINS = 2**14
-_LARGE_TIES = 32
+# In one step of refinement, so many of a group's bins are each split into so many.
+_SPLIT_BINS = 32
+_SPLIT_INTO = 256
 
 
 def _customer_sketch(condition: Column | None = None) -> Column:
@@ -40,7 +41,7 @@ def _with_lane(rows: DataFrame) -> DataFrame:
 
 def monthly_reach(log: DataFrame) -> DataFrame:
     """Events and estimated customers per type and month. Null in either column means a total."""
-    return (
+    reach = (
         log.groupBy(TYPE, F.trunc(date_of(TIME), "month").alias("event_month"))
         .agg(F.count("*").alias("n"), _customer_sketch().alias("sketch"))
         .cube(TYPE, "event_month")
@@ -49,6 +50,10 @@ def monthly_reach(log: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"),
         )
     )
+    # The cube of an empty log lacks even the grand total.
+    nothing = local_frame(log.sparkSession, [(None, None, 0, 0)], reach.schema)
+    counts = (F.max(name).alias(name) for name in ("n_events", "approx_customers"))
+    return reach.union(nothing).groupBy(TYPE, "event_month").agg(*counts)
 
 
 def active_customers(log: DataFrame, settings: Settings) -> DataFrame:
@@ -148,57 +153,67 @@ def type_overlap(log: DataFrame, types: Sequence[str]) -> DataFrame:
     )
 
 
-def _score_bin(predictions: DataFrame) -> Column:
-    """Equally wide bins, in which the most frequent scores also get a bin to themselves.
-
-    Dormant customers all have one score, and so large a tie must not be blurred by its neighbours.
-    """
-    frequent = (
-        _with_lane(predictions.where(is_probability()))
-        .groupBy("lane")
-        .agg(F.expr(f"approx_top_k({PROBABILITY}, {_LARGE_TIES}, {16 * _LARGE_TIES}) AS top"))
-        .selectExpr("inline(top)")
-        .groupBy("item")
-        .agg(F.sum("count").alias("n"))
-        .orderBy(F.desc("n"), "item")
-        .limit(_LARGE_TIES)
-    )
-    ties = (f"signum({PROBABILITY} - {number(row.item)})" for row in frequent.collect())
-    return F.expr(" + ".join([f"floor({PROBABILITY} * {_SCORE_BINS})", *ties]))
-
-
 def ranking_metrics(
     predictions: DataFrame, by: Sequence[str], roc_error: float = 0.004, pr_error: float = 0.008
 ) -> DataFrame:
     """ROC AUC and average precision of archived predictions, within the given errors, by group.
 
     Scores in one bin of a histogram count as tied. The histogram also shows how much that can
-    matter. If any group's scores are packed too tightly, the metrics are computed exactly instead.
+    matter. Where a group's scores are packed too tightly, only its worst bins are counted again,
+    more finely.
     """
     scored = metrics.usable_predictions(predictions, by)
-    bins = scored.groupBy(*by, _score_bin(predictions).alias("bin")).agg(
+    bins = _histogram(scored, by, F.floor(F.col(PROBABILITY) * _SCORE_BINS))
+    while True:
+        bins = settle(_assessed(bins, by, roc_error, pr_error))
+        coarse = bins.where("is_too_coarse").select(*by, "low", "high")
+        if coarse.isEmpty():
+            break
+        inside = join_on(predictions, sized(coarse), by, "inner").where(
+            F.col(PROBABILITY).between(F.col("low"), F.col("high")) & F.col(LABEL).isin(0, 1)
+        )
+        rows = inside.select(*by, CUSTOMER, PROBABILITY, LABEL, "low", "high").distinct()
+        finer = F.expr(f"floor(({PROBABILITY} - low) / (high - low) * {_SPLIT_INTO})")
+        split = _histogram(rows, by, F.struct("low", finer))
+        bins = bins.where("NOT is_too_coarse").select(*split.columns).union(split)
+    return metrics.areas_under_curves(bins, by).selectExpr(
+        *by,
+        "n_churned + n_active AS n_rows",
+        "roc_auc AS approx_roc_auc",
+        "IF(n_active > 0, pr_auc, NULL) AS approx_pr_auc",
+    )
+
+
+def _histogram(scored: DataFrame, by: Sequence[str], bin_key: Column) -> DataFrame:
+    bins = scored.groupBy(*by, bin_key.alias("bin")).agg(
         F.expr(f"count_if({LABEL} = 1) AS churned"),
         F.expr(f"count_if({LABEL} = 0) AS active"),
-        F.expr(f"min({PROBABILITY}) < max({PROBABILITY}) AS is_mixed"),
+        F.min(PROBABILITY).alias("low"),
+        F.max(PROBABILITY).alias("high"),
     )
-    best_first = Window.partitionBy(*by).orderBy(F.desc("bin"))
+    return bins.drop("bin")
+
+
+def _assessed(bins: DataFrame, by: Sequence[str], roc_error: float, pr_error: float) -> DataFrame:
+    """Add running counts, and `is_too_coarse` for the worst bins of groups that miss a bound."""
+    group = Window.partitionBy(*by)
+    best_first = group.orderBy(F.desc("low"))
     cumulative = bins.withColumns(
         {f"{n}_before": F.sum(n).over(best_first) - F.col(n) for n in ("churned", "active")}
+        | {f"{n}_total": F.sum(n).over(group) for n in ("churned", "active")}
     )
     # A bin's active rows may really lie all below its churners, or all above them.
     best = "try_divide(churned_before + churned, churned_before + churned + active_before)"
     worst = "(churned_before + 1) / (churned_before + 1 + active_before + active)"
-    is_close = f"""
-        sum(IF(is_mixed, churned / 2 * active, 0)) <= {roc_error}D * sum(churned) * sum(active) AND
-        sum(IF(is_mixed, churned * ({best} - {worst}), 0)) <= {pr_error}D * sum(churned)"""
-    measured = materialize(
-        metrics.areas_under_curves(cumulative, by, F.expr(is_close).alias("is_close"))
-    )
-    if not measured.where("NOT is_close").isEmpty():
-        measured = metrics.ranking_metrics(scored, by)
-    return measured.selectExpr(
-        *by,
-        "n_churned + n_active AS n_rows",
-        "roc_auc AS approx_roc_auc",
-        "IF(n_active > 0, pr_auc, NULL) AS approx_pr_auc",
+    doubts = {
+        "roc_doubt": f"active / active_total / 2 / {roc_error}D",
+        "pr_doubt": f"({best} - {worst}) / {pr_error}D",
+    }
+    matters = "low < high AND churned > 0 AND active_total > 0"
+    doubted = cumulative.selectExpr(
+        "*", *(f"IF({matters}, churned / churned_total * {d}, 0) {n}" for n, d in doubts.items())
     )
+    doubt = F.greatest(*doubts)
+    is_off = F.greatest(*(F.sum(name).over(group) for name in doubts)) > 1
+    is_worst = F.row_number().over(group.orderBy(doubt.desc(), "low")) <= _SPLIT_BINS
+    return doubted.withColumn("is_too_coarse", is_off & is_worst & (doubt > 0))

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import NotEnoughDataError
-from ebbwatch.functions.times import EPOCH, Instant, period_end, period_number
+from ebbwatch.functions.times import EPOCH, Instant, parse_instant, period_end, period_number
 from ebbwatch.schema import TIME
 from ebbwatch.settings import Settings
 
 
 @dataclass(frozen=True)
 class LogSpan:
-    """The first and last event time of a log (None if it is empty), and its number of events."""
+    """The first and last event time of a log, or None if it is empty."""
 
     first: datetime | None
     last: datetime | None
-    n_events: int
 
     def before_end(self, days: int) -> datetime | None:
         """The instant `days` days before the last event."""
@@ -29,7 +29,17 @@ class LogSpan:
 
 def log_span(log: DataFrame) -> LogSpan:
     """Measure the log. Snapshots then enter plans as constants, which reach the file scans."""
-    return LogSpan(*log.agg(F.min(TIME), F.max(TIME), F.count("*")).first())
+    return LogSpan(*log.agg(F.min(TIME), F.max(TIME)).first())
+
+
+def advance_span(progress: dict[str, Any], batch: DataFrame) -> LogSpan:
+    """Widen the span noted in a job's progress. Its `last` is the clock by which customers age."""
+    new = log_span(batch)
+    known = [parse_instant(time) for time in progress.get("span", [])]
+    times = [time for time in (*known, new.first, new.last) if time]
+    span = LogSpan(min(times, default=None), max(times, default=None))
+    progress["span"] = [time and time.isoformat() for time in (span.first, span.last)]
+    return span
 
 
 @dataclass(frozen=True)
@@ -54,6 +64,11 @@ class SnapshotGrid:
         """Consecutive snapshots of this grid, which keep their numbers."""
         return replace(self, numbers=self.numbers[part])
 
+    def until(self, time: datetime) -> SnapshotGrid:
+        """This grid from its first snapshot up to `time`, which may lie beyond its last."""
+        last = (time - self.origin) // timedelta(days=self.step_days)
+        return replace(self, numbers=range(self.numbers.start, last + 1))
+
     def time(self, number: int) -> datetime:
         """The time of one snapshot."""
         return self.origin + timedelta(days=self.step_days * number)

@@ -34,7 +34,7 @@ def clean_interactions(spark: SparkSession, data_dir: str, output: str | None =
     """Clean the raw export into the typed event table."""
     with as_csv_export(Warehouse(spark, data_dir).table("raw_export")) as export:
         output = output or scratch_path(spark, "interactions")
-        return ingest.clean_export(spark, export, output, multiline=True)
+        return ingest.clean_export(spark, export, output)
 
 
 CLEAN_INTERACTIONS_SQL = f"WITH {CLEANED_LOG} SELECT * FROM log"

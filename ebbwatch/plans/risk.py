@@ -99,11 +99,13 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_STABILITY_SQL = f"""WITH {RUNS},
 bands AS (
-    SELECT snapshot_time, band, count(*) AS n, avg(churn_probability) AS mean,
-           (count(*) FILTER (churn_probability >= band / 10
-               AND (churn_probability < (band + 1) / 10 OR band = 9)) + 0.5) / (n + 5) AS share
-    FROM (SELECT *, unnest(range(10)) AS band FROM valid) GROUP BY 1, 2)
-SELECT snapshot_time, max(n) AS n_customers, max(mean) AS mean_probability,
+    SELECT snapshot_time, band, count(*) AS n, count(*) - count(p) AS invalid, avg(p) AS mean,
+           (count(*) FILTER (CASE band WHEN 10 THEN p IS NULL WHEN 9 THEN p >= band / 10
+               ELSE p >= band / 10 AND p < (band + 1) / 10 END) + 0.5) / (n + 5.5) AS share
+    FROM (SELECT snapshot_time, CASE WHEN risk_bucket IS NOT NULL THEN churn_probability END AS p,
+                 unnest(range(11)) AS band FROM runs) GROUP BY 1, 2)
+SELECT snapshot_time, max(n) AS n_customers, max(invalid) AS n_invalid,
+       max(mean) AS mean_probability,
        sum((share - was) * ln(share / was)) AS stability_index
 FROM (SELECT *, lag(share) OVER (PARTITION BY band ORDER BY snapshot_time) AS was FROM bands)
 GROUP BY 1"""

@@ -160,21 +160,28 @@ inputs AS (
     ON COLUMNS(* EXCLUDE (snapshot_time, days_back, churn_label, external_customerkey))
     INTO NAME feature VALUE x)"""
 
-# Every customer's terms and score under every saved model at the end of `log`.
-MODEL_SCORES = f"""{STRONG}, {SPAN}, {snapshot(0)}, {INPUTS},
+# Every customer's terms and score under every saved model, at each of `snapshots`.
+SCORE_HISTORY = f"""{INPUTS},
 terms AS (
-    SELECT k.external_customerkey, fold_id, t.feature,
+    SELECT m.snapshot_time, m.external_customerkey, m.churn_label, fold_id, t.feature,
            weight * (coalesce(x, 0) - center) / coalesce(nullif(spread, 0), 1) AS term
-    FROM known k JOIN model_terms t ON true
+    FROM matrix m JOIN model_terms t ON true
     LEFT JOIN inputs i
-      ON i.external_customerkey = k.external_customerkey AND i.feature = t.feature),
+      ON i.snapshot_time = m.snapshot_time AND i.external_customerkey = m.external_customerkey
+     AND i.feature = t.feature),
 margins AS (
-    SELECT external_customerkey, fold_id, sum(term) AS margin FROM terms GROUP BY ALL),
-scores AS (
-    SELECT model_name, external_customerkey,
-           avg(1 / (1 + exp(sigmoid_a * (intercept + margin) + sigmoid_b))) AS churn_probability
+    SELECT * EXCLUDE (feature, term), list_sum(list(term ORDER BY feature)) AS margin
+    FROM terms GROUP BY ALL),
+history AS (
+    SELECT model_name, snapshot_time, external_customerkey, churn_label,
+           list_avg(list(1 / (1 + exp(sigmoid_a * (intercept + margin) + sigmoid_b))
+                         ORDER BY fold_id)) AS churn_probability
     FROM margins JOIN model_folds USING (fold_id) GROUP BY ALL)"""
 
+# The same at the end of `log`.
+MODEL_SCORES = f"""{STRONG}, {SPAN}, {snapshot(0)}, {SCORE_HISTORY},
+scores AS (SELECT model_name, external_customerkey, churn_probability FROM history)"""
+
 TYPE_GAPS = f"""{LOG},
 gaps AS (
     SELECT external_customerkey, interaction_type, event_time,

@@ -54,7 +54,7 @@ def read_interactions_csv(
     """The raw export as the CSV reader sees it after it has been written out as CSV."""
     output = output or scratch_path(spark, "export")
     write_csv(Warehouse(spark, data_dir).table("raw_export"), output)
-    return read_csv(spark, output, multiline=True)
+    return read_csv(spark, output)
 
 
 READ_INTERACTIONS_CSV_SQL = "SELECT nullif(COLUMNS(*), '') FROM raw_export"
@@ -75,7 +75,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
     """Save the champion model to another folder, and score every customer with that copy."""
     data = Warehouse(spark, data_dir)
     folder = output or scratch_path(spark, "model")
-    save_models(spark, folder, {DEFAULT_MODEL: load_model(spark, data_dir)})
+    save_models(spark, folder, {DEFAULT_MODEL: load_model(spark, data_dir)}, data.settings)
     current = features.features_at(data.log, data.span.last, data.settings)
     return score(current, load_model(spark, folder))
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbwatch.jobs import end_to_end, training
+from ebbwatch.jobs import datasets, end_to_end, training
 from ebbwatch.models import experiments
 from ebbwatch.models.logistic import BACKTEST_RECIPE, MAIN_RECIPE, coefficients
 from ebbwatch.models.matrix import model_matrix
@@ -15,7 +15,7 @@ from ebbwatch.operators.features import dataset_at
 from ebbwatch.operators.pooling import pooled_dataset
 from ebbwatch.operators.snapshots import require_snapshots
 from ebbwatch.runtime import local_frame, scratch_path
-from ebbwatch.sources.parquet import write_table
+from ebbwatch.sources.model_store import load_model
 from ebbwatch.sources.replay import as_csv_export
 from ebbwatch.sources.warehouse import Warehouse
 
@@ -61,7 +61,8 @@ def train_baseline_model(
     """Store the labelled dataset, train and save the plain baseline on it; return its summary."""
     data = Warehouse(spark, data_dir)
     folder = output or scratch_path(spark, "baseline")
-    write_table(dataset_at(data.log, data.snapshot, data.settings), f"{folder}/dataset.parquet")
+    dataset = dataset_at(data.log, data.snapshot, data.settings)
+    datasets.write_dataset(dataset, f"{folder}/dataset.parquet", data.snapshot, data.settings)
     run = training.train_baseline(spark, f"{folder}/dataset.parquet", f"{folder}/model")
     return _summary_row(
         spark,
@@ -71,6 +72,15 @@ def train_baseline_model(
     ).withColumnsRenamed({"roc_auc_test": "roc_auc", "pr_auc_test": "pr_auc"})
 
 
+def recalibrate_saved_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the champion with sigmoids fitted to recent churn; return old and new test scores."""
+    data, model = Warehouse(spark, data_dir), load_model(spark, data_dir)
+    folder = output or scratch_path(spark, "model")
+    return training.recalibrate(data.log, model, folder, data.settings)
+
+
 def raw_export_to_risk_lists(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -78,7 +88,7 @@ def raw_export_to_risk_lists(
     data = Warehouse(spark, data_dir)
     with as_csv_export(data.table("raw_export")) as export:
         folder = output or scratch_path(spark, "full-run")
-        return end_to_end.run_all(spark, export, folder, data.settings, multiline=True)
+        return end_to_end.run_all(spark, export, folder, data.settings)
 
 
 def fit_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from ebbwatch.errors import MissingInputError
-from ebbwatch.runtime import scratch_path
+from ebbwatch.runtime import shared_folder
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -68,13 +69,18 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def new_folder(spark: SparkSession, prefix: str) -> tuple[str, Callable[[], object]]:
+    """An unused path that starts with `prefix`, and a function that removes what is put there."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    return path, lambda: file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
-    """Make a new folder in the shared scratch space, and remove that folder afterwards."""
-    path = scratch_path(spark, name)
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    """Use a new folder in the shared scratch space, and remove that folder afterwards."""
+    path, remove = new_folder(spark, f"{shared_folder(spark)}/{name}")
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove()

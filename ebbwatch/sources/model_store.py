@@ -1,92 +1,99 @@
-"""Saved models: two small Parquet tables in one folder, which any tool can read.
+"""Saved models: two small Parquet tables, which any tool can read, and their settings.
 
 `model_folds` has a row per fold, with its model's name, its intercept and its sigmoid.
 `model_terms` has a row per fold and feature, in the order of the feature list.
+
+Every save is a new version in a `TableStore`. A warehouse folder, which has the two tables as plain
+`<name>.parquet`, can be read as well.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import DataCheckError, MissingInputError
+from ebbwatch.errors import MissingInputError
 from ebbwatch.models.model import ChurnModel, Fold, Term
 from ebbwatch.runtime import collect_at_most, local_frame
 from ebbwatch.settings import Settings
-from ebbwatch.sources.files import exists, read_json, require_path, write_json
+from ebbwatch.sources.files import require_path
+from ebbwatch.sources.store import TableStore
 
 DEFAULT_MODEL = "champion"
 
-_FOLDS = "model_folds.parquet"
-_FOLDS_SCHEMA = (
-    "fold_id bigint, model_name string, intercept double, sigmoid_a double, sigmoid_b double, "
-    "raw_inputs boolean, n_terms int"
-)
-_TERMS = "model_terms.parquet"
-_TERMS_SCHEMA = (
-    "fold_id bigint, feature_pos int, feature string, center double, spread double, weight double"
-)
-_SETTINGS = "settings.json"
+_FOLDS, _TERMS = "model_folds", "model_terms"
+_SCHEMAS = {
+    _FOLDS: (
+        "fold_id bigint, model_name string, intercept double, sigmoid_a double, sigmoid_b double, "
+        "raw_inputs boolean"
+    ),
+    _TERMS: (
+        "fold_id bigint, feature_pos int, feature string, center double, spread double, "
+        "weight double"
+    ),
+}
 _MAX_FOLDS = 1_000
 _MAX_TERMS = 100_000
 
 
-def save_models(spark: SparkSession, folder: str, models: Mapping[str, ChurnModel]) -> None:
-    """Replace the models in a folder.
+def save_models(
+    spark: SparkSession, folder: str, models: Mapping[str, ChurnModel], settings: Settings | None
+) -> None:
+    """Replace a folder's models, and the settings of their training, in one step.
 
-    Fold ids depend on the models, so the two tables of an interrupted save cannot be mistaken for
-    a matching pair.
+    Until then, and if the save is interrupted, readers get the earlier version.
     """
-    first_id = zlib.crc32(repr(models).encode()) * _MAX_FOLDS
     folds, terms = [], []
     for name, model in models.items():
         for fold in model.folds:
-            fold_id = first_id + len(folds)
+            fold_id = len(folds)
             numbers = (fold.intercept, fold.sigmoid_a, fold.sigmoid_b)
-            folds.append((fold_id, name, *numbers, model.raw_inputs, len(fold.terms)))
+            folds.append((fold_id, name, *numbers, model.raw_inputs))
             terms.extend((fold_id, place, *term) for place, term in enumerate(fold.terms, start=1))
-    for table, rows, schema in ((_TERMS, terms, _TERMS_SCHEMA), (_FOLDS, folds, _FOLDS_SCHEMA)):
-        frame = local_frame(spark, rows, schema).coalesce(1)
-        frame.write.mode("overwrite").parquet(f"{folder}/{table}")
+    store = TableStore(spark, folder)
+    for table, rows in ((_TERMS, terms), (_FOLDS, folds)):
+        store.write(table, local_frame(spark, rows, _SCHEMAS[table]).coalesce(1))
+    store.commit(settings=settings and asdict(settings))
 
 
 def load_model(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL) -> ChurnModel:
     """Load one model by name, or fail if it is not there."""
-    stored_folds = spark.read.schema(_FOLDS_SCHEMA).parquet(
-        require_path(spark, f"{folder}/{_FOLDS}", "saved model")
-    )
-    folds = collect_at_most(stored_folds.where(F.col("model_name") == name), _MAX_FOLDS, "folds")
-    if not folds:
+    models = load_models(spark, folder, name)
+    if not models:
         raise MissingInputError(f"No model named {name!r} in {folder}")
-    stored_terms = spark.read.schema(_TERMS_SCHEMA).parquet(
-        require_path(spark, f"{folder}/{_TERMS}", "feature list")
-    )
-    own_terms = stored_terms.where(F.col("fold_id").isin([fold.fold_id for fold in folds]))
+    return models[name]
+
+
+def load_models(spark: SparkSession, folder: str, *names: str) -> dict[str, ChurnModel]:
+    """Load the models that have one of these names, or all models."""
+    store = TableStore(spark, folder)
+    wanted = F.col("model_name").isin(*names) if names else F.lit(True)
+    folds = collect_at_most(_table(store, _FOLDS, "saved model").where(wanted), _MAX_FOLDS, "folds")
+    fold_ids = [fold.fold_id for fold in folds]
+    own_terms = _table(store, _TERMS, "feature list").where(F.col("fold_id").isin(fold_ids))
     terms = defaultdict(dict)
     for row in sorted(collect_at_most(own_terms, _MAX_TERMS, "model terms")):
         terms[row.fold_id][row.feature] = Term(row.feature, row.center, row.spread, row.weight)
-    if any(row.n_terms not in (None, len(terms[row.fold_id])) for row in folds):
-        raise DataCheckError(f"The model {name!r} in {folder} was not saved completely")
-    return ChurnModel(
-        folds=tuple(
-            Fold(row.intercept, tuple(terms[row.fold_id].values()), row.sigmoid_a, row.sigmoid_b)
-            for row in sorted(folds)
-        ),
-        raw_inputs=bool(folds[0].raw_inputs),
-    )
-
-
-def save_settings(spark: SparkSession, folder: str, settings: Settings) -> None:
-    """Record the settings under which a folder's models were trained."""
-    write_json(spark, f"{folder}/{_SETTINGS}", asdict(settings))
+    models: dict[str, ChurnModel] = {}
+    for row in sorted(folds):
+        fold = Fold(row.intercept, tuple(terms[row.fold_id].values()), row.sigmoid_a, row.sigmoid_b)
+        others = models.get(row.model_name, ChurnModel(())).folds
+        models[row.model_name] = ChurnModel((*others, fold), bool(row.raw_inputs))
+    return models
 
 
 def load_settings(spark: SparkSession, folder: str) -> Settings | None:
     """The settings that scoring must use for a folder's models, if they were recorded."""
-    path = f"{folder}/{_SETTINGS}"
-    return Settings(**read_json(spark, path)) if exists(spark, path) else None
+    recorded = TableStore(spark, folder).progress.get("settings")
+    return recorded and Settings(**recorded)
+
+
+def _table(store: TableStore, name: str, what: str) -> DataFrame:
+    if store.has(name):
+        return store.read(name)
+    path = require_path(store.spark, f"{store.folder}/{name}.parquet", what)
+    return store.spark.read.schema(_SCHEMAS[name]).parquet(path)

@@ -8,19 +8,25 @@ commit has changed nothing, and repeats the batch when it starts again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
 from ebbwatch.runtime import collect_at_most, local_frame
 from ebbwatch.sources import files
 
 MAX_FOLDERS = 128
+MAX_PATCHES = 24
+
+# For how many further commits a superseded folder stays readable.
+RETENTION_SETTING = "spark.ebbwatch.keepCommits"
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
+_PATCH = "patch"
 _MAX_PARTITIONS = 1_000_000
 
 
@@ -42,6 +48,8 @@ class TableStore:
         self.folder = folder
         self._version = 0
         self._tables: dict[str, dict[str, Any]] = {}
+        self._removers: dict[str, Callable[[], object]] = {}
+        self._last_used: dict[str, int] = {}
         self.progress: dict[str, Any] = {}
         if commits := files.list_names(spark, f"{folder}/commits"):
             latest = files.read_json(spark, f"{folder}/commits/{commits[-1]}")
@@ -68,9 +76,16 @@ class TableStore:
         if not self.has(name):
             return None
         folders = self._folders(name)
+        if _PATCH in folders:
+            return self._read_patched(name)
         keys = folders if partitions is None else folders.keys() & set(map(str, partitions))
         return self._read_folders(name, [path for key in sorted(keys) for path in folders[key]])
 
+    def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """The stored rows whose key occurs in `rows`; None if the table has never been written."""
+        keys = rows.select(*key).distinct()
+        return self.read(name).join(keys, list(key), "left_semi") if self.has(name) else None
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its new rows as read back."""
         folder = self._new_folder(name)
@@ -86,38 +101,57 @@ class TableStore:
         kept = {key: paths for key, paths in folders.items() if int(key) not in replaced}
         self._register(name, rows, kept | {key: [path] for key, path in written.items()})
 
-    def append_partitions(self, name: str, rows: DataFrame, partition: Column) -> DataFrame:
+    def append_partitions(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: Column,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """Add rows, and return them as read back.
 
-        A partition that has gathered many small folders is rewritten as one.
+        A partition that has gathered many small folders is rewritten as one, through `compact`.
         """
         written, folders = self._write_by_partition(name, rows, partition), self._folders(name)
         folders |= {key: [*folders.get(key, []), path] for key, path in written.items()}
         self._register(name, rows, folders)
         if scattered := [int(key) for key, paths in folders.items() if len(paths) > MAX_FOLDERS]:
-            self.write_partitions(name, self.read(name, scattered), partition)
+            self.write_partitions(name, compact(self.read(name, scattered)), partition)
         return self._read_folders(name, written.values())
 
-    def upsert(
-        self, name: str, changes: DataFrame, key: Sequence[str], partition: Column | None = None
-    ) -> None:
-        """Insert `changes`, replacing stored rows with the same key.
+    def upsert(self, name: str, changes: DataFrame, key: Sequence[str], partition: Column) -> None:
+        """Insert `changes`, replacing stored rows with the same key, by rewriting their partitions.
 
-        With a `partition` that follows from the key, only the partitions with changes are
-        rewritten. The changes themselves remain readable as the table `<name>_changes`.
+        The partition must follow from the key. The changes remain readable as `<name>_changes`.
         """
         changes = self.write(f"{name}_changes", changes)
-        touched = None if partition is None else partitions_of(changes, partition)
-        merged, stored = changes, self.read(name, touched)
+        merged, stored = changes, self.read(name, partitions_of(changes, partition))
         if stored is not None:
             merged = changes.unionByName(stored.join(changes, list(key), "left_anti"))
-        if partition is None:
-            self.write(name, merged)
-        else:
-            self.write_partitions(name, merged, partition)
+        self.write_partitions(name, merged, partition)
+
+    def patch(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace all rows of the keys in `changes`, writing only those; return them as read back.
+
+        This suits changes that are scattered over a table. Readers apply the patches, and every
+        `MAX_PATCHES` of them are folded in. A row that is null but for its key deletes that key.
+        """
+        if len(self._folders(name).get(_PATCH, [])) >= MAX_PATCHES:
+            self.write(name, self.read(name))
+        if not self.has(name):
+            return self.write(name, _without_deletions(changes, key))
+        folder, folders = self._new_folder(name), self._folders(name)
+        folders[_PATCH] = [*folders.get(_PATCH, []), folder]
+        numbered = changes.withColumn(_PATCH, F.lit(len(folders[_PATCH])))
+        numbered.write.parquet(f"{self.folder}/{folder}")
+        self._tables[name]["key"] = list(key)
+        return _without_deletions(self._read_folders(name, [folder]), key)
 
     def commit(self, **progress: Any) -> None:
-        """Make all writes since the last commit visible at once, along with the job's progress."""
+        """Make all writes since the last commit visible at once, along with the job's progress.
+
+        Folders that this very object wrote are removed once no retained commit uses them.
+        """
         self._version += 1
         self.progress.update(progress)
         content = {"version": self._version, "tables": self._tables, "progress": self.progress}
@@ -125,24 +159,39 @@ class TableStore:
         files.write_json(self.spark, draft, content)
         files.publish(self.spark, draft, f"{self.folder}/commits/{self._version:012d}.json")
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the latest commit no longer uses, for a retention policy to clear.
+        self._last_used |= dict.fromkeys(self._used_folders() & set(self._removers), self._version)
+        oldest = self._version - int(self.spark.conf.get(RETENTION_SETTING, "10"))
+        for folder in [folder for folder, used in self._last_used.items() if used < oldest]:
+            del self._last_used[folder]
+            self._removers.pop(folder)()
 
-        The store deletes nothing itself, because it cannot know who still reads an older commit.
-        """
-        unused = []
-        for name in self._tables:
-            used = {path.split("/")[1] for paths in self._folders(name).values() for path in paths}
-            for entry in files.list_names(self.spark, f"{self.folder}/{name}"):
-                if entry not in used and int(entry.split("-")[0]) <= self._version:
-                    unused.append(f"{self.folder}/{name}/{entry}")
-        return unused
+    def superseded_folders(self) -> list[str]:
+        """Folders that the latest commit no longer uses, such as those that earlier runs left."""
+        written = {
+            f"{name}/{entry}"
+            for name in self._tables
+            for entry in files.list_names(self.spark, f"{self.folder}/{name}")
+            if int(entry.split("-")[0]) <= self._version
+        }
+        return [f"{self.folder}/{folder}" for folder in sorted(written - self._used_folders())]
+
+    def _used_folders(self) -> set[str]:
+        listed = (paths for name in self._tables for paths in self._folders(name).values())
+        return {"/".join(path.split("/")[:2]) for paths in listed for path in paths}
 
     def _folders(self, name: str) -> dict[str, list[str]]:
         return self._tables[name]["folders"] if self.has(name) else {}
 
-    def _read_folders(self, name: str, paths: Collection[str]) -> DataFrame:
-        schema = self._tables[name]["schema"]
+    def _read_patched(self, name: str) -> DataFrame:
+        folders, key = self._folders(name), self._tables[name]["key"]
+        base = self._read_folders(name, folders[_WHOLE_TABLE])
+        patches = self._read_folders(name, folders[_PATCH], f"{_PATCH} int")
+        age = F.max(_PATCH).over(Window.partitionBy(*key)) - F.col(_PATCH)
+        newest = patches.withColumn(_PATCH, age).where(F.col(_PATCH) == 0).drop(_PATCH)
+        return _without_deletions(newest, key).unionByName(base.join(patches, key, "left_anti"))
+
+    def _read_folders(self, name: str, paths: Collection[str], *more_columns: str) -> DataFrame:
+        schema = ", ".join([self._tables[name]["schema"], *more_columns])
         if not paths:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
@@ -155,7 +204,15 @@ class TableStore:
         return {entry.removeprefix(f"{_PARTITION}="): f"{folder}/{entry}" for entry in entries}
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{self._version + 1}-{uuid.uuid4().hex}"
+        path, remove = files.new_folder(self.spark, f"{self.folder}/{name}/{self._version + 1}")
+        folder = path.removeprefix(f"{self.folder}/")
+        self._removers[folder], self._last_used[folder] = remove, self._version
+        return folder
 
     def _register(self, name: str, rows: DataFrame, folders: dict[str, list[str]]) -> None:
         self._tables[name] = {"schema": rows.schema.toNullable().toDDL(), "folders": folders}
+
+
+def _without_deletions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = [F.isnotnull(name) for name in changes.columns if name not in key]
+    return changes.where(F.array_contains(F.array(*values), True))

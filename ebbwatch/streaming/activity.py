@@ -23,30 +23,22 @@ def start_daily_activity(
 ) -> StreamingQuery:
     """Keep the events and exact distinct customers per date and type in `daily_activity`."""
     key = ["event_date", TYPE]
-    # Each event counts for its customer and, under a null customer, for the total. A streaming
-    # aggregation cannot count distinct values, but a changed row whose events all carry one batch's
-    # timestamp has been seen for the first time.
-    batch_time = F.col("batch_time")
-    sightings = (
-        log.select(date_of(TIME).alias("event_date"), TYPE, CUSTOMER)
-        .withColumn("batch_time", F.current_timestamp())
-        .withColumn(CUSTOMER, F.explode(F.array(CUSTOMER, F.lit(None))))
-        .groupBy(*key, CUSTOMER)
-        .agg(F.count("*").alias("n"), (F.min(batch_time) == F.max(batch_time)).alias("is_first"))
+    events = log.select(date_of(TIME).alias("event_date"), TYPE, CUSTOMER)
+    # A streaming aggregation cannot count distinct values, but it can count first sightings.
+    first_sightings = events.dropDuplicates().withColumn("is_sighting", F.lit(True))
+    counts = (
+        first_sightings.unionByName(events.withColumn("is_sighting", F.lit(False)))
+        .groupBy(*key)
+        .agg(
+            F.expr("count_if(NOT is_sighting) AS n_events"),
+            F.expr("count_if(is_sighting) AS n_customers"),
+        )
     )
 
     def apply(store: TableStore, changes: DataFrame) -> None:
-        parts = changes.selectExpr(
-            *key, "n AS n_events", f"bigint(is_first AND {CUSTOMER} IS NOT NULL) AS n_customers"
-        )
-        if store.has(DAILY_ACTIVITY):
-            parts = parts.unionByName(store.read(DAILY_ACTIVITY))
-        counts = parts.groupBy(*key).agg(
-            F.max("n_events").alias("n_events"), F.sum("n_customers").alias("n_customers")
-        )
-        store.write(DAILY_ACTIVITY, counts)
+        store.patch(DAILY_ACTIVITY, changes, key)
 
-    return start_into_store(sightings, folder, apply, interval)
+    return start_into_store(counts, folder, apply, interval)
 
 
 def start_trailing_windows(

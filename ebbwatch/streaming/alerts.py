@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.functions.risk import OUTREACH_BUCKETS, risk_bucket
-from ebbwatch.functions.times import EPOCH, days, instant, period_number
+from ebbwatch.functions.times import EPOCH, days, instant, parse_instant, period_number, within
 from ebbwatch.operators.events import strong_events
+from ebbwatch.operators.snapshots import advance_span
 from ebbwatch.schema import BUCKET, CUSTOMER, REQUIRED_COLUMNS, TIME
 from ebbwatch.settings import Settings
 from ebbwatch.sources.store import TableStore
-from ebbwatch.streaming.runner import advance_span, start_into_store
+from ebbwatch.streaming.runner import start_into_store
 
 ALERTS = "alerts"
 RETURNS = "returns"
@@ -56,16 +57,25 @@ def start_churn_alerts(
 ) -> StreamingQuery:
     """Keep one row in `alerts` for each silence that has lasted the horizon, open or ended.
 
-    The alerts follow from the stored spells and the log's clock after every batch. So they are
-    raised for customers who send nothing, and withdrawn when a late event fills the silence.
+    The alerts follow from the stored spells and the log's clock. So they are raised for customers
+    who send nothing, and withdrawn when a late event fills the silence. A batch writes only the
+    customers who are active in it, and those whose silence reaches the horizon during it.
     """
+    horizon, last = days(settings.horizon_days), F.col("last_strong_time")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        now = advance_span(store, batch).last
-        spells = store.write("spells", activity_spells(batch, settings, store.read("spells")))
-        alert_time = (F.col("last_strong_time") + days(settings.horizon_days)).alias("alert_time")
-        alerts = spells.select(CUSTOMER, "last_strong_time", alert_time, "returned_at")
-        store.write(ALERTS, alerts.where(F.col("alert_time") <= instant(now)))
+        before = instant(parse_instant(store.progress.get("span", [None])[-1]))
+        now = instant(advance_span(store.progress, batch).last)
+        affected = strong_events(batch, settings).select(CUSTOMER)
+        if store.has("spells"):
+            falling_due = store.read("spells").where(within(last, before - horizon, now - horizon))
+            affected = affected.union(falling_due.select(CUSTOMER))
+        earlier = store.read_matching("spells", affected, [CUSTOMER])
+        spells = store.patch("spells", activity_spells(batch, settings, earlier), [CUSTOMER])
+        # A spell that is not due gives a blank row, which withdraws its customer's stale alerts.
+        alert = F.struct(last, (last + horizon).alias("alert_time"), "returned_at")
+        alerts = spells.select(CUSTOMER, F.when(last + horizon <= now, alert).alias("alert"))
+        store.patch(ALERTS, alerts.select(CUSTOMER, "alert.*"), [CUSTOMER])
 
     events = log.select(*REQUIRED_COLUMNS)
     return start_into_store(events, folder, apply, interval, settings=settings)
@@ -96,6 +106,6 @@ def start_at_risk_returns(
 
     def apply(store: TableStore, changes: DataFrame) -> None:
         changed = store.write("newly_active", changes)
-        store.upsert(RETURNS, watch_list.join(changed, CUSTOMER), [CUSTOMER])
+        store.patch(RETURNS, watch_list.join(changed, CUSTOMER), [CUSTOMER])
 
     return start_into_store(active, folder, apply, interval, settings=settings, run=scored_at)

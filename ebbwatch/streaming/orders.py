@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.functions.numeric import floor_div
 from ebbwatch.functions.times import EPOCH, date_of, days, period_number
+from ebbwatch.operators.joins import look_up
 from ebbwatch.operators.sequences import FOLLOW_DAYS
 from ebbwatch.schema import CUSTOMER, REQUIRED_COLUMNS, TIME, TYPE
 from ebbwatch.settings import ORDER_TYPE
@@ -73,12 +74,12 @@ def _apply_batch(store: TableStore, batch: DataFrame, order_type: str, within_da
     )
     new_events = store.append_partitions("events", distinct_events, _partition())
 
-    # Both joins are between plain scans, so adaptive execution can split a busy customer's period.
+    # A busy customer's events are never shuffled by their key: `look_up` broadcasts their orders.
     orders = store.read("orders", partitions_of(new_events, _partition()))
-    parts = counts(new_events.join(orders, _KEY, "left"), 1, followed_by("orders"))
+    parts = counts(look_up(new_events, orders, _KEY), 1, followed_by("orders"))
     if earlier_events is not None:
         gained = followed_by("orders") - followed_by("orders_before")
-        late_credit = counts(earlier_events.join(changes, _KEY), 0, gained)
+        late_credit = counts(look_up(earlier_events, changes, _KEY, "inner"), 0, gained)
         parts = parts.unionByName(late_credit).unionByName(store.read(ORDER_FOLLOW))
     totals = parts.groupBy("event_date", TYPE).agg(
         F.sum("n_events").alias("n_events"), F.sum("n_followed").alias("n_followed")
@@ -106,6 +107,9 @@ def _merge_orders(store: TableStore, orders: DataFrame) -> tuple[DataFrame, set[
         .withColumn("orders", F.expr(merged))
         .where("orders IS DISTINCT FROM orders_before"),
     )
-    current = changes.drop("orders_before").unionByName(stored.join(changes, _KEY, "left_anti"))
+    changed = partitions_of(changes, _partition())
+    current = changes.drop("orders_before")
+    if store.has("orders"):
+        current = current.unionByName(store.read("orders", changed).join(changes, _KEY, "anti"))
     store.write_partitions("orders", current, _partition())
-    return changes, touched
+    return changes, changed

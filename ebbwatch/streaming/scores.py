@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.functions.risk import risk_bucket
@@ -10,10 +13,11 @@ from ebbwatch.functions.times import instant
 from ebbwatch.models.model import ChurnModel
 from ebbwatch.models.scoring import score
 from ebbwatch.operators.features import compact_tallies, features_from_tallies, tally
+from ebbwatch.operators.snapshots import advance_span
 from ebbwatch.schema import AMOUNT, BUCKET, CUSTOMER, PROBABILITY, REQUIRED_COLUMNS, SNAPSHOT
 from ebbwatch.settings import Settings
 from ebbwatch.sources.store import TableStore
-from ebbwatch.streaming.runner import advance_span, start_into_store
+from ebbwatch.streaming.runner import start_into_store
 
 SCORES = "scores"
 
@@ -29,15 +33,14 @@ def start_customer_scores(
 
     Everyone is scored again after each batch, because silence changes a score too. Earlier input is
     not read again: the state holds the longest window's strong events and totals of the rest.
+    A batch only adds its own tallies, and old ones are folded into the totals now and then.
     """
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        now = advance_span(store, batch).last
-        tallies = tally(batch, settings)
-        if store.has("tallies"):
-            tallies = tallies.unionByName(store.read("tallies"))
-        tallies = store.write("tallies", compact_tallies(tallies, now, settings))
-        scores = score(features_from_tallies(tallies, now, settings), model)
+        now = advance_span(store.progress, batch).last
+        compact = partial(compact_tallies, now=now, settings=settings)
+        store.append_partitions("tallies", compact(tally(batch, settings)), F.lit(0), compact)
+        scores = score(features_from_tallies(store.read("tallies"), now, settings), model)
         columns = [CUSTOMER, instant(now).alias(SNAPSHOT), PROBABILITY, risk_bucket().alias(BUCKET)]
         store.write(SCORES, scores.select(*columns))
 
