@@ -16,7 +16,7 @@ from ebbwatch.jobs import ingest
 from ebbwatch.operators import cleaning, uploads
 from ebbwatch.runtime import local_frame
 from ebbwatch.schema import LOG_COLUMNS, REQUIRED_COLUMNS
-from ebbwatch.sources.csv import read_uploads
+from ebbwatch.sources.csv import read_scores, read_uploads
 from ebbwatch.sources.parquet import read_log
 from tests.builders import BAD_AMOUNTS, BAD_TIMES, GOOD_AMOUNTS, UPLOADS, Event, at, frame_of
 from tests.compare import assert_rows, csv_records
@@ -152,3 +152,17 @@ def test_sanitize_keeps_types_and_text(spark):
     rows = [(None, math.nan, -math.inf, None), ("a", 1.5, 2.0, 3)]
     expected = local_frame(spark, [(None, 0.0, 0.0, 0), rows[1]], schema)
     assert_rows(cleaning.sanitize_numeric(local_frame(spark, rows, schema)), expected)
+
+
+def test_a_line_break_in_a_value_survives_extract_and_clean(spark, tmp_path):
+    order = Event("k", at("2024-01-01"), "order", channel='"two",\nlines', amount=6.31)
+    ingest.extract(frame_of(spark, "interactions", [order]), date(2024, 2, 1), f"{tmp_path}/csv")
+    cleaned = ingest.clean_export(spark, f"{tmp_path}/csv", f"{tmp_path}/log")
+    assert_rows(cleaned.select("channel", "amount"), [(order.channel, 6.31)])
+
+
+def test_one_large_score_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = ["external_customerkey,churn_probability", '"a,""b""",0.5', '5" screen,0.5']
+    (tmp_path / "scores.csv").write_text("\n".join(lines + [f"{'k' * 1000},0.5"] * 10_000))
+    scores = read_scores(spark, str(tmp_path / "scores.csv"))
+    assert scores.rdd.getNumPartitions() > 1 and scores.count() == 10_002

@@ -20,19 +20,19 @@ def test_single_steps_give_what_the_full_run_gives(spark, awkward_tables, tmp_pa
     export, log, features, dataset, model, scores, lists, new, whole = (tmp_path / n for n in names)
     commands = [
         ("extract", f"{awkward_tables}/interactions.parquet", export, "--run-date", "2025-01-01"),
-        ("clean", export, log, "--multiline", "--quarantine", tmp_path / "quarantine"),
+        ("clean", export, log, "--quarantine", tmp_path / "quarantine"),
         ("features", log, features),
         ("dataset", log, features, dataset),
         ("train", log, model, "--event-set", "messaging"),
         ("score", log, model, scores),
         ("risk-lists", scores, lists),
-        ("score-export", export, model, new, "--multiline"),
+        ("score-export", export, model, new, "--scores", tmp_path / "chosen"),
         ("clean", export, whole / "interactions.parquet", "--multiline"),
         ("run-all", export, whole, "--multiline", "--event-set", "messaging"),
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
 
-    assert csv_records(new / "scores") == csv_records(scores)
+    assert csv_records(tmp_path / "chosen") == csv_records(scores)
     ranking = [row[CUSTOMER] for row in csv_records(scores)]
     assert len(ranking) == len(set(ranking)) > 50
     for folder in (lists, whole / "lists"):

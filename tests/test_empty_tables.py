@@ -45,6 +45,7 @@ def test_summaries_keep_their_rows(spark, empty_tables, name):
         "approx_heavy_customers",
         "merge_resent_uploads",
         "upsert_current_risk",
+        "upsert_customer_activity",
         "restate_late_labels",
         "stream_churn_alerts",
     ],
@@ -55,7 +56,14 @@ def test_other_results_are_empty(spark, empty_tables, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["train_and_evaluate", "fit_logistic_elasticnet", "rolling_backtest", "pool_depth_sweep"],
+    [
+        "train_and_evaluate",
+        "fit_logistic_elasticnet",
+        "rolling_backtest",
+        "pool_depth_sweep",
+        "backtest_saved_models",
+        "serving_skew",
+    ],
 )
 def test_training_fails_clearly(spark, empty_tables, name):
     with pytest.raises(NotEnoughDataError):
@@ -65,3 +73,7 @@ def test_training_fails_clearly(spark, empty_tables, name):
 def test_penalty_sweep_reports_that_nothing_was_fitted(spark, empty_tables):
     report = all_plans()["regularization_sweep"](spark, empty_tables)
     assert_rows(report, [(exponent, 0, 0, None, None, None) for exponent in range(-5, 0)])
+
+
+def test_monthly_reach_keeps_its_grand_total(spark, empty_tables):
+    assert_rows(all_plans()["approx_monthly_reach"](spark, empty_tables), [(None, None, 0, 0)])

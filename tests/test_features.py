@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import MissingInputError, NotEnoughDataError
+from ebbwatch.errors import DataCheckError, MissingInputError, NotEnoughDataError, SettingsError
 from ebbwatch.jobs import datasets
 from ebbwatch.models.matrix import align_inputs, drop_constant_inputs, model_matrix
 from ebbwatch.operators import activity, features, labels
@@ -177,18 +177,43 @@ def test_backfill_completes_missing_snapshots_and_rebuilds_single_ones(spark, lo
 
     grid = SnapshotGrid.ending_at(day(210), 30, 5)
     whole = pooled_dataset(log, grid, Settings())
-    write_snapshots(whole.where(grid.number_of(F.col(SNAPSHOT)).isin(0, 2)), str(tmp_path))
-    interrupted = files()
+    half_written = whole.where(grid.number_of(F.col(SNAPSHOT)).isin(0, 2)).limit(5)
+    write_snapshots(half_written, str(tmp_path))
 
     assert_rows(datasets.backfill(log, str(tmp_path)), whole)
     complete = files()
     assert sorted(stored_snapshots(spark, str(tmp_path))) == grid.times
-    assert all(complete[name] == parts for name, parts in interrupted.items())
 
     assert_rows(datasets.backfill(log, str(tmp_path), rebuild=[day(120)]), whole)
     changed = [parts != complete[name] for name, parts in files().items()]
     assert changed == [False, True, False, False, False]
 
+    complete, late = files(), log.union(log_of(spark, [Event("late", day(200), "open")]))
+    assert_rows(datasets.backfill(late, str(tmp_path)), pooled_dataset(late, grid, Settings()))
+    changed = [parts != complete[name] for name, parts in files().items()]
+    assert changed == [False, False, False, True, True]
+
+
+def test_a_pooled_table_keeps_its_settings_and_its_calendar(spark, log, tmp_path):
+    datasets.backfill(log, str(tmp_path))
+    with pytest.raises(SettingsError, match="other settings"):
+        datasets.backfill(log, str(tmp_path), Settings(EVENT_SETS["messaging"]))
+    grown = log.union(log_of(spark, [Event("k", day(301), "open")]))
+    with pytest.raises(DataCheckError, match="calendar"):
+        datasets.backfill(grown, str(tmp_path))
+    longer = pooled_dataset(grown, SnapshotGrid.ending_at(day(240), 30, 6), Settings())
+    assert_rows(datasets.backfill(grown, str(tmp_path), keep_calendar=True), longer)
+    assert spark.read.parquet(str(tmp_path)).count() == longer.count()
+
+
+def test_labels_are_refused_before_they_mature_or_under_other_settings(log, tmp_path):
+    stored, output = str(tmp_path / "features"), str(tmp_path / "dataset")
+    datasets.store_features(log, stored, snapshot=day(241))
+    with pytest.raises(NotEnoughDataError, match="need a log that reaches"):
+        datasets.store_dataset(log, stored, output)
+    with pytest.raises(SettingsError, match="other settings"):
+        datasets.store_dataset(log, stored, output, Settings(["open"], horizon_days=7))
+
 
 def test_ready_made_event_sets_match_the_warehouse(spark, small_tables):
     stored = Warehouse(spark, small_tables).event_sets

@@ -18,7 +18,7 @@ from ebbwatch.settings import Settings
 from ebbwatch.sources import store as store_module
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.warehouse import Warehouse
-from tests.builders import UPLOADS, day, frame_of
+from tests.builders import UPLOADS, Event, day, frame_of, log_of
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import Interrupted, stop_at_commit
 
@@ -70,6 +70,26 @@ def test_appended_partitions_are_compacted(spark, tmp_path, monkeypatch):
     assert len(store.read("table", [1]).inputFiles()) == 1
 
 
+def test_patches_replace_and_delete_keys_in_bounded_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    earlier_run = TableStore(spark, str(tmp_path))
+    (inherited,) = earlier_run.write("table", entries(spark, (0, "a", 0)).coalesce(1)).inputFiles()
+    earlier_run.commit()
+    spark.conf.set(store_module.RETENTION_SETTING, "1")
+    try:
+        store = TableStore(spark, str(tmp_path))
+        for n in range(1, 10):
+            changes = entries(spark, (n, "a", n), (n, "b", None), (n - 2, None, None))
+            store.patch("table", changes, ["month"])
+            store.commit()
+            assert len(list((tmp_path / "table").iterdir())) <= 6
+    finally:
+        spark.conf.unset(store_module.RETENTION_SETTING)
+    expected = [(8, "a", 8), (8, "b", None), (9, "a", 9), (9, "b", None)]
+    assert_rows(TableStore(spark, str(tmp_path)).read("table"), expected)
+    assert_rows(spark.read.parquet(inherited), [(0, "a", 0)])
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit()
@@ -100,6 +120,50 @@ def test_activity_resumes_and_ignores_repeats(data, tmp_path):
         incremental.update_activity(data.log, str(tmp_path), Settings(strong_types=["open"]))
 
 
+def test_activity_takes_a_missed_load_and_refuses_a_split_one(spark, data, tmp_path):
+    def run(log):
+        return incremental.update_activity(log, str(tmp_path), data.settings)
+
+    missed = F.month("loaded_at") == 4
+    first_files = set(run(data.log.where(~missed)).inputFiles())
+    merged = run(data.log.where(missed))
+    assert_rows(merged, lifetime_activity(data.log, data.settings))
+    assert first_files < set(merged.inputFiles())
+    with pytest.raises(DataCheckError, match="same rows every time"):
+        run(log_of(spark, [Event("second part", day(0), "open")]))
+
+
+def test_a_late_run_takes_its_place_in_time(data, tmp_path):
+    archive = data.table("saved_scores")
+    runs = sorted(row[0] for row in archive.select(SNAPSHOT).distinct().collect())
+    on_time = archive.where(F.col(SNAPSHOT) != instant(runs[-2]))
+    incremental.update_current_risk(on_time, str(tmp_path))
+    merged = incremental.update_current_risk(archive, str(tmp_path))
+    assert_matches_sql(merged, data.folder, plan_sql("upsert_current_risk"))
+
+
+def test_a_resent_file_leaves_most_of_its_load_alone(spark, tmp_path):
+    def run(uploads):
+        return incremental.merge_uploads(frame_of(spark, "uploads", uploads), str(tmp_path))
+
+    body = UPLOADS[0][3]
+    first = set(run([(n, f"{n}.csv", day(0), body) for n in range(50)]).inputFiles())
+    second = run([(99, "7.csv", day(1), body)])
+    assert second.count() == 50 and len(first - set(second.inputFiles())) == 1 < len(first) / 10
+
+
+def test_labels_are_restated_from_new_loads_alone(spark, tmp_path):
+    def run(*events):
+        return incremental.restate_labels(log_of(spark, events), str(tmp_path))
+
+    assert run(Event("quiet", day(0), "open"), Event("new", day(120), "open")).isEmpty()
+    changed = run(
+        Event("quiet", day(100), "open", loaded_at=day(130)),
+        Event("new", day(5), "mail_sent", loaded_at=day(130)),
+    )
+    assert_rows(changed, [(day(90), "quiet", 1, 0), (day(90), "new", None, 0)])
+
+
 def test_current_risk_resumes_and_ignores_repeats(data, tmp_path):
     def run():
         return incremental.update_current_risk(data.table("saved_scores"), str(tmp_path))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import math
-import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -12,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import DataCheckError, MissingInputError, NotEnoughDataError, QualityGateError
+from ebbwatch.errors import MissingInputError, NotEnoughDataError, QualityGateError
 from ebbwatch.jobs import training as jobs
 from ebbwatch.models import table as table_module
 from ebbwatch.models.baseline import fit_baseline
@@ -21,7 +20,7 @@ from ebbwatch.models.logistic import BACKTEST_RECIPE, MAIN_RECIPE, FitRequest, R
 from ebbwatch.models.matrix import model_matrix
 from ebbwatch.models.model import ChurnModel, Fold, Term
 from ebbwatch.models.scoring import score
-from ebbwatch.models.splits import fold_number, stratified_split
+from ebbwatch.models.splits import stratified_split, with_folds
 from ebbwatch.models.table import TrainingTable
 from ebbwatch.models.trials import Trial, cell_number, run_calibrated
 from ebbwatch.operators.features import features_at
@@ -30,11 +29,12 @@ from ebbwatch.plans import evaluation, shared_sql, steps, training
 from ebbwatch.runtime import local_frame
 from ebbwatch.schema import CUSTOMER, LABEL, PROBABILITY, SNAPSHOT
 from ebbwatch.settings import Settings
-from ebbwatch.sources.model_store import load_model, save_models
+from ebbwatch.sources.model_store import load_model, load_settings, save_models
 from ebbwatch.sources.warehouse import Warehouse
 from tests.brute_force import Objective, average_precision, logistic, platt, roc_auc
 from tests.builders import Event, day, frame_of, log_of
 from tests.compare import assert_matches_sql, assert_rows, csv_records, sql_frame
+from tests.failures import Interrupted, stop_at_commit
 
 NOT_INPUTS = [SNAPSHOT, "days_back", CUSTOMER, LABEL, "total_revenue", "avg_order_value"]
 
@@ -141,6 +141,16 @@ def test_sigmoid_of_separable_and_of_constant_margins(spark):
     assert [row[3:] for row in sorted(result)] == [(None, None), pytest.approx(separable)]
 
 
+def test_sigmoids_of_very_many_groups(spark):
+    # Two rows get the targets 1/3 and 2/3, which a sigmoid can meet exactly.
+    pairs = spark.range(2 * 10_001).selectExpr(
+        "id DIV 2 AS run", f"id AS {CUSTOMER}", f"id % 2 AS {LABEL}", "id % 2 * 2D AS margin"
+    )
+    fitted = calibrate(pairs, ["run"]).toPandas()
+    assert len(fitted) == 10_001
+    assert np.allclose(fitted[["sigmoid_a", "sigmoid_b"]], [-math.log(2), math.log(2)])
+
+
 @pytest.mark.parametrize(("shift", "outlier"), [(1e6, 1e6), (0.0, -1e9)])
 def test_sigmoid_of_badly_scaled_margins(spark, shift, outlier):
     margins, labels = np.append(shift + np.arange(99) / 20, outlier), np.arange(100) % 7 // 4
@@ -173,12 +183,16 @@ def test_training_saves_a_calibrated_model_and_an_honest_summary(
     assert_rows(rescored, predictions.select(CUSTOMER, PROBABILITY))
 
 
-def test_test_labels_do_not_reach_the_model(spark, awkward_tables, tmp_path):
+def test_events_after_the_test_snapshot_do_not_reach_the_model(spark, awkward_tables, tmp_path):
     log = Warehouse(spark, awkward_tables).log
     after_test_snapshot = F.expr(f"event_time > TIMESTAMP_NTZ '{day(240)}'")
     kind = F.when(after_test_snapshot, "mail_sent").otherwise(F.col("interaction_type"))
     real = jobs.train(log, str(tmp_path / "real"))
     silenced = log.withColumn("interaction_type", kind).repartition(3)
+    flood = spark.range(1_100_000).selectExpr(
+        f"'guest' {CUSTOMER}", f"TIMESTAMP_NTZ '{day(250)}' event_time", "'' interaction_type"
+    )
+    silenced = silenced.unionByName(flood, allowMissingColumns=True)
     silent = jobs.train(silenced, str(tmp_path / "silent"))
     assert_rows(*(run.predictions.select(CUSTOMER, PROBABILITY) for run in (real, silent)))
     assert real.summary["roc_auc_test"] > 0.8
@@ -216,6 +230,9 @@ def test_baseline(spark, medium_tables, tmp_path):
     expected = best_metrics(dataset[~is_test], dataset[is_test], recipe)
     assert (summary.roc_auc, summary.pr_auc) == pytest.approx(expected, abs=0.002)
     assert load_model(spark, str(tmp_path / "model")).raw_inputs
+    assert load_settings(spark, str(tmp_path / "model")) == Settings()
+    reported = json.loads((tmp_path / "model" / "summary.json").read_text())["missing_values"]
+    assert reported == dict.fromkeys(dataset.columns[2:], 0)
 
 
 @pytest.mark.parametrize("plan", [training.rolling_backtest, training.pooled_backtest])
@@ -276,7 +293,7 @@ def test_event_sets_are_compared_as_if_run_one_by_one(spark, small_tables):
         assert row[6:] == pytest.approx(best_metrics(train, test), abs=0.002)
 
 
-def test_trials_survive_missing_and_nearly_missing_classes(spark):
+def test_trials_survive_missing_and_nearly_missing_classes(spark, caplog):
     labels = {0: [1] * 6, 1: [1] + [0] * 5, 2: [1, 1, 1, 0, 0, 0]}
     rows = [(c, n % 3, y, y + n / 100) for c, ys in labels.items() for n, y in enumerate(ys)]
     matrix = local_frame(spark, rows, f"cohort int, fold int, {LABEL} int, x double")
@@ -286,6 +303,7 @@ def test_trials_survive_missing_and_nearly_missing_classes(spark):
     assert no_model.model is None and no_model.roc_auc is None
     assert no_metrics.model and (no_metrics.roc_auc, no_metrics.pr_auc) == (None, None)
     assert len(barely.model.folds) == 2 and barely.roc_auc == 1.0
+    assert "4 could not be fitted and 2 could not be calibrated" in caplog.text
 
 
 def test_training_without_a_class_fails_clearly(spark, tmp_path):
@@ -318,12 +336,11 @@ def test_another_seed_draws_other_customers(spark):
     assert 100 < first.exceptAll(second).count() < 200
 
 
-@pytest.mark.parametrize(("max_customers", "slack"), [(1000, 1), (3_500_000, 4)])
-def test_folds_are_stratified(spark, max_customers, slack):
-    folded = labelled_customers(spark, 1000).withColumn("fold", fold_number(max_customers))
+def test_folds_are_stratified(spark):
+    folded = with_folds(labelled_customers(spark, 1000))
     sizes = folded.toPandas().groupby([LABEL, "fold"]).size().unstack()
     assert list(sizes.columns) == [0, 1, 2]
-    assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= slack
+    assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
 
 
 def test_saved_models_come_back_exactly(spark, tmp_path):
@@ -331,20 +348,21 @@ def test_saved_models_come_back_exactly(spark, tmp_path):
     models = {"one": ChurnModel((fold, Fold(0.5, ()))), "two": ChurnModel((fold,), raw_inputs=True)}
     with pytest.raises(MissingInputError, match="No saved model"):
         load_model(spark, str(tmp_path))
-    save_models(spark, str(tmp_path), models)
+    save_models(spark, str(tmp_path), models, Settings())
     assert {name: load_model(spark, str(tmp_path), name) for name in models} == models
     with pytest.raises(MissingInputError, match="champion"):
         load_model(spark, str(tmp_path))
 
 
-def test_a_half_saved_model_is_refused(spark, tmp_path):
-    for name, weight in [("old", 1.0), ("new", 2.0)]:
-        model = ChurnModel((Fold(0.0, (Term("x", 0.0, 1.0, weight),)),))
-        save_models(spark, str(tmp_path / name), {"champion": model})
-    for source, table in [("old", "model_folds.parquet"), ("new", "model_terms.parquet")]:
-        shutil.copytree(tmp_path / source / table, tmp_path / "mixed" / table)
-    with pytest.raises(DataCheckError, match="not saved completely"):
-        load_model(spark, str(tmp_path / "mixed"))
+def test_an_interrupted_save_leaves_the_old_model_with_its_settings(spark, tmp_path):
+    old, new = (ChurnModel((Fold(0.0, (Term("x", 0.0, 1.0, weight),)),)) for weight in (1.0, 2.0))
+    folder, settings = str(tmp_path), Settings(["open"], horizon_days=7)
+    save_models(spark, folder, {"champion": old}, settings)
+    with stop_at_commit(1), pytest.raises(Interrupted):
+        save_models(spark, folder, {"champion": new}, Settings())
+    assert (load_model(spark, folder), load_settings(spark, folder)) == (old, settings)
+    save_models(spark, folder, {"champion": new}, Settings())
+    assert (load_model(spark, folder), load_settings(spark, folder)) == (new, Settings())
 
 
 def test_inputs_are_trimmed_and_aligned(spark, awkward_tables):

@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import elapsed_days
-from ebbwatch.operators import ordering, sequences
+from ebbwatch.operators import joins, ordering, sequences
 from ebbwatch.operators.ordering import OrderedGroups, max_of, sum_of
 from ebbwatch.plans.catalog import all_plans, plan_sql
 from ebbwatch.runtime import local_frame
+from ebbwatch.operators.risk import rank_scores
 from ebbwatch.schema import CUSTOMER, TIME, TYPE
 from ebbwatch.settings import Settings
 from tests.builders import Event, at, day, log_of
@@ -150,3 +151,35 @@ def test_order_follow_includes_both_ends(spark):
     rates = sequences.order_follow_rate(log_of(spark, [*events, Event("k", day(7), "order")]))
     expected = [("week_before", 1, 1.0), ("same_instant", 2, 0.5), ("too_early", 1, None)]
     assert [tuple(row) for row in rates.collect()] == expected
+
+
+@pytest.mark.parametrize("copies", [1000, 200_000])
+def test_copies_of_a_row_are_ranked_alike_at_any_size(spark, copies):
+    scores = spark.range(copies).selectExpr(f"'k' {CUSTOMER}", "0.5D churn_probability", "7 extra")
+    by_key = ordering.ranked(scores, [], [F.col(CUSTOMER)], "risk_rank")
+    for numbered in (rank_scores(scores), by_key):
+        found = numbered.selectExpr("count(DISTINCT risk_rank)", "max(risk_rank)", "sum(extra)")
+        assert_rows(found, [(copies, copies, 7 * copies)])
+
+
+@pytest.mark.parametrize("q", [0.0, 0.5, 0.93])
+def test_a_quantile_from_buckets_is_exact(spark, q):
+    rows = skewed(spark).dropna(subset="key").selectExpr("key", "pow(value - 300, 3) / 7 AS value")
+    expected = rows.groupBy("key").agg(F.percentile("value", q))
+    assert_rows(ordering.exact_quantile(rows, ["key"], "value", q), expected.collect())
+
+
+def test_a_hot_key_stays_spread_when_a_table_is_too_large_to_broadcast(
+    spark, uncoalesced, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "heavy_key_count", lambda spark: 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = skewed(spark)
+        joined = joins.look_up(rows, rows.groupBy("key").count(), ["key"])
+        expected = rows.withColumn("count", F.count("*").over(Window.partitionBy("key")))
+        assert_rows(joined, expected)
+        assert largest_partition(joined) < N_ROWS / 5 < largest_partition(expected) / 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

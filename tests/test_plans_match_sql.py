@@ -6,6 +6,7 @@ import pytest
 
 from ebbwatch.plans.catalog import all_plans, plan_sql
 from tests.compare import assert_matches_sql
+from tests.executed import executed_plans
 
 STATED = [name for name in all_plans() if plan_sql(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -13,11 +14,8 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 @pytest.mark.parametrize("tables", ["awkward_tables", "small_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(spark, request, capsys, name, tables):
+def test_plan_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    result = all_plans()[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, plan_sql(name))
-
-    result.explain()
-    physical_plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan]
+    with executed_plans(spark) as plans:
+        assert_matches_sql(all_plans()[name](spark, data_dir), data_dir, plan_sql(name))
+    assert plans and not [name for name in UNSCALABLE_OPERATORS if name in "".join(plans)]

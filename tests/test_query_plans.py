@@ -8,9 +8,11 @@ import pytest
 
 from ebbwatch.models import matrix, scoring
 from ebbwatch.operators import activity, cleaning, features, labels, pooling, sequences, uploads
+from ebbwatch.plans.catalog import all_plans
 from ebbwatch.settings import EVENT_SETS, Settings
 from ebbwatch.sources.model_store import load_model
 from ebbwatch.sources.warehouse import Warehouse
+from tests.executed import executed_plans, scans_of
 
 JIT_LIMIT_BYTES = 8000
 WIDEST = Settings(strong_types=EVENT_SETS["all"])
@@ -69,3 +71,18 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, data, explain)
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) < JIT_LIMIT_BYTES
+
+
+@pytest.mark.parametrize("name", ["train_and_evaluate", "raw_export_to_risk_lists"])
+def test_the_main_jobs_read_the_log_twice(spark, small_tables, name):
+    with executed_plans(spark) as plans:
+        all_plans()[name](spark, small_tables).collect()
+    assert len(scans_of(plans, "interactions.parquet")) == 2
+
+
+def test_labels_read_only_the_strong_events_of_the_horizon(spark, small_tables):
+    with executed_plans(spark) as plans:
+        all_plans()["labelled_dataset"](spark, small_tables)
+    scan = scans_of(plans, "interactions.parquet")[-1]
+    for pushed in ("GreaterThan(event_time", "LessThanOrEqual(event_time", "In(interaction_type"):
+        assert pushed in scan

@@ -14,7 +14,7 @@ from ebbwatch.plans import estimates, evaluation, shared_sql
 from ebbwatch.schema import CUSTOMER, LABEL, PROBABILITY, TIME, TYPE
 from ebbwatch.settings import EVENT_SETS, Settings
 from tests.builders import Event, day, log_of
-from tests.compare import connect, sql_frame
+from tests.compare import assert_rows, connect, sql_frame
 
 
 @pytest.fixture(params=["awkward_tables", "medium_tables"])
@@ -138,3 +138,17 @@ def test_ranking_metrics_however_scores_are_distributed(spark, churn_cut, width)
     exact = metrics.ranking_metrics(scored, ["model"]).first()
     estimated = sketches.ranking_metrics(scored, ["model"]).first()
     assert estimated[2:] == pytest.approx((exact.roc_auc, exact.pr_auc), abs=0.002)
+
+
+def test_a_packed_group_leaves_the_estimates_of_others_alone(spark):
+    scored = spark.range(60_000).selectExpr("id", "rand(1) AS risk", "rand(99) AS luck")
+    scored = scored.selectExpr(
+        f"string(id) AS {CUSTOMER}",
+        "IF(id % 2 = 0, 'packed', 'wide') AS model",
+        f"IF(id % 2 = 0, 0.5 + risk * 1e-9, risk) AS {PROBABILITY}",
+        f"int(risk + luck > 1) AS {LABEL}",
+    )
+    wide = scored.where("model = 'wide'")
+    together = sketches.ranking_metrics(scored, ["model"]).where("model = 'wide'")
+    assert_rows(together, sketches.ranking_metrics(wide, ["model"]))
+    assert abs(together.first().approx_pr_auc - metrics.ranking_metrics(wide).first().pr_auc) > 1e-8

@@ -17,6 +17,7 @@ from ebbwatch.plans.catalog import all_plans, plan_sql
 from ebbwatch.plans.streams import stream_model_refresh
 from ebbwatch.schema import CUSTOMER, LABEL, LOG_COLUMNS
 from ebbwatch.settings import Settings
+from ebbwatch.sources.model_store import load_model, load_settings
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.warehouse import Warehouse
 from ebbwatch.streaming import activity, alerts, ingest, orders, refresh, scores
@@ -27,6 +28,7 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import stop_at_commit
 
 RECENCY_MODEL = ChurnModel((Fold(0.0, (Term("recency_days", 0.0, 100.0, 1.0),)),))
+FREQUENCY_MODEL = ChurnModel((Fold(0.0, (Term("n_events_last_90d", 0.0, 1.0, 1.0),)),))
 
 
 @pytest.fixture
@@ -60,6 +62,47 @@ def test_an_interrupted_batch_counts_once(feed, start, table, second_count, afte
     assert_rows(feed(start, table, click), [(day(0).date(), "click", 4, second_count)])
 
 
+@pytest.mark.parametrize("table", ["trailing_windows", "alerts", "returns", "scores"])
+def test_a_crash_and_a_restart_change_nothing(spark, feed, table):
+    listed = frame_of(spark, "saved_scores", [("k", 0.9, day(-1))])
+    # The calendar's snapshots nearest to these events are at midnight, 17 and 47 days after day 0.
+    start, expected = {
+        "trailing_windows": (
+            partial(activity.start_trailing_windows, settings=Settings(windows=[30])),
+            [(day(16.75), "k", 2, 1), (day(46.75), "k", 1, 1)],
+        ),
+        "alerts": (alerts.start_churn_alerts, [("k", day(0), day(30), day(40))]),
+        "returns": (
+            partial(alerts.start_at_risk_returns, scores=listed, scored_at=day(-1)),
+            [("k", "critical", day(0), 3)],
+        ),
+        "scores": (
+            partial(scores.start_customer_scores, model=FREQUENCY_MODEL),
+            [("k", day(40), 0.8, "high")],
+        ),
+    }[table]
+    feed(start, table, Event("k", day(0), "open"))
+    with stop_at_commit(1), pytest.raises(StreamingQueryException):
+        feed(start, table, Event("k", day(0), "open"), Event("k", day(40), "open"))
+    with stop_at_commit(1, after=True), pytest.raises(StreamingQueryException):
+        feed(start, table)
+    assert_rows(feed(start, table), expected)
+
+
+def test_a_small_batch_rewrites_no_stored_alerts(spark, feed):
+    run = partial(feed, alerts.start_churn_alerts, alerts.ALERTS)
+    before = set(run(*(Event(str(n), day(n), "open") for n in range(100))).inputFiles())
+    after = run(Event("0", day(100), "open"))
+    assert after.count() == 71 and before < set(after.inputFiles())
+    written = spark.read.parquet(*set(after.inputFiles()) - before)
+    assert_rows(written.select(CUSTOMER).distinct(), [("0",), ("70",)])
+
+
+def test_an_order_that_decides_nothing_rewrites_nothing(feed):
+    run = partial(feed, orders.start_order_follow, "orders", Event("k", day(1), "order"))
+    assert sorted(run().inputFiles()) == sorted(run().inputFiles())
+
+
 def test_alerts_are_raised_closed_and_withdrawn(feed):
     run = partial(feed, alerts.start_churn_alerts, alerts.ALERTS)
     assert run(Event("k", day(0), "open"), Event("clock", day(29), "mail_sent")).isEmpty()
@@ -118,6 +161,21 @@ def test_cleaning_picks_up_only_new_files(spark, tmp_path):
     assert_rows(cleaned.select(CUSTOMER), [("a",), ("b",)])
 
 
+def test_cleaning_resumes_after_a_file_that_stopped_it_is_mended(spark, tmp_path):
+    def run(header: str) -> None:
+        (tmp_path / "landing" / "b.csv").write_text(f"{header}\nb,2024-01-01,open,,,,")
+        ingest.start_cleaning(spark, f"{tmp_path}/landing", f"{tmp_path}/job").awaitTermination()
+
+    header = ",".join(LOG_COLUMNS)
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text(f"{header}\na,2024-01-01,open,,,,")
+    with pytest.raises(StreamingQueryException):
+        run(header.replace("shop", "ship"))
+    run(header)
+    cleaned = spark.read.parquet(f"{tmp_path}/job/{ingest.PROCESSED_TABLE}")
+    assert_rows(cleaned.select(CUSTOMER), [("a",), ("b",)])
+
+
 def test_refresh_publishes_versions_that_hold_up_on_unseen_labels(spark, small_tables, tmp_path):
     versions = stream_model_refresh(spark, small_tables, str(tmp_path)).orderBy("version").collect()
     assert [row.version for row in versions] == list(range(1, len(versions) + 1))
@@ -130,12 +188,20 @@ def test_refresh_publishes_versions_that_hold_up_on_unseen_labels(spark, small_t
     measured = ranking_metrics(scored).first()
     assert (measured.roc_auc, measured.pr_auc) == pytest.approx((newest.roc_auc, newest.pr_auc))
 
+    rival = f"{tmp_path}/models/{[row for row in versions if row.published][-2].version}"
+    measured = ranking_metrics(score(test, load_model(spark, rival), keep=[LABEL])).first()
+    assert measured.roc_auc == pytest.approx(newest.serving_roc_auc)
+    assert load_settings(spark, rival) == Settings()
+
 
 def test_refresh_waits_for_labels_and_withholds_weak_versions(spark, feed, tmp_path):
     policy = refresh.RefreshPolicy(min_roc_auc=1.0)
     start = partial(refresh.start_model_refresh, initial=RECENCY_MODEL, policy=policy)
     events = [event for event in awkward_events() if event.event_time]
     assert feed(start, refresh.VERSIONS, *(e for e in events if e.event_time < day(140))).isEmpty()
-    versions = feed(start, refresh.VERSIONS, *(e for e in events if e.event_time >= day(140)))
+    with stop_at_commit(1), pytest.raises(StreamingQueryException):
+        feed(start, refresh.VERSIONS, *(e for e in events if e.event_time >= day(140)))
+    versions = feed(start, refresh.VERSIONS)
+    assert sorted(row.version for row in versions.collect()) == [*range(1, versions.count() + 1)]
     assert versions.count() > 1 and versions.where("published").isEmpty()
     assert refresh.published_model(spark, str(tmp_path / "job")) is None
