@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import look_up, settle
+from ebbwatch.operators.joins import look_up
+from ebbwatch.runtime import settle
 
 
 def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:

@@ -16,16 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm.frames import (
-    DOCUMENT_KEY,
-    document_key,
-    fits_broadcast,
-    join_on,
-    settle,
-    sized,
-    text_or_empty,
-    whole_row,
-)
+from ebbwatch.llm.frames import DOCUMENT_KEY, document_key, text_or_empty, whole_row
+from ebbwatch.operators.joins import fits_broadcast, join_on, sized
+from ebbwatch.runtime import settle
 
 # English number words, and common units of money, length, mass, volume, time and ratio.
 NUMBER_WORDS = tuple(

@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import heavy_key_count, settle, text_or_empty, whole_row
+from ebbwatch.llm.frames import text_or_empty, whole_row
+from ebbwatch.operators.joins import heavy_key_count
+from ebbwatch.runtime import settle
 
 DIGEST = "text_sha256"
 

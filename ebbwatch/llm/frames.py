@@ -1,83 +1,15 @@
-"""Intermediate tables, joins that withstand frequent keys, and ways to identify a document."""
+"""Identifying documents, and carrying their columns through an operator."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
-
-from ebbwatch.runtime import shared_folder, shuffle_partitions
-from ebbwatch.sources.parquet import write_table
 
-BROADCAST_BYTES = 32 * 2**20
+from ebbwatch.operators.joins import join_on, sized
 
 # Ids may be null or repeated, so decisions about a document are tied to its text as well.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
-_ROW_OVERHEAD_BYTES = 40
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute `rows` into a new table in the shared folder, or in a `folder` made inside it.
-
-    The table outlives any executor. The shuffle files behind it are therefore released at once,
-    so that a job needs the disk space of its largest step and not of all its steps together.
-    """
-    spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return write_table(rows, path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a stored table takes at most `BROADCAST_BYTES` in memory."""
-    width = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("long")
-    for field in table.schema:
-        if not isinstance(field.dataType, NumericType | BooleanType):
-            width += F.zeroifnull(F.octet_length(table[field.name].cast("string")))
-    return table.agg(F.zeroifnull(F.sum(width))).first()[0] <= BROADCAST_BYTES
-
-
-def sized(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcasting if it is small enough. Else joins shuffle it."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
-def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same name, with null equal to null."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
-def heavy_key_count(spark: SparkSession) -> int:
-    """How many frequent keys to set apart, so that no other fills over an eighth of a task."""
-    return min(max(8 * shuffle_partitions(spark), 1024), 2**18)
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a stored table that has one short row per key, however frequent a key is.
-
-    A small table is broadcast. Of a large one, only the entries for a fixed number of the most
-    frequent keys are, and the rows with other keys are shuffled.
-    """
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
-    top = counts.orderBy(F.desc("_n"), *keys).limit(heavy_key_count(rows.sparkSession))
-    frequent = F.broadcast(settle(top.select(*keys)))
-    entries = F.broadcast(join_on(table, frequent, keys, "semi"))
-    hot = join_on(join_on(rows, frequent, keys, "semi"), entries, keys, how)
-    return hot.unionByName(join_on(join_on(rows, frequent, keys, "anti"), table, keys, how))
-
 
 def whole_row() -> Column:
     """All input columns as one struct `row`, where they cannot clash with working columns."""

@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.components import connected_components, rename
-from ebbwatch.llm.frames import DOCUMENT_KEY, look_up, pick_documents, settle
+from ebbwatch.llm.frames import DOCUMENT_KEY, pick_documents
 from ebbwatch.llm.prefix_tree import OrderedSets, PrefixTree
 from ebbwatch.llm.shingles import Similarity, linkable_classes, ordered_sets, set_classes, sketch
-from ebbwatch.runtime import shuffle_partitions
+from ebbwatch.operators.joins import look_up
+from ebbwatch.runtime import settle, shuffle_partitions
 from ebbwatch.sources.files import scratch_folder
 
 # A block is full with this many sets, or this many elements.

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm.frames import fits_broadcast, look_up, settle, text_or_empty, whole_row
+from ebbwatch.llm.frames import text_or_empty, whole_row
+from ebbwatch.operators.joins import fits_broadcast, look_up
+from ebbwatch.runtime import settle
 from ebbwatch.sources.files import scratch_folder
 
 # Lower-case phrases that point to a topic. A text belongs to the first topic with one in it.

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm.frames import settle, sized, text_or_empty
+from ebbwatch.llm.frames import text_or_empty
 from ebbwatch.llm.tokens import (
     Tokens,
     find,
@@ -38,7 +38,8 @@ from ebbwatch.llm.tokens import (
     split_words_and_marks,
     text_chunks,
 )
-from ebbwatch.runtime import shuffle_partitions
+from ebbwatch.operators.joins import sized
+from ebbwatch.runtime import settle, shuffle_partitions
 from ebbwatch.sources.files import scratch_folder
 
 # The training tokens behind one shard, and the tokens that one task scores against a shard.

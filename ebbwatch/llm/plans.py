@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.decontamination import mark_leaks
 from ebbwatch.llm.exact_dedup import mark_copies
-from ebbwatch.llm.frames import settle, text_or_empty
+from ebbwatch.llm.frames import text_or_empty
 from ebbwatch.llm.jaccard_join import similar_components
 from ebbwatch.llm.mixing import Axis, Mixture, keyword_topic, mark_sample, word_count
 from ebbwatch.llm.ngram_model import train_trigram_model
@@ -20,6 +20,7 @@ from ebbwatch.llm.sharding import shard_rows
 from ebbwatch.llm.shingles import Similarity
 from ebbwatch.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from ebbwatch.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from ebbwatch.runtime import settle
 from ebbwatch.sources.parquet import read_table
 
 N_SHARDS = 24

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import settle, sized, text_or_empty
+from ebbwatch.llm.frames import text_or_empty
+from ebbwatch.operators.joins import sized
+from ebbwatch.runtime import settle
 
 _SIDES = ("chosen", "rejected")
 _WORD_JOINER = "\N{WORD JOINER}"

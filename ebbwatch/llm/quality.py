@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm.frames import look_up, settle, sized, text_or_empty, whole_row
+from ebbwatch.llm.frames import text_or_empty, whole_row
 from ebbwatch.llm.ngram_model import TrigramModel, perplexities
+from ebbwatch.operators.joins import look_up, sized
 from ebbwatch.operators.ordering import describe
+from ebbwatch.runtime import settle
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
 from ebbwatch.functions.sql import identifier
-from ebbwatch.llm.frames import settle, whole_row
+from ebbwatch.llm.frames import whole_row
 from ebbwatch.operators.ordering import search_sorted
-from ebbwatch.runtime import shuffle_partitions
+from ebbwatch.runtime import settle, shuffle_partitions
 
 _MIN_PARTITIONS = 256
 _LEVELS_PER_STAGE = 3

@@ -26,14 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm.frames import (
-    DOCUMENT_KEY,
-    document_key,
-    look_up,
-    pick_documents,
-    settle,
-    text_or_empty,
-)
+from ebbwatch.llm.frames import DOCUMENT_KEY, document_key, pick_documents, text_or_empty
 from ebbwatch.llm.tokens import (
     extend_hash,
     hash_strings,
@@ -42,6 +35,8 @@ from ebbwatch.llm.tokens import (
     split_words,
     text_chunks,
 )
+from ebbwatch.operators.joins import look_up
+from ebbwatch.runtime import settle
 
 # The hash range that is counted, as a multiple of the share of a set that may be its own.
 _SCREENING_MARGIN = Fraction(3, 2)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import settle, sized, text_or_empty
+from ebbwatch.llm.frames import text_or_empty
 from ebbwatch.llm.tokens import (
     Tokens,
     extend_hash,
@@ -30,6 +30,8 @@ from ebbwatch.llm.tokens import (
     split_words_and_marks,
     text_chunks,
 )
+from ebbwatch.operators.joins import sized
+from ebbwatch.runtime import settle
 from ebbwatch.sources.files import scratch_folder
 
 _CLASSES = ("ordinary", "toxic")

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm.frames import look_up, settle
+from ebbwatch.operators.joins import look_up
+from ebbwatch.runtime import settle
 from ebbwatch.sources.files import scratch_folder
 
 ALLOW, BLOCK = "allow", "block"

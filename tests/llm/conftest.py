@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from ebbwatch.llm import frames
+from ebbwatch.operators import joins
 
 
 @pytest.fixture
 def no_broadcast(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every table count as too large to broadcast, as on a large corpus."""
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(frames, "heavy_key_count", lambda spark: 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "heavy_key_count", lambda spark: 2)
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

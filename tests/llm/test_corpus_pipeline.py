@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
-from ebbwatch.llm.frames import settle
 from ebbwatch.llm.plans import corpus_table
-from ebbwatch.runtime import local_frame
+from ebbwatch.runtime import local_frame, settle
 from tests.llm.corpus import odd_rows, prose, with_clashes
 
 
