@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from importlib import resources
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +16,8 @@ from pyspark.sql import SparkSession
 from ebbwatch.errors import MissingInputError
 from ebbwatch.runtime import shared_folder
 
+_PACKAGE_ARCHIVE = "ebbwatch-tasks.zip"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a path or URI."""
@@ -44,10 +49,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document. Timestamps are written as text."""
+    _write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
+def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -84,3 +93,19 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
         yield path
     finally:
         remove()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import ebbwatch on executors where it is not installed."""
+    if any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    content, pending = io.BytesIO(), [("ebbwatch", resources.files("ebbwatch"))]
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, entry in pending:
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    path = f"{shared_folder(spark)}/{_PACKAGE_ARCHIVE}"
+    _write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
