@@ -2,20 +2,24 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with `documents`,
 `labels` and `benchmark`. It works on all that the stage before it kept.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <output>
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.llm.decontamination import drop_leaks
 from ebbwatch.llm.jaccard_join import drop_similar
 from ebbwatch.llm.mixing import keyword_topic, sample, word_count
 from ebbwatch.llm.plans import N_SHARDS, balanced_mixture, corpus_table, toxicity_model
-from ebbwatch.llm.sharding import shard_rows
+from ebbwatch.llm.sharding import shard_rows, write_shards
 from ebbwatch.llm.shingles import Similarity
 from ebbwatch.llm.toxicity import drop_toxic
-from ebbwatch.runtime import settle
+from ebbwatch.runtime import create_session, settle
 from ebbwatch.sources.files import scratch_folder
 
 
@@ -64,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = settle(stage(spark, docs, sf_dir), folder)
         return settle(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder, which gets one subfolder per shard")
+    args = parser.parse_args()
+    write_shards(run(create_session(), args.corpus), args.output)
