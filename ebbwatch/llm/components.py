@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame, folder: str | None = None) -> DataFra
     """
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
-        ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        neighbours = ends.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("near"))
+        ends = F.explode(F.array("a", "b"))
+        neighbours = edges.withColumn("node", ends).withColumn("near", ends)
         order = F.xxhash64("near", F.lit(len(steps))) if len(steps) % 2 else F.col("near")
         names = neighbours.groupBy("node").agg(F.min_by("near", order).alias("component"))
         steps.append(settle(names, folder))

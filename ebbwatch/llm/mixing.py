@@ -148,14 +148,17 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
                 target = F.col(f"{level}_target")
                 factor = F.coalesce(F.try_divide(target, "sum"), F.lit(1.0))
                 miss = F.greatest("miss", F.abs(target - F.col("sum")))
-                cells = with_sums(cells, level, probability * F.col("tokens"))
-                cells = cells.withColumns({"rate": F.col("rate") * factor, "miss": miss}).drop("sum")
+                updates = {"rate": F.col("rate") * factor, "miss": miss}
+                summed = with_sums(cells, level, probability * F.col("tokens"))
+                cells = summed.withColumns(updates).drop("sum")
             cells = settle(cells, folder)
             if cells.agg(F.zeroifnull(F.max("miss"))).first()[0] <= mixture.tolerance * wanted:
                 break
         else:
             _log.warning("The mixture's targets were not all met in %d sweeps", mixture.max_sweeps)
-        return settle(cells.select(*levels, "tokens", F.round(probability, 12).alias("probability")))
+        # Rounding hides the order in which the sums were added up.
+        rounded = F.round(probability, 12).alias("probability")
+        return settle(cells.select(*levels, "tokens", rounded))
 
 
 def _with_target(

@@ -68,7 +68,7 @@ class PrefixTree:
                     pending.append((node.children, below[~ends], depth + len(label)))
 
     def _common_run(self, members: np.ndarray, depth: int) -> np.ndarray:
-        """The elements on which the sets agree from `depth` on, found by doubling the look-ahead."""
+        """The elements on which the sets agree from `depth` on, found in doubling strides."""
         ranks, starts = self._sets.ranks, self._sets.offsets[members] + depth
         longest = (self._sets.offsets[members + 1] - starts).min()
         length = longest if len(members) == 1 else 1

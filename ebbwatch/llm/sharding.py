@@ -40,7 +40,8 @@ def shard_rows(
     Shards differ by at most one row, the first ones being the larger. The result depends only on
     the rows and the arguments. Every row is placed, with nulls, repeated keys or as a repeat of
     another; an empty table gives no rows. Input columns named `shard` or `slot` are replaced.
-    `key` should tell most rows apart, since equal keys start in the same partition.
+    `key` should tell most rows apart, since equal keys start in the same partition. The keys are
+    counted before the rows are dealt, so `rows` must be the same each time it is read.
     """
     if n_shards < 1:
         raise SettingsError("There must be at least one shard")
@@ -80,8 +81,11 @@ def shard_rows(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard. Read in name order, a folder's files are in slot order."""
-    ordered = settle(sharded).repartitionByRange("shard", "slot")
+    """Write one folder per shard. Read in name order, a folder's files are in slot order.
+
+    `sharded` is read twice, so it should be a stored table. Fails if `path` exists.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -110,7 +114,7 @@ def communication_matrix(
         struct(partition, slice(sizes, 1, half) AS sizes, taken AS counts),
         struct(partition + half AS partition, slice(sizes, half + 1, {n_partitions}) AS sizes,
                zip_with(counts, taken, (due, gone) -> due - gone) AS counts)))"""
-    nodes = margins.select(F.lit(0).cast("long").alias("partition"), "sizes", quotas.alias("counts"))
+    nodes = margins.select(F.expr("0L AS partition"), "sizes", quotas.alias("counts"))
     for level in range((n_partitions - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(min(2**level, shuffle_partitions(nodes.sparkSession)))

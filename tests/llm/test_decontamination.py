@@ -66,6 +66,6 @@ def test_empty_tables(spark):
 
 
 def test_plan_flags_exactly_the_documents_that_contain_an_item(spark, medium_tables):
-    search = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
+    search = "FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
     flagged = plans.benchmark_leaks(spark, medium_tables).where("contaminated").toPandas()
     assert set(flagged.doc_id) == set(sql_frame(medium_tables, search).doc_id) != set()

@@ -51,8 +51,8 @@ def shingles(text: str | None) -> frozenset:
 def brute_force(rows: list[tuple]) -> tuple[list[tuple], set[tuple]]:
     """What `similar_components` and `similar_pairs` should return."""
     sets = [shingles(text) for _, text in rows]
-    pairs = combinations(range(len(rows)), 2)
-    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y) > 0]
     groups = [{n} for n in range(len(rows))]
     for a, b in links:
         for member in (merged := groups[a] | groups[b]):
@@ -92,7 +92,8 @@ def test_empty_table(spark):
 
 
 def test_plan_matches_its_sql(spark, medium_tables):
-    assert_matches_sql(plans.near_copies(spark, medium_tables), medium_tables, plans.NEAR_COPIES_SQL)
+    result = plans.near_copies(spark, medium_tables)
+    assert_matches_sql(result, medium_tables, plans.NEAR_COPIES_SQL)
 
 
 @settings(deadline=None, database=None)

@@ -11,7 +11,8 @@ OPENING = [("system", "Be brief."), ("user", "Hi 🍎")]
 
 
 def turns(spark, rows):
-    return with_clashes(local_frame(spark, rows, "conv_id long, turn int, role string, text string"))
+    schema = "conv_id long, turn int, role string, text string"
+    return with_clashes(local_frame(spark, rows, schema))
 
 
 def conversation(conv_id, messages):

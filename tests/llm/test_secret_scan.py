@@ -44,7 +44,8 @@ def test_findings(text, expected):
 
 
 @pytest.mark.parametrize(
-    "piece", ["a=", "a:b,", "a = a + a\n", 'pwd += "x1"\n', '\\"', "token   ", "<a>", "a=(", "a=b;("]
+    "piece",
+    ["a=", "a:b,", "a = a + a\n", 'pwd += "x1"\n', '\\"', "token   ", "<a>", "a=(", "a=b;("],
 )
 def test_hostile_texts_take_linear_time(piece):
     start = time.process_time()

@@ -85,8 +85,9 @@ def test_one_class_alone_teaches_nothing(spark):
 
 def test_held_out_accuracy_without_held_out_labels(spark, medium_tables, tmp_path):
     plans.corpus_table(spark, medium_tables).write.parquet(f"{tmp_path}/documents.parquet")
-    known = plans.corpus_table(spark, medium_tables, "labels").withColumn("out", plans.is_held_out())
-    misleading = known.selectExpr("doc_id", "IF(out, 1 - toxic, toxic) AS toxic")
+    known = plans.corpus_table(spark, medium_tables, "labels")
+    marked = known.withColumn("held_out", plans.is_held_out())
+    misleading = marked.selectExpr("doc_id", "IF(held_out, 1 - toxic, toxic) AS toxic")
     misleading.write.parquet(f"{tmp_path}/labels.parquet")
 
     scores = plans.toxicity_scores(spark, str(tmp_path)).toPandas()
