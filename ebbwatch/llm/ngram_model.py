@@ -10,7 +10,8 @@ join of a document's tokens with the shards answers all orders at once. Shards c
 running token count evenly. A frequent v thus spans many shards, among which u decides, and each of
 those gets a copy of v's bigram counts. Only per-word tables are broadcast.
 
-Tokens travel as compressed columns of word ids, a few bytes each, instead of as a row apiece.
+Tokens travel as compressed columns of word ids, a few bytes each, instead of as a row apiece. So do
+the shards' answers.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from ebbwatch.llm.tokens import (
     text_chunks,
 )
 from ebbwatch.operators.joins import sized
-from ebbwatch.runtime import settle, shuffle_partitions
+from ebbwatch.runtime import local_frame, settle, shuffle_partitions
 from ebbwatch.sources.files import scratch_folder
 
 # The training tokens behind one shard, and the tokens that one task scores against a shard.
@@ -144,35 +145,33 @@ def perplexities(texts: DataFrame, model: TrigramModel, waves: int = 4) -> DataF
     `key` is a well-mixed 64-bit hash, and rows with the same key have the same text. The texts are
     scored in `waves` equal parts, one after another, which divides the shuffle space needed.
     """
-    replicas = texts.sparkSession.sparkContext.broadcast(_replicas(texts, model.vocabulary))
-
-    def with_replicas(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("n", pa.array(replicas.value[batch["shard"].to_numpy()]))
-
-    numbers = texts.sparkSession.range(len(replicas.value)).toDF("shard")
-    vocabulary, smoothing = model.vocabulary, model.smoothing
+    spark, vocabulary, smoothing = texts.sparkSession, model.vocabulary, model.smoothing
+    n_buckets = shuffle_partitions(spark)
+    replicas = spark.sparkContext.broadcast(_replicas(texts, vocabulary))
+    copies = local_frame(spark, enumerate(replicas.value.tolist()), "shard long, n long")
+    shards = model.shards.join(sized(copies), "shard")
+    shards = shards.withColumn("replica", F.expr("explode(sequence(0L, n - 1))"))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             yield _requests(chunk, vocabulary.value, replicas.value)
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        return _losses(requests, shard, vocabulary.value, smoothing.value)
+        losses = _losses(requests, shard, vocabulary.value, smoothing.value)
+        buckets, members = _split_by((losses[0] >> 32) % n_buckets)
+        packed = [_pack(losses[:, of_bucket], np.int64) for of_bucket in members]
+        return pa.table({"bucket": buckets, "losses": pa.array(packed, pa.binary())})
 
-    with scratch_folder(texts.sparkSession, "perplexity") as folder:
-        copies = sized(settle(numbers.mapInArrow(with_replicas, "shard long, n long"), folder))
-        shards = model.shards.join(copies, "shard")
-        shards = shards.withColumn("replica", F.expr("explode(sequence(0L, n - 1))"))
+    with scratch_folder(spark, "perplexity") as folder:
         scored = [
             settle(
                 texts.where(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)
                 .mapInArrow(ask, "shard long, replica long, documents binary, trigrams binary")
                 .groupBy("shard", "replica")
                 .cogroup(shards.groupBy("shard", "replica"))
-                .applyInArrow(answer, "key long, loss long, n long")
-                .groupBy("key")
-                .agg(F.exp(F.sum("loss") / F.sum("n") / _UNITS_PER_NAT).alias("perplexity")),
+                .applyInArrow(answer, "bucket long, losses binary")
+                .groupBy("bucket")
+                .applyInArrow(_add_up_losses, "key long, perplexity double"),
                 folder,
             )
             for wave in range(waves)
@@ -248,7 +247,9 @@ def _spanning_bigrams(shards: DataFrame, vocabulary: Broadcast[Vocabulary]) -> D
     return partial_counts.groupBy("bigram", "first", "last").agg(F.sum("n").alias("n"))
 
 
-def _smoothing(shards: DataFrame, spanning: DataFrame, vocabulary: Broadcast[Vocabulary]) -> Smoothing:
+def _smoothing(
+    shards: DataFrame, spanning: DataFrame, vocabulary: Broadcast[Vocabulary]
+) -> Smoothing:
     """Tally over all shards how often each small count occurs, and how many v precede each word."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,7 +308,9 @@ def _replicas(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> np.ndarray
     return replicas
 
 
-def _requests(chunk: pa.RecordBatch, vocabulary: Vocabulary, replicas: np.ndarray) -> pa.RecordBatch:
+def _requests(
+    chunk: pa.RecordBatch, vocabulary: Vocabulary, replicas: np.ndarray
+) -> pa.RecordBatch:
     """The trigrams of some texts, in one row for each task that will look them up."""
     tokens = split_words_and_marks(chunk["text"])
     keys = np.repeat(chunk["key"].to_numpy(), tokens.lengths)
@@ -346,8 +349,8 @@ class _Order:
 
 def _losses(
     requests: pa.Table, shard: pa.Table, vocabulary: Vocabulary, smoothing: Smoothing
-) -> pa.Table:
-    """For each document, its tokens in one shard and the sum of their negative log-probability."""
+) -> np.ndarray:
+    """Three rows: the documents' keys, their losses in one shard, and their tokens in it."""
     trigrams, counts = _unpack_counts(shard["trigrams"][0].as_py() if len(shard) else None)
     borrowed = shard["borrowed"].combine_chunks().flatten().flatten()
     own = _bigrams(trigrams, vocabulary, spanning=False)
@@ -367,7 +370,17 @@ def _losses(
         loss = unknown_loss * (w == _UNKNOWN) - np.log(probability)[back]
         units = np.rint(loss * _UNITS_PER_NAT).astype(np.int64)
         answers.append(np.stack((keys, np.add.reduceat(units, offsets_of(lengths)[:-1]), lengths)))
-    return pa.table(list(np.hstack(answers)), ["key", "loss", "n"])
+    return np.hstack(answers)
+
+
+def _add_up_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The perplexities of one bucket of documents, from all shards' answers."""
+    totals = np.empty((3, 0), np.int64)
+    for batch in batches:
+        answers = (_unpack(packed, 3, np.int64) for packed in batch["losses"].to_pylist())
+        totals = _sum_by_key(*np.hstack([totals, *answers]))
+    keys, loss, n_tokens = totals
+    yield pa.record_batch({"key": keys, "perplexity": np.exp(loss / n_tokens / _UNITS_PER_NAT)})
 
 
 def _split_by(labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -386,8 +399,8 @@ def _sum_by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
 
 def _pack(columns: Sequence[np.ndarray], kind: type) -> bytes:
     """Integer columns of one length, compressed with like bytes next to each other."""
-    cells = np.array(columns, kind).view(np.uint8).reshape(len(columns), -1, np.dtype(kind).itemsize)
-    planes = cells.transpose(0, 2, 1).tobytes()
+    cells = np.ascontiguousarray(columns, kind)
+    planes = cells.view(np.uint8).reshape(*cells.shape, cells.itemsize).transpose(0, 2, 1).tobytes()
     return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
 
