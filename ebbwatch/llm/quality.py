@@ -9,7 +9,7 @@ from ebbwatch.errors import SettingsError
 from ebbwatch.llm.frames import text_or_empty, whole_row
 from ebbwatch.llm.ngram_model import TrigramModel, perplexities
 from ebbwatch.operators.joins import look_up, sized
-from ebbwatch.operators.ordering import describe
+from ebbwatch.operators.ordering import exact_quantile
 from ebbwatch.runtime import settle
 
 
@@ -48,7 +48,7 @@ def _judged(docs: DataFrame, model: TrigramModel, quantile: float) -> DataFrame:
     scored = settle(docs.select(_key(), "doc_id", "lang").join(sized(scores), "key", "left"))
     # Hashed, a null language is a group like any other.
     scored = scored.withColumn("language", F.xxhash64(F.isnull("lang"), "lang"))
-    limits = describe(scored, ["language"], "perplexity", {"max_perplexity": quantile})
-    judged = look_up(scored, settle(limits.select("language", "max_perplexity")), ["language"])
+    limits = exact_quantile(scored, ["language"], "perplexity", quantile)
+    judged = look_up(scored, settle(limits.toDF("language", "max_perplexity")), ["language"])
     kept = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False))
     return judged.withColumn("kept", kept).drop("language")
