@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import text_or_empty, whole_row
+from ebbwatch.llm.frames import prepare_python_tasks, text_or_empty, whole_row
 from ebbwatch.operators.joins import heavy_key_count
 from ebbwatch.runtime import settle
 
@@ -81,6 +81,7 @@ def frequent_winners(rows: DataFrame, counters: int | None = None) -> DataFrame:
     Misra-Gries summaries merge by adding their counters and keeping the largest (Agarwal et al.,
     2012), so there are at most `counters` candidates, and no frequent digest is missed.
     """
+    prepare_python_tasks(rows.sparkSession)
     counters = counters or heavy_key_count(rows.sparkSession)
     candidates = (
         rows.select(DIGEST, F.lit(1).cast("long").alias("n"))

@@ -1,15 +1,28 @@
-"""Identifying documents, and carrying their columns through an operator."""
+"""What the operators share: identifying documents, and carrying their columns through."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.joins import join_on, sized
+from ebbwatch.sources.files import ship_package
 
 # Ids may be null or repeated, so decisions about a document are tied to its text as well.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Let executors import this package, and hand it texts in small batches unless told otherwise.
+
+    Arrow batches lie outside the heap, once in the JVM and once in Python.
+    """
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "6m")
+
 
 def whole_row() -> Column:
     """All input columns as one struct `row`, where they cannot clash with working columns."""

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm.frames import text_or_empty
+from ebbwatch.llm.frames import prepare_python_tasks, text_or_empty
 from ebbwatch.llm.tokens import (
     Tokens,
     find,
@@ -123,9 +123,10 @@ def train_trigram_model(trusted: DataFrame, vocabulary_size: int = 200_000) -> T
     """
     if not 0 < vocabulary_size < _ID_MASK:
         raise SettingsError(f"The vocabulary can hold from 1 to {_ID_MASK - 1} words")
-    context = trusted.sparkSession.sparkContext
+    spark, context = trusted.sparkSession, trusted.sparkSession.sparkContext
+    prepare_python_tasks(spark)
     texts = trusted.select(text_or_empty().alias("text"))
-    with scratch_folder(trusted.sparkSession, "trigrams") as folder:
+    with scratch_folder(spark, "trigrams") as folder:
         vocabulary = context.broadcast(_vocabulary(texts, vocabulary_size, folder))
         shards = settle(_count_trigrams(texts, vocabulary), folder)
         spanning = settle(_spanning_bigrams(shards, vocabulary), folder)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ebbwatch.llm.assignments import Constant, assignments
-from ebbwatch.llm.frames import text_or_empty
+from ebbwatch.llm.frames import prepare_python_tasks, text_or_empty
 
 # For each kind: its pattern, the group that holds the secret, and the secret's least length.
 _PATTERNS = {
@@ -84,7 +84,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     names. Null and empty texts have no findings. Rows are scanned one by one, without a shuffle, so
     repeated rows and empty tables need no rule. An input column named `secrets` is replaced.
     """
-    return docs.withColumn("secrets", _secrets(min_score))
+    return docs.withColumn("secrets", _secrets(docs, min_score))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = 0.5) -> DataFrame:
@@ -100,11 +100,11 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = 0
         return F.array_join(F.array_append(done.pieces, F.substr("text", done.end + 1)), mask)
 
     nothing = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("end"))
-    redacted = F.aggregate(_secrets(min_score), nothing, extend, finish)
+    redacted = F.aggregate(_secrets(docs, min_score), nothing, extend, finish)
     return docs.withColumn("text", F.when(F.isnotnull("text"), redacted))
 
 
-def _secrets(min_score: float) -> Column:
+def _secrets(docs: DataFrame, min_score: float) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
         promising = pc.match_substring_regex(texts, _WORTH_SCANNING).to_pylist()
         found = [
@@ -113,6 +113,7 @@ def _secrets(min_score: float) -> Column:
         ]
         return pa.array(found, _FINDINGS)
 
+    prepare_python_tasks(docs.sparkSession)
     return F.arrow_udf(scan, from_arrow_type(_FINDINGS))(text_or_empty())
 
 

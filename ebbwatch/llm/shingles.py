@@ -26,7 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm.frames import DOCUMENT_KEY, document_key, pick_documents, text_or_empty
+from ebbwatch.llm.frames import (
+    DOCUMENT_KEY,
+    document_key,
+    pick_documents,
+    prepare_python_tasks,
+    text_or_empty,
+)
 from ebbwatch.llm.tokens import (
     extend_hash,
     hash_strings,
@@ -164,6 +170,7 @@ def ordered_sets(
 
 def _shingled(texts: DataFrame, words: int, share: Fraction | int) -> DataFrame:
     """Replace `text` by its set's `digest`, `size`, and `shingles` in a share of the hash range."""
+    prepare_python_tasks(texts.sparkSession)
     kept = texts.drop("text").schema.toDDL()
     task = partial(_shingle_batches, words=words, last=max(int(share * 2**64) - 1, 0) - 2**63)
     return texts.mapInArrow(task, f"{kept}, digest binary, size long, shingles array<long>")
