@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import text_or_empty
+from ebbwatch.llm.frames import prepare_python_tasks, text_or_empty
 from ebbwatch.llm.tokens import (
     Tokens,
     extend_hash,
@@ -109,13 +110,12 @@ def train_toxicity(
     Null labels and null ids are no examples, repeated rows count once, and a document with both
     labels is toxic. Without examples of both classes, the model scores every text 0.
     """
+    prepare_python_tasks(docs.sparkSession)
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
         known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
         known = settle(known.join(docs.select("doc_id"), "doc_id", "semi"), folder)
-        ordinary, toxic = (
-            known.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
-            for label in (0, 1)
-        )
+        shuffled = (known.where(f"label = {n}").orderBy(F.xxhash64("doc_id")) for n in (0, 1))
+        ordinary, toxic = (of_class.limit(training.max_examples) for of_class in shuffled)
         chosen = sized(settle(ordinary.union(toxic), folder))
         texts = docs.select("doc_id", text_or_empty().alias("text"))
         examples = settle(texts.join(chosen, "doc_id").distinct(), folder)
@@ -155,6 +155,7 @@ def _score(fit: Column, model: ToxicityModel) -> Column:
 
 
 def _log_likelihoods(model: ToxicityModel, docs: DataFrame) -> Column:
+    prepare_python_tasks(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def of_texts(texts: pa.Array) -> pa.Array:
@@ -185,75 +186,37 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _estimate(examples: DataFrame, training: Training, folder: str) -> ToxicityModel:
-    """Count the three levels in Spark, and collect their bounded tables.
-
-    A pair counts once for each distinct history, so copied passages do not inflate it.
-    """
-    texts = examples.selectExpr("text", "int(label) AS label", "hash(doc_id) AS doc")
-    schema = "previous long, word long, stem long, history int, label int, doc int"
-    histories = [
-        F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES)
-    ]
-    spread = [F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")]
-    pairs = (
-        texts.mapInArrow(_occurrences, schema)
-        .groupBy("previous", "word", "stem", "history", "label")
-        .agg(F.min("doc").alias("first_doc"), F.min("doc").alias("last_doc"))
-        .groupBy("previous", "word", "stem")
-        .agg(*histories, *spread)
-    )
-    pairs = settle(pairs, folder)
+    """Count pairs, words and stems in Spark, and collect a bounded table of each."""
+    pairs = settle(_count_pairs(examples), folder)
     telling = _is_telling(_totals(pairs, F.col), training)
-
-    def kept(name: str) -> Column:
-        discounted = F.greatest(F.col(name) - _DISCOUNT, F.lit(0.0))
-        return F.when(F.col("is_kept"), discounted).otherwise(0.0)
-
-    def continued(name: str) -> Column:
-        return F.when(F.col("is_kept"), F.least(name, F.lit(1))).otherwise(F.col(name))
+    pairs = pairs.withColumn("is_kept", telling)
+    words = settle(_count_words(pairs, telling), folder)
+    stems = words.groupBy("stem").agg(*_sums(_passed_down), *_span()).withColumn("is_kept", telling)
+    collect = partial(_most_frequent, limit=training.max_entries)
 
     # A pair keeps its counts only if its second word does not explain them on its own.
-    plain = [F.sum(name).alias(name) for name in _CLASSES]
-    rest = [F.sum(continued(name)).alias(f"{name}_rest") for name in _CLASSES]
-    words = pairs.withColumn("is_kept", telling).groupBy("word", "stem").agg(*plain, *rest, *spread)
-    words = words.withColumn("is_kept", telling).withColumns(
-        {name: F.expr(f"IF(is_kept, {name}, {name}_rest)") for name in _CLASSES}
-    )
-    words = settle(words, folder)
-    kept_pairs = pairs.where(telling).join(words.where("is_kept"), "word", "anti")
-    contexts = pairs.join(sized(settle(kept_pairs.select("previous"), folder)), "previous", "semi")
-    contexts = contexts.groupBy("previous").agg(*(F.sum(n).alias(f"{n}_all") for n in _CLASSES))
-    kept_pairs = kept_pairs.join(contexts, "previous").withColumn("is_kept", F.lit(True))
-    stems = words.groupBy("stem").agg(*(F.sum(continued(n)).alias(n) for n in _CLASSES), *spread)
-    kept_stems = stems.withColumn("is_kept", telling).where("is_kept")
-
-    def collect(rows: DataFrame, keys: list[str], *values: Column) -> list[np.ndarray]:
-        """The most frequent rows, as one array for each key and one matrix of the values."""
-        top = rows.orderBy(F.desc("is_kept"), F.expr("ordinary + toxic").desc(), *keys)
-        named = [value.cast("double").alias(f"v{at}") for at, value in enumerate(values)]
-        table = top.limit(training.max_entries).select(*keys, *named).toArrow()
-        columns = [column.to_numpy() for column in table.columns]
-        return [*columns[: len(keys)], np.column_stack(columns[len(keys) :])]
-
-    shares = [kept(name) / F.greatest(f"{name}_all", F.lit(1)) for name in _CLASSES]
-    previous, second, pair_shares = collect(kept_pairs, ["previous", "word"], *shares)
+    own_pairs = settle(pairs.where("is_kept").join(words.where("is_kept"), "word", "anti"), folder)
+    contexts = pairs.join(sized(own_pairs), "previous", "semi").groupBy("previous")
+    own_pairs = own_pairs.join(contexts.agg(*_sums(F.col, "_all")), "previous")
+    shares = [_own(name) / F.greatest(f"{name}_all", F.lit(1)) for name in _CLASSES]
+    previous, second, pair_shares = collect(own_pairs, ["previous", "word"], shares)
     heads, head_of = np.unique(previous, return_inverse=True)
     pair_backoff = np.ones((len(heads), 2))
     np.subtract.at(pair_backoff, head_of, pair_shares)
 
-    word_keys, word_counts = collect(words.where("is_kept"), ["word"], *map(kept, _CLASSES))
+    own, pooled = [_own(name) for name in _CLASSES], F.expr("ordinary + toxic")
+    word_keys, word_counts = collect(words.where("is_kept"), ["word"], own)
     word_shares = word_counts / _totals(words, F.col)
     word_backoff = 1 - word_shares.sum(axis=0)
 
-    stem_totals = _totals(words, continued)
-    pooled = F.expr("ordinary + toxic")
-    stem_keys, stem_counts = collect(kept_stems, ["stem"], *map(kept, _CLASSES), pooled)
-    stem_shares = stem_counts[:, :2] / stem_totals
+    backed_off = _totals(words, _passed_down)
+    stem_keys, stem_counts = collect(stems.where("is_kept"), ["stem"], [*own, pooled])
+    stem_shares = stem_counts[:, :2] / backed_off
     stem_backoff = 1 - stem_shares.sum(axis=0)
-    stem_lifts = stem_shares * stem_totals.sum() / stem_counts[:, 2:] + stem_backoff
+    stem_lifts = stem_shares * backed_off.sum() / stem_counts[:, 2:] + stem_backoff
 
-    vocabulary, counts = collect(words, ["word"], continued("ordinary") + continued("toxic"))
-    shared = (counts - _DISCOUNT) / stem_totals.sum()
+    vocabulary, counts = collect(words, ["word"], [sum(map(_passed_down, _CLASSES))])
+    shared = (counts - _DISCOUNT) / backed_off.sum()
     unseen = (1 - shared.sum()) / _POSSIBLE_WORDS
     return ToxicityModel(
         pairs=_table(extend_hash(previous, second), pair_shares, 0.0),
@@ -265,6 +228,58 @@ def _estimate(examples: DataFrame, training: Training, folder: str) -> ToxicityM
     )
 
 
+def _count_pairs(examples: DataFrame) -> DataFrame:
+    """Each word pair's count in either class, and the span of the documents that it comes from.
+
+    A pair counts once for each distinct history, so copied passages do not inflate it.
+    """
+    texts = examples.selectExpr("text", "int(label) AS label", "hash(doc_id) AS doc")
+    schema = "previous long, word long, stem long, history int, label int, doc int"
+    counts = (F.count_if(F.col("label") == n).alias(name) for n, name in enumerate(_CLASSES))
+    return (
+        texts.mapInArrow(_occurrences, schema)
+        .groupBy("previous", "word", "stem", "history", "label")
+        .agg(F.min("doc").alias("first_doc"), F.min("doc").alias("last_doc"))
+        .groupBy("previous", "word", "stem")
+        .agg(*counts, *_span())
+    )
+
+
+def _count_words(pairs: DataFrame, telling: Column) -> DataFrame:
+    """Each word's counts: all of them if it `is_kept`, else those that its pairs pass down."""
+    sums = [*_sums(F.col), *_sums(_passed_down, "_rest"), *_span()]
+    words = pairs.groupBy("word", "stem").agg(*sums).withColumn("is_kept", telling)
+    return words.withColumns({n: F.expr(f"IF(is_kept, {n}, {n}_rest)") for n in _CLASSES})
+
+
+def _own(name: str) -> Column:
+    """The discounted count that an expression keeps in one class's model."""
+    return F.expr(f"IF(is_kept, greatest({name} - {_DISCOUNT}D, 0), 0)")
+
+
+def _passed_down(name: str) -> Column:
+    """What the level below gets: one continuation from a kept expression, else its whole count."""
+    return F.expr(f"IF(is_kept, least({name}, 1), {name})")
+
+
+def _sums(count: Callable[[str], Column], suffix: str = "") -> list[Column]:
+    return [F.sum(count(name)).alias(name + suffix) for name in _CLASSES]
+
+
+def _span() -> list[Column]:
+    return [F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")]
+
+
+def _most_frequent(
+    rows: DataFrame, keys: list[str], values: list[Column], limit: int
+) -> list[np.ndarray]:
+    """Up to `limit` expressions, kept ones first, as an array per key and a matrix of values."""
+    top = rows.orderBy(F.desc("is_kept"), F.expr("ordinary + toxic").desc(), *keys).limit(limit)
+    named = [value.cast("double").alias(f"value{at}") for at, value in enumerate(values)]
+    columns = [column.to_numpy() for column in top.select(*keys, *named).toArrow().columns]
+    return [*columns[: len(keys)], np.column_stack(columns[len(keys) :])]
+
+
 def _totals(counts: DataFrame, count: Callable[[str], Column]) -> np.ndarray:
     """The sum of a count for either class, at least 1."""
     return np.array(counts.agg(*(F.greatest(F.sum(count(n)), F.lit(1)) for n in _CLASSES)).first())
