@@ -51,8 +51,8 @@ class Training:
         max_entries: The expressions of each kind that the models hold, which bounds their size.
         min_evidence: The likelihood-ratio statistic at which an expression keeps its own counts.
         min_ratio: How many times more frequent in toxic text it must be as well.
-        length_prior: Added to a text's length when normalising, so that one doubtful word does not
-            condemn a short text.
+        length_prior: The margin is that of the text padded with this many neutral words, so that
+            one doubtful word does not condemn a short text.
     """
 
     max_examples: int = 3000
@@ -89,8 +89,8 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The length-normalised log-likelihood of each text as ordinary, and as toxic."""
+    def compare(self, texts: pa.Array) -> np.ndarray:
+        """Three rows: the texts' ordinary and toxic log-likelihood per token, and their margin."""
         tokens = split_words_and_marks(texts)
         words, stems = _type_hashes(tokens)
         alone = self.words[words] + self.stem_weights[stems] * self.shared[words]
@@ -99,7 +99,10 @@ class ToxicityModel:
         own = self.pairs[extend_hash(tokens.previous(sequence), sequence)]
         logs = np.log(own + backoff * alone[tokens.ids])
         sums = np.array([tokens.sum_by_text(of_class) for of_class in logs.T])
-        return sums / np.maximum(tokens.lengths + self.length_prior, 1)
+        neutral = np.log(self.stem_weights.values[-1])
+        ordinary, toxic = sums + self.length_prior * neutral[:, None]
+        margin = (toxic - ordinary) / np.maximum(tokens.lengths + self.length_prior, 1)
+        return np.vstack((sums / np.maximum(tokens.lengths, 1), margin))
 
 
 def train_toxicity(
@@ -121,8 +124,8 @@ def train_toxicity(
         examples = settle(texts.join(chosen, "doc_id").distinct(), folder)
         model = _estimate(examples, training, folder)
 
-        margin = F.avg(F.col("fit.toxic") - F.col("fit.ordinary")).alias("margin")
-        scored = examples.withColumn("fit", _log_likelihoods(model, examples))
+        margin = F.avg("fit.margin").alias("margin")
+        scored = examples.withColumn("fit", _comparison(model, examples))
         margins = scored.groupBy("doc_id", "label").agg(margin).toArrow().sort_by("doc_id")
         class_sizes = dict(known.groupBy("label").count().collect())
     if len(class_sizes) < 2:
@@ -140,30 +143,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scored one by one, without a shuffle, so repeated rows and empty tables need no rule. Input
     columns with the names of the new ones are replaced.
     """
-    fit = _log_likelihoods(model, docs)
+    fit = _comparison(model, docs)
     by_class = {f"{name}_log_likelihood": fit[name] for name in reversed(_CLASSES)}
     return docs.withColumns({"score": _score(fit, model), **by_class})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below `threshold`, with exactly the input columns."""
-    return docs.where(_score(_log_likelihoods(model, docs), model) < threshold)
+    return docs.where(_score(_comparison(model, docs), model) < threshold)
 
 
 def _score(fit: Column, model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-(model.slope * (fit["toxic"] - fit["ordinary"]) + model.intercept)))
+    return 1 / (1 + F.exp(-(model.slope * fit["margin"] + model.intercept)))
 
 
-def _log_likelihoods(model: ToxicityModel, docs: DataFrame) -> Column:
+def _comparison(model: ToxicityModel, docs: DataFrame) -> Column:
     prepare_python_tasks(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
+    fields = (*_CLASSES, "margin")
 
     def of_texts(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts})])
-        found = [shipped.value.log_likelihoods(chunk["text"]) for chunk in chunks]
-        return pa.StructArray.from_arrays(list(np.hstack([np.empty((2, 0)), *found])), _CLASSES)
+        found = [shipped.value.compare(chunk["text"]) for chunk in chunks]
+        return pa.StructArray.from_arrays(list(np.hstack([np.empty((3, 0)), *found])), fields)
 
-    return F.arrow_udf(of_texts, "ordinary double, toxic double")(text_or_empty())
+    return F.arrow_udf(of_texts, ", ".join(f"{name} double" for name in fields))(text_or_empty())
 
 
 def _type_hashes(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:

@@ -65,11 +65,16 @@ def test_words_phrases_and_unseen_inflections_are_caught(spark, model):
 def test_both_models_are_distributions(model, context):
     rest = "grobnak this is a quotation here twice over".split()
     vocabulary = [*WORDS, *(f"snurg{word}" for word in WORDS), *rest]
-    whole = model.log_likelihoods(pa.array([f"{context} {word}" for word in vocabulary])) * 102
-    start = model.log_likelihoods(pa.array([context])) * 101
+    whole = model.compare(pa.array([f"{context} {word}" for word in vocabulary]))[:2] * 2
+    start = model.compare(pa.array([context]))[:2]
     assert np.exp(whole - start).sum(axis=1) == pytest.approx([1, 1], abs=0.01)
 
 
+def test_neutral_texts_have_one_margin_at_any_length(model):
+    margins = model.compare(pa.array([f"{WORDS[20]} " * n for n in (0, 1, 50, 5000)]))[2]
+    assert margins == pytest.approx([margins[0]] * 4)
+
+
 def test_odd_rows_get_a_score_and_stay(spark, model):
     docs = documents(spark, [*odd_rows(0), (50, with_insults(1, ["grobnak"] * 5))])
     assert all(0 <= row.score <= 1 for row in score_toxicity(docs, model).collect())
