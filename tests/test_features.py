@@ -76,7 +76,7 @@ def test_hand_worked_edges(spark, pooled):
     ids=["default", "weekly-without-orders", "uneven-windows", "step-beyond-windows"],
 )
 def test_both_builders_match_brute_force(log, settings):
-    grid = labelled_grid(LogSpan(day(0), day(270), len(EVENTS)), settings)
+    grid = labelled_grid(LogSpan(day(0), day(270)), settings)
     expected = [(s, *row) for s in grid.times for row in brute_force.dataset(EVENTS, s, settings)]
     assert len(grid) > 1
     assert_rows(pooled_dataset(log, grid, settings), expected)
@@ -140,15 +140,15 @@ def test_alignment_orders_inputs_and_fills_retired_ones(spark):
 
 
 def test_grid_includes_a_snapshot_exactly_at_the_lookback():
-    assert labelled_grid(LogSpan(day(0), day(150), 2), Settings()).times == [day(90), day(120)]
-    shorter = LogSpan(day(0) + timedelta(microseconds=1), day(150), 2)
+    assert labelled_grid(LogSpan(day(0), day(150)), Settings()).times == [day(90), day(120)]
+    shorter = LogSpan(day(0) + timedelta(microseconds=1), day(150))
     assert labelled_grid(shorter, Settings()).times == [day(120)]
-    assert not labelled_grid(LogSpan(None, None, 0), Settings())
+    assert not labelled_grid(LogSpan(None, None), Settings())
 
 
 def test_training_labels_end_before_the_test_snapshot():
     weekly = Settings(step_days=7)
-    grid = labelled_grid(LogSpan(day(0), day(300), 2), weekly)
+    grid = labelled_grid(LogSpan(day(0), day(300)), weekly)
     assert grid.times[-1] == day(270)
     assert training_grid(grid, weekly, max_snapshots=2).times == [day(228), day(235)]
 
