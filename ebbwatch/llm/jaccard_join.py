@@ -32,6 +32,9 @@ from ebbwatch.sources.files import scratch_folder
 BLOCK_SETS = 512
 BLOCK_ELEMENTS = 500_000
 
+# Joining every block with one block costs the less, the smaller that is, so blocks are cut finer.
+_FIRST_PASS_SPLIT = 5
+
 
 def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id`, `component_size`, `class_id`.
@@ -117,13 +120,13 @@ class _Join:
 
     def labelled_classes(self) -> DataFrame:
         """The classes, with the same `component` for those that links connect."""
-        large = self._large_cells()
+        large = self._large_cells(_FIRST_PASS_SPLIT)
         members = look_up(self.members, large, ["cell"]).fillna(1, ["n_blocks"])
         # Near copies may be linked only through their original, which has the least of its own.
         block = F.when(F.col("node") == F.col("centre"), 0).otherwise(_lane(F.col("n_blocks")))
         blocks = members.withColumns({"block": block, "n_open": F.lit(1)})
         components = connected_components(self._links(blocks, spanning=True), self.folder)
-        classes = rename(self.classes.withColumn("component", F.col("node")), "component", components)
+        classes = rename(self.classes.selectExpr("*", "node AS component"), "component", components)
         if large.isEmpty():
             return classes
 
@@ -140,9 +143,9 @@ class _Join:
         blocks = members.withColumns({"block": _lane(n_blocks), "n_open": n_blocks})
         return self._links(blocks, spanning=False)
 
-    def _large_cells(self) -> DataFrame:
+    def _large_cells(self, split: int = 1) -> DataFrame:
         cells = self.members.groupBy("cell").agg(
-            F.ceil(F.sum("load")).alias("n_blocks"),
+            F.ceil(split * F.sum("load")).alias("n_blocks"),
             F.max_by("node", F.col("shared") / F.col("size")).alias("centre"),
         )
         return settle(cells.where("n_blocks > 1"), self.folder)
