@@ -29,7 +29,8 @@ NUMBER_WORDS = tuple(
 UNITS = tuple(
     """$ € £ ¥ dollar dollars euro euros cent cents
     mm cm m km meter meters metre metres kilometer kilometers inch inches foot feet ft yard yards
-    mile miles mph mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons
+    mile miles mph
+    mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons
     ml liter liters litre litres gallon gallons cup cups
     second seconds minute minutes hour hours day days week weeks month months year years
     % percent degree degrees""".split()
@@ -83,8 +84,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     else:
         matches = _bloom_filtered(windows, items).join(items, "window")
 
-    same = F.zip_with("values", "item_values", lambda found, original: found == original)
-    matches = matches.where(F.size(F.array_remove(same, False)) >= rule.min_unchanged)
+    # Without a lambda the join stays in generated code, which cuts out only the matching windows.
+    same = (f"IF(get(values, {at}) = get(item_values, {at}), 1, 0)" for at in range(rule.window))
+    matches = matches.where(F.expr(" + ".join(same)) >= rule.min_unchanged)
     covered = (
         _aligned_tokens(matches, rule)
         .groupBy(*DOCUMENT_KEY, *_ITEM)
