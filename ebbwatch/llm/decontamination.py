@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
 from ebbwatch.llm.frames import DOCUMENT_KEY, document_key, text_or_empty, whole_row
-from ebbwatch.operators.joins import fits_broadcast, join_on, sized
+from ebbwatch.operators.joins import fits_broadcast, heavy_key_count, join_on, sized
 from ebbwatch.runtime import settle
 
 # English number words, and common units of money, length, mass, volume, time and ratio.
@@ -82,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     if fits_broadcast(items):
         matches = windows.join(F.broadcast(items), "window")
     else:
-        matches = _bloom_filtered(windows, items).join(items, "window")
+        matches = _salted_join(settle(_bloom_filtered(windows, items)), items)
 
     # Without a lambda the join stays in generated code, which cuts out only the matching windows.
     same = (f"IF(get(values, {at}) = get(item_values, {at}), 1, 0)" for at in range(rule.window))
@@ -209,6 +209,22 @@ def _bloom_filtered(windows: DataFrame, items: DataFrame) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("word", "bits")
 
 
+def _salted_join(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Join by `window`, spreading those that many documents share over several tasks."""
+    fair_share = max(windows.count() / heavy_key_count(windows.sparkSession), 1)
+    counts = windows.groupBy("window").agg(F.ceil(F.count("*") / fair_share).alias("lanes"))
+    # No more than `heavy_key_count` windows can exceed their fair share.
+    frequent = F.broadcast(settle(counts.where("lanes > 1")))
+    lanes = F.coalesce("lanes", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*DOCUMENT_KEY), lanes)
+    every_salt = F.explode(F.sequence(F.lit(0), lanes - 1))
+    salted, copied = (
+        rows.join(frequent, "window", "left").withColumn("salt", salt).drop("lanes")
+        for rows, salt in ((windows, own_salt), (items, every_salt))
+    )
+    return salted.join(copied, ["window", "salt"])
+
+
 def _aligned_tokens(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """The matched tokens that count, each with its `place` in the item, `original` and `found`."""
 
