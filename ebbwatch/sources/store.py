@@ -24,6 +24,8 @@ MAX_PATCHES = 24
 # For how many further commits a superseded folder stays readable.
 RETENTION_SETTING = "spark.ebbwatch.keepCommits"
 
+# Raised whenever jobs would misread the state that their earlier versions left.
+_FORMAT = 2
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 _PATCH = "patch"
@@ -53,6 +55,8 @@ class TableStore:
         self.progress: dict[str, Any] = {}
         if commits := files.list_names(spark, f"{folder}/commits"):
             latest = files.read_json(spark, f"{folder}/commits/{commits[-1]}")
+            if latest.get("format") != _FORMAT:
+                raise SettingsError(f"{folder} holds state in another format; use a new folder")
             self._version = latest["version"]
             self._tables = latest["tables"]
             self.progress = latest["progress"]
@@ -156,7 +160,7 @@ class TableStore:
         self.progress.update(progress)
         content = {"version": self._version, "tables": self._tables, "progress": self.progress}
         draft = f"{self.folder}/commits/_{uuid.uuid4().hex}"
-        files.write_json(self.spark, draft, content)
+        files.write_json(self.spark, draft, {"format": _FORMAT, **content})
         files.publish(self.spark, draft, f"{self.folder}/commits/{self._version:012d}.json")
 
         self._last_used |= dict.fromkeys(self._used_folders() & set(self._removers), self._version)

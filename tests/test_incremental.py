@@ -90,6 +90,13 @@ def test_patches_replace_and_delete_keys_in_bounded_space(spark, tmp_path, monke
     assert_rows(spark.read.parquet(inherited), [(0, "a", 0)])
 
 
+def test_state_in_an_older_format_is_refused(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "1.json").write_text('{"version": 1, "tables": {}, "progress": {}}')
+    with pytest.raises(SettingsError, match="another format"):
+        TableStore(spark, str(tmp_path))
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit()
