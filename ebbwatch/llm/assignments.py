@@ -3,6 +3,7 @@
 Documents mix prose with fragments of many languages, so there is no grammar to follow. The lexer
 looks for the left side of an assignment, and reads the constant expression after it: strings, bare
 values and known names, joined by `+`, `.` or adjacency, with `${name}` and `{name}` filled in.
+Where a value comes from outside, such as the environment, its default is the constant.
 """
 
 from __future__ import annotations
@@ -12,13 +13,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_TYPE = r"&?(?:'\w++[ ])?[\w\[\].<>?]++"
 _TARGET = re.compile(
     rf"""
       <(?P<element>{_NAME})>(?=[^<\n]++</(?P=element)>)       # <name>value</name>
     | \(["'](?P<argument>{_NAME})["'],[ ]*+(?=["'])           # set("name", "value")
-    | (?<![\w.-])-{{0,2}}(?P<name>{_NAME})["']?\]?            # name, "name", env["name"], --name
-      (?::[ ]*+[\w\[\]]++(?=[ ]++=))?                         # a type annotation
-      [ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+
+    | (?<![\w.-])(?:
+        (?:(?:\#define|ENV|setenv)[ \t]++|--)                 # ENV name value, --name value
+        (?P<directive>{_NAME})[ \t]++(?![-=:])
+      | -{{0,2}}(?P<name>{_NAME})(?:["']|\[\d*+)?\]?          # name, env["name"], name[], --name
+        (?::[ ]*+{_TYPE}(?:[ ]\|[ ]{_TYPE})*+(?=[ ]++=)       # name: type
+          |[ ]string(?=[ ]++=))?                              # name string
+        [ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+)
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -36,6 +42,14 @@ _JOINER_IN_BRACKETS = re.compile(r"\s*+\+?\s*+")
 _LAST_ON_LINE = re.compile(r"""[^\s"'(\[,;]++(?=[ \t]*+(?:[\r\n#]|\Z))""")
 _BARE = re.compile(r"""[^\s"'`,;&?<>(){}\[\]]++(?![(\[])""")
 _WORD = re.compile(r"""[^\s"'(\[{,;]*+""")
+_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n([ \t]++)(?P<lines>[^\r\n]++(?:\r?\n\1[^\r\n]++)*+)")
+_BEFORE_DEFAULT = re.compile(r"""[^\s=:,;]++[ ]++(?:\|\||\?\?|\?:|or)[ ]++(?=["'`])""")
+_WITH_DEFAULT = re.compile(r"""["']?\$\{[\w.]++:(?![?+])[-=]?+([^{}\n]++)\}""")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
+_MAX_NAME_LENGTH = 255
+
+# A text with none of these holds no assignment.
+ASSIGNMENT_CUES = r"[:=]|</|\([\"']|--[A-Za-z_]|#define|ENV|setenv"
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,19 +77,29 @@ class Assignment:
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of constants in a text, in order, with earlier constants propagated."""
+    """The assignments of constants in a text, in order, with earlier constants propagated.
+
+    A `value` that directly follows a `name` or `key` is assigned to what that names. Passwords in
+    URLs come last, under the name `password`.
+    """
     known: dict[str, Constant] = {}
-    position = 0
+    position = block_end = 0
+    announced = None
     while target := _TARGET.search(text, position):
-        name = target["element"] or target["argument"] or target["name"]
+        name = target["element"] or target["argument"] or target["directive"] or target["name"]
+        if announced and name.lower() == "value":
+            name = text[slice(*announced)]
         start = position = target.end()
         if target["element"]:
             parts = _interpolated(text, start, text.index("<", start), known, is_quoted=True)
-        elif not (parts := _expression(text, start, known)):
-            starts_word = text[target.start() - 1 : target.start()].strip() == ""
-            bare = (starts_word and _LAST_ON_LINE.match(text, start)) or _BARE.match(text, start)
-            position = (bare or _WORD.match(text, start)).end()
-            parts = _interpolated(text, start, position, known, is_quoted=False) if bare else []
+        elif start >= block_end and (block := _BLOCK.match(text, start)):
+            # A block's lines are lexed as well, but blocks within it are not read over again.
+            block_end = block.end()
+            parts = _interpolated(text, *block.span("lines"), known, is_quoted=True)
+        else:
+            parts, position = _right_side(text, target, known)
+        is_name = name.lower() in ("name", "key") and len(parts) == 1
+        announced = parts[0].span if is_name and parts[0].length <= _MAX_NAME_LENGTH else None
         if not parts:
             known.pop(name, None)
             continue
@@ -83,6 +107,26 @@ def assignments(text: str) -> Iterator[Assignment]:
             parts.insert(0, known[name])
         known[name] = _concatenation(parts)
         yield Assignment(name, start, known[name])
+    for url in _URL_PASSWORD.finditer(text):
+        parts = _interpolated(text, *url.span(1), known, is_quoted=False)
+        yield Assignment("password", url.start(1), _concatenation(parts))
+
+
+def _right_side(
+    text: str, target: re.Match, known: dict[str, Constant]
+) -> tuple[list[Constant], int]:
+    """The parts of the value after a target, and where to look for the next target."""
+    start = target.end()
+    if default := _WITH_DEFAULT.match(text, start):
+        return _interpolated(text, *default.span(1), known, is_quoted=False), default.end()
+    if parts := _expression(text, start, known):
+        return parts, start
+    if unknown := _BEFORE_DEFAULT.match(text, start):
+        return _expression(text, unknown.end(), known), unknown.end()
+    starts_word = text[target.start() - 1 : target.start()].strip() == ""
+    if bare := (starts_word and _LAST_ON_LINE.match(text, start)) or _BARE.match(text, start):
+        return _interpolated(text, start, bare.end(), known, is_quoted=False), bare.end()
+    return [], _WORD.match(text, start).end()
 
 
 def _expression(text: str, start: int, known: dict[str, Constant]) -> list[Constant]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ebbwatch.llm.assignments import Constant, assignments
+from ebbwatch.llm.assignments import ASSIGNMENT_CUES, Constant, assignments
 from ebbwatch.llm.frames import prepare_python_tasks, text_or_empty
 
 # For each kind: its pattern, the group that holds the secret, and the secret's least length.
@@ -48,11 +48,12 @@ _DESCRIPTIVE = frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FUSED_ENDING = re.compile(r"(?<=.)(?=(?:key|passphrase|passwd|password|secret|token)$)")
 _PLACEHOLDER = re.compile(
     r"\$?\{.*\}|\$[A-Z_]+|<.*>|%.*[%s]|(?i:your[-_ ].*|change_?me|example|placeholder|redacted)"
 )
 _IDENTIFIER_OR_NUMBER = re.compile(r"(?:[^\W\d]|[.!?:-])+|[\d.]+")
-_WORTH_SCANNING = r"[:=]|</|\([\"']|AKIA|[0-9a-f]{16}"
+_WORTH_SCANNING = ASSIGNMENT_CUES + "|AKIA|[0-9a-f]{16}"
 
 _FINDINGS = pa.list_(
     pa.struct(
@@ -148,11 +149,12 @@ def _assigned_secrets(text: str, min_score: float) -> Iterator[Finding]:
 
 
 def name_sensitivity(name: str) -> float:
-    """From 0 to 1, how surely a name such as `dbPassword` or `SIGNING_KEY` holds a credential."""
+    """From 0 to 1, how surely a name such as `signingKey` or `PGPASSWORD` holds a credential."""
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     if not words or words[-1] in _DESCRIPTIVE or "public" in words:
         return 0.0
-    if _SENSITIVE.intersection(words) or ("key" in words and _KEY_KINDS.intersection(words)):
+    pieces = {piece for word in words for piece in _FUSED_ENDING.split(word)}
+    if _SENSITIVE & pieces or ("key" in pieces and _KEY_KINDS & pieces):
         return 1.0
     return 0.6 if words[-1] in _SUSPECT else 0.0
 

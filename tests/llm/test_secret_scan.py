@@ -32,6 +32,29 @@ FINDINGS = {
     'pwd = "Zx9"\npwd += "!kq"': [("propagated", "Zx9"), ("literal", "!kq")],
     "BASE=Zx9kq7\nexport DB_PASS=${BASE}": [("propagated", "Zx9kq7")],
     'a = "Zx9"\npwd = f"{a}!kq"': [("propagated", "Zx9"), ("literal", "!kq")],
+    'var pwd string = "Zx9!kq"': [("literal", "Zx9!kq")],
+    'char pwd[16] = "Zx9!kq";': [("literal", "Zx9!kq")],
+    'let pwd: &\'static str = "Zx9!kq";': [("literal", "Zx9!kq")],
+    'pwd: str | None = "Zx9!kq"': [("literal", "Zx9!kq")],
+    'val pwd: String? = "Zx9!kq"': [("literal", "Zx9!kq")],
+    '#define DB_PASS "Zx9!kq"': [("literal", "Zx9!kq")],
+    '#define BASE "Zx9!kq"\n#define DB_PASS BASE': [("propagated", "Zx9!kq")],
+    "ENV DB_PASS Zx9&kq": [("literal", "Zx9&kq")],
+    "client --password Zx9kq7 --host Zx9kq8": [("literal", "Zx9kq7")],
+    "PGPASSWORD=Zx9kq7 accesskey=Zx9kq8": [("literal", "Zx9kq7"), ("literal", "Zx9kq8")],
+    "- name: DB_PASS\n  value: Zx9!kq\n- name: HOST\n  value: Zx9!kr": [("literal", "Zx9!kq")],
+    '<add key="DbPassword" value="Zx9!kq"/>': [("literal", "Zx9!kq")],
+    "<name>db.password</name>\n<value>Zx9!kq</value>": [("literal", "Zx9!kq")],
+    "private_key: |\n  Zx9!kq\n  Yw8\nport: 1": [("literal", "Zx9!kq\n  Yw8")],
+    "run: |\n  export DB_PASS=Zx9kq7\n  make": [("literal", "Zx9kq7")],
+    "DB=postgres://app:Zx9!kq@db.test/x": [("literal", "Zx9!kq")],
+    'a = "Zx9!kq"\nurl = f"redis://:{a}@db.test"': [("propagated", "Zx9!kq")],
+    'pwd = process.env.P || "Zx9!kq"': [("literal", "Zx9!kq")],
+    'pwd = getenv("P") or "Zx9!kq"': [("literal", "Zx9!kq")],
+    'DB_PASS="${GIVEN:-Zx9!kq}"': [("literal", "Zx9!kq")],
+    "DB_PASS=${GIVEN:?Not-set-1}\nsee ftp://user:password@a.test or http://a.test:8080/b@c": [],
+    "Give the --password option, or --token --verbose1. monkey = 'Zx9!kq'": [],
+    "name: DB_PASS\nport: 1\nvalue: Zx9!kq": [],
     'a = "Zx9!kq"\na = read()\npwd = a': [],
     'pwd == "Zx9!kq"; password_file = "/etc/a1"; pwd = user_input; pwd = "${FROM_ENV}"': [],
     'The secret: patience. pwd = "changeme"; sort_key = "surname"; pwd = "********"': [],
@@ -45,7 +68,10 @@ def test_findings(text, expected):
 
 @pytest.mark.parametrize(
     "piece",
-    ["a=", "a:b,", "a = a + a\n", 'pwd += "x1"\n', '\\"', "token   ", "<a>", "a=(", "a=b;("],
+    [
+        *("a=", "a:b,", "a = a + a\n", 'pwd += "x1"\n', '\\"', "token   ", "<a>", "a=(", "a=b;("),
+        *(" a: |\n", "a=${b:", "://a:", "--a ", "a: b | ", "name=a value=a "),
+    ],
 )
 def test_hostile_texts_take_linear_time(piece):
     start = time.process_time()
