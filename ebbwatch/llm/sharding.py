@@ -27,6 +27,9 @@ from ebbwatch.runtime import settle, shuffle_partitions
 _MIN_PARTITIONS = 256
 _LEVELS_PER_STAGE = 3
 
+# A fold copies its state at every step, so long arrays are folded in blocks of this length.
+_BLOCK_LENGTH = 128
+
 
 def shard_rows(
     rows: DataFrame,
@@ -130,7 +133,16 @@ def communication_matrix(
 
 
 def _multivariate_hypergeometric(counts: Column, sample: Column, stream: Column) -> Column:
-    """How many of each kind a sample without replacement holds, drawn one kind after another."""
+    """How many of each kind a sample without replacement holds: by block, then within each."""
+
+    def within(drawn: Column, at: Column) -> Column:
+        return _draw_in_turn(_block(counts, at), drawn, F.xxhash64(stream, F.lit("block"), at))
+
+    return F.flatten(F.transform(_draw_in_turn(_block_totals(counts), sample, stream), within))
+
+
+def _draw_in_turn(counts: Column, sample: Column, stream: Column) -> Column:
+    """Draw each kind's part of what the kinds before it have left of the sample."""
 
     def take(urn: Column, count: Column) -> Column:
         def without(drawn: Column) -> Column:
@@ -182,8 +194,24 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
+def _block(counts: Column, at: Column) -> Column:
+    return F.slice(counts, at * _BLOCK_LENGTH + 1, _BLOCK_LENGTH)
+
+
+def _block_totals(counts: Column) -> Column:
+    last = F.floor((F.size(counts) - 1) / _BLOCK_LENGTH).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda at: _total(_block(counts, at)))
+
+
 def _running_sums(counts: Column) -> Column:
+    def within(end: Column, at: Column) -> Column:
+        return _sums_from(end - _total(_block(counts, at)), _block(counts, at))
+
+    return F.flatten(F.transform(_sums_from(F.lit(0), _block_totals(counts)), within))
+
+
+def _sums_from(start: Column, counts: Column) -> Column:
     def extend(sums: Column, count: Column) -> Column:
-        return F.array_append(sums, F.zeroifnull(F.try_element_at(sums, F.lit(-1))) + count)
+        return F.array_append(sums, F.coalesce(F.try_element_at(sums, F.lit(-1)), start) + count)
 
     return F.aggregate(counts, F.array().cast("array<long>"), extend)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import plans
+from ebbwatch.llm import plans, sharding
 from ebbwatch.llm.sharding import communication_matrix, hypergeometric, shard_rows, write_shards
 from tests.compare import assert_rows, sql_frame
 from tests.llm.corpus import assert_kept, documents, odd_rows
@@ -22,7 +22,7 @@ def assert_exact_shards(rows: list, n_shards: int) -> None:
     assert sorted((row.shard, row.slot) for row in rows) == sorted(places)
 
 
-@pytest.mark.parametrize("n_shards", [3, 50])
+@pytest.mark.parametrize("n_shards", [3, 50, 300])
 def test_odd_rows_are_all_placed(spark, n_shards):
     rows = [*odd_rows(0), *[(7, "same")] * 20]
     docs = documents(spark, rows)
@@ -64,6 +64,20 @@ def test_matrix_has_exact_margins_beyond_32_bits(spark):
     assert (matrix.sum(axis=1).tolist(), matrix.sum(axis=0).tolist()) == (sizes, quotas)
 
 
+def test_draws_in_blocks_have_the_moments_of_a_single_draw(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_BLOCK_LENGTH", 2)
+    counts, sample = np.array([10, 30, 0, 20, 40]), 40
+    urn = F.lit(counts.tolist()).cast("array<long>"), F.lit(sample).cast("long")
+    drawn = spark.range(5000).select(sharding._multivariate_hypergeometric(*urn, F.col("id")))
+    draws = np.array([row[0] for row in drawn.collect()])
+    shares = counts / counts.sum()
+    scale = sample * (counts.sum() - sample) / (counts.sum() - 1)
+    covariance = scale * (np.diag(shares) - np.outer(shares, shares))
+    assert set(draws.sum(axis=1)) == {sample}
+    assert draws.mean(axis=0) == pytest.approx(sample * shares, abs=0.15)
+    assert np.cov(draws.T) == pytest.approx(covariance, abs=0.4)
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shard_rows(spark.range(100).toDF("doc_id"), 2), f"{tmp_path}/out")
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
