@@ -15,16 +15,10 @@ from ebbwatch.errors import NotEnoughDataError, QualityGateError
 from ebbwatch.functions.times import instant
 from ebbwatch.jobs.datasets import read_note
 from ebbwatch.models import experiments
-from ebbwatch.models.baseline import fit_baseline
+from ebbwatch.models.baseline import fit_baseline, varying_inputs
 from ebbwatch.models.calibration import fit_sigmoids
 from ebbwatch.models.logistic import MAIN_RECIPE
-from ebbwatch.models.matrix import (
-    align_inputs,
-    inputs_of,
-    model_matrix,
-    require_both_classes,
-    summarize_inputs,
-)
+from ebbwatch.models.matrix import align_inputs, inputs_of, model_matrix, require_both_classes
 from ebbwatch.models.model import ChurnModel
 from ebbwatch.models.scoring import predict, score
 from ebbwatch.models.splits import stratified_split
@@ -156,11 +150,9 @@ def train_baseline(spark: SparkSession, dataset: str, folder: str) -> TrainingRu
     gaps = Observation()
     watched = stored.observe(gaps, F.to_json(missing_counts(stored)).alias("counts"))
     matrix = model_matrix(sanitize_numeric(watched), raw=True)
-    labels = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
-    ((n_active, n_churned, summaries),) = matrix.agg(*labels, summarize_inputs(matrix)).collect()
-    require_both_classes(n_active, n_churned)
+    (n_active, n_churned), terms = varying_inputs(matrix)
 
-    varying = [name for name in inputs_of(matrix) if summaries[name].varies]
+    varying = [term.feature for term in terms]
     inputs = align_inputs(model_matrix(sanitize_numeric(stored), raw=True), varying)
     rows = materialize(stratified_split(inputs, counts=(n_active, n_churned)))
     training, test = (rows.where(F.col("split") == s).drop("split") for s in ("train", "test"))
@@ -172,7 +164,7 @@ def train_baseline(spark: SparkSession, dataset: str, folder: str) -> TrainingRu
         "missing_values": json.loads(gaps.get["counts"]),
         "train_rows": training.count(),
         "n_features": len(varying),
-        "dropped_zero_std": sorted(set(summaries) - set(varying)),
+        "dropped_zero_std": sorted(set(inputs_of(matrix)) - set(varying)),
         "dropped_features": [name for name in stored.columns if name not in matrix.columns],
     }
     settings = read_note(spark, dataset).get("settings")

@@ -2,42 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.sql import identifier, number, unfused
-from ebbwatch.models.matrix import inputs_of, require_both_classes, row_weight, summarize_inputs
+from ebbwatch.models.matrix import inputs_of, require_both_classes, row_weight
 from ebbwatch.models.model import ChurnModel, Fold, Term
 from ebbwatch.schema import LABEL
 
 
-def fit_baseline(training: DataFrame) -> ChurnModel:
-    """Minimize the class-balanced sum of log losses plus half the sum of squared weights.
+def varying_inputs(labelled: DataFrame) -> tuple[tuple[int, int], list[Term]]:
+    """In one pass: the class counts, and the mean and deviation of each input that varies.
 
-    `training` is a labelled matrix of raw inputs. It is read several times.
+    Fails unless the matrix has both classes. Its inputs must be finite.
     """
+    names = inputs_of(labelled)
     labels = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
-    *counts, summaries = training.agg(*labels, summarize_inputs(training)).first()
+    # MLlib summarizes neither an empty vector nor an empty table, hence the padding and the group.
+    metrics = Summarizer.metrics("count", "mean", "std", "min", "max")
+    summary = metrics.summary(_vector([*map(identifier, names), "0D"]))
+    found = labelled.groupBy(F.lit(True)).agg(*labels, summary).collect()
+    counts = found[0][1:3] if found else (0, 0)
     require_both_classes(*counts)
-    kept = [
-        Term(name, summaries[name].center, summaries[name].spread, weight=0.0)
-        for name in inputs_of(training)
-        if summaries[name].varies
+    n_rows, *vectors = found[0][-1]
+    center, spread, least, most = (vector.toArray().tolist() for vector in vectors)
+    to_population = (1 - 1 / n_rows) ** 0.5
+    return counts, [
+        Term(name, center[at], spread[at] * to_population, weight=0.0)
+        for at, name in enumerate(names)
+        if least[at] < most[at]
     ]
+
+
+def fit_baseline(training: DataFrame) -> ChurnModel:
+    """Minimize the class-balanced sum of log losses plus half the sum of squared weights.
+
+    `training` is a labelled matrix of raw inputs. It is read several times.
+    """
+    counts, kept = varying_inputs(training)
     if not kept:
         return ChurnModel((Fold(0.0, ()),), raw_inputs=True)
 
     # MLlib's own scaling divides by the sample deviation, which would shift the penalty.
-    scaled = ", ".join(
+    scaled = _vector(
         f"({identifier(row.feature)} - {number(row.center)}) / {number(row.spread)}" for row in kept
     )
-    rows = training.select(
-        LABEL,
-        row_weight(*counts).alias("weight"),
-        array_to_vector(F.expr(unfused(f"array({scaled})"))).alias("features"),
-    )
+    rows = training.select(LABEL, row_weight(*counts).alias("weight"), scaled.alias("features"))
     fitted = LogisticRegression(
         labelCol=LABEL,
         weightCol="weight",
@@ -45,8 +60,10 @@ def fit_baseline(training: DataFrame) -> ChurnModel:
         standardization=False,
         maxIter=2000,
     ).fit(rows)
-    terms = (
-        row._replace(weight=weight)
-        for row, weight in zip(kept, fitted.coefficients.toArray().tolist(), strict=True)
-    )
+    weights = fitted.coefficients.toArray().tolist()
+    terms = (row._replace(weight=weight) for row, weight in zip(kept, weights, strict=True))
     return ChurnModel((Fold(fitted.intercept, tuple(terms)),), raw_inputs=True)
+
+
+def _vector(values: Iterable[str]) -> Column:
+    return array_to_vector(F.expr(unfused(f"array({', '.join(values)})")))

@@ -52,17 +52,17 @@ def model_matrix(features: DataFrame, raw: bool = False) -> DataFrame:
     return features.selectExpr(*(prepared(n) for n in usable if n not in EXCLUDED_FEATURES))
 
 
-def summarize_inputs(matrix: DataFrame) -> Column:
-    """Aggregate: for each input by name, its `center`, its `spread` and whether it `varies`."""
+def _summarize_inputs(matrix: DataFrame) -> Column:
+    """Aggregate: for each input by name, its `center` and whether it `varies`."""
     names = inputs_of(matrix)
-    fields = "struct(avg({0}) center, stddev_pop({0}) spread, min({0}) < max({0}) varies)"
+    fields = "struct(avg({0}) center, min({0}) < max({0}) varies)"
     summaries = ", ".join(fields.format(identifier(name)) for name in names)
     return F.map_from_arrays(F.lit(names).cast("array<string>"), F.expr(f"array({summaries})"))
 
 
 def column_outcomes(columns: Sequence[str], matrix: DataFrame) -> DataFrame:
     """For each column of a dataset, in order: why its `matrix` lacks it, or its place and mean."""
-    summaries = matrix.agg(summarize_inputs(matrix)).first()[0]
+    summaries = matrix.agg(_summarize_inputs(matrix)).first()[0]
     roles = {CUSTOMER: "key", LABEL: "label", **dict.fromkeys(EXCLUDED_FEATURES, "excluded")}
     kept = [name for name in inputs_of(matrix) if summaries[name].varies]
     rows = [

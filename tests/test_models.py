@@ -114,6 +114,13 @@ def test_shared_passes_agree_with_mllib_through_a_reduction_tree(spark, monkeypa
         assert own[1:] == pytest.approx(other[1:], abs=1e-3)
 
 
+def test_baseline_without_inputs_or_without_rows(spark):
+    labels = spark.range(4).selectExpr(f"int(id % 2) AS {LABEL}")
+    assert fit_baseline(labels).features == []
+    with pytest.raises(NotEnoughDataError):
+        fit_baseline(labels.withColumn("a", F.rand(1)).where(f"{LABEL} > 1"))
+
+
 @pytest.mark.parametrize("tables", ["awkward_tables", "medium_tables"])
 def test_sigmoids_match_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
