@@ -17,6 +17,10 @@ class MissingColumnsError(EbbwatchError):
     """A table lacks required columns."""
 
 
+class OccupiedOutputError(EbbwatchError):
+    """An output path holds something other than an earlier output of the same kind."""
+
+
 class NotEnoughDataError(EbbwatchError):
     """The log is too short for a training snapshot, or the training rows lack a class."""
 

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from ebbwatch.errors import MissingInputError
+from ebbwatch.errors import MissingInputError, OccupiedOutputError
 from ebbwatch.runtime import shared_folder
 
 _PACKAGE_ARCHIVE = "ebbwatch-tasks.zip"
@@ -47,6 +47,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_replaceable(spark: SparkSession, path: str, extension: str) -> str:
+    """Return `path` if it is free or holds only Spark's part files of one format; else fail.
+
+    Spark's overwrite mode empties a folder whatever is in it, so a mistyped path would lose data.
+    """
+    for name in list_names(spark, path):
+        if not (name.startswith("part-") and name.endswith(extension)):
+            raise OccupiedOutputError(f"{path} holds {name}; choose another path for the output")
+    return path
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document. Timestamps are written as text."""
     _write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())

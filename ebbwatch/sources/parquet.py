@@ -14,7 +14,7 @@ from ebbwatch.functions.sql import identifier
 from ebbwatch.functions.times import instant
 from ebbwatch.operators.cleaning import as_log
 from ebbwatch.schema import SNAPSHOT
-from ebbwatch.sources.files import list_names, require_path
+from ebbwatch.sources.files import list_names, require_path, require_replaceable
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -28,8 +28,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path`, and return it as read back from there."""
-    rows.write.mode("overwrite").parquet(path)
+    """Replace the table at `path`, and return it as read back. Other content is refused."""
+    rows.write.mode("overwrite").parquet(require_replaceable(rows.sparkSession, path, ".parquet"))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
