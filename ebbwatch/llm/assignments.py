@@ -18,6 +18,8 @@ _TARGET = re.compile(
     rf"""
       <(?P<element>{_NAME})>(?=[^<\n]++</(?P=element)>)       # <name>value</name>
     | \(["'](?P<argument>{_NAME})["'],[ ]*+(?=["'])           # set("name", "value")
+    | ^[ \t]*+(?:(?:const|let|local|my|va[lr])[ ]++)?[(\[]?   # name, name = value, value
+      (?P<names>\$?{_NAME}(?:,[ ]*+\$?{_NAME})++)[)\]]?[ ]++:?=[ ]++(?:[(\[]\s*+)?
     | (?<![\w.-])(?:
         (?:(?:\#define|ENV|setenv)[ \t]++|--)                 # ENV name value, --name value
         (?P<directive>{_NAME})[ \t]++(?![-=:])
@@ -26,7 +28,7 @@ _TARGET = re.compile(
           |[ ]string(?=[ ]++=))?                              # name string
         [ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+)
     """,
-    re.VERBOSE | re.ASCII,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
 )
 _STRING = re.compile(
     r"""[bfru]{0,2}(?:
@@ -39,6 +41,7 @@ _INTERPOLATION = re.compile(rf"\$?\{{({_NAME})\}}|\$([A-Za-z_]\w*+)|%\(({_NAME})
 _OPENING = re.compile(r"(?:\(\s*+)?")
 _JOINER = re.compile(r"[ \t]*+(?:(?:\+|\.\.?|\\)\s*+)?")
 _JOINER_IN_BRACKETS = re.compile(r"\s*+\+?\s*+")
+_REST_OF_ITEM = re.compile(r"""(?:[^\n,"'()\[\]{}]|[(\[][^\n()\[\]]*+[)\]])*+,\s*+""")
 _LAST_ON_LINE = re.compile(r"""[^\s"'(\[,;]++(?=[ \t]*+(?:[\r\n#]|\Z))""")
 _BARE = re.compile(r"""[^\s"'`,;&?<>(){}\[\]]++(?![(\[])""")
 _WORD = re.compile(r"""[^\s"'(\[{,;]*+""")
@@ -86,6 +89,10 @@ def assignments(text: str) -> Iterator[Assignment]:
     position = block_end = 0
     announced = None
     while target := _TARGET.search(text, position):
+        if target["names"]:
+            yield from _unpacked(text, target, known)
+            position = target.end()
+            continue
         name = target["element"] or target["argument"] or target["directive"] or target["name"]
         if announced and name.lower() == "value":
             name = text[slice(*announced)]
@@ -112,6 +119,26 @@ def assignments(text: str) -> Iterator[Assignment]:
         yield Assignment("password", url.start(1), _concatenation(parts))
 
 
+def _unpacked(text: str, target: re.Match, known: dict[str, Constant]) -> Iterator[Assignment]:
+    """Pair a list of names with a list of values, all of which are read before any name changes."""
+    names = [name.strip(" $") for name in target["names"].split(",")]
+    values, position = [], target.end()
+    while len(values) < len(names):
+        parts, position = _expression(text, position, known)
+        values.append(parts)
+        if not (rest := _REST_OF_ITEM.match(text, position)):
+            break
+        position = rest.end()
+    # With fewer values than names, as in `var a, b = "x"`, the value goes to the last name.
+    if len(values) < len(names):
+        values = [*[[]] * (len(names) - 1), values[0]]
+    for name, parts in zip(names, values, strict=True):
+        known.pop(name, None)
+        if parts:
+            known[name] = _concatenation(parts)
+            yield Assignment(name, target.end(), known[name])
+
+
 def _right_side(
     text: str, target: re.Match, known: dict[str, Constant]
 ) -> tuple[list[Constant], int]:
@@ -119,18 +146,18 @@ def _right_side(
     start = target.end()
     if default := _WITH_DEFAULT.match(text, start):
         return _interpolated(text, *default.span(1), known, is_quoted=False), default.end()
-    if parts := _expression(text, start, known):
+    if parts := _expression(text, start, known)[0]:
         return parts, start
     if unknown := _BEFORE_DEFAULT.match(text, start):
-        return _expression(text, unknown.end(), known), unknown.end()
+        return _expression(text, unknown.end(), known)[0], unknown.end()
     starts_word = text[target.start() - 1 : target.start()].strip() == ""
     if bare := (starts_word and _LAST_ON_LINE.match(text, start)) or _BARE.match(text, start):
         return _interpolated(text, start, bare.end(), known, is_quoted=False), bare.end()
     return [], _WORD.match(text, start).end()
 
 
-def _expression(text: str, start: int, known: dict[str, Constant]) -> list[Constant]:
-    """The strings and known names that are joined together from `start` on."""
+def _expression(text: str, start: int, known: dict[str, Constant]) -> tuple[list[Constant], int]:
+    """The strings and known names that are joined together from `start` on, and their end."""
     position = _OPENING.match(text, start).end()
     joiner = _JOINER_IN_BRACKETS if position > start else _JOINER
     parts: list[Constant] = []
@@ -141,7 +168,7 @@ def _expression(text: str, start: int, known: dict[str, Constant]) -> list[Const
         else:
             term = _REFERENCE.match(text, position)
             if not (may_be_name and term and term[term.lastindex] in known):
-                return parts
+                return parts, position
             parts.append(known[term[term.lastindex]])
         gap = joiner.match(text, term.end())
         position, may_be_name = gap.end(), not gap[0].isspace()

@@ -52,6 +52,13 @@ FINDINGS = {
     'pwd = process.env.P || "Zx9!kq"': [("literal", "Zx9!kq")],
     'pwd = getenv("P") or "Zx9!kq"': [("literal", "Zx9!kq")],
     'DB_PASS="${GIVEN:-Zx9!kq}"': [("literal", "Zx9!kq")],
+    'pwd, user = "Zx9!kq", "Yw8!jp"': [("literal", "Zx9!kq")],
+    '  host, port, pwd := find("a", 1), 80, "Zx9,!kq"': [("literal", "Zx9,!kq")],
+    'const [user, pwd] = [\n  "Yw8!jp",\n  "Zx9!kq"]': [("literal", "Zx9!kq")],
+    "my ($pwd, $user) = ('Zx9!kq', 'Yw8!jp');": [("literal", "Zx9!kq")],
+    'a, b = "Zx9!kq", "Yw8!jp"\na, b = b, a\npwd = b': [("propagated", "Zx9!kq")],
+    'var user, pwd = "Zx9!kq"': [("literal", "Zx9!kq")],
+    'a = "Zx9!kq"\na, b = read()\npwd = a': [],
     "DB_PASS=${GIVEN:?Not-set-1}\nsee ftp://user:password@a.test or http://a.test:8080/b@c": [],
     "Give the --password option, or --token --verbose1. monkey = 'Zx9!kq'": [],
     "name: DB_PASS\nport: 1\nvalue: Zx9!kq": [],
@@ -71,6 +78,7 @@ def test_findings(text, expected):
     [
         *("a=", "a:b,", "a = a + a\n", 'pwd += "x1"\n', '\\"', "token   ", "<a>", "a=(", "a=b;("),
         *(" a: |\n", "a=${b:", "://a:", "--a ", "a: b | ", "name=a value=a "),
+        *("a, ", "a, b = (\n", "a, b = c,\n", "a, b = a, a + b\n", " ", "\n"),
     ],
 )
 def test_hostile_texts_take_linear_time(piece):
