@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also when their numbers, names and units were changed.
 
-Both sides become templates: tokens lose their case and punctuation, and numbers, capitalised words
-and units turn into typed placeholders. Windows of the templates are joined by hash. The matches at
+Both sides become templates (`templates.py`): tokens lose their case and punctuation, and numbers,
+names and units turn into typed slots. Windows of the templates are joined by hash. The matches at
 one offset between a document and an item form an alignment, which counts if it fills its slots
 consistently, as a rewritten question does: a value is always replaced by the same value, and
 different names stay different. Windows that match word for word count in any case.
@@ -17,28 +17,12 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
 from ebbwatch.llm.frames import DOCUMENT_KEY, document_key, text_or_empty, whole_row
+from ebbwatch.llm.templates import NAME, UNIT, Lexicon, literal_code
 from ebbwatch.operators.joins import fits_broadcast, heavy_key_count, join_on, sized
 from ebbwatch.runtime import settle
 
-# English number words, and common units of money, length, mass, volume, time and ratio.
-NUMBER_WORDS = tuple(
-    """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion""".split()
-)
-UNITS = tuple(
-    """$ € £ ¥ dollar dollars euro euros cent cents
-    mm cm m km meter meters metre metres kilometer kilometers inch inches foot feet ft yard yards
-    mile miles mph
-    mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons
-    ml liter liters litre litres gallon gallons cup cups
-    second seconds minute minutes hour hours day days week weeks month months year years
-    % percent degree degrees""".split()
-)
-
-_TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++)*+|[\p{Sc}%]"
-_NUMBER, _NAME, _UNIT = 1, 2, 3
-_ITEM = ("item_id", "item_hash", "item_tokens")
+_ITEM = ("item_id", "item_hash")
+_READING = (*_ITEM, "reading", "item_tokens")
 _FILTER_WORDS = 2**21
 
 
@@ -60,8 +44,7 @@ class LeakRule:
     min_consistency: float = 0.8
     min_tokens: int = 13
     min_share: float = 0.6
-    number_words: Sequence[str] = NUMBER_WORDS
-    units: Sequence[str] = UNITS
+    lexicon: Lexicon = Lexicon()
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_unchanged <= self.min_item_tokens <= self.window:
@@ -72,11 +55,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """One row for each document and each item of `benchmark` (item_id, text) that it holds.
 
     The columns are `doc_id`, `text_hash`, `item_id`, `item_tokens`, `matched_tokens`, and
-    `changed_tokens`, which is 0 for a verbatim leak. Repeated rows count once on either side.
+    `changed_tokens`, the slots that hold another value. Repeated rows count once on either side.
     """
     items = settle(_item_windows(benchmark, rule))
     widths = sorted(row[0] for row in items.select(F.size("item_values")).distinct().collect())
-    windows = _windows(_templates(docs, document_key(), rule), widths or [rule.window]).select(
+    tokens = rule.lexicon.tokens(rule.lexicon.tidy(text_or_empty())).alias("tokens")
+    templates = rule.lexicon.templates(docs.select(*document_key(), tokens))
+    windows = _windows(templates, widths or [rule.window]).select(
         *DOCUMENT_KEY, "start", _window_hash("codes").alias("window"), _cut("values")
     )
     if fits_broadcast(items):
@@ -86,22 +71,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     # Without a lambda the join stays in generated code, which cuts out only the matching windows.
     same = (f"IF(get(values, {at}) = get(item_values, {at}), 1, 0)" for at in range(rule.window))
-    matches = matches.where(F.expr(" + ".join(same)) >= rule.min_unchanged)
+    needed = F.least(F.lit(rule.min_unchanged), "item_tokens")
     covered = (
-        _aligned_tokens(matches, rule)
-        .groupBy(*DOCUMENT_KEY, *_ITEM)
+        _aligned_tokens(matches.where(F.expr(" + ".join(same)) >= needed), rule)
+        .groupBy(*DOCUMENT_KEY, *_READING)
         .agg(
             F.size(F.collect_set("place")).alias("matched_tokens"),
             F.size(F.collect_set(F.expr("IF(found = original, place, NULL)"))).alias("unchanged"),
         )
     )
     enough = F.least(F.lit(rule.min_tokens), rule.min_share * F.col("item_tokens"))
-    return covered.where(F.col("matched_tokens") >= enough).select(
-        *DOCUMENT_KEY,
-        "item_id",
-        "item_tokens",
-        "matched_tokens",
-        (F.col("matched_tokens") - F.col("unchanged")).alias("changed_tokens"),
+    changed = F.expr("matched_tokens - unchanged")
+    counts = F.struct("item_tokens", "matched_tokens", changed.alias("changed_tokens"))
+    fit = F.struct(F.expr("matched_tokens / item_tokens"), -changed, "reading")
+    return (
+        covered.where(F.col("matched_tokens") >= enough)
+        .groupBy(*DOCUMENT_KEY, *_ITEM)
+        .agg(F.max_by(counts, fit).alias("best"))
+        .select(*DOCUMENT_KEY, "item_id", "best.*")
     )
 
 
@@ -132,33 +119,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     return join_on(rows, sized(leaked), DOCUMENT_KEY, "anti").select("row.*")
 
 
-def _templates(rows: DataFrame, keys: Sequence[Column], rule: LeakRule) -> DataFrame:
-    """Each text's tokens as lower-case `values`, and as `codes`: a slot type or a word's hash."""
-
-    def code(token: Column, value: Column) -> Column:
-        is_digits = F.ascii(value).between(ord("0"), ord("9"))
-        return (
-            F.when(is_digits | value.isin(*rule.number_words), _NUMBER)
-            .when(value.isin(*rule.units), _UNIT)
-            .when((token != value) & token.rlike(r"^\p{Lu}.*\p{Ll}"), _NAME)
-            .otherwise(_literal_code(value))
-        )
-
-    # Writing a text in capitals turns its ß into SS.
-    text = F.replace(text_or_empty(), F.lit("ß"), F.lit("ss"))
-    return (
-        rows.select(*keys, F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("tokens"))
-        .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("codes", F.zip_with("tokens", "values", code))
-        .drop("tokens")
-    )
-
-
-def _literal_code(value: Column) -> Column:
-    """A negative hash, which cannot be taken for a slot type."""
-    return F.xxhash64(value).bitwiseOR(F.lit(-(2**63)))
-
-
 def _windows(templates: DataFrame, widths: Sequence[Column | int]) -> DataFrame:
     """A row with `width` and `start` for every window that lies within its text."""
     last = F.size("values") - F.col("width")
@@ -177,22 +137,41 @@ def _window_hash(codes: str) -> Column:
     return F.when(has_literal, F.xxhash64(_cut(codes))).otherwise(F.xxhash64(_cut("values")))
 
 
+def _item_readings(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The ways in which a document may cut an item into `tokens`, which depend on its capitals.
+
+    Reading 0 takes names word by word, 1 takes them whole, and 2 takes the item as a headline.
+    """
+    text, tokens = rule.lexicon.tidy(text_or_empty()), rule.lexicon.tokens
+    readings = F.array(tokens(text, whole_names=False), tokens(text), tokens(F.initcap(text)))
+    return (
+        benchmark.select("item_id", "text")
+        .distinct()
+        .select("item_id", F.xxhash64("text").alias("item_hash"), readings.alias("readings"))
+        .select("*", F.posexplode("readings").alias("reading", "tokens"))
+        .where(f"size(readings[0]) >= {rule.min_item_tokens}")
+        .where("reading = 0 OR size(tokens) < size(readings[0])")
+        .selectExpr(*_ITEM, "reading", "reading = 2 AS is_headline", "tokens")
+    )
+
+
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The items' windows, hashed as written, as in a text of one case, and as in a headline."""
 
     def without_name(code: Column, value: Column) -> Column:
-        return F.when(code == _NAME, _literal_code(value)).otherwise(code)
+        return F.when(code == NAME, literal_code(value)).otherwise(code)
 
-    keys = [F.col("item_id"), F.xxhash64("text").alias("item_hash")]
     items = (
-        _templates(benchmark.select("item_id", "text").distinct(), keys, rule)
+        rule.lexicon.templates(_item_readings(benchmark, rule))
         .withColumn("item_tokens", F.size("values"))
-        .where(F.col("item_tokens") >= rule.min_item_tokens)
         .withColumn("caseless", F.zip_with("codes", "values", without_name))
     )
-    forms = F.array(_window_hash("codes"), _window_hash("caseless"), F.xxhash64(_cut("values")))
+    verbatim = F.xxhash64(_cut("values"))
+    forms = F.when(F.col("is_headline"), F.array(verbatim)).otherwise(
+        F.array(_window_hash("codes"), _window_hash("caseless"), verbatim)
+    )
     return _windows(items, [F.least("item_tokens", F.lit(rule.window))]).select(
-        *_ITEM,
+        *_READING,
         F.col("start").alias("item_start"),
         _cut("codes").alias("item_codes"),
         _cut("values").alias("item_values"),
@@ -239,7 +218,7 @@ def _aligned_tokens(matches: DataFrame, rule: LeakRule) -> DataFrame:
     alignments = (
         matches.withColumn("is_verbatim", F.col("values") == F.col("item_values"))
         .withColumn("token", F.explode(F.transform("values", token)))
-        .groupBy(*DOCUMENT_KEY, *_ITEM, F.col("start") - F.col("item_start"))
+        .groupBy(*DOCUMENT_KEY, *_READING, F.col("start") - F.col("item_start"))
         .agg(
             F.collect_set("token").alias("tokens"),
             F.collect_set(F.expr("IF(token.code > 0, token, NULL)")).alias("slots"),
@@ -247,12 +226,23 @@ def _aligned_tokens(matches: DataFrame, rule: LeakRule) -> DataFrame:
         )
     )
 
-    def clash(a: Column, b: Column) -> Column:
-        split = (a.original == b.original) & (a.found != b.found)
-        merged = (a.original != b.original) & (a.found == b.found)
-        return split | (merged & (a.code == _NAME))
-
-    sound = F.filter("slots", lambda a: ~F.exists("slots", lambda b: clash(a, b)))
+    sound = F.filter("slots", lambda a: ~F.exists("slots", lambda b: _clash(a, b)))
     consistent = F.size(sound) >= rule.min_consistency * F.size("slots")
     counted = F.when(consistent, F.col("tokens")).otherwise(F.col("verbatim"))
-    return alignments.select(*DOCUMENT_KEY, *_ITEM, F.inline(counted))
+    return alignments.select(*DOCUMENT_KEY, *_READING, F.inline(counted))
+
+
+def _clash(a: Column, b: Column) -> Column:
+    """Whether two slots got different values for the same one, or one name for two."""
+
+    def singular(unit: Column) -> Column:
+        return F.regexp_replace(unit, "(?<=..)e?s?$", "")
+
+    # A name may come in full once and in part later.
+    alike = (
+        F.when(a.found == b.found, True)
+        .when(a.code == NAME, F.arrays_overlap(F.split(a.found, " "), F.split(b.found, " ")))
+        .otherwise((a.code == UNIT) & (singular(a.found) == singular(b.found)))
+    )
+    merged = (a.code == NAME) & (a.found == b.found)
+    return F.when(a.original == b.original, ~alike).otherwise(merged)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ebbwatch.llm import plans
 from ebbwatch.llm.decontamination import drop_leaks, find_leaks, mark_leaks
+from ebbwatch.llm.templates import Lexicon
 from ebbwatch.runtime import local_frame
 from tests.compare import assert_rows, sql_frame
 from tests.llm.corpus import assert_kept, documents, odd_rows, prose, with_clashes
@@ -55,6 +58,42 @@ def test_changed_slots_are_counted(spark):
     assert_rows(leaks.drop("text_hash"), [(0, 1, 22, 22, 0), (1, 1, 22, 22, 8)])
 
 
+def test_a_slot_may_change_its_number_of_words(spark):
+    story = "{} pays {} to {} and gets {} from {}, so {} owes {} how much?"
+    short = story.format("Tom", "$12", "Ann", "$3", "Li", "Tom", "Li")
+    long = story.format(
+        "Mary Jane Hill", "twenty-five euros", "Jean-Luc", "1/2 euro", "Bo\nWu", "Mary", "Bo Wu"
+    )
+    muddled = story.format("Mary Hill", "$2 million", "Al Fox", "$4", "Bo Wu", "Eve Ray", "Al Fox")
+    docs = documents(spark, [(0, short), (1, f"Problem One\n{long}"), (2, muddled)])
+    leaks = find_leaks(docs, benchmark(spark, [(1, short)])).drop("text_hash")
+    assert_rows(leaks, [(0, 1, 18, 18, 0), (1, 1, 18, 18, 9)])
+    in_full = long.replace("Mary owes", "Mary Jane Hill owes")
+    assert_rows(find_leaks(docs, benchmark(spark, [(1, in_full)])).select("doc_id"), [(0,), (1,)])
+
+
+def test_items_with_long_names_are_found_in_any_case_and_setting(spark):
+    items = [
+        (0, "Where is New York City located?"),
+        (1, "Ann Lee, Bob Fox and Eve Ray met in San Remo, then in Las Vegas, and why?"),
+    ]
+    forms = (str, str.upper, str.lower, str.title, lambda text: text.replace(" ", " | "))
+    headings = ("Quiz", "The Big Quiz")
+    leaked = [(item, form(text)) for item, text in items for form in forms]
+    leaked += [(item, f"{head}\n{text}") for item, text in items for head in headings]
+    docs = documents(spark, enumerate(text for _, text in leaked))
+    found = find_leaks(docs, benchmark(spark, items)).select("doc_id", "item_id")
+    assert_rows(found, list(enumerate(item for item, _ in leaked)))
+
+
+def test_tokens_follow_the_lexicon(spark):
+    text = F.lit("one two, Two Hundred six or $3 million at 10:30 in Den  Haag")
+    lexicons = (Lexicon(), Lexicon((), (), ()))
+    english, bare = spark.range(1).select(*(x.tokens(x.tidy(text)) for x in lexicons)).first()
+    assert "|".join(english) == "one|two|Two Hundred six|or|3 million|$|at|10:30|in|Den Haag"
+    assert "|".join(bare) == "one|two|Two Hundred|six|or|3|$|million|at|10:30|in|Den Haag"
+
+
 def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
     docs = documents(spark, [(None, REWRITTEN), (0, PASSAGE), (0, PASSAGE), *odd_rows(0)])
     assert_kept(drop_leaks(docs, benchmark(spark)), docs, odd_rows(0))
