@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,9 @@ SMALL_NUMBERS = tuple(
 ROUND_NUMBERS = tuple(
     "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion".split()
 )
-UNITS = tuple(
-    """$ € £ ¥ dollar dollars euro euros cent cents
+CURRENCY_SIGNS = ("$", "€", "£", "¥")
+UNITS = CURRENCY_SIGNS + tuple(
+    """dollar dollars euro euros cent cents
     mm cm m km meter meters metre metres kilometer kilometers inch inches foot feet ft yard yards
     mile miles mph
     mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons
@@ -57,9 +60,11 @@ class Lexicon:
     def tidy(self, text: Column) -> Column:
         """A text with single spaces for white space and hyphens, and amounts before their sign."""
         # Writing a text in capitals turns its ß into SS.
-        text = F.replace(text, F.lit("ß"), F.lit("ss"))
-        text = F.regexp_replace(text, r"[\s-](?:[\s-]++|(?<! ))", " ")
-        return F.regexp_replace(text, rf"(\p{{Sc}})({self._number()})", " $2$1")
+        plain = F.replace(text, F.lit("ß"), F.lit("ss"))
+        spaced = F.regexp_replace(plain, r"[\s-](?:[\s-]++|(?<! ))", " ")
+        has_sign = reduce(or_, map(text.contains, CURRENCY_SIGNS))
+        price = f"([{''.join(CURRENCY_SIGNS)}])({self._number()})"
+        return F.when(has_sign, F.regexp_replace(spaced, price, " $2$1")).otherwise(spaced)
 
     def tokens(self, tidied: Column, whole_names: bool = True) -> Column:
         """The numbers, words and signs of a tidied text, by default with each name as one token."""
@@ -70,10 +75,11 @@ class Lexicon:
         """Replace `tokens` by lower-case `values`, and by `codes`: a slot type or a word's hash."""
 
         def code(token: Column, value: Column) -> Column:
-            is_digits = F.ascii(value).between(ord("0"), ord("9"))
+            is_listed = F.substring_index(value, " ", 1).isin(*self.numbers, *self.units)
+            starts_with_digit = (value < chr(ord("9") + 1)) & (value >= "0")
             return (
-                F.when(is_digits | F.substring_index(value, " ", 1).isin(*self.numbers), NUMBER)
-                .when(value.isin(*self.units), UNIT)
+                F.when(starts_with_digit, NUMBER)
+                .when(is_listed, F.when(value.isin(*self.units), UNIT).otherwise(NUMBER))
                 .when((token != value) & token.rlike(r"^\p{Lu}.*\p{Ll}"), NAME)
                 .otherwise(literal_code(value))
             )
@@ -104,8 +110,13 @@ def literal_code(value: Column) -> Column:
 
 
 def _one_of(words: Sequence[str]) -> str:
-    """A pattern for any of these whole words, in either case. Its initial rules most others out."""
+    """A pattern for any of these whole words, in either case.
+
+    A look at the first letters rules out most other words before the list is tried.
+    """
     if not words:
         return "(?!)"
-    initials = re.escape("".join(sorted({word[0] for word in words})))
-    return f"(?iu:(?=[{initials}])(?:{'|'.join(map(re.escape, words))})(?!{_LETTER}))"
+    places = (sorted(set(letters)) for letters in zip(*words, strict=False))
+    first_letters = "".join(f"[{re.escape(''.join(letters))}]" for letters in places)
+    flags = "i" if "".join(words).isascii() else "iu"
+    return f"(?{flags}:(?={first_letters})(?:{'|'.join(map(re.escape, words))})(?!{_LETTER}))"
