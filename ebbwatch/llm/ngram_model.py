@@ -8,7 +8,10 @@ continuation counts (Chen and Goodman, 1998). No n-gram is pruned.
 Every count that a token needs involves v, the word before it. So trigrams are sharded by v, and one
 join of a document's tokens with the shards answers all orders at once. Shards cut the vocabulary's
 running token count evenly. A frequent v thus spans many shards, among which u decides, and each of
-those gets a copy of v's bigram counts. Only per-word tables are broadcast.
+those gets a copy of v's bigram counts.
+
+Every word that occurs twice or more has an id, however many there are. Only the ids of the most
+frequent words are broadcast. The others, the rare words, stay in a table and are fetched by a join.
 
 Tokens travel as compressed columns of word ids, a few bytes each, instead of as a row apiece. So do
 the shards' answers.
@@ -17,7 +20,7 @@ the shards' answers.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -25,13 +28,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
 from ebbwatch.llm.frames import prepare_python_tasks, text_or_empty
 from ebbwatch.llm.tokens import (
-    Tokens,
     find,
     hash_strings,
     offsets_of,
@@ -49,8 +51,7 @@ TASK_TOKENS = 8_000_000
 
 # The id 0 stands for the start of a text.
 _UNKNOWN = 1
-_ID_BITS = 21
-_ID_MASK = 2**_ID_BITS - 1
+_WORDS_PER_BUCKET = 100_000
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _LOAD_SAMPLE_RATE = 0.01
 # Losses are summed as integers, so that the order of summing cannot change a perplexity.
@@ -59,85 +60,140 @@ _UNITS_PER_NAT = 2**24
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The word ids, most frequent first, and the way trigrams are dealt to shards.
+    """The ids of the frequent words, most frequent first, and the way trigrams are dealt to shards.
 
     Attributes:
-        hashes, ids: The sorted word hashes and their ids, followed by the id of all other words.
-        mass: The training tokens with a lower id than each id, and in all.
-        n_unknown: How many distinct training words have no id of their own.
+        hashes, ids: The sorted hashes of the frequent words and their ids, then the unknown id.
+        mass: The training tokens with a lower id than each id up to `first_rare`, and in all.
+        n_rare: How many words have their id in the table of rare words.
+        n_unknown: How many training words occur only once.
+        id_bound: A number above all ids. Those of rare words may have gaps.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
     mass: np.ndarray
     shard_tokens: int
+    n_rare: int
     n_unknown: int
+    id_bound: int
 
     @property
-    def size(self) -> int:
-        """The number of ids."""
-        return len(self.mass) - 1
+    def first_rare(self) -> int:
+        """The lowest id that a rare word can have."""
+        return len(self.mass) - 2
 
     @property
     def n_shards(self) -> int:
         """The number of shards."""
         return math.ceil(self.mass[-1] / self.shard_tokens)
 
-    def trigrams(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """For each token its shard, and its trigram as one integer with the fields v, w and u."""
-        w = self.ids[find(self.hashes, hash_strings(tokens.types))][tokens.ids]
-        v = tokens.previous(w)
-        u = tokens.previous(v)
-        scattered = (u * 0x9E3779B1 & 0xFFFFFFFF) / 2**32
-        place = self.mass[v] + (scattered * (self.mass[v + 1] - self.mass[v])).astype(np.int64)
-        return place // self.shard_tokens, (v << _ID_BITS | w) << _ID_BITS | u
+    def shard(self, v: np.ndarray, u: np.ndarray) -> np.ndarray:
+        """The shard of each context. Rare words share one stretch of shards, in which v decides."""
+        stretch = np.minimum(v, self.first_rare)
+        scattered = (np.where(v < self.first_rare, u, v) * 0x9E3779B1 & 0xFFFFFFFF) / 2**32
+        start, end = self.mass[stretch], self.mass[stretch + 1]
+        return (start + (scattered * (end - start)).astype(np.int64)) // self.shard_tokens
 
     def shard_span(self, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and last shard that hold trigrams with this middle word."""
-        return self.mass[v] // self.shard_tokens, (self.mass[v + 1] - 1) // self.shard_tokens
+        stretch, rare = np.minimum(v, self.first_rare), v >= self.first_rare
+        first = self.mass[stretch] // self.shard_tokens
+        last = (self.mass[stretch + 1] - 1) // self.shard_tokens
+        first[rare] = last[rare] = self.shard(v[rare], v[rare])
+        return first, last
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What all shards share: P(w) by id, and the discounts for counts of 0, 1, 2 and more."""
+    """What all shards share: the way to P(w), and the discounts for counts of 0, 1, 2 and more.
+
+    Attributes:
+        continuations: For each id below the rare ones, how many distinct words precede it.
+        n_bigrams: The sum of these numbers over all words, rare ones included.
+        floor: The part of P(w) that all words get alike.
+    """
 
-    unigrams: np.ndarray
+    continuations: np.ndarray
+    n_bigrams: int
+    floor: float
+    unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
 
+    def unigrams(self, continuations: np.ndarray) -> np.ndarray:
+        """P(w) for words with these continuation counts."""
+        kept = continuations - self.unigram_discounts[continuations.clip(0, 3)]
+        return kept / max(self.n_bigrams, 1) + self.floor
+
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. `shards` has each shard's `trigrams`, and the bigrams that it `borrowed`."""
+    """A trained model.
+
+    Attributes:
+        shards: Each shard's `trigrams`, and the bigrams that it `borrowed`.
+        rare_words: The `id` and `continuations` of each `word` hash that is not broadcast.
+    """
 
     vocabulary: Broadcast[Vocabulary]
     smoothing: Broadcast[Smoothing]
     shards: DataFrame
+    rare_words: DataFrame
+
+
+@dataclass(frozen=True)
+class _Chunk:
+    """Some texts as word ids.
 
+    Attributes:
+        keys, lengths: The key of each text, and its number of tokens.
+        words, continuations: The id of each token, and its continuation count if it is rare.
+    """
+
+    keys: np.ndarray
+    lengths: np.ndarray
+    words: np.ndarray
+    continuations: np.ndarray
 
-def train_trigram_model(trusted: DataFrame, vocabulary_size: int = 200_000) -> TrigramModel:
+    def trigrams(self, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+        """For each token its shard, and its trigram in the three rows v, w and u."""
+        starts = offsets_of(self.lengths)[:-1][self.lengths > 0]
+        v = np.roll(self.words, 1)
+        v[starts] = 0
+        u = np.roll(v, 1)
+        u[starts] = 0
+        return vocabulary.shard(v, u), np.stack((v, self.words, u))
+
+
+def train_trigram_model(trusted: DataFrame, broadcast_words: int = 200_000) -> TrigramModel:
     """Count every token of the column `text`.
 
-    The most frequent words that occur twice or more get an id. All others are one unknown word,
-    whose probability they share evenly.
+    Every word that occurs twice or more gets an id. Those seen once are one unknown word, whose
+    probability they share evenly. `broadcast_words` is how many ids are at hand without a join,
+    which changes no result.
     """
-    if not 0 < vocabulary_size < _ID_MASK:
-        raise SettingsError(f"The vocabulary can hold from 1 to {_ID_MASK - 1} words")
+    if broadcast_words < 1:
+        raise SettingsError("At least one word must be broadcast")
     spark, context = trusted.sparkSession, trusted.sparkSession.sparkContext
     prepare_python_tasks(spark)
-    texts = trusted.select(text_or_empty().alias("text"))
+    texts = trusted.select(F.lit(0).cast("long").alias("key"), text_or_empty().alias("text"))
     with scratch_folder(spark, "trigrams") as folder:
-        vocabulary = context.broadcast(_vocabulary(texts, vocabulary_size, folder))
-        shards = settle(_count_trigrams(texts, vocabulary), folder)
+        frequent, rare_ids = _vocabulary(texts, broadcast_words, folder)
+        vocabulary = context.broadcast(frequent)
+        shards = _count_trigrams(texts, vocabulary, rare_ids, folder)
         spanning = settle(_spanning_bigrams(shards, vocabulary), folder)
-        smoothing = context.broadcast(_smoothing(shards, spanning, vocabulary))
+        tallies = settle(_tallies(shards, spanning, vocabulary), folder)
+        smoothing = context.broadcast(_smoothing(tallies, frequent))
+        continuations = tallies.where("order = 1").selectExpr("value AS id", "n AS continuations")
+        rare_words = settle(rare_ids.join(continuations.hint("merge"), "id"))
         borrowed = (
             spanning.withColumn("shard", F.explode(F.sequence("first", "last")))
             .groupBy("shard")
-            .agg(F.collect_list(F.struct("bigram", "n")).alias("borrowed"))
+            .agg(F.collect_list(F.struct("v", "w", "n")).alias("borrowed"))
         )
         complete = shards.join(borrowed, "shard", "full")
-        return TrigramModel(vocabulary, smoothing, settle(complete))
+        return TrigramModel(vocabulary, smoothing, settle(complete), rare_words)
 
 
 def perplexities(texts: DataFrame, model: TrigramModel, waves: int = 4) -> DataFrame:
@@ -148,26 +204,26 @@ def perplexities(texts: DataFrame, model: TrigramModel, waves: int = 4) -> DataF
     """
     spark, vocabulary, smoothing = texts.sparkSession, model.vocabulary, model.smoothing
     n_buckets = shuffle_partitions(spark)
-    replicas = spark.sparkContext.broadcast(_replicas(texts, vocabulary))
+    replicas = spark.sparkContext.broadcast(_replicas(texts, model))
     copies = local_frame(spark, enumerate(replicas.value.tolist()), "shard long, n long")
     shards = model.shards.join(sized(copies), "shard")
     shards = shards.withColumn("replica", F.expr("explode(sequence(0L, n - 1))"))
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield _requests(chunk, vocabulary.value, replicas.value)
+    def ask(chunk: _Chunk) -> pa.RecordBatch:
+        return _requests(chunk, vocabulary.value, replicas.value)
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         losses = _losses(requests, shard, vocabulary.value, smoothing.value)
         buckets, members = _split_by((losses[0] >> 32) % n_buckets)
-        packed = [_pack(losses[:, of_bucket], np.int64) for of_bucket in members]
+        packed = [_pack(losses[:, of_bucket]) for of_bucket in members]
         return pa.table({"bucket": buckets, "losses": pa.array(packed, pa.binary())})
 
-    with scratch_folder(spark, "perplexity") as folder:
-        scored = [
-            settle(
-                texts.where(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)
-                .mapInArrow(ask, "shard long, replica long, documents binary, trigrams binary")
+    def score(wave: int, folder: str) -> DataFrame:
+        part = texts.where(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)
+        schema = "shard long, replica long, documents binary, trigrams binary, continuations binary"
+        with scratch_folder(spark, "chunks") as scratch:
+            return settle(
+                _map_chunks(part, vocabulary, model.rare_words, ask, schema, scratch)
                 .groupBy("shard", "replica")
                 .cogroup(shards.groupBy("shard", "replica"))
                 .applyInArrow(answer, "bucket long, losses binary")
@@ -175,12 +231,14 @@ def perplexities(texts: DataFrame, model: TrigramModel, waves: int = 4) -> DataF
                 .applyInArrow(_add_up_losses, "key long, perplexity double"),
                 folder,
             )
-            for wave in range(waves)
-        ]
-        return settle(reduce(DataFrame.union, scored))
+
+    with scratch_folder(spark, "perplexity") as folder:
+        return settle(reduce(DataFrame.union, [score(wave, folder) for wave in range(waves)]))
 
 
-def _vocabulary(texts: DataFrame, size: int, folder: str) -> Vocabulary:
+def _vocabulary(texts: DataFrame, n_frequent: int, folder: str) -> tuple[Vocabulary, DataFrame]:
+    """The frequent words, and a table with the `id` of every other repeated `word`."""
+
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             tokens = split_words_and_marks(chunk["text"])
@@ -189,47 +247,125 @@ def _vocabulary(texts: DataFrame, size: int, folder: str) -> Vocabulary:
 
     partial_counts = texts.mapInArrow(count_words, "word long, n long")
     words = settle(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), folder)
-    n_words, n_tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(size).toArrow()
+    repeated, by_frequency = words.where("n > 1"), (F.desc("n"), "word")
+    totals = words.agg(F.count("*"), F.count_if(F.col("n") == 1), F.zeroifnull(F.sum("n")))
+    n_words, n_unknown, n_tokens = totals.first()
+    top = repeated.orderBy(*by_frequency).limit(n_frequent).toArrow()
     hashes, counts = top["word"].to_numpy(), top["n"].to_numpy()
+    first_rare, n_rare = _UNKNOWN + 1 + len(hashes), n_words - n_unknown - len(hashes)
+
+    rare_ids, id_bound = local_frame(texts.sparkSession, [], "word long, id long"), first_rare
+    if n_rare:
+        rare = repeated.where(f"n < {counts[-1]} OR n = {counts[-1]} AND word > {hashes[-1]}")
+        # Buckets take turns in handing out ids, which keeps ids short without a global sort.
+        n_buckets = math.ceil(n_rare / _WORDS_PER_BUCKET)
+        bucket = F.pmod("word", F.lit(n_buckets))
+        turn = F.row_number().over(Window.partitionBy(bucket).orderBy(*by_frequency)).cast("long")
+        own_id = (first_rare + (turn - 1) * n_buckets + bucket).alias("id")
+        rare_ids = settle(rare.select("word", own_id), folder)
+        id_bound = rare_ids.agg(F.max("id")).first()[0] + 1
+
     order = np.argsort(hashes)
-    mass = offsets_of(np.concatenate(([1, max(n_tokens - counts.sum(), 1)], counts)))
+    rare_tokens = n_tokens - n_unknown - counts.sum()
+    mass = offsets_of(np.concatenate(([1, max(n_unknown, 1)], counts, [rare_tokens])))
     shard_tokens = min(SHARD_TOKENS, math.ceil(mass[-1] / shuffle_partitions(texts.sparkSession)))
     ids = np.append(order + _UNKNOWN + 1, _UNKNOWN)
-    return Vocabulary(hashes[order], ids, mass, shard_tokens, n_words - len(hashes))
+    return Vocabulary(hashes[order], ids, mass, shard_tokens, n_rare, n_unknown, id_bound), rare_ids
+
+
+def _map_chunks(
+    texts: DataFrame,
+    vocabulary: Broadcast[Vocabulary],
+    rare_words: DataFrame,
+    work: Callable[[_Chunk], pa.RecordBatch],
+    schema: str,
+    folder: str,
+) -> DataFrame:
+    """Turn (key, text) into word ids, and apply `work` to each chunk of them.
+
+    If there are rare words, the chunks wait in `folder` while one join looks up the distinct words
+    that each of them missed in the broadcast. A missed word's place in that list, complemented,
+    stands in for its id until then.
+    """
 
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for chunk in text_chunks(batches):
+            tokens = split_words_and_marks(chunk["text"])
+            hashes = hash_strings(tokens.types)
+            ids = vocabulary.value.ids[find(vocabulary.value.hashes, hashes)]
+            missed = (ids == _UNKNOWN) & (vocabulary.value.n_rare > 0)
+            ids[missed] = ~np.arange(missed.sum())
+            yield chunk["key"].to_numpy(), tokens.lengths, ids[tokens.ids], hashes[missed]
+
+    def at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, lengths, words, _ in encode(batches):
+            yield work(_Chunk(keys, lengths, words, np.zeros_like(words)))
+
+    def put_aside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, lengths, words, missed in encode(batches):
+            row = {"documents": _pack([keys, lengths]), "words": _pack([words]), "missed": missed}
+            yield pa.record_batch({name: [value] for name, value in row.items()})
+
+    def resume(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                (words,) = _unpack(batch["words"][at].as_py(), 1)
+                place, *entries = _fields(batch["found"].slice(at, 1))
+                missed, continuations = words < 0, np.zeros_like(words)
+                answers = np.repeat([[_UNKNOWN], [0]], -words.min(initial=0), axis=1)
+                answers[:, place] = entries
+                words[missed], continuations[missed] = answers[:, ~words[missed]]
+                keys, lengths = _unpack(batch["documents"][at].as_py(), 2)
+                yield work(_Chunk(keys, lengths, words, continuations))
+
+    if not vocabulary.value.n_rare:
+        return texts.mapInArrow(at_once, schema)
+    chunks = texts.mapInArrow(put_aside, "documents binary, words binary, missed array<long>")
+    chunks = settle(chunks.withColumn("chunk", F.monotonically_increasing_id()), folder)
+    found = (
+        chunks.select("chunk", F.posexplode("missed").alias("place", "word"))
+        .join(sized(rare_words), "word")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("place", "id", "continuations")).alias("found"))
+    )
+    waiting = chunks.drop("missed").repartition(shuffle_partitions(texts.sparkSession), "chunk")
+    return waiting.join(found.hint("merge"), "chunk", "left").mapInArrow(resume, schema)
 
-def _count_trigrams(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
-    """One row for each shard, with its sorted `trigrams` and their counts, packed."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            shard, trigrams = vocabulary.value.trigrams(split_words_and_marks(chunk["text"]))
-            shards, members = _split_by(shard)
-            counted = [np.unique(trigrams[of_shard], return_counts=True) for of_shard in members]
-            packed = pa.array([_pack_counts(*counts) for counts in counted], pa.binary())
-            yield pa.record_batch({"shard": shards, "trigrams": packed})
+def _count_trigrams(
+    texts: DataFrame, vocabulary: Broadcast[Vocabulary], rare_ids: DataFrame, folder: str
+) -> DataFrame:
+    """A table with one row for each shard: its sorted `trigrams` and their counts, packed."""
+
+    def count(chunk: _Chunk) -> pa.RecordBatch:
+        shard, trigrams = chunk.trigrams(vocabulary.value)
+        shards, members = _split_by(shard)
+        ones = np.vstack((trigrams, np.ones_like(shard)))
+        packed = [_pack_counts(_sum_by_ngram(ones[:, of_shard])) for of_shard in members]
+        return pa.record_batch({"shard": shards, "trigrams": pa.array(packed, pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = _unpack_counts(None)
         for batch in batches:
             parts = [merged, *map(_unpack_counts, batch["trigrams"].to_pylist())]
-            merged = _sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
-        yield pa.record_batch({"shard": batch["shard"][:1], "trigrams": [_pack_counts(*merged)]})
+            merged = _sum_by_ngram(np.hstack(parts))
+        yield pa.record_batch({"shard": batch["shard"][:1], "trigrams": [_pack_counts(merged)]})
 
     schema = "shard long, trigrams binary"
-    return texts.mapInArrow(count, schema).groupBy("shard").applyInArrow(merge, schema)
+    rare_words = rare_ids.withColumn("continuations", F.lit(0))
+    with scratch_folder(texts.sparkSession, "chunks") as scratch:
+        parts = _map_chunks(texts, vocabulary, rare_words, count, schema, scratch)
+        return settle(parts.groupBy("shard").applyInArrow(merge, schema), folder)
 
 
-def _bigrams(trigrams: np.ndarray, vocabulary: Vocabulary, spanning: bool) -> list[np.ndarray]:
+def _bigrams(trigrams: np.ndarray, vocabulary: Vocabulary, spanning: bool) -> np.ndarray:
     """A shard's bigrams (v, w) and their numbers of u, for the v that span shards or the others."""
-    starts = run_starts(trigrams >> _ID_BITS)
-    bigrams, counts = trigrams[starts] >> _ID_BITS, np.diff(starts, append=len(trigrams))
-    wanted = np.not_equal(*vocabulary.shard_span(bigrams >> _ID_BITS)) == spanning
-    return [bigrams[wanted], counts[wanted]]
+    starts = _ngram_starts(trigrams[:2])
+    bigrams = np.vstack((trigrams[:2, starts], np.diff(starts, append=trigrams.shape[1])))
+    return bigrams[:, np.not_equal(*vocabulary.shard_span(bigrams[0])) == spanning]
 
 
-def _stored_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def _stored_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for packed in batch["trigrams"]:
             yield _unpack_counts(packed.as_py())
@@ -239,45 +375,58 @@ def _spanning_bigrams(shards: DataFrame, vocabulary: Broadcast[Vocabulary]) -> D
     """The continuation counts that no shard knows in full, with the shards that need them."""
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trigrams, _ in _stored_counts(batches):
-            bigrams, counts = _bigrams(trigrams, vocabulary.value, spanning=True)
-            first, last = vocabulary.value.shard_span(bigrams >> _ID_BITS)
-            yield pa.record_batch({"bigram": bigrams, "first": first, "last": last, "n": counts})
+        for trigrams in _stored_counts(batches):
+            v, w, counts = _bigrams(trigrams, vocabulary.value, spanning=True)
+            first, last = vocabulary.value.shard_span(v)
+            yield pa.record_batch({"v": v, "w": w, "first": first, "last": last, "n": counts})
 
-    partial_counts = shards.mapInArrow(parts, "bigram long, first long, last long, n long")
-    return partial_counts.groupBy("bigram", "first", "last").agg(F.sum("n").alias("n"))
+    partial_counts = shards.mapInArrow(parts, "v long, w long, first long, last long, n long")
+    return partial_counts.groupBy("v", "w", "first", "last").agg(F.sum("n").alias("n"))
 
 
-def _smoothing(
+def _tallies(
     shards: DataFrame, spanning: DataFrame, vocabulary: Broadcast[Vocabulary]
-) -> Smoothing:
+) -> DataFrame:
     """Tally over all shards how often each small count occurs, and how many v precede each word."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trigrams, trigram_counts in _stored_counts(batches):
-            bigrams, bigram_counts = _bigrams(trigrams, vocabulary.value, spanning=False)
-            by_order = (bigrams & _ID_MASK, bigram_counts.clip(0, 5), trigram_counts.clip(0, 5))
+        for trigrams in _stored_counts(batches):
+            _, w, bigram_counts = _bigrams(trigrams, vocabulary.value, spanning=False)
+            by_order = (w, bigram_counts.clip(0, 5), trigrams[-1].clip(0, 5))
             for order, values in enumerate(by_order, start=1):
                 value, n = np.unique(values, return_counts=True)
                 yield pa.record_batch({"order": np.full(len(n), order), "value": value, "n": n})
 
-    tallies = (
+    return (
         shards.mapInArrow(tally, "order long, value long, n long")
-        .union(spanning.selectExpr("1", f"bigram & {_ID_MASK}", "1"))
+        .union(spanning.selectExpr("1", "w", "1"))
         .union(spanning.selectExpr("2", "least(n, 5)", "1"))
         .groupBy("order", "value")
-        .sum("n")
+        .agg(F.sum("n").alias("n"))
     )
-    order, value, n = (column.to_numpy() for column in tallies.toArrow().columns)
-    size = vocabulary.value.size
-    table = np.zeros((4, size + 5), np.int64)
+
+
+def _smoothing(tallies: DataFrame, vocabulary: Vocabulary) -> Smoothing:
+    """Rare words enter the discounts and totals, but their own tallies stay on the cluster."""
+    shared = tallies.where(f"order > 1 OR value < {vocabulary.first_rare}")
+    order, value, n = (column.to_numpy() for column in shared.toArrow().columns)
+    table = np.zeros((4, vocabulary.first_rare + 5), np.int64)
     table[order, value] = n
 
-    continuations = table[1, :size]
-    discounts = modified_discounts(np.bincount(continuations.clip(0, 5), minlength=5))
-    own = (continuations - discounts[continuations.clip(0, 3)]) / max(continuations.sum(), 1)
-    unigrams = own + (1 - own.sum()) / (size - 1)
-    return Smoothing(unigrams, modified_discounts(table[2]), modified_discounts(table[3]))
+    by_count = tallies.where("order = 1").groupBy(F.least("n", F.lit(5)))
+    histogram = by_count.agg(F.count("*"), F.sum("n")).toArrow()
+    count, n_words, n_bigrams = (column.to_numpy() for column in histogram.columns)
+    discounts = modified_discounts(np.bincount(count, n_words, minlength=5))
+    total = int(n_bigrams.sum())
+    freed = math.fsum(n_words * discounts[count.clip(0, 3)]) / total if total else 1.0
+    return Smoothing(
+        table[1, : vocabulary.first_rare],
+        total,
+        freed / (vocabulary.first_rare + vocabulary.n_rare - 1),
+        discounts,
+        modified_discounts(table[2]),
+        modified_discounts(table[3]),
+    )
 
 
 def modified_discounts(n: Sequence[int]) -> np.ndarray:
@@ -293,58 +442,72 @@ def modified_discounts(n: Sequence[int]) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
-def _replicas(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> np.ndarray:
+def _replicas(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     """How many tasks share each shard's requests. A sample decides, which changes no result."""
+    vocabulary = model.vocabulary
 
-    def loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            shard, _ = vocabulary.value.trigrams(split_words_and_marks(chunk["text"]))
-            yield pa.record_batch(list(np.unique(shard, return_counts=True)), ["shard", "n"])
+    def loads(chunk: _Chunk) -> pa.RecordBatch:
+        shard, _ = chunk.trigrams(vocabulary.value)
+        return pa.record_batch(list(np.unique(shard, return_counts=True)), ["shard", "n"])
 
-    sample = texts.select("text").sample(_LOAD_SAMPLE_RATE, seed=0)
-    totals = sample.mapInArrow(loads, "shard long, n long").groupBy("shard").sum("n").toArrow()
+    sample, schema = texts.sample(_LOAD_SAMPLE_RATE, seed=0), "shard long, n long"
+    with scratch_folder(texts.sparkSession, "chunks") as scratch:
+        parts = _map_chunks(sample, vocabulary, model.rare_words, loads, schema, scratch)
+        totals = parts.groupBy("shard").sum("n").toArrow()
     shard, n = (column.to_numpy() for column in totals.columns)
     replicas = np.ones(vocabulary.value.n_shards, np.int64)
     replicas[shard] = np.ceil(n / _LOAD_SAMPLE_RATE / TASK_TOKENS)
     return replicas
 
 
-def _requests(
-    chunk: pa.RecordBatch, vocabulary: Vocabulary, replicas: np.ndarray
-) -> pa.RecordBatch:
-    """The trigrams of some texts, in one row for each task that will look them up."""
-    tokens = split_words_and_marks(chunk["text"])
-    keys = np.repeat(chunk["key"].to_numpy(), tokens.lengths)
-    shard, trigrams = vocabulary.trigrams(tokens)
+def _requests(chunk: _Chunk, vocabulary: Vocabulary, replicas: np.ndarray) -> pa.RecordBatch:
+    """The trigrams of some texts, in one row for each task that will look them up.
+
+    A rare w brings its continuation count along, which the shard of v does not know.
+    """
+    keys = np.repeat(chunk.keys, chunk.lengths)
+    shard, trigrams = chunk.trigrams(vocabulary)
     tasks, members = _split_by(keys % replicas[shard] * len(replicas) + shard)
-    documents, packed = [], []
+    packed = {"documents": [], "trigrams": [], "continuations": []}
     for of_task in members:
-        owners, asked = keys[of_task], trigrams[of_task]
-        starts = run_starts(owners)
-        documents.append(_pack([owners[starts], np.diff(starts, append=len(owners))], np.int64))
-        packed.append(_pack([asked >> _ID_BITS * at & _ID_MASK for at in range(3)], np.int32))
+        owners, asked = keys[of_task], trigrams[:, of_task]
+        starts, rare = run_starts(owners), of_task[asked[1] >= vocabulary.first_rare]
+        packed["documents"].append(_pack([owners[starts], np.diff(starts, append=len(owners))]))
+        packed["trigrams"].append(_pack(asked))
+        packed["continuations"].append(_pack([chunk.continuations[rare]]))
     replica, shard = np.divmod(tasks, len(replicas))
-    columns = [shard, replica, pa.array(documents, pa.binary()), pa.array(packed, pa.binary())]
-    return pa.record_batch(columns, ["shard", "replica", "documents", "trigrams"])
+    columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
+    return pa.record_batch({"shard": shard, "replica": replica, **columns})
 
 
 class _Order:
-    """The n-grams of one order in one shard, ready to be interpolated with the order below."""
+    """The n-grams of one order in one shard, ready to be interpolated with the order below.
+
+    An n-gram is keyed by its word and the rank of its context in the shard, so a key has to hold
+    only one id.
+    """
 
-    def __init__(
-        self, ngrams: np.ndarray, counts: np.ndarray, context_bits: int, discounts: np.ndarray
-    ) -> None:
+    def __init__(self, ngrams: Sequence[np.ndarray], id_bound: int, discounts: np.ndarray) -> None:
+        contexts, words, counts = ngrams
         taken = discounts[counts.clip(0, 3)]
-        self._ngrams, self._context_bits = ngrams, context_bits
-        self._contexts, totals, freed = _sum_by_key(ngrams & context_bits, counts, taken)
+        self._id_bound = id_bound
+        self._contexts, ranks = np.unique(contexts, return_inverse=True)
+        self._ngrams, kept = _sum_by_key(ranks * id_bound + words, counts - taken)
         # The last entries serve n-grams and contexts that are not found.
-        self._kept = np.append(counts - taken, 0)
-        self._totals, self._freed = np.append(totals, 1), np.append(freed, 1)
+        self._kept = np.append(kept, 0)
+        self._totals = np.append(np.bincount(ranks, counts), 1)
+        # Counting before multiplying makes the sum independent of how words are numbered.
+        freed = sum(discounts[k] * np.bincount(ranks, counts.clip(0, 3) == k) for k in (1, 2, 3))
+        self._freed = np.append(freed, 1)
+
+    def extend(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The contexts of the order above, with one more word. Negative for an unseen context."""
+        return find(self._contexts, contexts) * self._id_bound + words
 
-    def probability(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    def probability(self, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """P(word | context) for each n-gram, given that of the order below."""
-        context = find(self._contexts, ngrams & self._context_bits)
-        kept = self._kept[find(self._ngrams, ngrams)]
+        context = find(self._contexts, contexts)
+        kept = self._kept[find(self._ngrams, context * self._id_bound + words)]
         return (kept + self._freed[context] * lower) / self._totals[context]
 
 
@@ -352,24 +515,29 @@ def _losses(
     requests: pa.Table, shard: pa.Table, vocabulary: Vocabulary, smoothing: Smoothing
 ) -> np.ndarray:
     """Three rows: the documents' keys, their losses in one shard, and their tokens in it."""
-    trigrams, counts = _unpack_counts(shard["trigrams"][0].as_py() if len(shard) else None)
-    borrowed = shard["borrowed"].combine_chunks().flatten().flatten()
-    own = _bigrams(trigrams, vocabulary, spanning=False)
-    bigrams = _sum_by_key(*map(np.concatenate, zip(own, borrowed, strict=True)))
-    second = _Order(*bigrams, ~_ID_MASK, smoothing.bigram_discounts)
-    third = _Order(trigrams, counts, ~(_ID_MASK << _ID_BITS), smoothing.trigram_discounts)
+    trigrams = _unpack_counts(shard["trigrams"][0].as_py() if len(shard) else None)
+    borrowed = _fields(shard["borrowed"].combine_chunks())
+    bigrams = np.hstack((_bigrams(trigrams, vocabulary, spanning=False), borrowed))
+    v, w, u, n = trigrams
+    second = _Order(bigrams, vocabulary.id_bound, smoothing.bigram_discounts)
+    third = _Order((second.extend(v, u), w, n), vocabulary.id_bound, smoothing.trigram_discounts)
     unknown_loss = math.log(max(vocabulary.n_unknown, 1))
 
     answers = [np.empty((3, 0), np.int64)]
-    for documents, packed in zip(requests["documents"], requests["trigrams"], strict=True):
-        keys, lengths = _unpack(documents.as_py(), 2, np.int64)
-        u, w, v = _unpack(packed.as_py(), 3, np.int32)
+    columns = requests.select(["documents", "trigrams", "continuations"]).columns
+    for documents, packed, of_rare in zip(*columns, strict=True):
+        keys, lengths = _unpack(documents.as_py(), 2)
+        v, w, u = asked = _unpack(packed.as_py(), 3)
+        continuations = smoothing.continuations.take(w, mode="clip")
+        continuations[w >= vocabulary.first_rare] = _unpack(of_rare.as_py(), 1)[0]
         # Sorted look-ups stay in the processor's cache.
-        asked, back = np.unique((v << _ID_BITS | w) << _ID_BITS | u, return_inverse=True)
-        alone = smoothing.unigrams[asked >> _ID_BITS & _ID_MASK]
-        probability = third.probability(asked, second.probability(asked >> _ID_BITS, alone))
-        loss = unknown_loss * (w == _UNKNOWN) - np.log(probability)[back]
-        units = np.rint(loss * _UNITS_PER_NAT).astype(np.int64)
+        order = np.argsort(v * vocabulary.id_bound + u)
+        v, w, u = asked[:, order]
+        lower = second.probability(v, w, smoothing.unigrams(continuations[order]))
+        probability = third.probability(second.extend(v, u), w, lower)
+        loss = unknown_loss * (w == _UNKNOWN) - np.log(probability)
+        units = np.empty(len(loss), np.int64)
+        units[order] = np.rint(loss * _UNITS_PER_NAT)
         answers.append(np.stack((keys, np.add.reduceat(units, offsets_of(lengths)[:-1]), lengths)))
     return np.hstack(answers)
 
@@ -378,7 +546,7 @@ def _add_up_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The perplexities of one bucket of documents, from all shards' answers."""
     totals = np.empty((3, 0), np.int64)
     for batch in batches:
-        answers = (_unpack(packed, 3, np.int64) for packed in batch["losses"].to_pylist())
+        answers = (_unpack(packed, 3) for packed in batch["losses"].to_pylist())
         totals = _sum_by_key(*np.hstack([totals, *answers]))
     keys, loss, n_tokens = totals
     yield pa.record_batch({"key": keys, "perplexity": np.exp(loss / n_tokens / _UNITS_PER_NAT)})
@@ -398,23 +566,52 @@ def _sum_by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     return [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in values)]
 
 
-def _pack(columns: Sequence[np.ndarray], kind: type) -> bytes:
+def _ngram_starts(words: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal n-grams begins, given one row for each word."""
+    begins = np.ones(words.shape[1], bool)
+    begins[1:] = (words[:, 1:] != words[:, :-1]).any(axis=0)
+    return np.flatnonzero(begins)
+
+
+def _sum_by_ngram(counted: np.ndarray) -> np.ndarray:
+    """Given rows of words and a last row of counts, the sorted distinct n-grams and their sums."""
+    counted = counted.take(np.lexsort(counted[-2::-1]), axis=1)
+    starts = _ngram_starts(counted[:-1])
+    return np.vstack((counted[:-1, starts], np.add.reduceat(counted[-1], starts)))
+
+
+def _fields(lists: pa.Array) -> np.ndarray:
+    """Lists of structs of integers, end to end, with one row for each field."""
+    return np.array([field.to_numpy() for field in lists.flatten().flatten()], np.int64)
+
+
+def _pack(columns: Sequence[np.ndarray]) -> bytes:
     """Integer columns of one length, compressed with like bytes next to each other."""
-    cells = np.ascontiguousarray(columns, kind)
+    cells = np.ascontiguousarray(columns, np.int64)
+    if np.array_equal(narrow := cells.astype(np.int32), cells):
+        cells = narrow
     planes = cells.view(np.uint8).reshape(*cells.shape, cells.itemsize).transpose(0, 2, 1).tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+    header = cells.itemsize.to_bytes(1) + len(planes).to_bytes(7)
+    return header + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, n_columns: int, kind: type) -> np.ndarray:
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")
-    cells = np.frombuffer(planes, np.uint8).reshape(n_columns, np.dtype(kind).itemsize, -1)
-    return cells.transpose(0, 2, 1).copy().view(kind)[:, :, 0].astype(np.int64, copy=False)
+def _unpack(packed: bytes, n_columns: int) -> np.ndarray:
+    width, planes = packed[0], pa.decompress(packed[8:], int.from_bytes(packed[1:8]), "zstd")
+    cells = np.frombuffer(planes, np.uint8).reshape(n_columns, width, -1)
+    return cells.transpose(0, 2, 1).copy().view(f"i{width}")[:, :, 0].astype(np.int64, copy=False)
 
 
-def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    return _pack([np.diff(keys >> _ID_BITS, prepend=0), keys & _ID_MASK, counts], np.int64)
+def _pack_counts(trigrams: np.ndarray) -> bytes:
+    """Sorted rows v, w, u and count. Of v, and of w under one v, only the steps are kept."""
+    v, w, u, counts = trigrams
+    w_steps, starts = np.diff(w, prepend=0), run_starts(v)
+    w_steps[starts] = w[starts]
+    return _pack([np.diff(v, prepend=0), w_steps, u, counts])
 
 
-def _unpack_counts(packed: bytes | None) -> list[np.ndarray]:
-    steps, u, counts = _unpack(packed, 3, np.int64) if packed else np.empty((3, 0), np.int64)
-    return [np.cumsum(steps) << _ID_BITS | u, counts]
+def _unpack_counts(packed: bytes | None) -> np.ndarray:
+    v_steps, w_steps, u, counts = _unpack(packed, 4) if packed else np.empty((4, 0), np.int64)
+    v, climbed = np.cumsum(v_steps), offsets_of(w_steps)
+    starts = run_starts(v)
+    w = climbed[1:] - np.repeat(climbed[starts], np.diff(starts, append=len(v)))
+    return np.stack((v, w, u, counts))

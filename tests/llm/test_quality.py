@@ -85,6 +85,26 @@ def test_many_shards_and_replicas_give_the_textbook_perplexity(spark, monkeypatc
         assert all(row.kept == ((row.perplexity or math.inf) <= limit) for row in own)
 
 
+def test_words_beyond_the_broadcast_keep_their_own_counts(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(ngram_model, "SHARD_TOKENS", 300)
+    monkeypatch.setattr(ngram_model, "_WORDS_PER_BUCKET", 30, raising=False)
+    model, plain = train_trigram_model(documents(spark, enumerate(TRUSTED)), 5), PlainModel(TRUSTED)
+    assert len(plain.known) > 100
+
+    texts = [*TRUSTED[:5], *(prose(100 + n, 40) for n in range(50)), "never seen, Rare3", " "]
+    keyed = local_frame(spark, enumerate(texts), "key long, text string")
+    found = dict(ngram_model.perplexities(keyed, model, waves=1).collect())
+    assert found == pytest.approx({n: plain.perplexity(text) for n, text in enumerate(texts[:-1])})
+
+
+def test_counts_keep_ids_of_any_width():
+    wide = 2**40
+    trigrams = np.array([(wide, 7, 2**21, 1), (3, wide + 1, wide, 2), (wide, 7, 2**21, 4)]).T
+    packed = ngram_model._pack_counts(ngram_model._sum_by_ngram(trigrams))
+    expected = [[3, wide + 1, wide, 2], [wide, 7, 2**21, 5]]
+    assert ngram_model._unpack_counts(packed).T.tolist() == expected
+
+
 def test_a_model_of_nothing_keeps_every_text_with_words(spark):
     model = train_trigram_model(documents(spark, []))
     docs = documents(spark, odd_rows(0)).withColumn("lang", F.lit("en"))
