@@ -7,7 +7,7 @@ not for who points to it.
 
 from __future__ import annotations
 
-import math
+import itertools
 import re
 import string
 from collections.abc import Sequence
@@ -31,6 +31,9 @@ _ANCHOR = r"<[aA]\s[^<>]*+>"
 _LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s>]+)"""
 _NOT_ENDORSED = r"""(?i)\srel\s*+=\s*+["']?[\w ]*\b(?:nofollow|ugc)\b"""
 
+# The steps' scores are added up this often, which keeps the plan small however long they spread.
+_STEPS_PER_SUM = 16
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -61,7 +64,8 @@ class Propagation:
 
     Attributes:
         damping: The share of its score that a host passes on, split evenly among its links.
-        tolerance: Spreading ends once less than this much score per seed is still on its way.
+        tolerance: The most that all scores together may lack when spreading ends, as a share of
+            `min_distrust` or of one seed's score, whichever is less.
         min_distrust: A host is blocked if its distrust is at least this, and at least its trust.
     """
 
@@ -134,8 +138,11 @@ def host_reputation(
 
     Both solve score = seed + damping * (score passed on by neighbours), which is personalised
     PageRank up to a constant factor. Each step moves only what arrived in the step before, and
-    moves both kinds in one join.
+    moves both kinds in one join. What has just arrived can add at most damping / (1 - damping)
+    times itself later, so steps go on until that is negligible, however many seeds there are.
     """
+    allowed_error = propagation.tolerance * min(propagation.min_distrust, 1)
+    negligible = allowed_error * (1 - propagation.damping) / propagation.damping
     forward = links.select(F.lit(ALLOW).alias("verdict"), F.col("source").alias("host"), "target")
     edges = forward.union(links.select(F.lit(BLOCK), "target", "source"))
     sender = ["verdict", "host"]
@@ -143,8 +150,7 @@ def host_reputation(
         shares = edges.groupBy(*sender).agg((propagation.damping / F.count("*")).alias("share"))
         edges = settle(look_up(edges, settle(shares, folder), sender), folder)
         arrived = total = settle(seeds.select(*sender, F.lit(1.0).alias("score")), folder)
-        negligible = propagation.tolerance * arrived.count()
-        for _ in range(math.ceil(math.log(propagation.tolerance, propagation.damping))):
+        for step in itertools.count(1):
             passed_on = (
                 look_up(edges, arrived, sender, "inner")
                 .groupBy("verdict", F.col("target").alias("host"))
@@ -154,6 +160,8 @@ def host_reputation(
             total = total.unionByName(arrived)
             if arrived.agg(F.zeroifnull(F.sum("score"))).first()[0] <= negligible:
                 break
+            if step % _STEPS_PER_SUM == 0:
+                total = settle(total.groupBy(*sender).agg(F.sum("score").alias("score")), folder)
         scores = [
             F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0)), 12)
             for verdict in (ALLOW, BLOCK)

@@ -92,5 +92,27 @@ def test_distrust_flows_against_links_and_trust_along_them(spark, either_join):
     assert_rows(judged.select("page_id", "verdict"), list(enumerate(verdicts.values())) * 2)
 
 
+def test_unlinked_seeds_change_no_score_or_verdict(spark):
+    chain = [
+        ("http://feeder.test/", links_to("farm.test")),
+        ("http://farm.test/", links_to("casino.test")),
+    ]
+    for unlinked in ([], [(f"http://site{n}.com/", None) for n in range(300)]):
+        judged = judge_urls(pages(spark, chain + unlinked), URL_RULES).where("page_id < 2")
+        expected = [("feeder.test", 0.0, 0.7225, "block"), ("farm.test", 0.0, 0.85, "block")]
+        assert_rows(judged.select("host", "trust", "distrust", "verdict"), expected)
+
+
+def test_the_score_of_many_seeds_is_followed_down_a_long_chain(spark):
+    blocked = [f"seed{n}" for n in range(100)]
+    edges = [*(("0", host) for host in blocked), *((str(n + 1), str(n)) for n in range(30))]
+    links = local_frame(spark, edges, "source string, target string")
+    seeds = local_frame(spark, [(host, "block") for host in blocked], "host string, verdict string")
+    distrust = {row.host: row.distrust for row in host_reputation(links, seeds).collect()}
+    expected = [100 * 0.85 ** (n + 1) for n in range(31)]
+    assert expected[-1] > Propagation().min_distrust
+    assert [distrust.get(str(n), 0) for n in range(31)] == pytest.approx(expected)
+
+
 def test_empty_table_and_no_rules(spark):
     assert judge_urls(pages(spark, []), [], blocked_words=[]).isEmpty()
