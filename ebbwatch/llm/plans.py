@@ -136,13 +136,14 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     A record is the text with 8 bytes of framing. Shards are balanced by rows, and one more shard
     would mean a new shuffle, so there is no `grown_shard`.
     """
-    records = corpus_table(spark, data_dir).select(
+    return shard_rows(corpus_table(spark, data_dir), N_SHARDS).select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("long") + 8).alias("size"),
         F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
-    )
-    return shard_rows(records, N_SHARDS).selectExpr(
-        *records.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

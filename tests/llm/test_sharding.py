@@ -94,3 +94,9 @@ def test_manifest_lists_every_record(spark, small_tables):
     texts = sql_frame(small_tables, "SELECT doc_id, text FROM documents").itertuples(index=False)
     records = [(n, len(text.encode()) + 8, zlib.crc32(text.encode())) for n, text in texts]
     assert_rows(manifest.select("doc_id", "size", "text_crc32"), records)
+
+
+def test_manifest_gives_the_places_of_the_documents_themselves(spark, small_tables):
+    sharded = shard_rows(plans.corpus_table(spark, small_tables), plans.N_SHARDS).collect()
+    places = [(row.doc_id, row.shard, row.slot) for row in sharded]
+    assert_rows(plans.shard_manifest(spark, small_tables).select("doc_id", "shard", "slot"), places)
