@@ -15,7 +15,7 @@ from ebbwatch.llm.jaccard_join import similar_components
 from ebbwatch.llm.mixing import Axis, Mixture, keyword_topic, mark_sample, word_count
 from ebbwatch.llm.ngram_model import train_trigram_model
 from ebbwatch.llm.quality import judge_quality, trusted_documents
-from ebbwatch.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from ebbwatch.llm.secret_scan import KINDS, PATTERN_KINDS, scan_secrets
 from ebbwatch.llm.sharding import shard_rows
 from ebbwatch.llm.shingles import Similarity
 from ebbwatch.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -162,13 +162,25 @@ def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the pattern hits."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the pattern hits.
+
+    A span is a whole match, so that of an `assign` takes in the keyword before the value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        return F.struct(
+            secret.match_start.alias("start"),
+            F.array_position(F.lit(list(KINDS)), secret.kind).alias("rank"),
+            secret.end.alias("end"),
+            secret.kind.alias("kind"),
+        )
+
     def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        in_order = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(in_order, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(spans, ",")
 
     return scan_secrets(corpus_table(spark, data_dir)).select(

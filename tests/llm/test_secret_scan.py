@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 import time
 
 import pytest
@@ -104,7 +106,7 @@ def test_redaction_masks_overlapping_findings_once(spark):
 def test_plan_digests_only_the_pattern_hits(spark, tmp_path):
     docs = documents(spark, [(0, f'🍎token={HEX} pwd="Zx9!kq"'), (1, None)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:7:23,hex:7:23"
+    base = "assign:1:23,hex:7:23"
     expected = [
         (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},literal:29:35"),
         (1, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
@@ -112,5 +114,31 @@ def test_plan_digests_only_the_pattern_hits(spark, tmp_path):
     assert_rows(plans.secret_spans(spark, str(tmp_path)), expected)
 
 
+def whole_matches(text: str) -> list[str]:
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
+    found = sorted(
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        for rank, (kind, pattern, group, least) in enumerate([*rules, ("hex", "[0-9a-f]+", 0, 16)])
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= least
+    )
+    return [span for *_, span in found]
+
+
+def test_plan_lists_whole_matches_in_order(spark, tmp_path):
+    pieces = ["token=", "Secret", "API_KEY", "AKIA", "0123456789", "abcdef", *"=: '\"\n\0İſ🍎"]
+    texts = ["".join(random.Random(seed).choices(pieces, k=60)) for seed in range(3000)]
+    texts += [f"{HEX}apikey=AKIA{HEX.upper()}", "".join(texts)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = plans.secret_spans(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        base = ",".join(whole_matches(texts[row.doc_id]))
+        assert row[1:4] == tuple(base.count(kind) for kind in ("assign", "access", "hex"))
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert ",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)) == base
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
