@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from ebbwatch import runtime
 from ebbwatch.models import matrix, scoring
 from ebbwatch.operators import activity, cleaning, features, labels, pooling, sequences, uploads
 from ebbwatch.plans.catalog import all_plans
+from ebbwatch.schema import CUSTOMER
 from ebbwatch.settings import EVENT_SETS, Settings
 from ebbwatch.sources.model_store import load_model
 from ebbwatch.sources.warehouse import Warehouse
@@ -86,3 +88,14 @@ def test_labels_read_only_the_strong_events_of_the_horizon(spark, small_tables):
     scan = scans_of(plans, "interactions.parquet")[-1]
     for pushed in ("GreaterThan(event_time", "LessThanOrEqual(event_time", "In(interaction_type"):
         assert pushed in scan
+
+
+def test_event_sets_are_added_up_once_in_tasks_of_bounded_size(spark, small_tables, monkeypatch):
+    data = Warehouse(spark, small_tables)
+    monkeypatch.setattr(runtime, "TASK_ROWS", data.log.count() // 2 + 1, raising=False)
+    before = runtime.shuffle_partitions(spark)
+    with executed_plans(spark) as plans:
+        all_plans()["event_set_model_comparison"](spark, small_tables)
+    shuffles = set(re.findall(rf"hashpartitioning\({CUSTOMER}#\d+(.*?), (\d+)\)", "".join(plans)))
+    assert [int(n_tasks) for _, n_tasks in shuffles] == [2 * len(data.event_sets)] * 2
+    assert runtime.shuffle_partitions(spark) == before
