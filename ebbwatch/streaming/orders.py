@@ -67,19 +67,19 @@ def _apply_batch(store: TableStore, batch: DataFrame, order_type: str, within_da
     rows = batch.withColumn("period", period_number(TIME, EPOCH, within_days))
     changes, changed = _merge_orders(store, rows.where(F.col(TYPE) == order_type))
     earlier_events = store.read("events", changed)
-    distinct_events = (
-        rows.where(F.col(TYPE) != order_type)
-        .groupBy(*_KEY, TIME, TYPE)
-        .agg(F.count("*").alias("copies"))
-    )
-    new_events = store.append_partitions("events", distinct_events, _partition())
+    # Repeats are few, so they stay rows of their own: merging them would shuffle every event.
+    events = rows.where(F.col(TYPE) != order_type).selectExpr(*_KEY, TIME, TYPE, "1L AS copies")
+    new_events = store.append_partitions("events", events, _partition(), gather=False)
 
     # A busy customer's events are never shuffled by their key: `look_up` broadcasts their orders.
     orders = store.read("orders", partitions_of(new_events, _partition()))
     parts = counts(look_up(new_events, orders, _KEY), 1, followed_by("orders"))
     if earlier_events is not None:
         gained = followed_by("orders") - followed_by("orders_before")
-        late_credit = counts(look_up(earlier_events, changes, _KEY, "inner"), 0, gained)
+        # Most orders are newer than all earlier events. Without them, the rest can be broadcast.
+        has_events = F.col("period").isin(partitions_of(earlier_events, F.col("period")))
+        late_orders = changes.where(has_events)
+        late_credit = counts(look_up(earlier_events, late_orders, _KEY, "inner"), 0, gained)
         parts = parts.unionByName(late_credit).unionByName(store.read(ORDER_FOLLOW))
     totals = parts.groupBy("event_date", TYPE).agg(
         F.sum("n_events").alias("n_events"), F.sum("n_followed").alias("n_followed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from itertools import pairwise
 
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ebbwatch.errors import SettingsError
 from ebbwatch.models.model import ChurnModel, Fold, Term
 from ebbwatch.models.scoring import score
+from ebbwatch.operators import joins
 from ebbwatch.operators.features import dataset_at
 from ebbwatch.operators.metrics import ranking_metrics
 from ebbwatch.plans.catalog import all_plans, plan_sql
@@ -25,6 +27,7 @@ from ebbwatch.streaming.runner import read_log_stream
 from tests.brute_force import logistic
 from tests.builders import Event, awkward_events, day, frame_of, land
 from tests.compare import assert_matches_sql, assert_rows
+from tests.executed import executed_plans
 from tests.failures import stop_at_commit
 
 RECENCY_MODEL = ChurnModel((Fold(0.0, (Term("recency_days", 0.0, 100.0, 1.0),)),))
@@ -123,6 +126,20 @@ def test_an_event_is_followed_once_whichever_arrives_first(feed):
     assert run(Event("k", day(1), "order"), Event("k", day(294), "order")) == both
 
 
+def test_events_are_stored_and_credited_late_without_a_shuffle(spark, feed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    run = partial(feed, orders.start_order_follow, orders.ORDER_FOLLOW)
+    with executed_plans(spark) as plans:
+        run(Event("k", day(0), "click"), Event("k", day(0), "click"))
+        newer = (Event(str(n), day(30), "order") for n in range(50))
+        counts = run(Event("k", day(7), "order"), *newer)
+    assert_rows(counts, [(day(0).date(), "click", 2, 2)])
+    stored = [plan for plan in plans if re.search(r"Arguments: file:\S+/job/events/", plan)]
+    assert len(stored) == 2 and "Exchange" not in "".join(stored)
+    by_customer = [plan for plan in plans if f"hashpartitioning({CUSTOMER}" in plan]
+    assert by_customer and "/job/events/" not in "".join(by_customer)
+
+
 def test_a_late_event_moves_the_return_forward(spark, feed):
     listed = frame_of(spark, "saved_scores", [("k", 0.9, day(0)), ("calm", 0.7, day(0))])
     start = partial(alerts.start_at_risk_returns, scores=listed, scored_at=day(0))
