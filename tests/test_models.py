@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import MissingInputError, NotEnoughDataError, QualityGateError
 from ebbwatch.jobs import training as jobs
 from ebbwatch.models import table as table_module
+from ebbwatch.models import trials as trials_module
 from ebbwatch.models.baseline import fit_baseline
 from ebbwatch.models.calibration import calibrate
 from ebbwatch.models.logistic import BACKTEST_RECIPE, MAIN_RECIPE, FitRequest, Recipe, fit_together
@@ -24,9 +26,10 @@ from ebbwatch.models.splits import stratified_split, with_folds
 from ebbwatch.models.table import TrainingTable
 from ebbwatch.models.trials import Trial, cell_number, run_calibrated
 from ebbwatch.operators.features import features_at
-from ebbwatch.operators.pooling import pooled_dataset
+from ebbwatch.operators.pooling import pooled_dataset, summarize_periods
+from ebbwatch.operators.snapshots import SnapshotGrid
 from ebbwatch.plans import evaluation, shared_sql, steps, training
-from ebbwatch.runtime import local_frame
+from ebbwatch.runtime import local_frame, settle
 from ebbwatch.schema import CUSTOMER, LABEL, PROBABILITY, SNAPSHOT
 from ebbwatch.settings import Settings
 from ebbwatch.sources.model_store import load_model, load_settings, save_models
@@ -34,6 +37,7 @@ from ebbwatch.sources.warehouse import Warehouse
 from tests.brute_force import Objective, average_precision, logistic, platt, roc_auc
 from tests.builders import Event, day, frame_of, log_of
 from tests.compare import assert_matches_sql, assert_rows, csv_records, sql_frame
+from tests.executed import executed_plans
 from tests.failures import Interrupted, stop_at_commit
 
 NOT_INPUTS = [SNAPSHOT, "days_back", CUSTOMER, LABEL, "total_revenue", "avg_order_value"]
@@ -350,6 +354,24 @@ def test_folds_are_stratified(spark):
     assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
 
 
+def test_folds_are_dealt_alike_without_shuffling_the_features(spark):
+    events = [Event(str(n % 23), day(n * 37 % 1100), "open") for n in range(500)]
+    log, settings = log_of(spark, events), Settings(strong_types=["open"])
+    grid = SnapshotGrid(day(150), 30, range(-3, 31))
+    periods = settle(summarize_periods(log, grid.origin, grid.step_days, settings))
+    with executed_plans(spark) as plans:
+        table = trials_module.folded_period_table(periods, grid, settings)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", "".join(plans))
+    assert shuffled and "recency_days" not in "".join(shuffled)
+
+    expected = trials_module.folded_table(settle(pooled_dataset(log, grid, settings)), grid)
+    assert table.inputs == expected.inputs
+    for cell in trials_module.cells_of(grid.numbers):
+        ours, theirs = table.profile([cell]), expected.profile([cell])
+        assert (ours.n_active, ours.n_churned) == (theirs.n_active, theirs.n_churned)
+        assert ours.n_rows and ours.center == pytest.approx(theirs.center)
+
+
 def test_saved_models_come_back_exactly(spark, tmp_path):
     fold = Fold(0.1, (Term("z", 1 / 3, 0.0, -2e-300), Term("a", 0.0, 7.0, 1.5)), -0.9, 0.25)
     models = {"one": ChurnModel((fold, Fold(0.5, ()))), "two": ChurnModel((fold,), raw_inputs=True)}
