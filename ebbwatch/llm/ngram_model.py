@@ -41,7 +41,7 @@ from ebbwatch.llm.tokens import (
     split_words_and_marks,
     text_chunks,
 )
-from ebbwatch.operators.joins import sized
+from ebbwatch.operators.joins import bucketed, sized
 from ebbwatch.runtime import local_frame, settle, shuffle_partitions
 from ebbwatch.sources.files import scratch_folder
 
@@ -149,12 +149,16 @@ class _Chunk:
     Attributes:
         keys, lengths: The key of each text, and its number of tokens.
         words, continuations: The id of each token, and its continuation count if it is rare.
+        tickets: What each text is called on its way through the shards. The texts of a stored chunk
+            have consecutive numbers, which compress far better than keys. Other chunks use the
+            keys, since a repeated task may cut them differently.
     """
 
     keys: np.ndarray
     lengths: np.ndarray
     words: np.ndarray
     continuations: np.ndarray
+    tickets: np.ndarray
 
     def trigrams(self, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         """For each token its shard, and its trigram in the three rows v, w and u."""
@@ -233,7 +237,8 @@ def perplexities(texts: DataFrame, model: TrigramModel, waves: int = 4) -> DataF
             )
 
     with scratch_folder(spark, "perplexity") as folder:
-        return settle(reduce(DataFrame.union, [score(wave, folder) for wave in range(waves)]))
+        scores = reduce(DataFrame.union, [score(wave, folder) for wave in range(waves)])
+        return settle(scores.groupBy("key").agg(F.min("perplexity").alias("perplexity")))
 
 
 def _vocabulary(texts: DataFrame, n_frequent: int, folder: str) -> tuple[Vocabulary, DataFrame]:
@@ -285,7 +290,7 @@ def _map_chunks(
 
     If there are rare words, the chunks wait in `folder` while one join looks up the distinct words
     that each of them missed in the broadcast. A missed word's place in that list, complemented,
-    stands in for its id until then.
+    stands in for its id until then. The ids come to the chunks, which are not shuffled themselves.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -299,7 +304,7 @@ def _map_chunks(
 
     def at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, lengths, words, _ in encode(batches):
-            yield work(_Chunk(keys, lengths, words, np.zeros_like(words)))
+            yield work(_Chunk(keys, lengths, words, np.zeros_like(words), keys))
 
     def put_aside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, lengths, words, missed in encode(batches):
@@ -316,19 +321,22 @@ def _map_chunks(
                 answers[:, place] = entries
                 words[missed], continuations[missed] = answers[:, ~words[missed]]
                 keys, lengths = _unpack(batch["documents"][at].as_py(), 2)
-                yield work(_Chunk(keys, lengths, words, continuations))
+                tickets = batch["chunk"][at].as_py() + np.arange(len(keys))
+                yield work(_Chunk(keys, lengths, words, continuations, tickets))
 
     if not vocabulary.value.n_rare:
         return texts.mapInArrow(at_once, schema)
     chunks = texts.mapInArrow(put_aside, "documents binary, words binary, missed array<long>")
-    chunks = settle(chunks.withColumn("chunk", F.monotonically_increasing_id()), folder)
+    # Scattered over 64 bits, the chunks' numbers leave room for their texts' tickets.
+    numbered = chunks.withColumn("chunk", F.xxhash64(F.monotonically_increasing_id()))
+    chunks = bucketed(numbered, "chunk", folder)
     found = (
         chunks.select("chunk", F.posexplode("missed").alias("place", "word"))
         .join(sized(rare_words), "word")
         .groupBy("chunk")
         .agg(F.collect_list(F.struct("place", "id", "continuations")).alias("found"))
     )
-    waiting = chunks.drop("missed").repartition(shuffle_partitions(texts.sparkSession), "chunk")
+    waiting = chunks.drop("missed")
     return waiting.join(found.hint("merge"), "chunk", "left").mapInArrow(resume, schema)
 
 
@@ -463,16 +471,21 @@ def _replicas(texts: DataFrame, model: TrigramModel) -> np.ndarray:
 def _requests(chunk: _Chunk, vocabulary: Vocabulary, replicas: np.ndarray) -> pa.RecordBatch:
     """The trigrams of some texts, in one row for each task that will look them up.
 
-    A rare w brings its continuation count along, which the shard of v does not know.
+    A rare w brings its continuation count along, which the shard of v does not know. A text's key
+    goes only to the task that gets its first token; the others get 0.
     """
-    keys = np.repeat(chunk.keys, chunk.lengths)
+    text_of = np.repeat(np.arange(len(chunk.keys)), chunk.lengths)
+    keys, first_tokens = chunk.keys[text_of], offsets_of(chunk.lengths)
     shard, trigrams = chunk.trigrams(vocabulary)
-    tasks, members = _split_by(keys % replicas[shard] * len(replicas) + shard)
+    task_of = keys % replicas[shard] * len(replicas) + shard
+    tasks, members = _split_by(task_of)
     packed = {"documents": [], "trigrams": [], "continuations": []}
-    for of_task in members:
-        owners, asked = keys[of_task], trigrams[:, of_task]
+    for task, of_task in zip(tasks, members, strict=True):
+        owners, asked = text_of[of_task], trigrams[:, of_task]
         starts, rare = run_starts(owners), of_task[asked[1] >= vocabulary.first_rare]
-        packed["documents"].append(_pack([owners[starts], np.diff(starts, append=len(owners))]))
+        texts, lengths = owners[starts], np.diff(starts, append=len(owners))
+        sent_keys = chunk.keys[texts] * (task_of[first_tokens[texts]] == task)
+        packed["documents"].append(_pack([chunk.tickets[texts], sent_keys, lengths]))
         packed["trigrams"].append(_pack(asked))
         packed["continuations"].append(_pack([chunk.continuations[rare]]))
     replica, shard = np.divmod(tasks, len(replicas))
@@ -514,7 +527,7 @@ class _Order:
 def _losses(
     requests: pa.Table, shard: pa.Table, vocabulary: Vocabulary, smoothing: Smoothing
 ) -> np.ndarray:
-    """Three rows: the documents' keys, their losses in one shard, and their tokens in it."""
+    """Four rows: the texts' tickets and keys as sent, and their losses and tokens in one shard."""
     trigrams = _unpack_counts(shard["trigrams"][0].as_py() if len(shard) else None)
     borrowed = _fields(shard["borrowed"].combine_chunks())
     bigrams = np.hstack((_bigrams(trigrams, vocabulary, spanning=False), borrowed))
@@ -523,10 +536,10 @@ def _losses(
     third = _Order((second.extend(v, u), w, n), vocabulary.id_bound, smoothing.trigram_discounts)
     unknown_loss = math.log(max(vocabulary.n_unknown, 1))
 
-    answers = [np.empty((3, 0), np.int64)]
+    answers = [np.empty((4, 0), np.int64)]
     columns = requests.select(["documents", "trigrams", "continuations"]).columns
     for documents, packed, of_rare in zip(*columns, strict=True):
-        keys, lengths = _unpack(documents.as_py(), 2)
+        tickets, keys, lengths = _unpack(documents.as_py(), 3)
         v, w, u = asked = _unpack(packed.as_py(), 3)
         continuations = smoothing.continuations.take(w, mode="clip")
         continuations[w >= vocabulary.first_rare] = _unpack(of_rare.as_py(), 1)[0]
@@ -538,17 +551,21 @@ def _losses(
         loss = unknown_loss * (w == _UNKNOWN) - np.log(probability)
         units = np.empty(len(loss), np.int64)
         units[order] = np.rint(loss * _UNITS_PER_NAT)
-        answers.append(np.stack((keys, np.add.reduceat(units, offsets_of(lengths)[:-1]), lengths)))
+        sums = np.add.reduceat(units, offsets_of(lengths)[:-1])
+        answers.append(np.stack((tickets, keys, sums, lengths)))
     return np.hstack(answers)
 
 
 def _add_up_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The perplexities of one bucket of documents, from all shards' answers."""
-    totals = np.empty((3, 0), np.int64)
+    totals = np.empty((4, 0), np.int64)
     for batch in batches:
-        answers = (_unpack(packed, 3) for packed in batch["losses"].to_pylist())
-        totals = _sum_by_key(*np.hstack([totals, *answers]))
-    keys, loss, n_tokens = totals
+        parts = np.hstack([totals, *(_unpack(packed, 4) for packed in batch["losses"].to_pylist())])
+        parts = parts.take(np.argsort(parts[0]), axis=1)
+        starts = run_starts(parts[0])
+        keys = np.bitwise_or.reduceat(parts[1], starts)
+        totals = np.vstack((parts[0, starts], keys, np.add.reduceat(parts[2:], starts, axis=1)))
+    _, keys, loss, n_tokens = totals
     yield pa.record_batch({"key": keys, "perplexity": np.exp(loss / n_tokens / _UNITS_PER_NAT)})
 
 

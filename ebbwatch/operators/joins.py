@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,18 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def bucketed(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """Store rows in a scratch `folder` so that neither this nor a join on `key` shuffles them."""
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, "parquet", path=f"{folder}/{name}")
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog's entry goes. The files stay, and the frame already knows its buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, with null equal to null."""
     renamed = {key: f"_other_{key}" for key in keys}

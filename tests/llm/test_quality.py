@@ -15,6 +15,7 @@ from ebbwatch.llm.ngram_model import modified_discounts, train_trigram_model
 from ebbwatch.llm.quality import drop_low_quality, judge_quality, trusted_documents
 from ebbwatch.runtime import local_frame
 from tests.compare import sql_frame
+from tests.executed import executed_plans
 from tests.llm.corpus import assert_kept, documents, odd_rows, prose
 
 TRUSTED = [*(f"{prose(n, 120)}, Rare{n}." for n in range(60)), None, ""]
@@ -97,6 +98,19 @@ def test_words_beyond_the_broadcast_keep_their_own_counts(spark, monkeypatch, no
     assert found == pytest.approx({n: plain.perplexity(text) for n, text in enumerate(texts[:-1])})
 
 
+def test_rare_words_are_looked_up_without_shuffling_the_texts(spark):
+    texts = dict(zip((0, -(2**63), 2**63 - 1, 7), TRUSTED))
+    keyed = local_frame(spark, [*texts.items(), (1, "")] * 2, "key long, text string")
+    with executed_plans(spark) as ran:
+        model = train_trigram_model(documents(spark, enumerate(TRUSTED)), 5)
+        found = ngram_model.perplexities(keyed, model, waves=1).collect()
+    plain = PlainModel(TRUSTED)
+    assert len(found) == len(texts) and not spark.catalog.listTables(pattern="buckets_*")
+    assert dict(found) == pytest.approx({key: plain.perplexity(t) for key, t in texts.items()})
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", "".join(ran))
+    assert shuffled and not [columns for columns in shuffled if "words#" in columns]
+
+
 def test_counts_keep_ids_of_any_width():
     wide = 2**40
     trigrams = np.array([(wide, 7, 2**21, 1), (3, wide + 1, wide, 2), (wide, 7, 2**21, 4)]).T
