explore_event_types: compute the gaps once for the median

Symptom: The median gap scanned, shuffled and sorted the whole log twice.
Evidence: Both passes of the exact quantile rebuilt the gaps. On 5.6 million events each shuffled 158 MB and took 26 of the query's 78 CPU seconds.
Fix: Keep only the type and the gap on the executors' disks for the two passes (31 MB here), and release them afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 749 s, shuffle 4.52 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.70 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4078 -> 2987 s, shuffle 27.30 -> 18.11 GB, spill 0.00 -> 0.00 GB, read 18.87 -> 16.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 949 -> 722 s, shuffle 4.17 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.68 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -22,6 +22,7 @@ from ebbwatch.operators.ordering import (
     min_of,
     sum_of,
 )
+from ebbwatch.runtime import kept_on_disk
 from ebbwatch.schema import CUSTOMER, TIME, TYPE
 from ebbwatch.settings import ORDER_TYPE, Settings
 
@@ -80,7 +81,9 @@ def customer_gap_profile(log: DataFrame, settings: Settings) -> DataFrame:
 
 def event_type_median_gap(log: DataFrame) -> DataFrame:
     """For each type that a customer has repeated, the exact median of `event_type_gaps`."""
-    return exact_quantile(event_type_gaps(log), [TYPE], GAP, 0.5).toDF(TYPE, "median_gap_days")
+    # The quantile takes two passes, and each would otherwise shuffle and sort the whole log.
+    with kept_on_disk(event_type_gaps(log).select(TYPE, GAP).dropna()) as gaps:
+        return exact_quantile(gaps, [TYPE], GAP, 0.5).toDF(TYPE, "median_gap_days")
 
 
 def next_order(log: DataFrame, order_type: str = ORDER_TYPE) -> DataFrame:

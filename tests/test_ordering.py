@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import elapsed_days
-from ebbwatch.operators import joins, ordering, sequences
+from ebbwatch.operators import joins, ordering, profiling, sequences
 from ebbwatch.operators.ordering import OrderedGroups, max_of, sum_of
 from ebbwatch.plans.catalog import all_plans, plan_sql
 from ebbwatch.runtime import local_frame
@@ -17,6 +17,7 @@ from ebbwatch.schema import CUSTOMER, TIME, TYPE
 from ebbwatch.settings import Settings
 from tests.builders import Event, at, day, log_of
 from tests.compare import assert_matches_sql, assert_rows
+from tests.executed import executed_plans
 
 N_ROWS = 30_000
 
@@ -89,6 +90,29 @@ def test_gaps_of_a_hot_key_are_exact_and_spread(spark, uncoalesced, copies):
     assert largest_partition(gaps) < N_ROWS / 5 < largest_partition(expected) / 2
 
 
+@pytest.mark.parametrize("copies", [False, True])
+def test_both_passes_of_the_median_share_the_gaps_and_release_them(spark, copies):
+    log = log_with_hot_key(spark, copies)
+    spark.catalog.clearCache()
+    with executed_plans(spark) as plans:
+        medians = sequences.event_type_median_gap(log).collect()
+    passes = [plan for plan in plans if f"windowspecdefinition({CUSTOMER}" in plan]
+    assert passes and all("InMemoryTableScan" in plan for plan in passes)
+    assert all("StorageLevel(disk, 1 replicas)" in plan for plan in passes)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert_rows(sequences.event_type_gaps(log).groupBy(TYPE).agg(F.median("gap_days")), medians)
+
+
+def test_the_type_summary_counts_repeats_but_no_incomplete_events(spark):
+    incomplete = [Event(None, day(0), "open"), Event("k", None, "open"), Event("k", day(0), None)]
+    assert profiling.event_type_summary(log_of(spark, incomplete)).isEmpty()
+    events = [*(Event("k", day(n), "open") for n in (0, 0, 3)), Event("k", day(1), "")]
+    assert_rows(
+        profiling.event_type_summary(log_of(spark, events + incomplete)),
+        [("open", 3, 1, 3.0, 1.5, 2.0, 1.0, 1.0), ("", 1, 1, 1.0, None, 2.0, 1.0, 1.0)],
+    )
+
+
 @pytest.mark.parametrize("copies", [False, True])
 def test_next_order_of_a_hot_key_is_exact_and_spread(spark, uncoalesced, copies):
     log = log_with_hot_key(spark, copies)
