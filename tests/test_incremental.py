@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import DataCheckError, SettingsError
@@ -12,7 +13,7 @@ from ebbwatch.operators.activity import lifetime_activity
 from ebbwatch.operators.events import history_as_of
 from ebbwatch.operators.labels import label_history
 from ebbwatch.plans.catalog import plan_sql
-from ebbwatch.runtime import collect_at_most, local_frame, scratch_path
+from ebbwatch.runtime import collect_at_most, local_frame, scratch_path, session_option
 from ebbwatch.schema import CUSTOMER, LABEL, SNAPSHOT
 from ebbwatch.settings import Settings
 from ebbwatch.sources import store as store_module
@@ -20,6 +21,7 @@ from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.warehouse import Warehouse
 from tests.builders import UPLOADS, Event, day, frame_of, log_of
 from tests.compare import assert_matches_sql, assert_rows
+from tests.executed import executed_plans
 from tests.failures import Interrupted, stop_at_commit
 
 
@@ -60,6 +62,32 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert not [f for f in store.read("table").inputFiles() for old in superseded if old in f]
 
 
+def test_upsert_writes_changes_once_and_reads_back_no_new_partition(spark, tmp_path):
+    store, key, month = TableStore(spark, str(tmp_path)), ["month", "name"], F.col("month")
+    with executed_plans(spark) as plans:
+        store.upsert("table", entries(spark, (1, "a", 1), (1, "b", 1)), key, month)
+        store.upsert("table", entries(spark, (2, "c", 1)), key, month)
+    assert plans and "Scan parquet" not in "".join(plans)
+    store.upsert("table", entries(spark, (1, "a", 9), (2, "c", 9)), key, month)
+    assert set(store.read("table_changes").inputFiles()) < set(store.read("table").inputFiles())
+    assert_rows(store.read("table"), [(1, "a", 9), (1, "b", 1), (2, "c", 9)])
+
+
+def test_upsert_keeps_null_keys_and_repeats_after_old_folders_are_removed(spark, tmp_path):
+    store, key, month = TableStore(spark, str(tmp_path)), ["name", "month"], F.col("month")
+    first, second = [(1, None, 1), (1, "a", 1), (2, "b", None)], [(1, None, 2), *[(1, "a", 2)] * 2]
+    with session_option(spark, store_module.RETENTION_SETTING, "0"):
+        for changes in ([], first, second, []):
+            store.upsert("table", entries(spark, *changes), key, month)
+            store.commit()
+            assert_rows(store.read("table_changes"), changes)
+    table = TableStore(spark, str(tmp_path)).read("table")
+    assert_rows(table, entries(spark, (1, None, 1), (2, "b", None), *second))
+    assert not [f for f in table.inputFiles() for old in store.superseded_folders() if old in f]
+    with pytest.raises(AnalysisException):
+        store.upsert("table", entries(spark, *first).select(*key), key, month)
+
+
 def test_appended_partitions_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store = TableStore(spark, str(tmp_path))

@@ -32,6 +32,7 @@ from tests.failures import stop_at_commit
 
 RECENCY_MODEL = ChurnModel((Fold(0.0, (Term("recency_days", 0.0, 100.0, 1.0),)),))
 FREQUENCY_MODEL = ChurnModel((Fold(0.0, (Term("n_events_last_90d", 0.0, 1.0, 1.0),)),))
+INCOMPLETE_EVENTS = Event(None, day(0), "open"), Event("k", None, "open"), Event("k", day(0), None)
 
 
 @pytest.fixture
@@ -92,6 +93,24 @@ def test_a_crash_and_a_restart_change_nothing(spark, feed, table):
     assert_rows(feed(start, table), expected)
 
 
+def test_trailing_windows_count_repeats_and_late_rows_but_no_incomplete_ones(feed):
+    start = partial(activity.start_trailing_windows, settings=Settings(windows=[30]))
+    run = partial(feed, start, activity.TRAILING_WINDOWS)
+    assert run(*INCOMPLETE_EVENTS).isEmpty()
+    opened = Event("k", day(1), "open")
+    run(opened, opened, Event("", day(1), "open"))
+    assert_rows(
+        run(Event("k", day(40), "open"), Event("k", day(0), "open"), *INCOMPLETE_EVENTS),
+        [(day(16.75), "k", 3, 2), (day(16.75), "", 1, 1), (day(46.75), "k", 1, 1)],
+    )
+
+
+def test_trailing_windows_gather_a_small_snapshot_in_one_file(feed):
+    events = (Event(str(n), day(0), "open") for n in range(50))
+    windows = feed(activity.start_trailing_windows, activity.TRAILING_WINDOWS, *events)
+    assert windows.count() == 150 and len(windows.inputFiles()) == 3
+
+
 def test_a_small_batch_rewrites_no_stored_alerts(spark, feed):
     run = partial(feed, alerts.start_churn_alerts, alerts.ALERTS)
     before = set(run(*(Event(str(n), day(n), "open") for n in range(100))).inputFiles())
