@@ -17,6 +17,7 @@ from ebbwatch.operators.features import dataset_at
 from ebbwatch.operators.metrics import ranking_metrics
 from ebbwatch.plans.catalog import all_plans, plan_sql
 from ebbwatch.plans.streams import stream_model_refresh
+from ebbwatch.runtime import session_option
 from ebbwatch.schema import CUSTOMER, LABEL, LOG_COLUMNS
 from ebbwatch.settings import Settings
 from ebbwatch.sources.model_store import load_model, load_settings
@@ -93,6 +94,32 @@ def test_a_crash_and_a_restart_change_nothing(spark, feed, table):
     assert_rows(feed(start, table), expected)
 
 
+def test_daily_activity_looks_each_event_up_once_unless_the_state_size_is_wanted(spark, tmp_path):
+    def sightings(customers):
+        land(tmp_path / "landing", [Event(key, day(0), "open") for key in customers])
+        log = read_log_stream(spark, str(tmp_path / "landing"))
+        query = activity.start_daily_activity(log, str(tmp_path / "job"))
+        query.awaitTermination()
+        return next(s for s in query.lastProgress.stateOperators if s.operatorName == "dedupe")
+
+    assert sightings("aab").customMetrics["rocksdbGetCount"] == 3
+    assert spark.conf.get(activity.STATE_SIZE_SETTING, None) is None
+    with session_option(spark, activity.STATE_SIZE_SETTING, "true"):
+        assert sightings("bc").numRowsTotal == 3
+    assert sightings("cd").numRowsUpdated == 1
+
+
+def test_daily_activity_counts_repeats_and_late_rows_but_no_incomplete_ones(feed):
+    run = partial(feed, activity.start_daily_activity, activity.DAILY_ACTIVITY)
+    assert run(*INCOMPLETE_EVENTS).isEmpty()
+    opened = Event("k", day(0), "open")
+    run(opened, opened, Event("k", day(9), "Open"))
+    assert_rows(
+        run(opened, Event("", day(0), "open"), *INCOMPLETE_EVENTS),
+        [(day(0).date(), "open", 4, 2), (day(9).date(), "Open", 1, 1)],
+    )
+
+
 def test_trailing_windows_count_repeats_and_late_rows_but_no_incomplete_ones(feed):
     start = partial(activity.start_trailing_windows, settings=Settings(windows=[30]))
     run = partial(feed, start, activity.TRAILING_WINDOWS)
